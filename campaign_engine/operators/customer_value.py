@@ -7,6 +7,7 @@ total in line with actual revenue. The same summary of today's history gives the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from campaign_engine.columns import BASE_SCORE
+from campaign_engine.errors import ModelError
 from campaign_engine.functions.numeric import clip, round_half_even
 from campaign_engine.functions.order_rules import midnight
 from campaign_engine.functions.sql import exprs, literal, named
@@ -42,7 +44,7 @@ _CAP_PERCENTILES = (0.0, 0.995)
 _TOP_SCORE_PERCENTILE = 0.99
 _RECENT_MONTHS = 12
 _HOLD_OUT_ONE_IN = 5
-_RIDGE = 1e-4
+_RIDGE, _TOLERANCE, _MAX_PASSES = 1e-4, 1e-3, 100
 
 
 @dataclass(frozen=True)
@@ -116,17 +118,25 @@ def fit_value_model(training: DataFrame) -> ValueModel:
     if not bounds["later_revenue"].upper:
         # Buyers are so rare that the cap would erase them all.
         bounds["later_revenue"] = Bounds()
-        if training.where("later_revenue > 0").isEmpty():
-            return ValueModel(None, {}, bounds)
-    logs = apply_bounds(training, bounds).withColumns(
-        exprs(**{name: f"log1p({name})" for name in PREDICTORS})
+    capped = apply_bounds(training, bounds)
+    mean_revenue = capped.selectExpr("avg(later_revenue)").first()[0]
+    if not mean_revenue:
+        return ValueModel(None, {}, bounds)
+
+    # The solver takes undamped steps from a start that suits labels near 1, not currency amounts.
+    logs = capped.select(
+        *named(**{name: f"log1p({name})" for name in PREDICTORS}),
+        *named(label=f"later_revenue / {literal(mean_revenue)}"),
     )
     examples = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(logs)
-    fitted = GeneralizedLinearRegression(
-        family="poisson", labelCol="later_revenue", regParam=_RIDGE, tol=1e-4
-    ).fit(examples)
+    regression = GeneralizedLinearRegression(
+        family="poisson", regParam=_RIDGE, tol=_TOLERANCE, maxIter=_MAX_PASSES
+    )
+    fitted = regression.fit(examples)
+    if fitted.summary.numIterations >= _MAX_PASSES:
+        raise ModelError(f"The revenue model did not converge in {_MAX_PASSES} passes.")
     weights = dict(zip(PREDICTORS, fitted.coefficients.toArray().tolist(), strict=True))
-    return ValueModel(fitted.intercept, weights, bounds)
+    return ValueModel(fitted.intercept + math.log(mean_revenue), weights, bounds)
 
 
 def forecast_quality(earlier: DataFrame, model: ValueModel) -> DataFrame:

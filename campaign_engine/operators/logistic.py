@@ -24,7 +24,7 @@ from campaign_engine.model import Bounds
 
 MODEL_KEY = "model_key"
 
-MAX_PASSES = 100
+MAX_PASSES = 200
 
 # The last step is applied unchecked; convergence is quadratic, so the error left is its square.
 _STEP_TOLERANCE = 1e-5
@@ -32,7 +32,8 @@ _LOSS_NOISE = 1e-11
 
 _PARAMETERS = (
     f"{MODEL_KEY} bigint, buyer_weight double, other_weight double,"
-    " centre array<double>, radius array<double>, weights array<double>"
+    " lower array<double>, upper array<double>, centre array<double>, scale array<double>,"
+    " weights array<double>"
 )
 
 
@@ -78,22 +79,22 @@ def log_loss(logit: str, buyers: str, others: str) -> str:
 
 
 class _Search:
-    """Damped Newton steps for one model, on features scaled so that their bounds are -1 and 1."""
+    """Damped Newton steps for one model, on features that are centred and scaled by their range."""
 
     def __init__(self, objective: Objective):
-        lower, upper = np.array(objective.bounds, dtype=float).T
         self.objective = objective
-        self.centre, self.radius = lower / 2 + upper / 2, upper / 2 - lower / 2
-        self.scale = np.divide(1.0, self.radius, out=np.zeros_like(lower), where=self.radius > 0)
+        self.lower, self.upper = np.array(objective.bounds, dtype=float).T
+        self.centre, radius = self.lower / 2 + self.upper / 2, self.upper / 2 - self.lower / 2
+        self.scale = np.divide(1.0, radius, out=np.zeros_like(radius), where=radius > 0)
         self.penalty = np.concatenate([[0.0], objective.penalty * self.scale**2])
-        self.free = np.concatenate([[True], self.radius > 0])
+        self.free = np.concatenate([[True], radius > 0])
         self.weights = np.zeros(len(self.free))
         self.step = np.zeros(len(self.free))
         self.best = np.inf
         self.finished = False
 
     def parameters(self) -> tuple:
-        arrays = (self.centre, self.radius, self.weights)
+        arrays = (self.lower, self.upper, self.centre, self.scale, self.weights)
         weights = (self.objective.buyer_weight, self.objective.other_weight)
         return (*weights, *(array.tolist() for array in arrays))
 
@@ -115,12 +116,19 @@ class _Search:
         self.weights += self.step
         allowed = _STEP_TOLERANCE * np.maximum(1.0, np.abs(self.weights))
         self.finished = bool(np.all(np.abs(self.step) <= allowed))
+        self._recentre(curvature[0, 1:] / curvature[0, 0])
 
     def optimum(self) -> Optimum:
         coefficients = self.weights[1:] * self.scale
         intercept = self.weights[0] - coefficients @ self.centre
         return Optimum(float(intercept), tuple(coefficients.tolist()))
 
+    def _recentre(self, shift: np.ndarray) -> None:
+        """Follow the rows that still matter; seen from a far outlier they would all look alike."""
+        self.centre += np.divide(shift, self.scale, out=np.zeros_like(shift), where=self.free[1:])
+        for vector in (self.weights, self.step):
+            vector[0] += vector[1:] @ shift
+
 
 def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     unit = 1 / np.sqrt(np.maximum(np.diag(matrix), np.finfo(float).tiny))
@@ -132,9 +140,8 @@ class _Derivatives:
 
     def __init__(self, features: Sequence[str]):
         scaled = {
-            f"x{i + 1}": f"if(radius[{i}] = 0, 0D,"
-            f" least(greatest(({feature} - centre[{i}]) / radius[{i}], -1D), 1D))"
-            for i, feature in enumerate(features)
+            f"x{i}": f"(least(greatest({name}, lower[{i}]), upper[{i}]) - centre[{i}]) * scale[{i}]"
+            for i, name in enumerate(features)
         }
         inputs = ["1D", *scaled]
         pairs = combinations_with_replacement(inputs, 2)

@@ -42,6 +42,12 @@ def select_segment(
     return ranked.where(all_of(conditions))
 
 
+def segment_profile(segment: DataFrame) -> DataFrame:
+    """One row for a selected segment: its size, score range and mean shares."""
+    score_range = {"min_score": "min(predicted_score)", "max_score": "max(predicted_score)"}
+    return segment.select(*named(n_customers="count(*)", **score_range, **MEAN_SHARES))
+
+
 def segment_overview(ranked: DataFrame) -> DataFrame:
     """Size and mean shares of every segment that a tier and a leading signal can select."""
     leaders = {group.name: leads(group) for group in SIGNAL_GROUPS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -16,6 +17,7 @@ from campaign_engine.operators.bands import ScoreBands
 from campaign_engine.operators.features import with_window_flags
 from campaign_engine.operators.lift import attach_actuals, for_reading, lift_headline, lift_table
 from campaign_engine.operators.scoring import rank_customers, score_file, with_scores
+from campaign_engine.operators.segments import ANY_SIGNAL, select_segment
 from campaign_engine.operators.suppression import without_suppressed
 from campaign_engine.sources.csv_files import replace_csv
 from campaign_engine.sources.schemas import SCORED, require_columns
@@ -55,6 +57,20 @@ def write_deliverable(customers: DataFrame, model: PropensityModel, path: str) -
     return replace_csv(ordered.toDF(*BUSINESS_HEADERS.values()), path)
 
 
+def write_segment(
+    customers: DataFrame,
+    model: PropensityModel,
+    path: str,
+    tiers: Sequence[str] = (),
+    signal: str = ANY_SIGNAL,
+    min_score: float = 0.0,
+) -> DataFrame:
+    """Replace the CSV of one message-specific segment, best first, ranked over the whole file."""
+    ranked = rank_customers(customers, model, subdeciles=True, shares=True)
+    segment = select_segment(ranked, tiers, signal, min_score)
+    return replace_csv(_best_first(segment.select(*BUSINESS_HEADERS)), path)
+
+
 def score_for_window(
     customers: DataFrame,
     orders: DataFrame,
