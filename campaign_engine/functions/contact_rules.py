@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -54,4 +55,6 @@ class SuppressionRules:
 
 
 def _contains_any(text: str, fragments: Iterable[str]) -> str:
-    return any_of(f"contains(lower({text}), lower({literal(part)}))" for part in fragments)
+    """Whether `text` holds any of the literal fragments, ignoring case."""
+    pattern = "|".join(map(re.escape, fragments))
+    return f"({text} RLIKE {literal('(?iu)' + pattern)})" if pattern else "FALSE"

@@ -1,58 +1,32 @@
-"""Deciles and sub-deciles by score value, so that equal scores always share a label.
-
-Cut points come from the score histogram. Scores have six decimals, so it has at most 1,000,001
-rows for a file of any size, and a score shared by a third of the file is one of them.
-"""
+"""Deciles and sub-deciles by score value, so that equal scores always share a label."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.numeric import CUT_POINT_DECIMALS, round_half_even
-from campaign_engine.functions.outcomes import N_CONVERTERS, N_NON_CONVERTERS
 from campaign_engine.functions.sql import exprs, first_match, literal, named
 from campaign_engine.functions.tiers import CAMPAIGN_TIER
-from campaign_engine.operators.ordering import SLICE, running_totals
-from campaign_engine.workspace import materialize
+from campaign_engine.operators.score_distribution import ScoreDistribution
 
 N_BANDS = 10
-DECILES = range(1, N_BANDS + 1)
 
-_INNER = [step / N_BANDS for step in range(1, N_BANDS)]
+_INNER = range(1, N_BANDS)
+_INNER_PERCENTILES = literal([step / N_BANDS for step in _INNER])
 _BELOW_ANY_SCORE = -1.0
 
-# Slices of at most a thousand distinct scores, numbered from the highest.
-FALLING_SCORE_SLICE = "-int(predicted_score * 1000)"
-
-
-def score_histogram(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Customers per distinct score and, if the frame has outcomes, how many had each."""
-    counts = {"n_customers": "count(*)"}
-    if OUTCOME in scored.columns:
-        counts |= {"n_converters": N_CONVERTERS, "n_non_converters": N_NON_CONVERTERS}
-    return (
-        scored.where("predicted_score IS NOT NULL")
-        .groupBy(*by, "predicted_score")
-        .agg(*named(**counts))
-    )
-
-
-def totals_from_top(histogram: DataFrame, **measures: str) -> DataFrame:
-    """`running_totals` down a score histogram, from the highest score."""
-    sliced = histogram.withColumns(exprs(**{SLICE: FALLING_SCORE_SLICE}))
-    return running_totals(sliced, "predicted_score DESC", **measures)
-
 
 @dataclass(frozen=True)
 class ScoreBands:
     """The cut points of one scored file. Labelling with them needs no shuffle and no join.
 
     `edges` are the nine rising decile edges, none if the file was empty. `inner_edges`, when
-    fitted, holds the edges between the sub-deciles of each decile.
+    fitted, holds the edges between the sub-deciles of each decile. A decile of under ten
+    customers is not divided, and one with many ties has fewer than ten parts.
     """
 
     edges: tuple[float, ...]
@@ -60,29 +34,18 @@ class ScoreBands:
 
     @classmethod
     def fit(cls, scored: DataFrame, subdeciles: bool = False) -> ScoreBands:
-        histogram = score_histogram(scored.select("predicted_score"))
-        if subdeciles:
-            histogram = materialize(histogram)
-        return cls.from_histogram(histogram, subdeciles)
+        return cls.of(ScoreDistribution(scored), subdeciles)
 
     @classmethod
-    def from_histogram(cls, histogram: DataFrame, subdeciles: bool = False) -> ScoreBands:
-        bands = cls(tuple(histogram.selectExpr(_edges(_INNER)).first()[0] or ()))
-        if not subdeciles:
-            return bands
-        per_decile = (
-            bands.label(histogram)
-            .groupBy("model_decile")
-            .agg(*named(size="sum(n_customers)", edges=_edges([0.0, *_INNER, 1.0])))
-            .where(f"size >= {N_BANDS}")
-            .collect()
-        )
-        return cls(bands.edges, {r.model_decile: sorted(set(r.edges))[1:-1] for r in per_decile})
+    def of(cls, scores: ScoreDistribution, subdeciles: bool = False) -> ScoreBands:
+        edges = tuple(scores.tenths(_INNER, 0, scores.size).tolist()) if scores.size else ()
+        return cls(edges, _inner_edges(scores, edges) if subdeciles else None)
 
     @classmethod
     def estimate(cls, scored: DataFrame, rank_error: float) -> ScoreBands:
-        """Decile edges from a fixed-size sketch, each within `rank_error` of its true rank."""
-        sketch = f"percentile_approx(predicted_score, {literal(_INNER)}, {round(1 / rank_error)})"
+        """Decile edges from a single scan, each within `rank_error` of its true rank."""
+        accuracy = round(1 / rank_error)
+        sketch = f"percentile_approx(predicted_score, {_INNER_PERCENTILES}, {accuracy})"
         return cls(tuple(scored.selectExpr(sketch).first()[0] or ()))
 
     def label(self, scored: DataFrame) -> DataFrame:
@@ -96,10 +59,10 @@ class ScoreBands:
 
     def _subdecile_rank(self) -> str:
         # A padded lookup table keeps the generated code small; a hundred branches would not.
-        width = len(_INNER)
+        padding = [_BELOW_ANY_SCORE] * len(_INNER)
         table = [
-            [*self.inner_edges.get(decile, ()), *[_BELOW_ANY_SCORE] * width][:width]
-            for decile in DECILES
+            [*self.inner_edges.get(decile, ()), *padding][: len(padding)]
+            for decile in range(1, N_BANDS + 1)
         ]
         at_or_above = (
             f"int(element_at({literal(column)}, model_decile) >= predicted_score)"
@@ -109,17 +72,23 @@ class ScoreBands:
 
 
 def label_within_groups(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Decile and tier of each row of a materialized histogram, by its own group's edges."""
+    """Decile and tier of each row of a materialized `score_histogram`, by its group's own edges."""
     if not by:
-        return ScoreBands.from_histogram(histogram).label(histogram)
-    edges = histogram.groupBy(*by).agg(*named(_edges=_edges(_INNER)))
-    positions = [f"_edges[{index}]" for index in range(len(_INNER))]
+        return ScoreBands.of(ScoreDistribution(histogram, "n_customers")).label(histogram)
+    exact = f"percentile(predicted_score, {_INNER_PERCENTILES}, n_customers)"
+    rounded = f"transform({exact}, edge -> {round_half_even('edge', CUT_POINT_DECIMALS)})"
+    edges = histogram.groupBy(*by).agg(*named(_edges=rounded))
+    positions = [f"element_at(_edges, {step})" for step in _INNER]
     return _with_decile(histogram.join(edges, list(by)), positions).drop("_edges")
 
 
-def _edges(probabilities: list[float]) -> str:
-    exact = f"percentile(predicted_score, {literal(probabilities)}, n_customers)"
-    return f"transform({exact}, edge -> {round_half_even('edge', CUT_POINT_DECIMALS)})"
+def _inner_edges(scores: ScoreDistribution, edges: Sequence[float]) -> dict[int, list[float]]:
+    through = np.array([*scores.count_above(edges[::-1]), scores.size])
+    sizes = np.diff(through, prepend=0)
+    divided = np.flatnonzero(sizes >= N_BANDS)
+    below = scores.size - through[divided, None]
+    cuts = scores.tenths(range(N_BANDS + 1), below, sizes[divided, None])
+    return {int(i) + 1: np.unique(own)[1:-1].tolist() for i, own in zip(divided, cuts, strict=True)}
 
 
 def _with_decile(scored: DataFrame, rising_edges: Sequence[str]) -> DataFrame:

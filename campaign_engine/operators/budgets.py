@@ -1,23 +1,25 @@
 """Fitting the ranked list to a send budget.
 
 A budget is a head count or a `Fraction` of the scored customers, rounded down. Where the list
-ends is worked out on the score histogram, so the file is never sorted.
+ends is read off the score distribution, so the file is never sorted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from fractions import Fraction
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from campaign_engine.frames import local_frame
-from campaign_engine.functions.numeric import ratio_or_zero
+from campaign_engine.functions.outcomes import CONVERSION_RATE
 from campaign_engine.functions.sql import as_rows, exprs, literal, named
 from campaign_engine.functions.tiers import IN_SEND_TIERS
-from campaign_engine.operators.bands import ScoreBands, score_histogram, totals_from_top
+from campaign_engine.operators.bands import ScoreBands
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.ordering import over, running_totals, slice_by_range
+from campaign_engine.operators.score_distribution import ScoreDistribution
 from campaign_engine.session import ROWS_PER_KEY
 from campaign_engine.workspace import materialize
 
@@ -26,74 +28,53 @@ Budget = int | Fraction
 
 def cut_at_subdecile(scored: DataFrame, budget: Budget) -> DataFrame:
     """The customers of as many whole sub-deciles, from the top, as the budget pays for."""
-    histogram = materialize(score_histogram(scored.select("predicted_score")))
-    bands = ScoreBands.from_histogram(histogram, subdeciles=True)
-    floor = (
-        bands.label(histogram)
-        .groupBy("model_decile", "subdecile_rank")
-        .agg(*named(size="sum(n_customers)", lowest="min(predicted_score)"))
-        .withColumns(
-            exprs(sends=f"sum(size) {over(order='lowest DESC')}", total=f"sum(size) {over()}")
-        )
-        .where(f"sends <= {_head_count(budget, 'total')}")
-        .selectExpr("min(lowest)")
-        .first()[0]
-    )
-    return bands.label(scored.where(f"predicted_score >= {literal(floor)}"))
+    scores = ScoreDistribution(scored)
+    bands = ScoreBands.of(scores, subdeciles=True)
+    edges = list(chain(bands.edges, *bands.inner_edges.values()))
+    list_sizes = [*zip(edges, scores.count_above(edges), strict=True), (-math.inf, scores.size)]
+    affordable = (edge for edge, size in list_sizes if size <= _head_count(budget, scores))
+    return bands.label(scored.where(f"predicted_score > {literal(min(affordable, default=1.0))}"))
 
 
 def budget_scenarios(
     scored: DataFrame, budgets: Mapping[str, Budget], order_value: float
 ) -> DataFrame:
     """For each named budget: how deep the list goes, and the conversions and revenue to expect."""
-    histogram = materialize(score_histogram(scored))
-    ladder = totals_from_top(ScoreBands.from_histogram(histogram).label(histogram), n="n_customers")
-    sends_at_score = as_rows(
-        {
+    scores = ScoreDistribution(scored)
+    sends = [_head_count(budget, scores) for budget in budgets.values()]
+    deciles = (
+        ScoreBands.of(scores)
+        .label(scored)
+        .groupBy("model_decile")
+        .agg(*named(size="count(*)", rate=CONVERSION_RATE))
+        .withColumns(exprs(ahead=f"sum(size) {over(order='model_decile')} - size"))
+    )
+
+    def scenario(name: str, n_sends: int, min_score: float | None) -> dict[str, str]:
+        conversions = f"coalesce(sum(rate * greatest(0, least(size, {n_sends} - ahead))), 0)"
+        return {
             "scenario": literal(name),
-            "sends": f"greatest(0, n_customers + least(0, {_head_count(size, 'total_n')} - cum_n))",
+            "n_sends": f"bigint({n_sends})",
+            "min_score": f"double({literal(min_score)})",
+            "deepest_decile": f"max(model_decile) FILTER (WHERE ahead < {n_sends})",
+            "expected_conversions": conversions,
+            "expected_revenue": f"{conversions} * {literal(order_value)}",
         }
-        for name, size in budgets.items()
-    )
-    outcomes = (
-        ladder.selectExpr("*", sends_at_score)
-        .groupBy("scenario", "model_decile")
-        .agg(
-            *named(
-                sends="sum(sends)",
-                min_score="min(predicted_score) FILTER (WHERE sends > 0)",
-                rate=ratio_or_zero("sum(n_converters)", "sum(n_converters + n_non_converters)"),
-            )
-        )
-        .where("sends > 0")
-        .groupBy("scenario")
-        .agg(
-            *named(
-                n_sends="sum(sends)",
-                min_score="min(min_score)",
-                deepest_decile="max(model_decile)",
-                expected_conversions="sum(sends * rate)",
-            )
-        )
-    )
-    return (
-        local_frame(scored.sparkSession, zip(budgets), "scenario string")
-        .join(F.broadcast(outcomes), "scenario", "left")
-        .fillna(0, ["n_sends", "expected_conversions"])
-        .withColumns(exprs(expected_revenue=f"expected_conversions * {literal(order_value)}"))
-    )
+
+    return deciles.selectExpr(as_rows(map(scenario, budgets, sends, scores.scores_at(sends))))
 
 
 def compare_strategies(scored: DataFrame, recent_days: int = 365) -> DataFrame:
     """The list of recent buyers against everyone, the send tiers, and a model list of its size."""
-    is_recent = f"coalesce(days_since_last_order <= {literal(recent_days)}, FALSE)"
-    histogram = materialize(score_histogram(scored.withColumns(exprs(recent=is_recent)), ["recent"]))
+    is_recent = exprs(recent=f"coalesce(days_since_last_order <= {literal(recent_days)}, FALSE)")
+    histogram = materialize(score_histogram(scored.withColumns(is_recent), ["recent"]))
+    scores = ScoreDistribution(histogram, "n_customers")
     recency_size = histogram.where("recent").selectExpr("coalesce(sum(n_customers), 0)").first()[0]
     lists = (
-        ScoreBands.from_histogram(histogram)
+        ScoreBands.of(scores)
         .label(histogram)
         .withColumns(exprs(whole_file="TRUE"))
-        .unionByName(_best_of(scored, histogram, recency_size), allowMissingColumns=True)
+        .unionByName(_best_of(scored, histogram, scores, recency_size), allowMissingColumns=True)
     )
     members = {
         "everyone": "whole_file",
@@ -124,26 +105,23 @@ def compare_strategies(scored: DataFrame, recent_days: int = 365) -> DataFrame:
     )
 
 
-def _best_of(scored: DataFrame, histogram: DataFrame, size: int) -> DataFrame:
+def _best_of(
+    scored: DataFrame, histogram: DataFrame, scores: ScoreDistribution, size: int
+) -> DataFrame:
     """The score histogram of exactly the `size` best customers, ties going to the lower id."""
-    per_score = histogram.groupBy("predicted_score").agg(*named(tied="sum(n_customers)"))
-    ladder = totals_from_top(per_score, n="tied")
-    last = ladder.where(f"{literal(size)} BETWEEN cum_n - tied + 1 AND cum_n").first()
-    if last is None:
+    (cut,) = scores.scores_at([size])
+    if cut is None:
         return histogram.where("FALSE")
-
-    cut = literal(last.predicted_score)
-    tied, wanted = scored.where(f"predicted_score = {cut}"), size - (last.cum_n - last.tied)
-    if last.tied <= ROWS_PER_KEY.of(scored.sparkSession):
-        chosen = tied.orderBy("customer_id").limit(wanted)
+    tied, wanted = scored.where(f"predicted_score = {literal(cut)}"), size - scores.count_above(cut)
+    if scores.count_at(cut) <= ROWS_PER_KEY.of(scored.sparkSession):
+        chosen = tied.orderBy("customer_id").limit(int(wanted))
     else:
         sliced = materialize(slice_by_range(tied, "customer_id"))
         chosen = running_totals(sliced, "customer_id", n="1").where(f"cum_n <= {wanted}")
-    above = histogram.where(f"predicted_score > {cut}")
+    above = histogram.where(f"predicted_score > {literal(cut)}")
     return above.unionByName(score_histogram(chosen), allowMissingColumns=True)
 
 
-def _head_count(budget: Budget, total: str) -> str:
-    if isinstance(budget, Fraction):
-        return f"(CAST({total} AS decimal(19)) * {budget.numerator} DIV {budget.denominator})"
-    return literal(budget)
+def _head_count(budget: Budget, scores: ScoreDistribution) -> int:
+    wanted = budget * scores.size if isinstance(budget, Fraction) else budget
+    return min(math.floor(wanted), scores.size)

@@ -11,7 +11,7 @@ from campaign_engine.functions.numeric import logistic
 from campaign_engine.functions.outcomes import HAS_OUTCOME
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import Bounds, PropensityModel
-from campaign_engine.operators.bands import score_histogram
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.logistic import Objective, minimize
 from campaign_engine.operators.training import outcome_patterns, usable_rows
 from campaign_engine.workspace import materialize

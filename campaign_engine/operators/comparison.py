@@ -12,7 +12,8 @@ from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.frames import local_frame, run_together
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.model import PropensityModel
-from campaign_engine.operators.bands import ScoreBands, label_within_groups, score_histogram
+from campaign_engine.operators.bands import ScoreBands, label_within_groups
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.metrics import ranking_quality
 from campaign_engine.operators.ordering import over
 from campaign_engine.operators.scoring import with_scores

@@ -31,7 +31,8 @@ MAX_SCORE = 10.0
 
 PREDICTORS = (
     "n_orders",
-    "n_recent_orders",
+    "n_orders_last_year",
+    "n_orders_last_two_years",
     "n_other_orders",
     "revenue",
     "days_silent",
@@ -42,7 +43,6 @@ PREDICTORS = (
 _CAP_PERCENTILES = (0.0, 0.995)
 # The forecast that earns the full score.
 _TOP_SCORE_PERCENTILE = 0.99
-_RECENT_MONTHS = 12
 _HOLD_OUT_ONE_IN = 5
 _RIDGE, _TOLERANCE, _MAX_PASSES = 1e-4, 1e-3, 100
 
@@ -80,10 +80,10 @@ def value_snapshots(
     def summary(months_back: int) -> str:
         then = midnight(as_of, -months_back)
         past = f"order_date < {then}"
-        recent = f"order_date >= {midnight(as_of, -months_back - _RECENT_MONTHS)}"
+        recent = (midnight(as_of, -months_back - 12 * years) for years in (1, 2))
         values = (
             f"count_if({past} AND is_genuine)",
-            f"count_if({past} AND is_genuine AND {recent})",
+            *(f"count_if({past} AND is_genuine AND order_date >= {start})" for start in recent),
             f"count_if({past} AND NOT is_genuine)",
             spent(past),
             f"datediff({then}, max(order_date) FILTER (WHERE {past}))",

@@ -9,7 +9,8 @@ from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.outcomes import CONVERSION_RATE, N_CONVERTERS
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.model import PropensityModel
-from campaign_engine.operators.bands import label_within_groups, score_histogram
+from campaign_engine.operators.bands import label_within_groups
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.metrics import decile_table
 from campaign_engine.operators.scoring import with_scores
 from campaign_engine.workspace import materialize

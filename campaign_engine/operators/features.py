@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from campaign_engine.columns import OUTCOME, PURCHASE_FLAGS
-from campaign_engine.functions.order_rules import ORDER_VALUE
 from campaign_engine.functions.sql import any_of, exprs, literal, named
-from campaign_engine.functions.windows import flag_ranges, month_number
-from campaign_engine.operators.joins import join_lookup
+from campaign_engine.functions.windows import flag_ranges
+from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 
 FLAGS_AND_OUTCOME = (*PURCHASE_FLAGS, OUTCOME)
-MEMBER = ["campaign_id", "enterprise_id"]
+
+# Campaigns with neighbouring ids share a 64-bit word per flag.
+_WORD = "shiftright(campaign_id, 6)"
+_BIT = "shiftleft(1L, int(campaign_id & 63))"
 
 
 def with_window_flags(
@@ -40,66 +42,43 @@ def with_window_flags(
     return customers.drop(*flags).join(bought, "customer_id", "left").fillna(0, list(flags))
 
 
-def campaign_members(audiences: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each distinct member of a calendar campaign, with that campaign's channel and window."""
-    campaigns = calendar.select("campaign_id", "channel", "window_start", "window_end")
-    return join_lookup(audiences.dropDuplicates(MEMBER), campaigns, "campaign_id")
-
-
-def orders_by_campaign(orders: DataFrame, calendar: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Each order once per campaign for which it sets one of `flags`, with the flags that it sets.
-
-    Orders meet campaigns on the calendar month, which turns the date-range match into an
-    equi-join and keeps customers out of it: a guest account's orders stay where they were read.
-    """
-    ranges = {f: days for f, days in flag_ranges("window_start", "window_end").items() if f in flags}
-    months = (
-        f"sequence({month_number(first)}, {month_number(f'greatest({first}, {last})')})"
-        for first, last in ranges.values()
-    )
-    campaign_months = calendar.select(
-        "campaign_id",
-        *named(**{f"_from_{flag}": first for flag, (first, _) in ranges.items()}),
-        *named(**{f"_to_{flag}": last for flag, (_, last) in ranges.items()}),
-        *named(_month=f"explode(array_distinct(concat({', '.join(months)})))"),
-    )
-    dated = orders.where("enterprise_id IS NOT NULL AND order_date IS NOT NULL").select(
-        *("order_id", "enterprise_id"),
-        *named(order_day="date(order_date)", order_value=ORDER_VALUE),
-    )
-    inside = {flag: f"order_day BETWEEN _from_{flag} AND _to_{flag}" for flag in ranges}
-    return (
-        dated.withColumns(exprs(_month=month_number("order_day")))
-        .transform(join_lookup, campaign_months, "_month")
-        .where(any_of(inside.values()))
-        .select(
-            "campaign_id",
-            *dated.columns,
-            *named(**{flag: f"int({test})" for flag, test in inside.items()}),
-        )
-    )
-
-
 def feature_history(
     audiences: DataFrame,
     calendar: DataFrame,
     orders: DataFrame,
     flags: Sequence[str] = FLAGS_AND_OUTCOME,
 ) -> DataFrame:
-    """`campaign_members` with their `flags` as of each campaign's own window."""
-    bought = (
-        orders_by_campaign(orders, calendar, flags)
-        .groupBy(*MEMBER)
-        .agg(*named(**{flag: f"max({flag})" for flag in flags}))
+    """Every campaign member with its channel and window, and `flags` as of that window.
+
+    An order can set flags in many campaigns. Rather than repeat it for each, every calendar day
+    carries the campaigns that it counts for as bits, and a customer's days are or-ed together.
+    """
+    campaigns = CampaignCalendar(calendar)
+    day_bits = (
+        campaigns.days(flags)
+        .groupBy("order_day", *named(_word=_WORD))
+        .agg(*named(**{f: f"bit_or(if(flag = {literal(f)}, {_BIT}, 0))" for f in flags}))
+    )
+    customer_bits = (
+        campaigns.match(orders, day_bits)
+        .groupBy("enterprise_id", "_word")
+        .agg(*named(**{flag: f"bit_or({flag})" for flag in flags}))
+    )
+    return (
+        campaigns.members(audiences)
+        .withColumns(exprs(_word=_WORD))
+        .join(customer_bits, ["enterprise_id", "_word"], "left")
+        .withColumns(exprs(**{flag: f"if(({flag} & {_BIT}) != 0, 1, 0)" for flag in flags}))
+        .drop("_word")
     )
-    return campaign_members(audiences, calendar).join(bought, MEMBER, "left").fillna(0, list(flags))
 
 
 def member_revenue(audiences: DataFrame, calendar: DataFrame, orders: DataFrame) -> DataFrame:
-    """`campaign_members` with their outcome and their `revenue` during the window, if any."""
+    """Every campaign member with their outcome and their `revenue` during the window, if any."""
+    campaigns = CampaignCalendar(calendar)
     bought = (
-        orders_by_campaign(orders, calendar, [OUTCOME])
+        campaigns.orders_in_windows(orders)
         .groupBy(*MEMBER)
-        .agg(*named(**{OUTCOME: f"max({OUTCOME})"}, revenue="sum(order_value)"))
+        .agg(*named(**{OUTCOME: "1"}, revenue="sum(order_value)"))
     )
-    return campaign_members(audiences, calendar).join(bought, MEMBER, "left").fillna({OUTCOME: 0})
+    return campaigns.members(audiences).join(bought, MEMBER, "left").fillna({OUTCOME: 0})

@@ -44,16 +44,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into its
     neighbour of least hash. A pass removes a constant share of the nodes in expectation, so a
-    chain of n customers takes about log n passes over ever smaller tables.
+    chain of n customers takes about log n passes over ever smaller tables. Each hash serves two
+    passes, which is all that a hub with any number of neighbours needs.
     """
     merges = []
-    for salt in count():
+    for passes in count():
         edges = materialize(edges.where("a != b"))
         n_edges = edges.count()
         if not n_edges:
             break
         # A pass has at most two nodes per edge, which bounds its table without another count.
-        parents, size = _least_neighbour(edges, salt), fixed_width_bytes(2 * n_edges, 2)
+        parents, size = _least_neighbour(edges, passes // 2), fixed_width_bytes(2 * n_edges, 2)
         merges.append((parents, size))
         for end in ("a", "b"):
             edges = _follow(edges, end, parents, size)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from campaign_engine.functions.numeric import ratio_or_zero
 from campaign_engine.functions.outcomes import DECISION_THRESHOLD
 from campaign_engine.functions.sql import as_rows, exprs, literal, named
-from campaign_engine.operators.bands import FALLING_SCORE_SLICE, totals_from_top
+from campaign_engine.operators.histograms import SCORE_SLICE, totals_from_top
 from campaign_engine.operators.ordering import SLICE, over, slice_by_range
 
 # Unlike `lift_multiplier`, which is 0 when nobody converts, this is null whenever it is undefined.
@@ -24,7 +24,7 @@ def auc(histogram: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> D
     more than six decimals; their slices are then chosen from the data.
     """
     if rounded:
-        sliced = histogram.withColumns(exprs(**{SLICE: f"-({FALLING_SCORE_SLICE})"}))
+        sliced = histogram.withColumns(exprs(**{SLICE: SCORE_SLICE}))
     else:
         sliced = slice_by_range(histogram, *by, "predicted_score")
     keys = [*by, SLICE]

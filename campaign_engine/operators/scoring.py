@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.functions.numeric import (
-    SCORE_DECIMALS,
-    SHARE_DECIMALS,
-    all_finite,
-    round_half_even,
-)
+from campaign_engine.functions.numeric import SHARE_DECIMALS, all_finite, round_half_even
 from campaign_engine.functions.signals import SHORT_SHARES, SIGNAL_GROUPS, dominant_title
-from campaign_engine.functions.sql import computed_once, exprs, literal, named
+from campaign_engine.functions.sql import computed_once, exprs, named
 from campaign_engine.model import PropensityModel
-from campaign_engine.operators.bands import ScoreBands, score_histogram, totals_from_top
+from campaign_engine.operators.bands import ScoreBands
+from campaign_engine.operators.histograms import score_histogram, totals_from_top
 from campaign_engine.operators.ordering import over
+from campaign_engine.operators.score_distribution import SCORE_STEP
 from campaign_engine.sources.schemas import require_columns
 
 
@@ -58,7 +55,7 @@ def rank_customers(
 ) -> DataFrame:
     """Score the file and label it with its own deciles and tiers, keeping all its columns.
 
-    One scan finds the cut points; the returned frame is a second scan with no shuffle.
+    The cut points are found right away. The returned frame is a plain scan with no shuffle.
     """
     scored = with_scores(customers, model, keep_unscored)
     ranked = ScoreBands.fit(scored, subdeciles).label(scored)
@@ -76,7 +73,7 @@ def score_file(customers: DataFrame, model: PropensityModel) -> DataFrame:
 def standings(customers: DataFrame, model: PropensityModel) -> DataFrame:
     """Each scored customer's rank in the whole file, and the signed contributions behind it."""
     scored = with_scores(customers, model)
-    score_key = exprs(_key=f"int(rint(predicted_score * {literal(10.0**SCORE_DECIMALS)}))")
+    score_key = exprs(_key=SCORE_STEP)
     ranks = (
         totals_from_top(score_histogram(scored), n="n_customers")
         .withColumns(score_key)

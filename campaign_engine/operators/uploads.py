@@ -6,7 +6,10 @@ Uploads are plain comma-separated text without quoting. Unlike a CSV reader's ca
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from campaign_engine.columns import FEATURES, OCCASION_FLAGS, OUTCOME, PURCHASE_FLAGS
 from campaign_engine.functions.sql import (
@@ -22,9 +25,9 @@ from campaign_engine.sources.schemas import CUSTOMERS, Schema
 LINE = ["file_name", "line_no"]
 IS_VALID = "status = 'ok'"
 
-_ORIGIN: Schema = {"file_name": "string", "line_no": "int", "exported_at": "timestamp_ntz"}
-VALID_LINES: Schema = {**_ORIGIN, **CUSTOMERS}
-REJECTED_LINES: Schema = {**_ORIGIN, "status": "string", "line_text": "string"}
+ORIGIN: Schema = {"file_name": "string", "line_no": "int", "exported_at": "timestamp_ntz"}
+VALID_LINES: Schema = {**ORIGIN, **CUSTOMERS}
+REJECTED_LINES: Schema = {**ORIGIN, "status": "string", "line_text": "string"}
 
 _PADDING = literal(" \r")
 _FLAGS = (*PURCHASE_FLAGS, *OCCASION_FLAGS, OUTCOME)
@@ -70,6 +73,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def not_yet_in(lines: DataFrame, *tables: DataFrame) -> DataFrame:
+    """The `lines` that none of `tables` holds. Files exported before all of them are not read."""
+    stored = reduce(DataFrame.union, (table.select(*ORIGIN) for table in tables))
+    earliest = lines.selectExpr("min(exported_at)").scalar()
+    return lines.join(stored.where(F.col("exported_at") >= earliest), LINE, "left_anti")
+
+
 def duplicate_ids(lines: DataFrame) -> DataFrame:
     """Customers on several valid lines of one file, and whether those disagree on a feature."""
     return (

@@ -34,7 +34,7 @@ class UploadStore:
         parsed = materialize(uploads.parse_lines(lines.distinct()))
 
         def add(table: ChangeLog, condition: str) -> None:
-            table.write(parsed.where(condition).join(table.read(), uploads.LINE, "left_anti"))
+            table.write(uploads.not_yet_in(parsed.where(condition), table.read()))
 
         *_, report = run_together(
             self.spark,

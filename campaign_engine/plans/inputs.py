@@ -30,7 +30,5 @@ def dormant_accounts(warehouse: Warehouse, suppressed: DataFrame, rules: Dormanc
     return reactivation.dormant_accounts(totals, suppressed, rules)
 
 
-def feature_history(
-    warehouse: Warehouse, flags: Sequence[str] = features.FLAGS_AND_OUTCOME
-) -> DataFrame:
-    return features.feature_history(*warehouse.open(*CAMPAIGN_TABLES), flags)
+def feature_history(warehouse: Warehouse) -> DataFrame:
+    return features.feature_history(*warehouse.open(*CAMPAIGN_TABLES))

@@ -15,8 +15,9 @@ from campaign_engine.functions.outcomes import N_CONVERTERS
 from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
 from campaign_engine.functions.windows import month_number
 from campaign_engine.operators import metrics
-from campaign_engine.operators.bands import label_within_groups, score_histogram
+from campaign_engine.operators.bands import label_within_groups
 from campaign_engine.operators.experiments import IS_TEST
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.logistic import MODEL_KEY
 from campaign_engine.operators.sampling import DEFAULT_SEED, stratified_split
 from campaign_engine.operators.training import (

@@ -11,8 +11,9 @@ from campaign_engine.functions.outcomes import DECISION_THRESHOLD, HAS_OUTCOME
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators import metrics
-from campaign_engine.operators.bands import label_within_groups, score_histogram
+from campaign_engine.operators.bands import label_within_groups
 from campaign_engine.operators.calibration import fit_sigmoid, isotonic_mapping
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.sampling import DEFAULT_SEED, split_rates, stratified_split
 from campaign_engine.operators.scoring import with_scores
 from campaign_engine.operators.training import coefficient_table, fit_model, usable_rows

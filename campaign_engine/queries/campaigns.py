@@ -51,7 +51,8 @@ def incremental_lift_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by how many sends the customer had in the 90 days before."""
-    return experiments.contact_fatigue(inputs.feature_history(Warehouse(spark, data_dir), [OUTCOME]))
+    tables = Warehouse(spark, data_dir).open(*inputs.CAMPAIGN_TABLES)
+    return experiments.contact_fatigue(features.member_revenue(*tables))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:

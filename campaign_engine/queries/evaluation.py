@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.functions.outcomes import HAS_OUTCOME
 from campaign_engine.operators import comparison, metrics
-from campaign_engine.operators.bands import label_within_groups, score_histogram
+from campaign_engine.operators.bands import ScoreBands
+from campaign_engine.operators.histograms import as_counts, score_histogram
 from campaign_engine.plans.training import calibrate_with_sigmoid, calibrate_with_steps
 from campaign_engine.queries.season import CHALLENGER, MODEL_IN_USE, file_and_model, scored_file
 from campaign_engine.sources.model_store import all_models, pick_model
 from campaign_engine.sources.warehouse import Warehouse
-from campaign_engine.workspace import materialize, run_folder
+from campaign_engine.workspace import run_folder
 
 
 def top_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main quality measure: how strongly buyers gather in the top tenth of labelled rows."""
-    histogram = materialize(_labelled_histogram(spark, data_dir))
-    return metrics.top_decile_lift(label_within_groups(histogram))
+    labelled = scored_file(spark, data_dir).where(HAS_OUTCOME)
+    return metrics.top_decile_lift(as_counts(ScoreBands.fit(labelled).label(labelled)))
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve over all labelled customers."""
-    return metrics.auc(_labelled_histogram(spark, data_dir))
+    return metrics.auc(score_histogram(scored_file(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy when a score above 0.5 predicts a purchase."""
-    return metrics.classification_report(_labelled_histogram(spark, data_dir))
+    return metrics.classification_report(as_counts(scored_file(spark, data_dir)))
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,3 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrated.select(
         "customer_id", "predicted_score", "calibrated_probability", "slope", "intercept_shift"
     )
-
-
-def _labelled_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_histogram(scored_file(spark, data_dir).where(HAS_OUTCOME))

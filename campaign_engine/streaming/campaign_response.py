@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.sql import as_rows, exprs, named
-from campaign_engine.operators.features import MEMBER, orders_by_campaign
+from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.streaming.job import StreamJob
 
@@ -39,7 +38,7 @@ class ResponseTracking(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, audiences: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
         self.members = audiences.select(*MEMBER, "segment").dropDuplicates(MEMBER)
-        self.calendar = calendar
+        self.calendar = CampaignCalendar(calendar)
         self.member_days = ChangeLog(spark, f"{folder}/member_days", MEMBER_DAYS)
         self.daily = ChangeLog(spark, f"{folder}/daily", DAILY_RESPONSE, _add_up)
 
@@ -50,7 +49,7 @@ class ResponseTracking(StreamJob):
 
     def apply(self, events: DataFrame, batch: int) -> None:
         responses = (
-            orders_by_campaign(events, self.calendar, [OUTCOME])
+            self.calendar.orders_in_windows(events)
             .groupBy(*MEMBER, "order_day")
             .agg(*named(n_orders="count(*)", revenue=money_sum("order_value")))
             .join(self.members, MEMBER)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.functions.order_rules import (
@@ -14,16 +12,17 @@ from campaign_engine.functions.order_rules import (
 )
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.operators.joins import join_lookup
-from campaign_engine.operators.upserts import first_per_key
+from campaign_engine.operators.ordering import over
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.streaming.job import StreamJob
+from campaign_engine.workspace import materialize
 
-ORDER_LEDGER = {
+# A cancellation is a row with nothing but its order's id.
+LEDGER = {
     "order_id": "bigint",
     "enterprise_id": "bigint",
     "order_date": "timestamp_ntz",
     "order_value": "decimal(13,2)",
-    "cancelled": "boolean",
 }
 CUSTOMER_VALUES = {
     "enterprise_id": "bigint",
@@ -32,67 +31,83 @@ CUSTOMER_VALUES = {
     "lifetime_value": "decimal(18,2)",
     "last_order_date": "timestamp_ntz",
     "batch": "bigint",
+    "restates": "boolean",
 }
 
 
 class CustomerValueUpkeep(StreamJob):
     """Reads `order_headers` and `order_adjustments`.
 
-    A stateful aggregation by order pairs each order with its cancellation, whichever comes first,
-    and emits the orders that changed. Their customers are then totalled afresh from the ledger,
-    because cancelling the latest order moves the last order date back, which no running total can.
+    Most customers' new orders are simply added to their totals. Cancelling an earlier order can
+    move the last order date back, which no running total can do, so those customers alone are
+    restated from the ledger.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, rules: DormancyRules):
         super().__init__(spark, folder)
         self.rules = rules
-        self.ledger = ChangeLog(spark, f"{folder}/orders", ORDER_LEDGER, _per_order)
-        self.values = ChangeLog(
-            spark,
-            f"{folder}/customers",
-            CUSTOMER_VALUES,
-            partial(first_per_key, key="enterprise_id", order="batch DESC"),
-        )
+        self.ledger = ChangeLog(spark, f"{folder}/ledger", LEDGER)
+        self.values = ChangeLog(spark, f"{folder}/customers", CUSTOMER_VALUES, _since_restatement)
 
     def events(self, orders: DataFrame, adjustments: DataFrame) -> DataFrame:
-        placed = orders.where("enterprise_id IS NOT NULL").select(
-            *("order_id", "enterprise_id", "order_date"),
-            *named(order_value=ORDER_VALUE, cancelled="FALSE"),
+        placed = _orders(orders).select(
+            "order_id", "enterprise_id", "order_date", *named(order_value=ORDER_VALUE)
         )
-        cancelled = adjustments.where(f"{IS_CANCELLATION} AND original_order_id IS NOT NULL").select(
-            *named(order_id="original_order_id", cancelled="TRUE")
-        )
-        return _per_order(placed.unionByName(cancelled, allowMissingColumns=True))
+        cancelled = adjustments.where(IS_CANCELLATION).select(*named(order_id="original_order_id"))
+        return placed.unionByName(cancelled.dropna(), allowMissingColumns=True)
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        if batch in self.ledger.batches():
-            # A retried batch must still be read in full, or Spark would not commit its state.
-            events.write.format("noop").mode("append").save()
-        changed = self.ledger.write(events.where("enterprise_id IS NOT NULL"), batch)
-        customers = changed.select("enterprise_id").distinct()
-        orders = join_lookup(self.ledger.entries(), customers, "enterprise_id", "left_semi")
+        earlier, new = self.ledger.entries(before=batch), self.ledger.write(events, batch)
+        revoked = _orders(earlier).join(_cancellations(new), "order_id", "left_semi")
+        restated = materialize(revoked.select("enterprise_id").distinct())
+        histories = join_lookup(_orders(earlier), restated, "enterprise_id", "left_semi")
         totals = (
-            _per_order(orders)
+            _orders(new)
+            .unionByName(histories.withColumns(exprs(is_old="TRUE")), allowMissingColumns=True)
+            .join(_cancellations(earlier.union(new)), "order_id", "left")
             .groupBy("enterprise_id")
             .agg(
                 *named(
-                    n_orders="count_if(NOT cancelled)",
-                    n_cancelled="count_if(cancelled)",
+                    n_orders="count_if(cancelled IS NULL)",
+                    n_cancelled="count(cancelled)",
                     lifetime_value=money_sum("if(cancelled, NULL, order_value)"),
                     last_order_date="max(if(cancelled, NULL, order_date))",
                     batch=str(batch),
+                    restates="count(is_old) > 0",
                 )
             )
         )
         self.values.write(totals, batch)
 
     def read(self) -> DataFrame:
-        return self.values.read().drop("batch").withColumns(exprs(status=self.rules.status()))
+        values = self.values.read().drop("batch", "restates")
+        return values.withColumns(exprs(status=self.rules.status()))
+
 
+def _orders(ledger: DataFrame) -> DataFrame:
+    return ledger.where("enterprise_id IS NOT NULL")
 
-def _per_order(events: DataFrame) -> DataFrame:
-    """All that is known of each order: a cancellation's row is null but for its flag."""
-    known = {name: f"max({name})" for name in ORDER_LEDGER if name != "order_id"}
-    return events.groupBy("order_id").agg(*named(**known))
+
+def _cancellations(ledger: DataFrame) -> DataFrame:
+    cancelled = ledger.where("enterprise_id IS NULL").select("order_id").distinct()
+    return cancelled.withColumns(exprs(cancelled="TRUE"))
+
+
+def _since_restatement(entries: DataFrame) -> DataFrame:
+    """Add up each customer's entries, at most one per batch, from their last restatement on."""
+    restated_in = f"max(if(restates, batch, -1)) {over(['enterprise_id'])}"
+    return (
+        entries.withColumns(exprs(restated_in=restated_in))
+        .where("batch >= restated_in")
+        .groupBy("enterprise_id")
+        .agg(
+            *named(
+                n_orders="sum(n_orders)",
+                n_cancelled="sum(n_cancelled)",
+                lifetime_value=money_sum("lifetime_value"),
+                last_order_date="max(last_order_date)",
+                batch="max(batch)",
+                restates="TRUE",
+            )
+        )
+    )

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,20 +12,10 @@ from campaign_engine.sources.schemas import TABLES, conform, ddl
 from campaign_engine.sources.tables import read_table
 from campaign_engine.sources.warehouse import Warehouse
 
-# State that never expires belongs on disk rather than on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A streaming query that upserts tables in `folder`. Starting it again resumes it."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -47,15 +35,13 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes", or else until the waiting input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.events(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with _unless_configured(self.spark, _STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all waiting input, stop, and return the result."""
@@ -86,16 +72,3 @@ def replay(warehouse: Warehouse, table: str, staging: str, n_batches: int = 3) -
     files_per_batch = math.ceil(len(stored.inputFiles()) / n_batches)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(path), TABLES[table], table)
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Defaults for a starting query, which copies them; the session is left as it was."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -10,14 +10,19 @@ from campaign_engine.frames import run_together
 from campaign_engine.functions.sql import computed_once
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import ScoreBands
-from campaign_engine.operators.uploads import IS_VALID, LINE, REJECTED_LINES, parse_lines
+from campaign_engine.operators.uploads import (
+    IS_VALID,
+    ORIGIN,
+    REJECTED_LINES,
+    not_yet_in,
+    parse_lines,
+)
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.streaming.job import StreamJob
 from campaign_engine.workspace import materialize
 
 SCORED_LINES = {
-    "file_name": "string",
-    "line_no": "int",
+    **ORIGIN,
     "customer_id": "bigint",
     "predicted_score": "double",
     "model_decile": "int",
@@ -36,10 +41,11 @@ class UploadScoring(StreamJob):
         self.quarantine = ChangeLog(spark, f"{folder}/quarantine", REJECTED_LINES)
 
     def events(self, lines: DataFrame) -> DataFrame:
-        return lines.dropDuplicates(LINE)
+        return lines
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_lines(events))
+        stored = (table.entries(before=batch) for table in (self.scored, self.quarantine))
+        parsed = materialize(parse_lines(not_yet_in(events.distinct(), *stored)))
         scored = parsed.where(IS_VALID).selectExpr(
             "*", computed_once(predicted_score=self.model.score())
         )
@@ -50,4 +56,4 @@ class UploadScoring(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.scored.read()
+        return self.scored.read().drop("exported_at")
