@@ -6,7 +6,6 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,33 +16,38 @@ from campaign_engine.functions.contact_rules import SuppressionRules
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.functions.signals import SIGNAL_GROUPS
 from campaign_engine.functions.tiers import TIERS
+from campaign_engine.model import PropensityModel
 from campaign_engine.operators import lift, profiling, segments, summaries
 from campaign_engine.operators.reactivation import CellPlan
 from campaign_engine.operators.sampling import DEFAULT_SEED
 from campaign_engine.plans import campaign_cycle, direct_mail, scoring, suppression, training
+from campaign_engine.plans.ingestion import UploadStore
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
 from campaign_engine.queries.catalog import QUERIES
 from campaign_engine.session import build_session
-from campaign_engine.sources.csv_files import read_customers, read_scored, replace_csv
+from campaign_engine.sources.csv_files import is_parquet, read_customers, read_scored, replace_csv
 from campaign_engine.sources.model_store import load_model
 from campaign_engine.sources.synthetic import synthetic_customers
 from campaign_engine.sources.tables import publish_table, replace_table
+from campaign_engine.sources.upload_files import read_upload_lines
 from campaign_engine.sources.warehouse import CatalogWarehouse, Warehouse
+from campaign_engine.workspace import run_folder
 
 PREVIEW_ROWS = 25
 
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the list command"},
     "--customers": {"required": True, "help": "customer file: CSV, or a path ending in .parquet"},
+    "--uploads": {"required": True, "help": "folder of uploaded customer CSV files"},
     "--scored": {"required": True, "help": "file written by the score command"},
     "--actuals": {"required": True, "help": f"file with customer_id and {OUTCOME}"},
     "--model": {"required": True, "help": "location of the saved model"},
     "--model-version": {"help": "which model, if several are saved there"},
     "--warehouse": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--catalog": {"action": "store_true", "help": "--warehouse names a catalog database instead"},
-    "--output": {"required": True, "help": "where to write; an earlier output there is replaced"},
+    "--output": {"required": True, "help": "where to write; a rerun adds a newer version"},
     "--save": {"help": "also store the whole result here, as Parquet"},
-    "--publish": {"metavar": "TABLE", "help": "also create or replace this catalog table"},
+    "--publish": {"metavar": "VIEW", "help": "also publish it as this catalog view"},
     "--id-type": {"choices": ["bigint", "string"], "default": "bigint", "help": "of customer_id"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--size": {"type": int, "default": 10_000, "help": "number of customers"},
@@ -82,10 +86,16 @@ def _generate(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.describe(replace_csv(customers, args.output))
 
 
+@_command("load", "--uploads", "--output")
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the valid lines of uploaded customer files, and quarantine the rest."""
+    return UploadStore(spark, args.output).load(read_upload_lines(spark, args.uploads))
+
+
 @_command("train", "--customers", "--model", "--output", "--seed", "--id-type")
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save the purchase model, and write its evaluation."""
-    customers = read_customers(spark, args.customers, (*FEATURES, OUTCOME), args.id_type)
+    customers = _customer_file(spark, args, (*FEATURES, OUTCOME))
     return training.train(customers, args.model, args.output, args.seed).reports["top_decile_lift"]
 
 
@@ -131,7 +141,7 @@ def _suppress(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create or replace the list of customers never to contact."""
     tables = _warehouse(spark, args).open(*SUPPRESSION_TABLES)
     listed = suppression.build_suppression(*tables, args.output, _suppression_rules(args))
-    return publish_table(listed, args.publish) if args.publish else listed
+    return publish_table(spark, args.output, args.publish) if args.publish else listed
 
 
 @_command("direct-mail", *_AUDIENCE, "--as-of", "--seed", "--sample-size", "--test-size")
@@ -177,9 +187,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _file_and_model(spark: SparkSession, args: Namespace) -> tuple:
-    customers = read_customers(spark, args.customers, FEATURES, args.id_type)
-    return customers, load_model(spark, args.model, args.model_version)
+def _customer_file(spark: SparkSession, args: Namespace, required: Sequence[str]) -> DataFrame:
+    """The file as Parquet: jobs scan a few of its columns several times, which CSV is bad at."""
+    customers = read_customers(spark, args.customers, required, args.id_type)
+    if is_parquet(args.customers):
+        return customers
+    return replace_table(customers, run_folder(spark, "customer_file"))
+
+
+def _file_and_model(spark: SparkSession, args: Namespace) -> tuple[DataFrame, PropensityModel]:
+    model = load_model(spark, args.model, args.model_version)
+    return _customer_file(spark, args, FEATURES), model
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -188,4 +206,4 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _suppression_rules(args: Namespace) -> SuppressionRules:
     given = {"company_addresses": args.company_address, "company_domains": args.company_domain}
-    return replace(SuppressionRules(), **{key: tuple(found) for key, found in given.items() if found})
+    return SuppressionRules(**{key: tuple(found) for key, found in given.items() if found})

@@ -16,6 +16,9 @@ class ModelError(CampaignEngineError):
 class OneClassError(ModelError):
     """The training rows do not hold both buyers and non-buyers."""
 
+    def __init__(self) -> None:
+        super().__init__("Training needs both buyers and non-buyers with finite features.")
+
 
 class ConfigurationError(CampaignEngineError):
     """The session or a run folder is set up in a way that a job cannot work with."""

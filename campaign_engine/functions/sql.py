@@ -40,6 +40,10 @@ def literal(value: object) -> str:
     raise TypeError(f"No SQL literal for a value of type {type(value).__name__}")
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_of(value: str, choices: Iterable[object]) -> str:
     """Whether `value` equals one of `choices`; null for a null value, as in SQL."""
     listed = ", ".join(map(literal, choices))

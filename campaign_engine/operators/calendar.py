@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.order_rules import ORDER_VALUE
-from campaign_engine.functions.sql import as_rows, literal, named
+from campaign_engine.functions.sql import as_rows, exprs, literal, named
 from campaign_engine.functions.windows import flag_ranges
 from campaign_engine.operators.joins import fixed_width_bytes, join_lookup
 
@@ -26,7 +26,7 @@ class CampaignCalendar:
 
     def __init__(self, calendar: DataFrame):
         self._campaigns = calendar.select("campaign_id", "channel", "window_start", "window_end")
-        days = " + ".join(f"abs(datediff({last}, {first})) + 1L" for first, last in _RANGES.values())
+        days = " + ".join(f"abs(datediff({end}, {start})) + 1L" for start, end in _RANGES.values())
         size = f"({days}) * {fixed_width_bytes(1, len(_RANGES) + 2)} + octet_length(channel)"
         self._most_bytes = calendar.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
 
@@ -44,7 +44,8 @@ class CampaignCalendar:
         return (
             self._campaigns.selectExpr("campaign_id", ranges)
             .where("first_day <= last_day")
-            .selectExpr("campaign_id", "flag", "explode(sequence(first_day, last_day)) AS order_day")
+            .withColumns(exprs(order_day="explode(sequence(first_day, last_day))"))
+            .drop("first_day", "last_day")
         )
 
     def match(self, orders: DataFrame, days: DataFrame) -> DataFrame:

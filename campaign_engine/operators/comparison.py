@@ -1,4 +1,4 @@
-"""Saved models against each other, on the same customers and in the same scan."""
+"""What would change with another model, or with newer data."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def decile_migration(
     """How many customers each decile would pass to each other if the challenger took over."""
     before, after = run_together(
         customers.sparkSession,
-        *(partial(ScoreBands.fit, with_scores(customers, model)) for model in (current, challenger)),
+        partial(ScoreBands.fit, with_scores(customers, current)),
+        partial(ScoreBands.fit, with_scores(customers, challenger)),
     )
     placed = before.label(with_scores(customers, current)).select(
         *FEATURES, *named(from_decile="model_decile")
@@ -60,3 +61,22 @@ def decile_migration(
         .agg(*named(n_customers="count(*)"))
         .withColumns(exprs(share_of_from=f"n_customers / sum(n_customers) {over(['from_decile'])}"))
     )
+
+
+def tier_changes(customers: DataFrame, updates: DataFrame, model: PropensityModel) -> DataFrame:
+    """Where one newer row per customer would move them, with the file's cut points held fixed."""
+    bands = ScoreBands.fit(with_scores(customers, model))
+
+    def placed(rows: DataFrame, side: str) -> DataFrame:
+        tier = "coalesce(campaign_tier, 'Unscored')"
+        return bands.label(with_scores(rows, model, keep_unscored=True)).select(
+            "customer_id", *named(**{f"{side}_tier": tier, f"{side}_score": "predicted_score"})
+        )
+
+    return (
+        placed(updates, "to")
+        .join(placed(customers, "from"), "customer_id", "left")
+        .fillna({"from_tier": "New"})
+        .groupBy("from_tier", "to_tier")
+        .agg(*named(n_customers="count(*)", avg_score_change="avg(to_score - from_score)"))
+    )

@@ -145,6 +145,7 @@ def forecast_quality(earlier: DataFrame, model: ValueModel) -> DataFrame:
     `explained_variance` is the share of squared error saved over forecasting the mean.
     """
     actual = clip("later_revenue", *model.bounds["later_revenue"])
+    squared_error = "avg(pow(expected - actual, 2))"
     return (
         earlier.withColumns(exprs(expected=model.forecast(), actual=actual))
         .groupBy("held_out")
@@ -154,7 +155,7 @@ def forecast_quality(earlier: DataFrame, model: ValueModel) -> DataFrame:
                 mean_expected="avg(expected)",
                 mean_actual="avg(actual)",
                 mean_absolute_error="avg(abs(expected - actual))",
-                explained_variance="1 - try_divide(avg(pow(expected - actual, 2)), var_pop(actual))",
+                explained_variance=f"1 - try_divide({squared_error}, var_pop(actual))",
             )
         )
     )

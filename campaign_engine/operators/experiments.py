@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from campaign_engine.columns import OUTCOME
+from campaign_engine.columns import FEATURES, OUTCOME
+from campaign_engine.functions.numeric import finite_or_null
 from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.outcomes import CONVERSION_RATE, N_CONVERTERS
-from campaign_engine.functions.sql import exprs, named
+from campaign_engine.functions.sql import as_rows, exprs, literal, named
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import label_within_groups
 from campaign_engine.operators.histograms import score_histogram
@@ -112,3 +113,45 @@ def estimate_reach(audiences: DataFrame, calendar: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def cell_balance(history: DataFrame, max_z: float = 3.0) -> DataFrame:
+    """Per campaign and feature: do test and holdout differ more than a random split would?
+
+    The features are from before the send, so a large gap means that the cells were not drawn
+    fairly, and that the campaign's measured lift cannot be trusted.
+    """
+    values = as_rows({"feature": literal(name), "value": finite_or_null(name)} for name in FEATURES)
+    own = {cell: f"if({test}, value, NULL)" for cell, test in _CELLS.items()}
+    inverse_sizes = " + ".join(f"try_divide(1, count({value}))" for value in own.values())
+    return (
+        history.where(IN_EXPERIMENT)
+        .selectExpr("campaign_id", "segment", values)
+        .groupBy("campaign_id", "feature")
+        .agg(
+            *named(
+                **{f"{cell}_mean": f"avg({value})" for cell, value in own.items()},
+                std_error=f"sqrt(var_samp(value) * ({inverse_sizes}))",
+            )
+        )
+        .withColumns(exprs(z_score="try_divide(test_mean - holdout_mean, std_error)"))
+        .withColumns(exprs(is_suspect=f"coalesce(abs(z_score) > {literal(max_z)}, FALSE)"))
+    )
+
+
+def sends_to_suppressed(members: DataFrame, suppression_dates: DataFrame) -> DataFrame:
+    """Per campaign: contacted members who were blocked when its window opened, or since."""
+    opening = "CAST(window_start AS timestamp_ntz)"
+    return (
+        members.where(IS_TEST)
+        .join(suppression_dates, "enterprise_id", "left")
+        .groupBy("campaign_id", "channel")
+        .agg(
+            *named(
+                n_sent="count(*)",
+                n_already_suppressed=f"count_if(suppressed_since < {opening})",
+                n_suppressed_later=f"count_if(suppressed_since >= {opening})",
+            )
+        )
+        .withColumns(exprs(breach_rate="n_already_suppressed / n_sent"))
+    )

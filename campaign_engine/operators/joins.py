@@ -63,7 +63,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner")
 
 def measure_bytes(table: DataFrame) -> int:
     """The memory that a table of plain columns takes as a hash table, long texts included."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    texts = [f"coalesce(octet_length({c}), 0)" for c, kind in table.dtypes if kind == "string"]
     per_row = " + ".join([f"{fixed_width_bytes(1, len(table.columns))}L", *texts])
     return table.selectExpr(f"coalesce(sum({per_row}), 0)").first()[0]
 

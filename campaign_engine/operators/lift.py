@@ -34,7 +34,9 @@ def attach_actuals(scored: DataFrame, actuals: DataFrame, how: str = "left") ->
     A customer on several of its rows counts once, as a buyer if any row says so.
     """
     outcomes = (
-        actuals.where(HAS_OUTCOME).groupBy("customer_id").agg(*named(**{OUTCOME: f"max({OUTCOME})"}))
+        actuals.where(HAS_OUTCOME)
+        .groupBy("customer_id")
+        .agg(*named(**{OUTCOME: f"max({OUTCOME})"}))
     )
     return scored.drop(OUTCOME).join(outcomes, "customer_id", how)
 
@@ -54,7 +56,9 @@ def lift_table(ranked: DataFrame) -> DataFrame:
         )
         .withColumns(exprs(overall=f"sum(n_converters) {over()} / sum(n_customers) {over()}"))
         .withColumns(
-            exprs(lift_vs_baseline="try_divide(conversion_rate, overall)", population_rate="overall")
+            exprs(
+                lift_vs_baseline="try_divide(conversion_rate, overall)", population_rate="overall"
+            )
         )
         .drop("overall")
         .orderBy("model_decile")
@@ -130,7 +134,7 @@ def cumulative_gains(ranked: DataFrame) -> DataFrame:
 
 
 def predicted_vs_actual(ranked: DataFrame) -> DataFrame:
-    """Mean score against actual conversion per tier and overall. Class balancing inflates scores."""
+    """Mean score against actual conversion, per tier and overall. Balancing inflates scores."""
     return (
         ranked.where(HAS_OUTCOME)
         .rollup("campaign_tier")

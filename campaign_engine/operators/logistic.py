@@ -73,7 +73,7 @@ def minimize(
 
 
 def log_loss(logit: str, buyers: str, others: str) -> str:
-    """Summed log loss of that many buyers and others at one logit, in a form that cannot overflow."""
+    """Summed log loss of so many buyers and others at one logit, in a form that cannot overflow."""
     shared = f"({buyers} + {others}) * log1p(exp(-abs({logit})))"
     return f"({shared} + if({logit} > 0, {others}, {buyers}) * abs({logit}))"
 

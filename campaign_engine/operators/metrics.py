@@ -122,7 +122,8 @@ def classification_report(
 
     def row(label: str, values: Sequence[str], support: str) -> dict[str, str]:
         names = ("precision_value", "recall_value", "f1_value")
-        return {"label": literal(label), **dict(zip(names, values, strict=True)), "support": support}
+        figures = dict(zip(names, values, strict=True))
+        return {"label": literal(label), **figures, "support": support}
 
     others, buyers, everyone = "(tn + fp)", "(tp + fn)", "(tn + fp + tp + fn)"
     negative, positive = measures("tn", "fn", "fp"), measures("tp", "fp", "fn")

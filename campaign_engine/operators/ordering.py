@@ -44,7 +44,7 @@ def running_totals(
         *named(**{f"_before_{n}": f"sum({n}) {over(by, SLICE)} - {n}" for n in measures}),
         *named(**{f"total_{n}": f"sum({n}) {over(by)}" for n in measures}),
     )
-    within = {f"cum_{name}": f"sum({value}) {over(keys, order)}" for name, value in measures.items()}
+    within = {f"cum_{n}": f"sum({m}) {over(keys, order)}" for n, m in measures.items()}
     return (
         sliced.withColumns(exprs(**within))
         # Without groups there is one offset per slice, however many rows the table has.

@@ -44,7 +44,7 @@ def dormant_accounts(totals: DataFrame, suppressed: DataFrame, rules: DormancyRu
 
 
 def route_by_channel(dormant: DataFrame, safelist: DataFrame) -> DataFrame:
-    """One row per dormant customer: by email if a qualifying address is safelisted, else by mail."""
+    """One row per dormant customer: email if a qualifying address is safelisted, else mail."""
     accounts = materialize(
         dormant.select("enterprise_id", "lifetime_value", *named(email_key=EMAIL_KEY))
     )

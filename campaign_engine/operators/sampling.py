@@ -40,7 +40,8 @@ class SeededOrder:
 
     def slice_number(self, spark: SparkSession) -> str:
         """Even slices of the order, each smaller than one of the session's shuffle partitions."""
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
         bits = min(max((4 * partitions).bit_length(), _MIN_SLICE_BITS), _MAX_SLICE_BITS)
         return f"shiftright({self.draw}, {64 - bits})"
 

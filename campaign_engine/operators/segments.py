@@ -30,7 +30,7 @@ ANY_SIGNAL = "Any"
 def select_segment(
     ranked: DataFrame, tiers: Sequence[str] = (), signal: str = ANY_SIGNAL, min_score: float = 0.0
 ) -> DataFrame:
-    """Customers in `tiers` (none means all) whose leading signal is `signal`, from `min_score` up."""
+    """Customers in `tiers` (none means all) who are led by `signal`, from `min_score` up."""
     unknown = [tier for tier in tiers if tier not in TIERS]
     if unknown:
         raise ValueError(f"Unknown tiers {unknown}; choose from {list(TIERS)}")

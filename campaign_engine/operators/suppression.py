@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from campaign_engine.functions.contact_rules import IS_DECEASED, SuppressionRules
-from campaign_engine.functions.sql import any_of, exprs, first_match, literal, named
+from campaign_engine.functions.sql import any_of, first_match, literal, named
 from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over
 from campaign_engine.workspace import materialize
@@ -32,12 +32,16 @@ def broken_address_rules(
     )
 
 
-def internal_employees(orders: DataFrame, rules: SuppressionRules = SuppressionRules()) -> DataFrame:
+def internal_employees(
+    orders: DataFrame, rules: SuppressionRules = SuppressionRules()
+) -> DataFrame:
     """Customers who ordered with a company email address."""
     return (
         orders.where(_KNOWN_CUSTOMER)
         .groupBy("enterprise_id")
-        .agg(*named(n_internal_orders=f"count_if({rules.is_internal_order()})", n_orders="count(*)"))
+        .agg(
+            *named(n_internal_orders=f"count_if({rules.is_internal_order()})", n_orders="count(*)")
+        )
         .where("n_internal_orders > 0")
     )
 
@@ -58,7 +62,9 @@ def deceased_customers(contacts: DataFrame) -> DataFrame:
     )
 
 
-def crowded_addresses(contacts: DataFrame, rules: SuppressionRules = SuppressionRules()) -> DataFrame:
+def crowded_addresses(
+    contacts: DataFrame, rules: SuppressionRules = SuppressionRules()
+) -> DataFrame:
     """Each address that too many customers share, with every customer there and their count."""
     residents = contacts.select("address", "enterprise_id").dropna()
     crowded = materialize(
@@ -104,7 +110,7 @@ def newly_suppressed(
     loaded_from: datetime,
     rules: SuppressionRules = SuppressionRules(),
 ) -> DataFrame:
-    """Customers missing from `listed`, the list of the rows loaded earlier, with their first reason.
+    """Customers missing from `listed`, the list of the earlier rows, with their first reason.
 
     Whatever an earlier row says on its own is on that list already, so only new rows are tested.
     Addresses are counted over all records: a newcomer can tip the earlier residents over the limit.

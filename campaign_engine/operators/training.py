@@ -55,6 +55,8 @@ def outcome_patterns(
 
 def balancing_weights(n_converters: int, n_non_converters: int) -> tuple[float, float]:
     """Row weights of buyers and of non-buyers that give each class half of the total."""
+    if not (n_converters and n_non_converters):
+        raise OneClassError
     half = (n_converters + n_non_converters) / 2
     return half / n_converters, half / n_non_converters
 
@@ -63,7 +65,7 @@ def fit_model(rows: DataFrame, version: str = "v1") -> PropensityModel:
     """Learn bounds and coefficients from `usable_rows`."""
     models = fit_models(materialize(outcome_patterns(rows)))
     if not models:
-        raise OneClassError("Training needs both buyers and non-buyers with finite features.")
+        raise OneClassError
     return replace(models[0], version=version)
 
 

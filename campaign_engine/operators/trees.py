@@ -26,7 +26,7 @@ class TreeSettings:
 def fit_trees(
     patterns: DataFrame, settings: TreeSettings = TreeSettings(), seed: int = DEFAULT_SEED
 ) -> GBTClassificationModel:
-    """Class-balanced boosting on materialized `outcome_patterns` that hold both outcomes."""
+    """Class-balanced boosting on materialized `outcome_patterns`."""
     buyer_weight, other_weight = balancing_weights(*patterns.select(*named(**OUTCOME_SUMS)).first())
     weighted = as_rows(
         [

@@ -31,6 +31,12 @@ def latest_contacts(contacts: DataFrame) -> DataFrame:
     return first_per_key(records, "enterprise_id", LATEST_CONTACT_FIRST)
 
 
+def newest_lines(valid_lines: DataFrame) -> DataFrame:
+    """The newest uploaded line of each customer, with its file as `source_file`."""
+    lines = valid_lines.withColumnRenamed("file_name", "source_file")
+    return first_per_key(lines, "customer_id", NEWEST_LINE_FIRST)
+
+
 def as_starting_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumns(exprs(merge_action=literal(KEPT)))
 

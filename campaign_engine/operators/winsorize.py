@@ -83,7 +83,7 @@ def bounds_report(training: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 
 def approximate_bounds(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
-    """Caps and median of each column from one scan and fixed-size sketches, with no value shuffle."""
+    """Caps and median of each column from one scan that shuffles only small sketches."""
     probabilities = literal([CAP_PERCENTILES[0], 0.5, CAP_PERCENTILES[1]])
 
     def summary(column: str) -> dict[str, str]:

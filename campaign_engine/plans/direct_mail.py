@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from campaign_engine.frames import run_together
 from campaign_engine.functions.contact_rules import SuppressionRules
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.operators import reactivation
 from campaign_engine.operators.orders import order_totals
 from campaign_engine.operators.reactivation import CellPlan
+from campaign_engine.operators.suppression import suppression_list
 from campaign_engine.plans import inputs
 from campaign_engine.plans.stages import Stages
-from campaign_engine.plans.suppression import build_suppression
 from campaign_engine.sources.csv_files import replace_csv
 from campaign_engine.sources.tables import read_table, replace_table
 from campaign_engine.sources.warehouse import Warehouse
@@ -52,10 +56,10 @@ def run_direct_mail(
     """
     spark = warehouse.spark
     warehouse.open(*inputs.DIRECT_MAIL_TABLES)
-    contacts, headers = warehouse.open(*inputs.SUPPRESSION_TABLES)
+    contacts, headers, safelist = warehouse.open(*inputs.SUPPRESSION_TABLES, "email_safelist")
     stages = Stages(spark, output, (warehouse.location, rules, cells, suppression))
 
-    def stored(name: str, build) -> DataFrame:
+    def table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         stages.run(name, lambda: replace_table(build(), f"{output}/{name}"))
         return read_table(spark, f"{output}/{name}")
 
@@ -63,19 +67,17 @@ def run_direct_mail(
         classified = inputs.classified_orders(warehouse, rules.excluded_sources)
         return order_totals(classified, reactivation.ACCOUNT)
 
-    stages.run(
-        "suppression",
-        lambda: build_suppression(contacts, headers, f"{output}/suppression", suppression),
+    suppressed, totals = run_together(
+        spark,
+        partial(table, "suppression", partial(suppression_list, contacts, headers, suppression)),
+        partial(table, "account_totals", account_totals),
     )
-    suppressed = read_table(spark, f"{output}/suppression")
-    totals = stored("account_totals", account_totals)
     dormant = reactivation.dormant_accounts(totals, suppressed, rules)
-    candidates = stored(
-        "candidates", lambda: reactivation.mail_candidates(dormant, warehouse["email_safelist"])
-    )
-    stored("audience", lambda: reactivation.draw_audience(candidates, contacts, cells))
+    candidates = table("candidates", partial(reactivation.mail_candidates, dormant, safelist))
+    table("audience", partial(reactivation.draw_audience, candidates, contacts, cells))
     stages.run(
         "mailing_file",
-        lambda: write_mailing_file(spark, f"{output}/audience", f"{output}/mailing_file"),
+        partial(write_mailing_file, spark, f"{output}/audience", f"{output}/mailing_file"),
     )
-    return stored("funnel", lambda: reactivation.funnel(totals, suppressed, candidates, rules, cells))
+    funnel = partial(reactivation.funnel, totals, suppressed, candidates, rules, cells)
+    return table("funnel", funnel)

@@ -91,9 +91,7 @@ class CustomerTable:
         return self.table.read().select(*CUSTOMER_COLUMNS, "merge_action", "source_file")
 
     def _upsert(self, valid_lines: DataFrame) -> None:
-        lines = valid_lines.withColumnRenamed("file_name", "source_file")
-        newest = upserts.first_per_key(lines, "customer_id", upserts.NEWEST_LINE_FIRST)
-        _write_changes(self.table, newest)
+        _write_changes(self.table, upserts.newest_lines(valid_lines))
 
 
 class ContactTable:
@@ -106,7 +104,9 @@ class ContactTable:
             spark,
             path,
             {**self._COLUMNS, "merge_action": "string"},
-            partial(upserts.merge_versions, key="enterprise_id", order=upserts.LATEST_CONTACT_FIRST),
+            partial(
+                upserts.merge_versions, key="enterprise_id", order=upserts.LATEST_CONTACT_FIRST
+            ),
         )
 
     def start(self, contacts: DataFrame) -> None:

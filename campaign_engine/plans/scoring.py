@@ -47,7 +47,8 @@ def write_scored_file(customers: DataFrame, model: PropensityModel, path: str) -
 def write_working_table(customers: DataFrame, model: PropensityModel, path: str) -> DataFrame:
     """Replace the table that reports read: the scored file with tier and outcome."""
     require_columns(customers.columns, [OUTCOME], "The customer file")
-    return replace_table(score_file(customers, model).select(*SCORED, "campaign_tier", OUTCOME), path)
+    table = score_file(customers, model).select(*SCORED, "campaign_tier", OUTCOME)
+    return replace_table(table, path)
 
 
 def write_deliverable(customers: DataFrame, model: PropensityModel, path: str) -> DataFrame:
@@ -101,7 +102,7 @@ def validate_lift(scored: DataFrame, actuals: DataFrame, output: str) -> DataFra
     table = replace_table(lift_table(matched), f"{output}/lift_table")
     run_together(
         table.sparkSession,
-        partial(replace_csv, for_reading(table), f"{output}/lift_report"),
+        partial(replace_csv, for_reading(table).orderBy("model_decile"), f"{output}/lift_report"),
         partial(replace_csv, for_reading(lift_headline(table)), f"{output}/headline"),
     )
     return table

@@ -17,8 +17,8 @@ class Stages:
     """Markers for the finished stages of the run in `folder`.
 
     A marker is set only after all of a stage's outputs are complete, and an unfinished stage
-    replaces whatever it left behind. A folder belongs to one set of `settings`, so a restart
-    cannot mix the outputs of two dates or seeds.
+    starts over. A folder belongs to one set of `settings`, so a restart cannot mix the outputs of
+    two dates or seeds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: object = None):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_engine.columns import OUTCOME
-from campaign_engine.errors import OneClassError
+from campaign_engine.frames import run_together
 from campaign_engine.functions.numeric import SCORE_DECIMALS, round_half_even
 from campaign_engine.functions.outcomes import N_CONVERTERS
 from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
@@ -60,10 +61,12 @@ def challenge_with_trees(
     """Fit the logistic model and boosted trees on one split. Writes scores and test quality."""
     split = stratified_split(usable_rows(customers), seed)
     patterns = materialize(outcome_patterns(split.where("split = 'train'")))
-    models = fit_models(patterns)
-    if not models:
-        raise OneClassError("The comparison needs both buyers and non-buyers.")
-    both = with_tree_scores(split, fit_trees(patterns, settings, seed)).select(
+    models, trees = run_together(
+        customers.sparkSession,
+        partial(fit_models, patterns),
+        partial(fit_trees, patterns, settings, seed),
+    )
+    both = with_tree_scores(split, trees).select(
         "customer_id", OUTCOME, "split", *named(logistic_score=models[0].score()), "tree_score"
     )
     scores = replace_table(both, f"{output}/scores")

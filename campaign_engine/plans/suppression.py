@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.functions.contact_rules import SuppressionRules
 from campaign_engine.operators.suppression import newly_suppressed, suppression_list
-from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.sources.tables import read_table, replace_table
 
-ADDITIONS = {"enterprise_id": "bigint", "reason": "string"}
-
 
 def build_suppression(
     contacts: DataFrame, orders: DataFrame, path: str, rules: SuppressionRules = SuppressionRules()
@@ -34,8 +31,8 @@ def refresh_suppression(
     Each run writes its own numbered change file before it touches the table, so a failure can
     hand a customer over twice but never not at all.
     """
-    spark = contacts.sparkSession
-    additions = newly_suppressed(contacts, orders, read_table(spark, path), loaded_from, rules)
-    handed_over = ChangeLog(spark, changes_path, ADDITIONS).write(additions)
-    handed_over.select("enterprise_id").write.mode("append").parquet(path)
+    listed = read_table(contacts.sparkSession, path)
+    additions = newly_suppressed(contacts, orders, listed, loaded_from, rules)
+    handed_over = replace_table(additions, changes_path)
+    replace_table(listed.union(handed_over.select("enterprise_id")), path)
     return handed_over

@@ -40,7 +40,7 @@ def train(
     seed: int = DEFAULT_SEED,
     version: str = "v1",
 ) -> TrainingRun:
-    """Fit on four fifths of the usable customers, save the model, and judge it on the rest."""
+    """Fit on four fifths of the usable customers, save the model, and test it on the rest."""
     spark = customers.sparkSession
     require_columns(customers.columns, ["customer_id"], "The training file")
     split = stratified_split(usable_rows(customers), seed)

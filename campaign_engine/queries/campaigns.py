@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.functions.sql import named
 from campaign_engine.operators import experiments, features, profiling
+from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
+from campaign_engine.operators.suppression_history import suppression_dates
 from campaign_engine.plans import inputs
 from campaign_engine.queries.season import SPRING_WINDOW, model_in_use
 from campaign_engine.sources.tables import replace_table
@@ -25,7 +27,7 @@ def campaign_features_from_orders(spark: SparkSession, data_dir: str) -> DataFra
 def campaign_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features and outcome of every past audience, each as of its own window."""
     history = inputs.feature_history(Warehouse(spark, data_dir))
-    table = history.select(*features.MEMBER, "segment", *FEATURES, OUTCOME)
+    table = history.select(*MEMBER, "segment", *FEATURES, OUTCOME)
     return replace_table(table, run_folder(spark, "feature_history"))
 
 
@@ -65,3 +67,17 @@ def base_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each past audience's base scores lie from today's file, as a signal to retrain."""
     tables = Warehouse(spark, data_dir).open("campaign_audiences", "customer_signals")
     return profiling.base_score_drift(*tables)
+
+
+def holdout_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign's test and holdout looked alike before the send, feature by feature."""
+    return experiments.cell_balance(inputs.feature_history(Warehouse(spark, data_dir)))
+
+
+def suppressed_sends_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers each campaign contacted although they should have been suppressed."""
+    audiences, calendar, orders, contacts = Warehouse(spark, data_dir).open(
+        *inputs.CAMPAIGN_TABLES, "contact_records"
+    )
+    members = CampaignCalendar(calendar).members(audiences)
+    return experiments.sends_to_suppressed(members, suppression_dates(contacts, orders))

@@ -1,6 +1,14 @@
 """The campaign history queries stated in DuckDB's SQL."""
 
-from campaign_engine.queries.season_sql import ALL_SCORES, DECILE, FEATURES, NINE_EDGES, TIER
+from campaign_engine.queries.season_sql import (
+    ALL_SCORES,
+    DECILE,
+    FEATURE_NAMES,
+    FEATURES,
+    NINE_EDGES,
+    TIER,
+)
+from campaign_engine.queries.suppression_sql import BLOCKS
 
 MEMBERS = """
 members AS (SELECT DISTINCT * FROM campaign_audiences JOIN campaign_calendar USING (campaign_id)),
@@ -136,3 +144,33 @@ shares AS (
 SELECT campaign_id, n_members, mean_base_score, sum((p - q) * ln(p / q)) AS stability_index
 FROM shares GROUP BY ALL
 """
+
+HOLDOUT_BALANCE_CHECK = f"""
+WITH {_HISTORY},
+cells AS (
+    SELECT campaign_id, segment, unnest({FEATURE_NAMES}) AS feature,
+        unnest([if(isfinite(x), x, NULL) FOR x IN [{FEATURES}]]) AS x
+    FROM history WHERE segment IN ('T', 'H')
+)
+SELECT campaign_id, feature, avg(x) FILTER (segment = 'T') AS test_mean,
+    avg(x) FILTER (segment = 'H') AS holdout_mean,
+    stddev_samp(x) * sqrt(
+        count(x) / nullif(count(x) FILTER (segment = 'T') * count(x) FILTER (segment = 'H'), 0)
+    ) AS std_error,
+    (test_mean - holdout_mean) / nullif(std_error, 0) AS z_score,
+    abs(z_score) > 3 IS TRUE AS is_suspect
+FROM cells GROUP BY campaign_id, feature
+"""
+
+SUPPRESSED_SENDS_AUDIT = f"""
+WITH {MEMBERS}, {BLOCKS},
+sends AS (
+    SELECT campaign_id, channel, enterprise_id, bool_or(since < window_start) AS was_blocked
+    FROM members LEFT JOIN blocks USING (enterprise_id) WHERE segment = 'T' GROUP BY ALL
+)
+SELECT campaign_id, channel, count(*) AS n_sent,
+    count(*) FILTER (was_blocked) AS n_already_suppressed,
+    count(*) FILTER (NOT was_blocked) AS n_suppressed_later,
+    n_already_suppressed / n_sent AS breach_rate
+FROM sends GROUP BY campaign_id, channel
+"""

@@ -57,7 +57,8 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score recalibrated into a conversion probability by a fitted and saved sigmoid."""
-    calibrated = calibrate_with_sigmoid(*file_and_model(spark, data_dir), run_folder(spark, "platt"))
+    customers, model = file_and_model(spark, data_dir)
+    calibrated = calibrate_with_sigmoid(customers, model, run_folder(spark, "platt"))
     return calibrated.select(
         "customer_id", "predicted_score", "calibrated_probability", "slope", "intercept_shift"
     )

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.functions.sql import literal
-from campaign_engine.operators.uploads import duplicate_ids
+from campaign_engine.operators.comparison import tier_changes
+from campaign_engine.operators.uploads import IS_VALID, duplicate_ids, parse_lines
+from campaign_engine.operators.upserts import newest_lines
 from campaign_engine.plans.ingestion import (
     ContactTable,
     CustomerTable,
     UploadStore,
     audit_warehouse,
 )
-from campaign_engine.queries.season import LAST_FULL_BUILD
+from campaign_engine.queries.season import LAST_FULL_BUILD, file_and_model
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import run_folder
 
@@ -31,6 +33,13 @@ def duplicate_upload_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_ids(Warehouse(spark, data_dir)["upload_lines"])
 
 
+def upload_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the uploads would move customers between tiers, to catch a bad file before merging."""
+    lines = parse_lines(Warehouse(spark, data_dir)["upload_lines"]).where(IS_VALID)
+    customers, model = file_and_model(spark, data_dir)
+    return tier_changes(customers, newest_lines(lines), model)
+
+
 def merge_customer_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer file after all uploads, with what happened to each row."""
     customers, lines = Warehouse(spark, data_dir).open("customer_signals", "upload_lines")

@@ -1,14 +1,21 @@
 """The ingestion queries stated in DuckDB's SQL."""
 
-from campaign_engine.queries.season_sql import FEATURES
+from campaign_engine.queries.season_sql import (
+    ALL_SCORES,
+    DECILE,
+    FEATURES,
+    NINE_EDGES,
+    RANKED,
+    TIER,
+)
 
-# `judged` has every line that is not skipped; `valid` has the typed values of the good ones.
+# `checked` has every line that is not skipped; `valid` has the typed values of the good ones.
 PARSED = """
 fields AS (
     SELECT *, [trim(part, ' ' || chr(13)) FOR part IN string_split(line_text, ',')] AS f
     FROM (SELECT DISTINCT * FROM upload_lines)
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN len(f) <> 13 THEN 'field_count'
         WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'bad_id'
         WHEN NOT regexp_full_match(f[2], '-?[0-9]+([.][0-9]+)?')
@@ -30,13 +37,13 @@ valid AS (
         TRY_CAST(regexp_extract(f[11], '^-?[0-9]+([.][0-9]+)?$') AS DOUBLE) AS lifetime_value,
         TRY_CAST(regexp_extract(f[12], '^[0-9]{1,9}$') AS INTEGER) AS days_since_last_order,
         TRY_CAST(regexp_extract(f[13], '^[01]$') AS INTEGER) AS purchased_in_campaign
-    FROM judged WHERE status = 'ok'
+    FROM checked WHERE status = 'ok'
 )"""
 
 LOAD_CUSTOMER_FILES = f"""
 WITH {PARSED}
 SELECT file_name, line_no, status, valid.* EXCLUDE (file_name, line_no, exported_at)
-FROM judged LEFT JOIN valid USING (file_name, line_no)
+FROM checked LEFT JOIN valid USING (file_name, line_no)
 """
 
 DUPLICATE_UPLOAD_IDS = f"""
@@ -114,3 +121,24 @@ UNION ALL SELECT 'email_safelist', 'unusable', count(*),
     count(*) - count(file_date) FILTER (email_address NOT LIKE ' %' AND email_address NOT LIKE '% ')
 FROM email_safelist
 """
+
+UPLOAD_TIER_CHANGES = f"""
+WITH stored AS (
+    WITH {RANKED}
+    SELECT customer_id, predicted_score, coalesce(campaign_tier, 'Unscored') AS tier
+    FROM customer_signals LEFT JOIN ranked USING (customer_id)
+),
+subjects AS (
+    SELECT *, (SELECT coalesce({NINE_EDGES}, []) FROM stored) AS edges
+    FROM ({MERGE_CUSTOMER_UPLOADS}) WHERE merge_action <> 'kept'
+),
+{ALL_SCORES},
+uploaded AS (
+    SELECT customer_id, {DECILE} AS model_decile, isfinite(base_propensity_score) AS scorable,
+        if(scorable, {TIER}, 'Unscored') AS tier, if(scorable, predicted_score, NULL) AS score
+    FROM all_scores WHERE model_version = 'v1'
+)
+SELECT coalesce(stored.tier, 'New') AS from_tier, uploaded.tier AS to_tier,
+    count(*) AS n_customers, avg(score - predicted_score) AS avg_score_change
+FROM uploaded LEFT JOIN stored USING (customer_id) GROUP BY ALL
+"""

@@ -1,8 +1,7 @@
 """The preparation queries stated in DuckDB's SQL."""
 
-from campaign_engine.queries.season_sql import FEATURES
+from campaign_engine.queries.season_sql import FEATURE_NAMES, FEATURES
 
-_FEATURES = [name.strip() for name in FEATURES.split(",")]
 _CARRIED = [
     "birthday_occasion_flag",
     "anniversary_occasion_flag",
@@ -15,7 +14,7 @@ _CELLS = f"""
 cells AS (
     SELECT customer_id, purchased_in_campaign, name, CASE WHEN isfinite(raw) THEN raw END AS x
     FROM (
-        SELECT customer_id, purchased_in_campaign, unnest({_FEATURES + _CARRIED}) AS name,
+        SELECT customer_id, purchased_in_campaign, unnest({FEATURE_NAMES + _CARRIED}) AS name,
             unnest([{FEATURES}, {", ".join(_CARRIED)}]) AS raw
         FROM customer_signals
     )
@@ -30,7 +29,7 @@ SELECT name AS column_name, count(x) AS n_values, count(customer_id) - count(x)
     avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
     quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
     max(x) AS max_value
-FROM (SELECT unnest({_FEATURES + _CARRIED}) AS name) LEFT JOIN cells USING (name)
+FROM (SELECT unnest({FEATURE_NAMES + _CARRIED}) AS name) LEFT JOIN cells USING (name)
 GROUP BY name
 """
 
@@ -38,7 +37,7 @@ WINSOR_BOUNDS = f"""
 WITH {_CELLS},
 bounds AS (
     SELECT name, {_BOUNDS}
-    FROM (SELECT unnest({_FEATURES}) AS name) LEFT JOIN cells USING (name) GROUP BY name
+    FROM (SELECT unnest({FEATURE_NAMES}) AS name) LEFT JOIN cells USING (name) GROUP BY name
 )
 SELECT name AS feature, count(x) AS n_values, lower_bound, upper_bound,
     count(*) FILTER (x < lower_bound) AS n_below, count(*) FILTER (x > upper_bound) AS n_above,
@@ -53,9 +52,9 @@ WITH {_CELLS},
 bounds AS (SELECT name, {_BOUNDS} FROM cells WHERE purchased_in_campaign IN (0, 1) GROUP BY name),
 clipped AS (
     SELECT *, CASE WHEN x IS NOT NULL THEN least(greatest(x, lower_bound), upper_bound) END AS y
-    FROM cells LEFT JOIN bounds USING (name) WHERE name IN {tuple(_FEATURES)}
+    FROM cells LEFT JOIN bounds USING (name) WHERE name IN {tuple(FEATURE_NAMES)}
 )
-SELECT customer_id, {", ".join(f"max(y) FILTER (name = '{f}') AS {f}" for f in _FEATURES)},
+SELECT customer_id, {", ".join(f"max(y) FILTER (name = '{f}') AS {f}" for f in FEATURE_NAMES)},
     CAST(count(*) FILTER (x <> y) AS INTEGER) AS n_clipped
 FROM clipped GROUP BY customer_id
 """

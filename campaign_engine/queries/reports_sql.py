@@ -107,7 +107,8 @@ SELECT count(*) AS n_scored, (SELECT count(*) FROM customer_signals) - count(*)
     count(*) FILTER (model_decile = 1) AS priority_customers,
     avg(if(model_decile = 1, 100, 0)) AS priority_pct,
     CASE WHEN avg(predicted_score) = 0 THEN 0
-        ELSE avg(predicted_score) FILTER (model_decile = 1) / avg(predicted_score) END AS score_lift,
+        ELSE avg(predicted_score) FILTER (model_decile = 1) / avg(predicted_score)
+    END AS score_lift,
     min(predicted_score) AS min_score, max(predicted_score) AS max_score
 FROM ranked
 """

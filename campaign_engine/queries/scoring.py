@@ -35,7 +35,8 @@ def deliverable_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV for an email platform or CRM, read back with its headers as column names."""
     path = run_folder(spark, "deliverable")
     exported = scoring.write_deliverable(*file_and_model(spark, data_dir), path)
-    return exported.toDF(*(h.lower().replace("%", "pct").replace(" ", "_") for h in exported.columns))
+    names = (header.lower().replace("%", "pct").replace(" ", "_") for header in exported.columns)
+    return exported.toDF(*names)
 
 
 def top_scored_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Spark code, so that the two can disagree.
 
 FEATURES = """base_propensity_score, purchased_same_period_1yr_ago, purchased_same_period_2yr_ago,
     purchased_month_minus_1, purchased_month_minus_2, purchased_month_minus_3"""
+FEATURE_NAMES = [name.strip() for name in FEATURES.split(",")]
 
 NINE_EDGES = """list_transform(
     quantile_cont(predicted_score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]),

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.frames import local_frame
-from campaign_engine.sources import filesystem
-from campaign_engine.sources.schemas import Schema, ddl
-
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+from campaign_engine.sources.commits import Commits
+from campaign_engine.sources.schemas import Schema, cast_to, ddl
 
 
 class ChangeLog:
     """Numbered batches of rows that `merge` folds into the current table when it is read.
 
-    A batch costs as much as its own rows, however large the table. It counts only once its
-    marker exists, so a job that stops halfway leaves the table as it was, and writing a finished
-    batch number again does nothing. Every `snapshot_every` batches the merged rows are stored,
-    and readers skip all that came before. One writer at a time.
+    A batch costs as much as its own rows, however large the table, and writing a finished batch
+    number again does nothing. Every `snapshot_every` batches the merged rows are stored, and
+    readers skip all that came before.
 
     `merge` must give the same result whether or not some of its input was merged before, as
-    "newest row per key", "earliest date" and "sum" do.
+    "newest row per key", "earliest date" and "sum" do. Without one, rows are only ever appended,
+    and there is nothing for a snapshot to save.
     """
 
     def __init__(
@@ -30,69 +29,54 @@ class ChangeLog:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 32,
     ):
         self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.merge = merge
-        self.snapshot_every = snapshot_every
+        self._schema = schema
+        self._merge = merge
+        self._snapshot_every = snapshot_every
+        self._changes = Commits(spark, f"{path}/changes")
+        self._snapshots = Commits(spark, f"{path}/snapshots")
 
     def batches(self) -> list[int]:
-        return self._finished()[_CHANGES]
+        return list(self._changes.finished())
 
     def write(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Add `changes` as `batch`, by default the next, and return that batch's stored rows."""
-        finished = self._finished()
+        finished = self._changes.finished()
         if batch is None:
-            batch = max(finished[_CHANGES], default=-1) + 1
-        if batch not in finished[_CHANGES]:
-            self._store(changes, _CHANGES, batch)
-            if batch - max(finished[_SNAPSHOT], default=-1) >= self.snapshot_every:
+            batch = max(finished, default=-1) + 1
+        if batch not in finished:
+            finished[batch] = self._store(changes, self._changes, batch)
+            if self._merge and len(finished) % self._snapshot_every == 0:
                 self.snapshot()
-        return self.read_batch(batch)
+        return self._load(finished[batch])
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self.merge(self.entries())
+        return self._merge(self.entries()) if self._merge else self.entries()
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._load([self._folder(_CHANGES, batch)])
+        return self._load(self._changes.finished()[batch])
 
-    def entries(self, before: int | None = None) -> DataFrame:
+    def entries(self, before: float = math.inf) -> DataFrame:
         """The unmerged rows. With `before`, a retried batch sees what its first attempt saw."""
-        finished = self._finished(before)
-        base = max(finished[_SNAPSHOT], default=-1)
-        folders = [self._folder(_SNAPSHOT, base)] if finished[_SNAPSHOT] else []
-        folders += [self._folder(_CHANGES, batch) for batch in finished[_CHANGES] if batch > base]
-        return self._load(folders)
+        snapshots = self._snapshots.finished()
+        base = max((batch for batch in snapshots if batch < before), default=-1)
+        later = [path for batch, path in self._changes.finished().items() if base < batch < before]
+        return self._load(snapshots[base], *later) if base in snapshots else self._load(*later)
 
     def snapshot(self) -> str:
-        """Store the current table as plain Parquet, which any tool reads, and return its folder."""
-        finished = self._finished()
-        latest = max(finished[_CHANGES], default=-1)
-        if latest not in finished[_SNAPSHOT]:
-            self._store(self.read(), _SNAPSHOT, latest)
-        return self._folder(_SNAPSHOT, latest)
-
-    def _finished(self, before: int | None = None) -> dict[str, list[int]]:
-        finished = {_CHANGES: [], _SNAPSHOT: []}
-        for marker in filesystem.list_names(self.spark, f"{self.path}/_finished"):
-            kind, _, number = marker.partition("-")
-            if kind in finished and (before is None or int(number) < before):
-                finished[kind].append(int(number))
-        return {kind: sorted(numbers) for kind, numbers in finished.items()}
-
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.path}/{kind}-{batch}"
-
-    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
-        typed = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.schema.items()))
-        typed.write.mode("overwrite").parquet(self._folder(kind, batch))
-        filesystem.touch(self.spark, f"{self.path}/_finished/{kind}-{batch}")
-
-    def _load(self, folders: list[str]) -> DataFrame:
+        """Store a table with at least one batch as plain Parquet, and return that folder."""
+        latest = max(self._changes.finished())
+        stored = self._snapshots.finished().get(latest)
+        return stored or self._store(self.read(), self._snapshots, latest)
+
+    def _store(self, rows: DataFrame, commits: Commits, batch: int) -> str:
+        return commits.add(cast_to(rows, self._schema).write.parquet, batch)
+
+    def _load(self, *folders: str) -> DataFrame:
         if not folders:
-            return local_frame(self.spark, [], ddl(self.schema))
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+            return local_frame(self.spark, [], ddl(self._schema))
+        return self.spark.read.schema(ddl(self._schema)).parquet(*folders)

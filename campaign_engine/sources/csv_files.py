@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_engine.columns import FEATURES
 from campaign_engine.errors import InputError
 from campaign_engine.sources import schemas
+from campaign_engine.sources.commits import Commits, current_version
 from campaign_engine.sources.schemas import Schema, conform, ddl, require_columns
 from campaign_engine.sources.tables import read_table
 
@@ -25,13 +26,14 @@ _DIALECT = {
 
 
 def replace_csv(frame: DataFrame, path: str, free_text: bool = False) -> DataFrame:
-    """Create or replace a folder of CSV parts, each with a header, and return its stored rows.
+    """Create or replace a CSV export, in parts that each have a header; return its stored rows.
 
     The parts, taken in name order, keep the order of `frame`. Null is written as an empty field
     and empty text as `""`.
     """
-    frame.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
-    return read_csv(frame.sparkSession, path, dict(frame.dtypes), free_text)
+    spark = frame.sparkSession
+    folder = Commits(spark, path).add(frame.write.options(**_DIALECT, lineSep="\n").csv)
+    return read_csv(spark, folder, dict(frame.dtypes), free_text)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, free_text: bool = False) -> DataFrame:
@@ -67,14 +69,19 @@ def read_scored(spark: SparkSession, path: str, id_type: str = "bigint") -> Data
     return _read_by_name(spark, path, schema, ("predicted_score", "model_decile"))
 
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _read_by_name(
     spark: SparkSession, path: str, schema: Schema, required: Iterable[str]
 ) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         frame = read_table(spark, path)
     else:
-        header = _header(spark, path)
-        frame = read_csv(spark, path, {name: schema.get(name, "string") for name in header})
+        folder = current_version(spark, path)
+        header = _header(spark, folder)
+        frame = read_csv(spark, folder, {name: schema.get(name, "string") for name in header})
     require_columns(frame.columns, ("customer_id", *required), path)
     return conform(frame, {name: schema[name] for name in schema if name in frame.columns}, path)
 

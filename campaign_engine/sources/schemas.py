@@ -17,6 +17,7 @@ from campaign_engine.columns import (
 )
 from campaign_engine.errors import InputError
 from campaign_engine.functions.signals import SHARE_COLUMNS
+from campaign_engine.functions.sql import quoted
 
 Schema = Mapping[str, str]
 
@@ -129,8 +130,11 @@ _CONVERTIBLE = {
 
 
 def ddl(schema: Schema) -> str:
-    quoted = {name.replace("`", "``"): kind for name, kind in schema.items()}
-    return ", ".join(f"`{name}` {kind}" for name, kind in quoted.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
+
+
+def cast_to(frame: DataFrame, schema: Schema) -> DataFrame:
+    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
 def require_columns(present: Collection[str], required: Iterable[str], source: str) -> None:
@@ -150,6 +154,4 @@ def conform(frame: DataFrame, schema: Schema, source: str) -> DataFrame:
     ]
     if unusable:
         raise InputError(f"{source} has columns of the wrong type: {'; '.join(unusable)}")
-    if dict(frame.dtypes) == schema:
-        return frame
-    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+    return frame if dict(frame.dtypes) == schema else cast_to(frame, schema)

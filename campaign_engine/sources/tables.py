@@ -9,29 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.errors import InputError
 from campaign_engine.frames import run_together
+from campaign_engine.functions.sql import literal, quoted
+from campaign_engine.sources.commits import Commits, current_version
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"No readable table at {path}") from error
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that a job wrote, or any plain Parquet table."""
+    return read_parquet(spark, current_version(spark, path))
+
+
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
-    """Create or replace the table at `path` and return its stored rows."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Create or replace the table at `path`, all at once, and return its stored rows."""
+    spark = frame.sparkSession
+    return spark.read.schema(frame.schema).parquet(Commits(spark, path).add(frame.write.parquet))
 
 
 def write_reports(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
-    """Write small tables side by side, each under its name, and return the stored rows."""
+    """Write several tables side by side, each under its name, and return the stored rows."""
     spark = next(iter(reports.values())).sparkSession
     writes = (partial(replace_table, frame, f"{folder}/{name}") for name, frame in reports.items())
     return dict(zip(reports, run_together(spark, *writes), strict=True))
 
 
-def publish_table(frame: DataFrame, name: str) -> DataFrame:
-    """Create or replace a catalog table, for readers that work in SQL."""
-    frame.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return frame.sparkSession.table(name)
+def publish_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Point a catalog view at the current version of a table, for readers who work in SQL."""
+    source = f"parquet.{quoted(current_version(spark, path))}"
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(name)}) AS SELECT * FROM {source}")
+    return spark.table(name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_engine.errors import InputError
 from campaign_engine.frames import run_together
 from campaign_engine.sources.schemas import TABLES, conform
-from campaign_engine.sources.tables import read_table
+from campaign_engine.sources.tables import read_parquet
 
 
 class Warehouse:
@@ -37,7 +37,7 @@ class Warehouse:
         return f"{self.location}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name))
+        return read_parquet(self.spark, self.path(name))
 
 
 class CatalogWarehouse(Warehouse):

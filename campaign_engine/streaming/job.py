@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from campaign_engine.sources.schemas import TABLES, conform, ddl
-from campaign_engine.sources.tables import read_table
+from campaign_engine.sources.tables import read_parquet
 from campaign_engine.sources.warehouse import Warehouse
 
 
@@ -64,7 +64,7 @@ def replay(warehouse: Warehouse, table: str, staging: str, n_batches: int = 3) -
     new folder `staging` in smaller ones.
     """
     spark, path = warehouse.spark, warehouse.path(table)
-    stored = read_table(spark, path)
+    stored = read_parquet(spark, path)
     if len(stored.inputFiles()) < max(n_batches, 2):
         rows_per_file = max(1, math.ceil(stored.count() / n_batches))
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)

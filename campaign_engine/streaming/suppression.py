@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_engine.functions.contact_rules import IS_DECEASED, SuppressionRules
-from campaign_engine.functions.sql import exprs, named
-from campaign_engine.operators.joins import join_lookup
-from campaign_engine.operators.ordering import over
+from campaign_engine.functions.contact_rules import SuppressionRules
+from campaign_engine.operators.suppression_history import (
+    blocked_since,
+    earliest_dates,
+    first_residents,
+    first_sightings,
+    load_events,
+)
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.streaming.job import StreamJob
 
@@ -23,10 +29,8 @@ FIRST_RESIDENTS = {
 class SuppressionUpkeep(StreamJob):
     """Reads `contact_records` and `order_headers`.
 
-    Of each address it remembers only the first customers, up to the one who made it crowded.
-    Their dates can still move when a late row arrives. Anyone after them is blocked from their
-    own arrival, which only another row of their own can change. So a mail drop with a million
-    customers takes no more state than a house with four.
+    It remembers only the first residents of each address, whose dates a late row of anyone can
+    move. Everyone else's date moves only with a row of their own, which is then in the batch.
     """
 
     def __init__(
@@ -34,53 +38,21 @@ class SuppressionUpkeep(StreamJob):
     ):
         super().__init__(spark, folder)
         self.rules = rules
-        self.residents = ChangeLog(spark, f"{folder}/residents", FIRST_RESIDENTS, self._first_there)
-        self.suppressed = ChangeLog(spark, f"{folder}/suppressed", SUPPRESSED, _earliest)
+        self.residents = ChangeLog(
+            spark, f"{folder}/residents", FIRST_RESIDENTS, partial(first_residents, rules=rules)
+        )
+        self.suppressed = ChangeLog(spark, f"{folder}/suppressed", SUPPRESSED, earliest_dates)
 
     def events(self, contacts: DataFrame, orders: DataFrame) -> DataFrame:
-        blocking = f"{self.rules.is_invalid_address()} OR {IS_DECEASED}"
-        records = contacts.select("enterprise_id", "loaded_at", "address", *named(blocks=blocking))
-        internal = orders.where(self.rules.is_internal_order()).select(
-            "enterprise_id", "loaded_at", *named(address="NULL", blocks="TRUE")
-        )
-        return records.union(internal).where("enterprise_id IS NOT NULL")
+        return load_events(contacts, orders, self.rules)
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        arrivals = events.select("address", "enterprise_id", "loaded_at").dropna()
-        remembered = self.residents.entries(before=batch).join(
-            arrivals.select("address").distinct(), "address", "left_semi"
-        )
-        first = self._first_there(remembered.select(*arrivals.columns).union(arrivals))
-        founders = self.residents.write(first, batch).where("crowded_since IS NOT NULL")
-
-        crowded = founders.select("address", "crowded_since").distinct()
-        newcomers = join_lookup(arrivals, crowded, "address", copies_matter=False)
-        blocked = (
-            _since(events.where("blocks"), "loaded_at")
-            .union(_since(founders, "crowded_since"))
-            .union(_since(newcomers, "greatest(loaded_at, crowded_since)"))
-        )
-        self.suppressed.write(_earliest(blocked), batch)
+        sightings = first_sightings(events)
+        addresses = sightings.select("address").distinct()
+        remembered = self.residents.entries(before=batch).join(addresses, "address", "left_semi")
+        known = sightings.unionByName(remembered, allowMissingColumns=True)
+        residents = self.residents.write(first_residents(known, self.rules), batch)
+        self.suppressed.write(blocked_since(sightings, residents), batch)
 
     def read(self) -> DataFrame:
         return self.suppressed.read()
-
-    def _first_there(self, arrivals: DataFrame) -> DataFrame:
-        crowd = self.rules.max_per_address + 1
-        place = f"row_number() {over(['address'], 'loaded_at, enterprise_id')}"
-        crowded_since = f"max(if(place = {crowd}, loaded_at, NULL)) {over(['address'])}"
-        return (
-            arrivals.groupBy("address", "enterprise_id")
-            .agg(*named(loaded_at="min(loaded_at)"))
-            .withColumns(exprs(place=place))
-            .where(f"place <= {crowd}")
-            .withColumns(exprs(crowded_since=crowded_since))
-        )
-
-
-def _since(rows: DataFrame, moment: str) -> DataFrame:
-    return rows.select("enterprise_id", *named(suppressed_since=moment))
-
-
-def _earliest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("enterprise_id").agg(*named(suppressed_since="min(suppressed_since)"))

@@ -60,6 +60,7 @@ def strained_spark(spark):
     session.conf.set(ROWS_PER_KEY.key, "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return session
 

@@ -27,10 +27,19 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
-def csv_lines(folder):
-    """The lines of a CSV folder's parts in name order, split into fields: (headers, rows)."""
+def current_folder(location):
+    newest = max(marker.name for marker in (Path(location) / "_finished").glob("[0-9]*"))
+    return Path(location) / newest
+
+
+def stored_table(location):
+    return pd.read_parquet(current_folder(location))
+
+
+def csv_lines(location):
+    """The lines of a CSV export's parts in name order, split into fields: (headers, rows)."""
     headers, rows = [], []
-    for part in sorted(Path(folder).glob("part-*.csv")):
+    for part in sorted(current_folder(location).glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             header, *lines = csv.reader(text)
         headers.append(header)

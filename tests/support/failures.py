@@ -11,12 +11,12 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def failing_before(marker_ending):
+def failing_before(marker):
     """Fail after some data has been written, but before its marker declares it finished."""
     touch = filesystem.touch
 
     def fail_or_touch(spark, path):
-        if path.endswith(marker_ending):
+        if marker in path:
             raise Interrupted(path)
         touch(spark, path)
 
@@ -24,6 +24,11 @@ def failing_before(marker_ending):
         yield
 
 
+def commit(table, number):
+    """What the path of that commit's marker contains."""
+    return f"{table}/_finished/{number:06d}-"
+
+
 def data_files(folder):
     """Spark names each part file anew, so equal sets mean that nothing was written again."""
     return set(folder.rglob("part-*"))

@@ -42,7 +42,7 @@ AWKWARD_TEXTS = [
     "#hash",
     "\ttab\t",
     "null",
-    "﻿marked",
+    "\ufeffmarked",
     "Zoë 澪 😀",
     "00420",
 ]
@@ -130,7 +130,8 @@ def order(order_id, enterprise_id, **changes):
 
 
 def adjustment(order_id, kind="Cancel"):
-    return {"original_order_id": order_id, "adjustment_type": kind, "loaded_at": datetime(2025, 1, 1)}
+    loaded_at = datetime(2025, 1, 1)
+    return {"original_order_id": order_id, "adjustment_type": kind, "loaded_at": loaded_at}
 
 
 def upload(file_name, day, *texts):
@@ -237,13 +238,13 @@ def _uploads(dice):
         fields = [str(dice.mostly(dice.randint(300, 500), GUEST, odds=1 / 3))]
         fields += [dice.choice(["2.5", "2.50", "-0", "0.0", "7", "11.25"])]
         fields += [dice.mostly("0", "1", odds=0.1) for _ in range(7)] + ["3", "120.50", "44", "1"]
-        mistakes = ["", "x", "1.0", "+1", "1e3", ".5", "5.", "NaN", "٣", "1\n", "\t1", "9" * 19, "01"]
+        mistakes = ["", "1\n", "\t1", "9" * 19, *"x 1.0 +1 1e3 .5 5. NaN ٣ 01".split()]
         fields = [dice.mostly(field, *mistakes, f" {field} \r") for field in fields]
         text = ",".join(fields)
         broken = [None, "", " \r", "," * 12, text + ",", ";".join(fields), " customer_id ,x"]
         return dice.mostly(text, *broken, "00" + text, text + "\r", odds=0.15)
 
-    files = [("b.csv", 9, 150), ("é.csv", 9, 40), ("z.csv", 9, 40), ("a.csv", 3, 60), ("c.csv", 1, 0)]
+    files = [("b.csv", 9, 150), ("é.csv", 9, 40), ("z.csv", 9, 40), ("a.csv", 3, 60), ("c", 1, 0)]
     header = ",".join(CUSTOMERS)
     overflowing = upload("huge.csv", 2, f"77,{'9' * 400},0,0,0,0,0,0,0,1234567890,1,1,1")
     return overflowing + dice.with_copies(
@@ -292,12 +293,13 @@ def _contacts(dice):
 def _orders(dice):
     edges = [(2024, 6, 1), (2025, 5, 1), (2025, 6, 1), (2026, 6, 1), (2025, 4, 22), (2024, 2, 29)]
     boundaries = [datetime(*day) + step * TICK for day in edges for step in (-1, 0, 1)]
-    odd_emails = ["a@Corp.Example.test", "b@DEPOT.example", "c@bigcorp.example", "d@corpxexample", ""]
+    odd_emails = ["a@Corp.Example.x", "b@DEPOT.example", "c@bigcorp.example", "d@corpxexample", ""]
     rows = []
     for order_id in range(1, 3600):
         who = dice.mostly(dice.randrange(2, N_CUSTOMERS + 40), *[GUEST] * 9, None, odds=0.37)
         last_day = datetime(2025, 5, 1) if who and who % 3 == 0 else datetime(2026, 6, 20)
-        placed = dice.mostly(dice.moment(datetime(2023, 1, 1), last_day), None, *boundaries, odds=0.06)
+        placed = dice.moment(datetime(2023, 1, 1), last_day)
+        placed = dice.mostly(placed, None, *boundaries, odds=0.06)
         email = {0: "none@none.example", 3: f"José{(who or 0) // 20}@mail.example", 6: None}.get(
             (who or 0) % 10, f"buyer{who}@mail.example"
         )

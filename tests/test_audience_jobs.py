@@ -3,7 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,8 +14,9 @@ from campaign_engine.operators.suppression import suppression_list
 from campaign_engine.plans import inputs
 from campaign_engine.plans.direct_mail import run_direct_mail, write_mailing_file
 from campaign_engine.plans.suppression import build_suppression, refresh_suppression
+from campaign_engine.sources.tables import read_table
 from campaign_engine.sources.warehouse import Warehouse
-from tests.support.comparing import assert_same_rows, csv_lines, rows_of
+from tests.support.comparing import assert_same_rows, csv_lines, rows_of, stored_table
 from tests.support.failures import Interrupted, data_files, failing_before
 from tests.support.warehouses import adjustment, contact, frame_of, order, write_warehouse
 
@@ -29,9 +29,13 @@ class TestSuppression:
     def test_company_details_and_the_crowd_limit_are_settings(self, spark):
         records = [contact(1, address="1 Mill Lane"), contact(2, address="9 DEPOT RD")]
         records += [contact(key, address="5 PAIR ST") for key in (3, 4)]
-        orders = [order(1, 5, email_address="a@Shop.example"), order(2, 6, email_address="a@corp.example")]
+        emails = {5: "a@Shop.example", 6: "a@corp.example"}
+        orders = [order(key, key, email_address=email) for key, email in emails.items()]
         rules = SuppressionRules(("MILL LANE",), ("shop.example",), max_per_address=1)
-        tables = frame_of(spark, "contact_records", records), frame_of(spark, "order_headers", orders)
+        tables = (
+            frame_of(spark, "contact_records", records),
+            frame_of(spark, "order_headers", orders),
+        )
         assert sorted(rows_of(suppression_list(*tables, rules))) == [(1,), (3,), (4,), (5,)]
 
     def test_a_refresh_equals_a_rebuild_and_a_rerun_adds_nothing(self, spark, awkward, tmp_path):
@@ -42,8 +46,8 @@ class TestSuppression:
             rows_of(refresh_suppression(*tables, NEW_YEAR, listed, changes)) for _ in range(2)
         )
         assert first and not second
-        assert_same_rows(rows_of(spark.read.parquet(listed)), rows_of(suppression_list(*tables)))
-        assert_same_rows(rows_of(spark.read.parquet(f"{changes}/changes-0")), first)
+        assert_same_rows(rows_of(read_table(spark, listed)), rows_of(suppression_list(*tables)))
+        assert_same_rows(rows_of(spark.read.parquet(f"{changes}/000000-*")), first)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +62,9 @@ def warehouse(spark, tmp_path_factory):
         tmp_path_factory.mktemp("mailing"),
         contact_records=[contact(1, deceased_flag="Y"), *map(contact, range(2, 41))],
         order_headers=[
-            order(10 * key + n, key, **changes.get(key, {})) for key in range(1, 41) for n in range(3)
+            order(10 * key + n, key, **changes.get(key, {}))
+            for key in range(1, 41)
+            for n in range(3)
         ],
         order_adjustments=[adjustment(30)],
         email_safelist=[
@@ -80,11 +86,11 @@ class TestDirectMail:
         return folder
 
     def test_each_rule_costs_one_customer(self, unbroken):
-        funnel = pd.read_parquet(unbroken / "funnel").sort_values("step_no")
+        funnel = stored_table(unbroken / "funnel").sort_values("step_no")
         assert tuple(funnel.n_customers) == self.FUNNEL
 
     def test_only_the_test_cell_is_mailed_in_its_random_order(self, unbroken):
-        audience = pd.read_parquet(unbroken / "audience").sort_values("rand_rank")
+        audience = stored_table(unbroken / "audience").sort_values("rand_rank")
         assert "".join(audience.segment) == "T" * 15 + "H" * 5
         assert audience.enterprise_id.is_unique and audience.enterprise_id.min() > 6
         _, rows = csv_lines(unbroken / "mailing_file")
@@ -96,7 +102,7 @@ class TestDirectMail:
         write_mailing_file(spark, str(unbroken / "audience"), str(unbroken / "mailing_file"))
         assert csv_lines(unbroken / "mailing_file") == before
 
-    def test_a_restart_skips_finished_stages_and_keeps_the_cells(self, warehouse, unbroken, tmp_path):
+    def test_a_restart_skips_what_is_done_and_keeps_the_cells(self, warehouse, unbroken, tmp_path):
         for stage in ("suppression", "audience", "mailing_file"):
             with failing_before(f"_stages/{stage}"), pytest.raises(Interrupted):
                 run_direct_mail(warehouse, str(tmp_path), RULES, CELLS)

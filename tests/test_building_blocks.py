@@ -63,7 +63,7 @@ def test_quantiles_are_exact_for_weighted_groups_with_ties(session):
     frame = local_frame(session, rows + unusable, "part int, x double, weight int")
     probabilities = [0.0, 0.02, 0.25, 0.5, 0.98, 1.0]
     counts = value_counts(frame, ["x"], ["part"], "weight")
-    found = {r.part: r.quantiles for r in exact_quantiles(counts, probabilities, ["part"]).collect()}
+    found = dict(exact_quantiles(counts, probabilities, ["part"]).drop("column_name").collect())
     assert sorted(found) == [0, 1, 2]
     for part, quantiles in found.items():
         repeated = [x for owner, x, weight in rows if owner == part for _ in range(weight)]

@@ -6,7 +6,7 @@ import pytest
 
 from campaign_engine import cli
 from campaign_engine.queries.catalog import QUERIES
-from tests.support.comparing import csv_lines
+from tests.support.comparing import csv_lines, stored_table
 
 
 @pytest.fixture
@@ -32,20 +32,29 @@ def test_from_invented_customers_to_a_lift_report(run, tmp_path):
     assert re.search(r"\|1 +\|.*%.*\|[23]\.\d\dx", report)
 
 
+def test_uploaded_files_are_loaded_with_a_report(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    lines = "customer_id,rest\r\n7,1,0,0,0,0,0,,,,,,\r\nshort\r\n"
+    (tmp_path / "inbox" / "may.csv").write_text(lines)
+    report = run(f"load --uploads {tmp_path}/inbox --output {tmp_path}/store")
+    assert re.search(r"may\.csv\|3 +\|1 +\|1 +\|1", report)
+
+
 def test_audience_commands(spark, run, awkward_dir, tmp_path):
     source = f"--warehouse {awkward_dir}"
-    run(f"suppress {source} --company-domain mail.example --publish blocked --output {tmp_path}/list")
+    staff = "--company-domain mail.example"
+    run(f"suppress {source} {staff} --publish blocked --output {tmp_path}/list")
     assert spark.table("blocked").count() > 350
     sizes = "--as-of 2026-06-01 --sample-size 4 --test-size 3"
     assert re.search(r"drawn +\|4", run(f"direct-mail {source} {sizes} --output {tmp_path}/mail"))
     assert len(csv_lines(tmp_path / "mail" / "mailing_file")[1]) == 3
 
 
-def test_queries_are_listed_and_can_be_saved(spark, run, awkward_dir, tmp_path):
+def test_queries_are_listed_and_can_be_saved(run, awkward_dir, tmp_path):
     listing = run("list")
     assert len(listing.splitlines()) == len(QUERIES) and ": None" not in listing
     run(f"query tier_summary --warehouse {awkward_dir} --save {tmp_path}/tiers")
-    assert spark.read.parquet(f"{tmp_path}/tiers").count() == 4
+    assert len(stored_table(tmp_path / "tiers")) == 4
 
 
 def test_a_missing_input_is_reported_without_a_traceback(run, tmp_path):

@@ -41,7 +41,8 @@ def test_sketched_bounds_are_close_in_rank(result, data_dir):
 @on_all_inputs
 @pytest.mark.query("approx_score_deciles")
 def test_sketched_deciles_cut_close_to_the_exact_edges(result, data_dir):
-    exact = duckdb_result(data_dir, f"WITH {RANKED} SELECT customer_id, predicted_score FROM scored")
+    statement = f"WITH {RANKED} SELECT customer_id, predicted_score FROM scored"
+    exact = duckdb_result(data_dir, statement)
     assert_same_rows(arrow_rows(result.select([0, 1])), exact.fetchall())
     rows = result.to_pandas()
     for edge in range(1, 10):
@@ -69,7 +70,8 @@ def test_reach_is_within_five_percent(result, data_dir):
 @pytest.mark.parametrize("scenario", ["sample", "awkward"])
 @pytest.mark.query("lift_confidence_intervals")
 def test_intervals_agree_with_resampling_the_customers_themselves(result, data_dir):
-    known = duckdb_frame(data_dir, f"WITH {RANKED} SELECT model_decile, outcome FROM ranked").dropna()
+    statement = f"WITH {RANKED} SELECT model_decile, outcome FROM ranked"
+    known = duckdb_frame(data_dir, statement).dropna()
     picks = np.random.default_rng(1).integers(len(known), size=(2000, len(known)))
     deciles, outcomes = known.model_decile.to_numpy()[picks], known.outcome.to_numpy()[picks]
     assert sorted(result["model_decile"].to_pylist()) == sorted(set(known.model_decile))
@@ -109,7 +111,8 @@ def test_split_holds_out_a_fifth_of_each_class_and_balances_the_rest(result, dat
 def test_sample_has_its_exact_size_and_favours_nobody(result, data_dir):
     population = duckdb_result(
         data_dir,
-        "SELECT enterprise_id, count(*) FROM contact_records WHERE enterprise_id NOTNULL GROUP BY 1",
+        """SELECT enterprise_id, count(*) FROM contact_records
+        WHERE enterprise_id IS NOT NULL GROUP BY enterprise_id""",
     )
     assert_same_rows(arrow_rows(result.select([0, 1])), population.fetchall())
     rows = result.to_pandas()

@@ -129,7 +129,8 @@ def test_trees_and_logistic_model_share_a_split(result, data_dir):
 @pytest.mark.query("tree_challenger")
 def test_trees_rank_held_out_customers_about_as_well_as_the_logistic_model(result):
     test = result.to_pandas().query("split == 'test'")
-    linear, trees = (brute_force.auc(test[OUTCOME], s) for s in (test.logistic_score, test.tree_score))
+    linear = brute_force.auc(test[OUTCOME], test.logistic_score)
+    trees = brute_force.auc(test[OUTCOME], test.tree_score)
     assert trees >= linear - 0.01
 
 
@@ -170,7 +171,7 @@ def test_each_campaign_with_both_outcomes_gets_its_own_optimum(result, data_dir)
 
 @on_all_inputs
 @pytest.mark.query("model_decay_backtest")
-def test_backtest_judges_later_campaigns_by_a_model_of_the_earlier_ones(result, data_dir):
+def test_backtest_scores_later_campaigns_by_a_model_of_the_earlier_ones(result, data_dir):
     members, cutoff = contacted_members(data_dir), date(2025, 6, 1)
     model = BalancedModel.fit(members[members.window_end < cutoff])
     later = members[members.window_start >= cutoff].groupby("campaign_id")
@@ -205,7 +206,8 @@ def test_sigmoid_is_the_plain_regression_of_outcome_on_logit(result, data_dir):
 @on_all_inputs
 @pytest.mark.query("isotonic_calibration")
 def test_isotonic_mapping_is_the_least_squares_rising_curve(result, data_dir):
-    counts = scored_customers(data_dir).dropna().groupby("predicted_score").outcome.agg(["sum", "size"])
+    known = scored_customers(data_dir).dropna()
+    counts = known.groupby("predicted_score").outcome.agg(["sum", "size"])
     mapping = result.to_pandas().sort_values("predicted_score")
     assert list(mapping.predicted_score) == list(counts.index)
     assert list(mapping.n_customers) == list(counts["size"])
@@ -251,10 +253,14 @@ def test_nothing_is_fitted_without_buyers(result, n_columns):
 @pytest.mark.parametrize(
     ("column", "values"),
     [
-        pytest.param("predicted_score", [None] * 12, marks=pytest.mark.query("cross_validated_scores")),
+        pytest.param(
+            "predicted_score", [None] * 12, marks=pytest.mark.query("cross_validated_scores")
+        ),
         pytest.param("slope", [None] * 12, marks=pytest.mark.query("platt_calibration")),
         pytest.param("auc", [None], marks=pytest.mark.query("model_decay_backtest")),
-        pytest.param("calibrated_probability", [0], marks=pytest.mark.query("isotonic_calibration")),
+        pytest.param(
+            "calibrated_probability", [0], marks=pytest.mark.query("isotonic_calibration")
+        ),
     ],
 )
 def test_rows_stay_when_there_is_nothing_to_learn(result, scenario, column, values):

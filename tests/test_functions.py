@@ -61,7 +61,7 @@ def test_lift_bands_include_their_limits(spark):
 
 
 def test_rates_and_lifts_are_formatted_for_reading(spark):
-    texts = (as_percent("0.1234D"), as_percent("0D"), as_multiple("2.5D"), as_percent("double(NULL)"))
+    texts = (as_percent("0.1234D"), as_percent("0D"), as_multiple("2.5D"), as_percent("NULL"))
     assert evaluate(spark, *texts) == ["12.3%", "0.0%", "2.50x", None]
 
 

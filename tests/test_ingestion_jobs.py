@@ -7,7 +7,7 @@ import pytest
 from campaign_engine.columns import BASE_SCORE
 from campaign_engine.plans.ingestion import ContactTable, CustomerTable, UploadStore
 from tests.support.comparing import rows_of
-from tests.support.failures import Interrupted, failing_before
+from tests.support.failures import Interrupted, commit, failing_before
 from tests.support.warehouses import contact, customer, frame_of, upload
 
 
@@ -58,7 +58,7 @@ class TestCustomerTable:
 
     def test_a_stop_leaves_a_readable_table_and_can_be_resumed(self, spark, table, tmp_path):
         lines = frame_of(spark, "upload_lines", OLDER + NEWER)
-        for marker in ("customers/_finished/changes-1", "batch-1-of-2"):
+        for marker in (commit("customers/changes", 1), "batch-1-of-2"):
             with failing_before(marker), pytest.raises(Interrupted):
                 table.apply(lines, n_batches=2)
             assert MERGED[1] in self.contents(table)

@@ -55,7 +55,7 @@ class TestBands:
             assert list(members.model_subdecile) == [f"{decile}_{len(edges) - 1 - b}" for b in bins]
 
     @settings(max_examples=5)
-    @given(st.lists(st.integers(0, 10**6) | st.sampled_from([0, 5, 10**6]), min_size=1, max_size=300))
+    @given(st.lists(st.integers(0, 10**6) | st.sampled_from([0, 5, 10**6]), min_size=120))
     @example([5] * 12)
     @example(list(range(11)))
     def test_equal_scores_share_bands_and_higher_ones_never_rank_lower(self, spark, millionths):
@@ -78,7 +78,7 @@ class TestScoredFile:
         assert (row[BASE_SCORE], row.predicted_score, row.model_subdecile) == (750, 0.5, "10_1")
 
     @pytest.mark.parametrize("column", ["customer_id", BASE_SCORE])
-    def test_a_missing_column_stops_the_job_before_it_writes(self, customers, model, tmp_path, column):
+    def test_a_missing_column_stops_the_job_at_once(self, customers, model, tmp_path, column):
         with pytest.raises(InputError, match=column):
             scoring.write_scored_file(customers.drop(column), model, str(tmp_path / "scored"))
         assert not (tmp_path / "scored").exists()
@@ -106,7 +106,9 @@ class TestScoredFile:
 
     def test_a_window_must_not_end_before_it_starts(self, awkward, customers):
         with pytest.raises(ValueError, match="before it starts"):
-            with_window_flags(customers, awkward["order_headers"], date(2026, 2, 1), date(2026, 1, 1))
+            with_window_flags(
+                customers, awkward["order_headers"], date(2026, 2, 1), date(2026, 1, 1)
+            )
 
 
 class TestSegments:

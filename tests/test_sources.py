@@ -17,13 +17,14 @@ from campaign_engine.model import Bounds
 from campaign_engine.sources import model_store
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.sources.csv_files import read_customers, replace_csv
-from campaign_engine.sources.schemas import CUSTOMERS, conform
+from campaign_engine.sources.schemas import CUSTOMERS, TABLES, conform
 from campaign_engine.sources.synthetic import TRUE_MODEL, synthetic_customers
-from campaign_engine.sources.tables import publish_table
+from campaign_engine.sources.tables import publish_table, read_table, replace_table
+from campaign_engine.sources.upload_files import read_upload_lines
 from campaign_engine.sources.warehouse import CatalogWarehouse, Warehouse
 from campaign_engine.workspace import run_folder, shared_folder
 from tests.support.comparing import csv_lines, rows_of
-from tests.support.failures import Interrupted, failing_before
+from tests.support.failures import Interrupted, commit, failing_before
 from tests.support.warehouses import AWKWARD_TEXTS
 
 
@@ -44,15 +45,39 @@ class TestWarehouse:
         schema = {"id": "bigint", "seen": "timestamp_ntz"}
         assert dict(conform(frame, schema, "orders").dtypes) == schema
 
-    def test_tables_can_live_in_a_catalog(self, spark):
-        publish_table(spark.sql("SELECT 'old' AS sku"), "subscription_skus")
-        publish_table(spark.sql("SELECT 'new' AS sku"), "subscription_skus")
+    def test_tables_can_live_in_a_catalog(self, spark, tmp_path):
+        for sku in ("old", "new"):
+            replace_table(spark.sql(f"SELECT '{sku}' AS sku"), str(tmp_path))
+            publish_table(spark, str(tmp_path), "default.subscription_skus")
         warehouse = CatalogWarehouse(spark, "default")
         assert rows_of(warehouse["subscription_skus"]) == [("new",)]
         with pytest.raises(InputError, match=r"default\.order_headers"):
             warehouse.open("order_headers")
 
 
+def test_a_table_is_replaced_all_at_once_and_nothing_else_is_touched(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    first = replace_table(spark.range(1), str(tmp_path))
+    with failing_before(commit("", 1)), pytest.raises(Interrupted):
+        replace_table(spark.range(9), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path))) == [(0,)]
+    replace_table(first.selectExpr("id + 5 AS id"), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path))) == [(5,)]
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    for name, size in (("long.csv", 400), ("short.csv", 2)):
+        (tmp_path / name).write_text("".join(f"{name} {no}\r\n" for no in range(1, size + 1)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    lines = read_upload_lines(session, str(tmp_path))
+    assert lines.dtypes == list(TABLES["upload_lines"].items())
+    rows = lines.collect()
+    assert len(rows) == 402
+    assert all(f"{row.file_name} {row.line_no}\r".endswith(f"/{row.line_text}") for row in rows)
+
+
 class TestCsv:
     @settings(max_examples=4)
     @given(st.lists(st.text('",\\\r\n\t #é\0') | st.text() | st.none(), min_size=80, max_size=120))
@@ -66,7 +91,8 @@ class TestCsv:
 
     def test_customer_columns_are_found_by_name(self, spark, tmp_path):
         path = tmp_path / "customers.csv"
-        path.write_text(f"my note,{','.join(reversed(FEATURES))},customer_id\r\nhi,0,0,0,0,1,2.5,a-1\r\n")
+        header = f"my note,{','.join(reversed(FEATURES))},customer_id"
+        path.write_text(f"{header}\r\nhi,0,0,0,0,1,2.5,a-1\r\n")
         customers = read_customers(spark, str(path), id_type="string")
         assert customers.columns == ["customer_id", *FEATURES]
         assert rows_of(customers) == [("a-1", 2.5, 1, 0, 0, 0, 0)]
@@ -108,7 +134,7 @@ class TestModelStore:
     def test_a_model_with_a_broken_number_is_refused(self, spark, tmp_path):
         broken = replace(TRUE_MODEL, intercept=math.nan)
         with pytest.raises(ModelError, match="finite"):
-            model_store.pick_model(model_store.save_models(spark, [broken], str(tmp_path / "model")))
+            model_store.pick_model(model_store.save_models(spark, [broken], str(tmp_path)))
 
 
 class TestChangeLog:
@@ -117,14 +143,15 @@ class TestChangeLog:
         def add_up(rows):
             return rows.groupBy("key").agg(*named(n="sum(n)"))
 
-        return ChangeLog(spark, str(tmp_path), {"key": "int", "n": "bigint"}, add_up, snapshot_every=2)
+        schema = {"key": "int", "n": "bigint"}
+        return ChangeLog(spark, str(tmp_path), schema, add_up, snapshot_every=2)
 
     @staticmethod
     def add(log, n, batch=None):
         log.write(log.spark.sql(f"SELECT 1 AS key, {n} AS n"), batch)
 
     def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(self, log):
-        with failing_before("changes-0"), pytest.raises(Interrupted):
+        with failing_before(commit("changes", 0)), pytest.raises(Interrupted):
             self.add(log, 100)
         assert rows_of(log.read()) == []
         self.add(log, 1)

@@ -18,7 +18,7 @@ from campaign_engine.streaming.job import replay, watch_folder
 from campaign_engine.streaming.suppression import SuppressionUpkeep
 from campaign_engine.streaming.upload_scores import UploadScoring
 from tests.support.comparing import rows_of
-from tests.support.failures import failing_before
+from tests.support.failures import commit, failing_before
 from tests.support.warehouses import adjustment, arrow_table, contact, frame_of, order, upload
 
 
@@ -39,7 +39,7 @@ class Feed:
 
     def deliver_with_failure(self, table, **rows):
         """The second batch fails while writing `table`; the job is then started again."""
-        with failing_before(f"{table}/_finished/changes-1"):
+        with failing_before(commit(f"{table}/changes", 1)):
             with pytest.raises(StreamingQueryException, match="Interrupted"):
                 self.deliver(**rows)
         return self.deliver()

@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -25,7 +24,7 @@ from campaign_engine.sources.model_store import load_bounds, load_model
 from campaign_engine.sources.synthetic import TRUE_MODEL, synthetic_customers
 from campaign_engine.sources.warehouse import Warehouse
 from tests.support import brute_force
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.comparing import assert_same_rows, current_folder, rows_of, stored_table
 from tests.support.failures import Interrupted, data_files, failing_before
 from tests.support.warehouses import customer, frame_of, order, write_warehouse
 
@@ -50,7 +49,11 @@ class TestFit:
             exprs(weight=f"double(if({OUTCOME} = 1, {buyer}, {other}))")
         )
         theirs = LogisticRegression(
-            labelCol=OUTCOME, weightCol="weight", regParam=1 / 2000, standardization=False, tol=1e-12
+            labelCol=OUTCOME,
+            weightCol="weight",
+            regParam=1 / model.n_rows,
+            standardization=False,
+            tol=1e-12,
         ).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(weighted))
         ours = [model.intercept, *model.coefficients.values()]
         np.testing.assert_allclose(ours, [theirs.intercept, *theirs.coefficients], atol=1e-5)
@@ -89,7 +92,7 @@ class TestTrainingJob:
 
     def test_reports_describe_the_held_out_rows(self, run, folder):
         def report(name):
-            return pd.read_parquet(folder / "reports" / name)
+            return stored_table(folder / "reports" / name)
 
         test = run.scored.where("split = 'test'").toArrow().to_pandas()
         outcomes, scores = test[OUTCOME], test.predicted_score
@@ -105,8 +108,10 @@ class TestTrainingJob:
         assert report("bounds").set_index("feature").note[FEATURES[-1]] == "constant"
 
     def test_held_out_rows_do_not_influence_the_model(self, customers, run, tmp_path):
-        held_out = one_of("customer_id", (r[0] for r in run.scored.where("split = 'test'").collect()))
-        tampered = customers.withColumns(exprs(**{BASE_SCORE: f"if({held_out}, 500, {BASE_SCORE})"}))
+        test_rows = run.scored.where("split = 'test'").collect()
+        held_out = one_of("customer_id", (row.customer_id for row in test_rows))
+        inflated = f"if({held_out}, 500, {BASE_SCORE})"
+        tampered = customers.withColumns(exprs(**{BASE_SCORE: inflated}))
         model = train(tampered, tmp_path).model
         assert model.bounds == run.model.bounds
         assert model.coefficients == pytest.approx(run.model.coefficients, abs=1e-12)
@@ -123,7 +128,7 @@ def test_a_cycle_stopped_in_every_stage_ends_like_an_unbroken_one(spark, custome
         with failing_before(f"_stages/{stage}"), pytest.raises(Interrupted):
             run("stopped")
     model_files = data_files(tmp_path / "stopped" / "model")
-    (tmp_path / "stopped/run/scored/part-99999.csv").write_text("half a li")
+    (current_folder(tmp_path / "stopped/run/scored") / "part-99999.csv").write_text("half a li")
     with failing_before("_stages/validate"), pytest.raises(Interrupted):
         run("stopped")
     assert_same_rows(run("stopped"), run("unbroken"))
@@ -157,31 +162,37 @@ class TestCalibration:
         rows = [customer(key, float(x), outcome=y) for key, (x, y) in enumerate(points)]
         assert fit_sigmoid(frame_of(spark, "customer_signals", rows), TRUE_MODEL) == Sigmoid()
 
-    @pytest.mark.parametrize("job", [training.calibrate_with_sigmoid, training.calibrate_with_steps])
+    @pytest.mark.parametrize(
+        "job", [training.calibrate_with_sigmoid, training.calibrate_with_steps]
+    )
     def test_a_calibration_is_saved_with_its_model_version(self, customers, tmp_path, job):
         job(customers, replace(TRUE_MODEL, version="v7"), str(tmp_path / "saved"))
-        assert set(pd.read_parquet(tmp_path / "saved").model_version) == {"v7"}
+        assert set(stored_table(tmp_path / "saved").model_version) == {"v7"}
 
 
 class TestStudies:
     def test_cross_validation_stores_each_fold_and_their_spread(self, customers, tmp_path):
         scored = studies.cross_validate(customers, str(tmp_path), n_folds=3).toArrow().to_pandas()
         aucs = [brute_force.auc(f[OUTCOME], f.predicted_score) for _, f in scored.groupby("fold")]
-        assert list(pd.read_parquet(tmp_path / "folds").sort_values("fold").auc) == pytest.approx(aucs)
-        summary = pd.read_parquet(tmp_path / "summary").set_index("metric")
+        assert list(stored_table(tmp_path / "folds").sort_values("fold").auc) == pytest.approx(aucs)
+        summary = stored_table(tmp_path / "summary").set_index("metric")
         assert list(summary.loc["auc"]) == pytest.approx([np.mean(aucs), np.std(aucs, ddof=1)])
 
     def test_the_challenge_stores_both_models_quality(self, customers, tmp_path):
         scores = studies.challenge_with_trees(customers, str(tmp_path), TreeSettings(n_trees=2))
         test = scores.where("split = 'test'").toArrow().to_pandas()
-        stored = pd.read_parquet(tmp_path / "comparison").set_index("model").auc.to_dict()
-        expected = {m: brute_force.auc(test[OUTCOME], test[f"{m}_score"]) for m in ("logistic", "tree")}
+        stored = stored_table(tmp_path / "comparison").set_index("model").auc.to_dict()
+        expected = {
+            "logistic": brute_force.auc(test[OUTCOME], test.logistic_score),
+            "tree": brute_force.auc(test[OUTCOME], test.tree_score),
+        }
         assert stored == pytest.approx(expected)
 
-    def test_campaign_models_can_be_loaded_and_the_rest_are_explained(self, spark, awkward, tmp_path):
+    def test_campaign_models_load_and_the_rest_are_explained(self, spark, awkward, tmp_path):
         history, calendar = inputs.feature_history(awkward), awkward["campaign_calendar"]
-        fitted = {row.campaign_id for row in studies.fit_campaign_models(history, calendar, str(tmp_path)).collect()}
-        unfitted = dict(pd.read_parquet(tmp_path / "unfitted").to_numpy())
+        terms = studies.fit_campaign_models(history, calendar, str(tmp_path))
+        fitted = {row.campaign_id for row in terms.collect()}
+        unfitted = dict(stored_table(tmp_path / "unfitted").to_numpy())
         assert sorted([*fitted, *unfitted]) == list(range(-1, 8))
         assert (unfitted[5], unfitted[7]) == ("no_converters", "no_usable_rows")
         model = load_model(spark, str(tmp_path / "models"), "campaign_0")
@@ -189,22 +200,24 @@ class TestStudies:
 
     def test_the_backtest_stores_lift_beside_auc(self, awkward, tmp_path):
         studies.backtest(inputs.feature_history(awkward), date(2025, 6, 1), str(tmp_path))
-        lifts = pd.read_parquet(tmp_path / "decay").set_index("campaign_id").top_decile_lift
+        lifts = stored_table(tmp_path / "decay").set_index("campaign_id").top_decile_lift
         assert lifts[4] > 0 and np.isnan(lifts[5])
 
 
 class TestBaseScores:
-    def test_forecasts_hold_up_on_customers_the_model_never_saw(self, spark, large_sample_dir, tmp_path):
+    def test_forecasts_hold_up_on_unseen_customers(self, spark, large_sample_dir, tmp_path):
         learn_base_scores(Warehouse(spark, large_sample_dir), TODAY, str(tmp_path))
-        held_out = pd.read_parquet(tmp_path / "quality").query("held_out").iloc[0]
+        held_out = stored_table(tmp_path / "quality").query("held_out").iloc[0]
         assert held_out.mean_expected == pytest.approx(held_out.mean_actual, rel=0.05)
         assert held_out.explained_variance > 0.2
 
     @pytest.mark.parametrize(("n_customers", "n_returning"), [(3, 0), (3, 3), (600, 2)])
     def test_histories_with_little_to_learn_from(self, spark, tmp_path, n_customers, n_returning):
         orders = [order(key, key) for key in range(n_customers)]
-        orders += [order(-1 - key, key, order_date=datetime(2026, 1, 1)) for key in range(n_returning)]
+        later = datetime(2026, 1, 1)
+        orders += [order(-1 - key, key, order_date=later) for key in range(n_returning)]
         warehouse = Warehouse(spark, write_warehouse(tmp_path, order_headers=orders))
         scores = learn_base_scores(warehouse, TODAY, str(tmp_path / "run")).collect()
         assert len(scores) == n_customers
-        assert all(0 <= row[BASE_SCORE] <= 10 and 0 <= row.expected_revenue <= 110 for row in scores)
+        assert all(0 <= row[BASE_SCORE] <= 10 for row in scores)
+        assert all(0 <= row.expected_revenue <= 110 for row in scores)
