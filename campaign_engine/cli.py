@@ -18,8 +18,10 @@ from campaign_engine.functions.signals import SIGNAL_GROUPS
 from campaign_engine.functions.tiers import TIERS
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators import lift, profiling, segments, summaries
+from campaign_engine.operators.bands import ScoreBands
 from campaign_engine.operators.reactivation import CellPlan
 from campaign_engine.operators.sampling import DEFAULT_SEED
+from campaign_engine.operators.scoring import with_scores
 from campaign_engine.plans import campaign_cycle, direct_mail, scoring, suppression, training
 from campaign_engine.plans.ingestion import UploadStore
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
@@ -31,6 +33,11 @@ from campaign_engine.sources.synthetic import synthetic_customers
 from campaign_engine.sources.tables import publish_table, replace_table
 from campaign_engine.sources.upload_files import read_upload_lines
 from campaign_engine.sources.warehouse import CatalogWarehouse, Warehouse
+from campaign_engine.streaming.campaign_response import ResponseTracking
+from campaign_engine.streaming.customer_value import CustomerValueUpkeep
+from campaign_engine.streaming.job import StreamJob, watch_folder
+from campaign_engine.streaming.suppression import SuppressionUpkeep
+from campaign_engine.streaming.upload_scores import UploadScoring
 from campaign_engine.workspace import run_folder
 
 PREVIEW_ROWS = 25
@@ -44,6 +51,8 @@ _OPTIONS = {
     "--model": {"required": True, "help": "location of the saved model"},
     "--model-version": {"help": "which model, if several are saved there"},
     "--warehouse": {"required": True, "help": "folder with one <table>.parquet per table"},
+    "--landing": {"required": True, "help": "folder in whose <table>/ new Parquet files arrive"},
+    "--every": {"help": "keep running at this interval, such as '1 hour'; default: catch up once"},
     "--catalog": {"action": "store_true", "help": "--warehouse names a catalog database instead"},
     "--output": {"required": True, "help": "where to write; a rerun adds a newer version"},
     "--save": {"help": "also store the whole result here, as Parquet"},
@@ -65,6 +74,7 @@ _OPTIONS = {
     "--min-score": {"type": float, "default": 0.0},
 }
 _SCORING = ("--customers", "--model", "--output", "--model-version", "--id-type")
+_FOLLOWING = ("--landing", "--output", "--every")
 _AUDIENCE = ("--warehouse", "--output", "--catalog", "--company-address", "--company-domain")
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -154,6 +164,33 @@ def _direct_mail(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command("follow-uploads", *_FOLLOWING, "--customers", "--model", "--model-version", "--id-type")
+def _follow_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score arriving upload lines in the deciles of a customer file."""
+    customers, model = _file_and_model(spark, args)
+    bands = ScoreBands.fit(with_scores(customers, model))
+    return _follow(UploadScoring(spark, args.output, model, bands), args)
+
+
+@_command("follow-suppression", *_FOLLOWING, "--company-address", "--company-domain")
+def _follow_suppression(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the suppression list current from arriving contact records and orders."""
+    return _follow(SuppressionUpkeep(spark, args.output, _suppression_rules(args)), args)
+
+
+@_command("follow-value", *_FOLLOWING, "--as-of")
+def _follow_value(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep customer value current from arriving orders and cancellations."""
+    return _follow(CustomerValueUpkeep(spark, args.output, DormancyRules(args.as_of)), args)
+
+
+@_command("follow-response", *_FOLLOWING, "--warehouse", "--catalog")
+def _follow_response(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep each campaign's daily response current from arriving orders."""
+    static = _warehouse(spark, args).open("campaign_audiences", "campaign_calendar")
+    return _follow(ResponseTracking(spark, args.output, *static), args)
+
+
 @_command("query", "name", "--warehouse", "--save")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made analyses."""
@@ -200,6 +237,12 @@ def _file_and_model(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Pr
     return _customer_file(spark, args, FEATURES), model
 
 
+def _follow(job: StreamJob, args: Namespace) -> DataFrame:
+    streams = (watch_folder(job.spark, f"{args.landing}/{name}", name) for name in job.tables)
+    job.start(*streams, every=args.every).awaitTermination()
+    return job.read()
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return (CatalogWarehouse if args.catalog else Warehouse)(spark, args.warehouse)
 

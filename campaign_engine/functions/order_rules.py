@@ -9,8 +9,25 @@ from decimal import Decimal
 from campaign_engine.functions.sql import first_match, literal
 
 # Source codes of internal and bulk orders.
-NON_CONSUMER_SOURCES = tuple(
-    "030 100 150 430 431 391 392 393 394 348 198 008 014 058 060 074 596 600".split()
+NON_CONSUMER_SOURCES = (
+    "030",
+    "100",
+    "150",
+    "430",
+    "431",
+    "391",
+    "392",
+    "393",
+    "394",
+    "348",
+    "198",
+    "008",
+    "014",
+    "058",
+    "060",
+    "074",
+    "596",
+    "600",
 )
 
 IS_REPLENISHMENT = "payment_type = 'REP'"

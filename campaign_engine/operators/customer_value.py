@@ -18,22 +18,22 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.columns import BASE_SCORE
 from campaign_engine.errors import ModelError
+from campaign_engine.functions.draws import uniform_draw
 from campaign_engine.functions.numeric import clip, round_half_even
 from campaign_engine.functions.order_rules import midnight
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import Bounds
-from campaign_engine.operators.sampling import SeededOrder
 from campaign_engine.operators.winsorize import apply_bounds, fit_bounds
 from campaign_engine.workspace import materialize
 
 HORIZON_MONTHS = 13
+LOOKBACK_MONTHS = (3, 12, 24)
 MAX_SCORE = 10.0
 
 PREDICTORS = (
     "n_orders",
-    "n_orders_last_year",
-    "n_orders_last_two_years",
-    "n_other_orders",
+    *(f"n_orders_last_{months}_months" for months in LOOKBACK_MONTHS),
+    "n_genuine_orders",
     "revenue",
     "days_silent",
     "days_known",
@@ -43,7 +43,7 @@ PREDICTORS = (
 _CAP_PERCENTILES = (0.0, 0.995)
 # The forecast that earns the full score.
 _TOP_SCORE_PERCENTILE = 0.99
-_HOLD_OUT_ONE_IN = 5
+_HELD_OUT_SHARE = 0.2
 _RIDGE, _TOLERANCE, _MAX_PASSES = 1e-4, 1e-3, 100
 
 
@@ -80,11 +80,11 @@ def value_snapshots(
     def summary(months_back: int) -> str:
         then = midnight(as_of, -months_back)
         past = f"order_date < {then}"
-        recent = (midnight(as_of, -months_back - 12 * years) for years in (1, 2))
+        recent = (midnight(as_of, -months_back - months) for months in LOOKBACK_MONTHS)
         values = (
+            f"count_if({past})",
+            *(f"count_if({past} AND order_date >= {start})" for start in recent),
             f"count_if({past} AND is_genuine)",
-            *(f"count_if({past} AND is_genuine AND order_date >= {start})" for start in recent),
-            f"count_if({past} AND NOT is_genuine)",
             spent(past),
             f"datediff({then}, max(order_date) FILTER (WHERE {past}))",
             f"datediff({then}, min(order_date))",
@@ -103,12 +103,12 @@ def value_snapshots(
             )
         )
     )
-    draw = SeededOrder("enterprise_id", seed, "value").draw
+    draw = uniform_draw("enterprise_id", seed, "value")
     earlier = customers.where("earlier.days_silent IS NOT NULL").selectExpr(
         "enterprise_id",
         "earlier.*",
         "later_revenue",
-        f"pmod({draw}, {_HOLD_OUT_ONE_IN}) = 0 AS held_out",
+        f"{draw} < {literal(_HELD_OUT_SHARE)} AS held_out",
     )
     return earlier, customers.select("enterprise_id", "today.*")
 

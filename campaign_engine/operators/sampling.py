@@ -1,8 +1,4 @@
-"""Repeatable random draws of exact size: splits, folds, samples and test cells.
-
-The random order is that of a seeded hash of each row's key. It does not depend on row order or
-partitioning, and a retried task makes the same choices as its first attempt.
-"""
+"""Repeatable random draws of exact size: splits, folds, samples and test cells."""
 
 from __future__ import annotations
 
@@ -16,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import OUTCOME
+from campaign_engine.functions.draws import integer_draw
 from campaign_engine.functions.outcomes import CONVERSION_RATE, HAS_OUTCOME, N_CONVERTERS
 from campaign_engine.functions.sql import any_of, exprs, first_match, literal, named, one_of
 from campaign_engine.operators.ordering import SLICE, over, running_totals
@@ -28,7 +25,7 @@ _MIN_SLICE_BITS, _MAX_SLICE_BITS = 8, 16
 
 @dataclass(frozen=True)
 class SeededOrder:
-    """A random order of keys. Orders that differ in seed or purpose are independent."""
+    """The order of rows by their seeded draw, and by their key should two draws collide."""
 
     key: str
     seed: int
@@ -36,7 +33,7 @@ class SeededOrder:
 
     @property
     def draw(self) -> str:
-        return f"xxhash64({literal(f'{self.purpose}:{self.seed}')}, {self.key})"
+        return integer_draw(self.key, self.seed, self.purpose)
 
     def slice_number(self, spark: SparkSession) -> str:
         """Even slices of the order, each smaller than one of the session's shuffle partitions."""

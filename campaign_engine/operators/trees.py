@@ -17,9 +17,9 @@ from campaign_engine.operators.training import OUTCOME_SUMS, balancing_weights
 
 @dataclass(frozen=True)
 class TreeSettings:
-    n_trees: int = 12
-    depth: int = 3
-    step_size: float = 0.25
+    n_trees: int = 10
+    depth: int = 2
+    step_size: float = 0.4
     min_leaf_share: float = 0.02
 
 

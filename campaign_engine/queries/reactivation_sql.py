@@ -18,9 +18,10 @@ WHERE order_id IS NOT NULL GROUP BY order_id
 _VALUED = f"""
 valued AS (
     SELECT *, coalesce(merchandise_amount + shipping_amount, 0) AS value,
-        is_cancelled IS NULL AND NOT list_contains(string_split(
-            '030 100 150 430 431 391 392 393 394 348 198 008 014 058 060 074 596 600', ' '
-        ), order_source) AS genuine
+        is_cancelled IS NULL AND order_source NOT IN (
+            '030', '100', '150', '430', '431', '391', '392', '393', '394',
+            '348', '198', '008', '014', '058', '060', '074', '596', '600'
+        ) AS genuine
     FROM order_headers LEFT JOIN ({EXCLUDED_ORDERS}) USING (order_id)
     WHERE enterprise_id IS NOT NULL
 )"""

@@ -24,29 +24,31 @@ def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, model = file_and_model(spark, data_dir)
     bands = ScoreBands.fit(with_scores(customers, model))
     job = UploadScoring(spark, run_folder(spark, "upload_scores"), model, bands)
-    return _backfill(job, data_dir, "upload_lines")
+    return _backfill(job, data_dir)
 
 
 def stream_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppression list kept up from contact and order streams, with when each entry began."""
     job = SuppressionUpkeep(spark, run_folder(spark, "live_suppression"))
-    return _backfill(job, data_dir, "contact_records", "order_headers")
+    return _backfill(job, data_dir)
 
 
 def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, value and dormancy, kept up from order and cancellation streams."""
     job = CustomerValueUpkeep(spark, run_folder(spark, "live_value"), DORMANCY)
-    return _backfill(job, data_dir, "order_headers", "order_adjustments")
+    return _backfill(job, data_dir)
 
 
 def stream_campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, new converters and revenue of each campaign cell, kept up from orders."""
     audiences, calendar = Warehouse(spark, data_dir).open("campaign_audiences", "campaign_calendar")
     job = ResponseTracking(spark, run_folder(spark, "live_response"), audiences, calendar)
-    return _backfill(job, data_dir, "order_headers")
+    return _backfill(job, data_dir)
 
 
-def _backfill(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
     warehouse = Warehouse(job.spark, data_dir)
-    replays = (partial(replay, warehouse, name, f"{job.folder}/input/{name}") for name in tables)
+    replays = (
+        partial(replay, warehouse, name, f"{job.folder}/input/{name}") for name in job.tables
+    )
     return job.catch_up(*run_together(job.spark, *replays))

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import BASE_SCORE, CUSTOMER_COLUMNS, OUTCOME
+from campaign_engine.functions.draws import uniform_draw
 from campaign_engine.functions.numeric import logistic, round_half_even
 from campaign_engine.functions.sql import exprs, first_match, literal, named
 from campaign_engine.model import PropensityModel
@@ -50,8 +51,7 @@ def synthetic_customers(spark: SparkSession, size: int = 10_000, seed: int = 42)
     """A customer file of `size` rows in which about 7% convert."""
 
     def uniform(draw: str) -> str:
-        top_bits = f"shiftrightunsigned(xxhash64({literal(f'{seed}:{draw}')}, customer_id), 12)"
-        return f"(({top_bits} + 0.5D) / {literal(2.0**52)})"
+        return uniform_draw("customer_id", seed, draw)
 
     def coin(draw: str, chance: str) -> str:
         return f"int({uniform(draw)} < {chance})"

@@ -29,12 +29,14 @@ DAILY_RESPONSE = {
 
 
 class ResponseTracking(StreamJob):
-    """Reads `order_headers`, against the static audiences and calendar.
+    """Matches orders to the static audiences and calendar.
 
     The daily table is a sum of increments. When a late order turns out to be a member's first,
     the increment takes one new converter from the day they had and gives it to the earlier day.
     """
 
+    tables = ("order_headers",)
+
     def __init__(self, spark: SparkSession, folder: str, audiences: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
         self.members = audiences.select(*MEMBER, "segment").dropDuplicates(MEMBER)

@@ -36,13 +36,14 @@ CUSTOMER_VALUES = {
 
 
 class CustomerValueUpkeep(StreamJob):
-    """Reads `order_headers` and `order_adjustments`.
+    """Adds new orders to each customer's totals.
 
-    Most customers' new orders are simply added to their totals. Cancelling an earlier order can
-    move the last order date back, which no running total can do, so those customers alone are
-    restated from the ledger.
+    Cancelling an earlier order can move the last order date back, which no running total can do,
+    so the customers of such orders alone are restated from the ledger.
     """
 
+    tables = ("order_headers", "order_adjustments")
+
     def __init__(self, spark: SparkSession, folder: str, rules: DormancyRules):
         super().__init__(spark, folder)
         self.rules = rules

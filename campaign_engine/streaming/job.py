@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,9 @@ from campaign_engine.sources.warehouse import Warehouse
 class StreamJob(ABC):
     """A streaming query that upserts tables in `folder`. Starting it again resumes it."""
 
+    # The warehouse tables whose streams the job takes, in order.
+    tables: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

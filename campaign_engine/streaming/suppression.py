@@ -27,12 +27,14 @@ FIRST_RESIDENTS = {
 
 
 class SuppressionUpkeep(StreamJob):
-    """Reads `contact_records` and `order_headers`.
+    """Remembers only the first residents of each address.
 
-    It remembers only the first residents of each address, whose dates a late row of anyone can
-    move. Everyone else's date moves only with a row of their own, which is then in the batch.
+    Anyone's late row can move their dates. Everyone else's date moves only with a row of their
+    own, which is then in the batch.
     """
 
+    tables = ("contact_records", "order_headers")
+
     def __init__(
         self, spark: SparkSession, folder: str, rules: SuppressionRules = SuppressionRules()
     ):

@@ -31,7 +31,9 @@ SCORED_LINES = {
 
 
 class UploadScoring(StreamJob):
-    """Reads `upload_lines`. Valid lines are placed in frozen `bands`; the rest are quarantined."""
+    """Valid lines are placed in frozen `bands` and the rest quarantined, each line only once."""
+
+    tables = ("upload_lines",)
 
     def __init__(self, spark: SparkSession, folder: str, model: PropensityModel, bands: ScoreBands):
         super().__init__(spark, folder)

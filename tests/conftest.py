@@ -106,20 +106,18 @@ def result(request, scenario, running_queries):
     return running_queries[_query_of(request.node), scenario].result()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request):
-    """Start a module's selected queries side by side; alone, each leaves most cores idle."""
+    """Run the selected queries in the background; one small job at a time leaves the cores idle."""
 
     def run(name, session, folder):
         return QUERIES[name](session, folder).toArrow()
 
-    items = (item for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys(
         (_query_of(item), item.callspec.params["scenario"])
-        for item in items
-        if "result" in item.fixturenames
+        for item in filter(_awaits_a_query, request.session.items)
     )
-    pool = ThreadPoolExecutor(max_workers=8)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (name, scenario): pool.submit(run, name, *map(request.getfixturevalue, SCENARIOS[scenario]))
         for name, scenario in cases
@@ -127,5 +125,13 @@ def running_queries(request):
     pool.shutdown(cancel_futures=True)
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=_awaits_a_query)
+
+
+def _awaits_a_query(item):
+    return "result" in item.fixturenames
+
+
 def _query_of(item):
     return item.get_closest_marker("query").args[0]

@@ -11,12 +11,12 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def failing_before(marker):
-    """Fail after some data has been written, but before its marker declares it finished."""
+def failing_before(folder, marker):
+    """Fail after data has been written under `folder`, but before its marker is set."""
     touch = filesystem.touch
 
     def fail_or_touch(spark, path):
-        if marker in path:
+        if path.startswith(str(folder)) and marker in path:
             raise Interrupted(path)
         touch(spark, path)
 

@@ -104,7 +104,7 @@ class TestDirectMail:
 
     def test_a_restart_skips_what_is_done_and_keeps_the_cells(self, warehouse, unbroken, tmp_path):
         for stage in ("suppression", "audience", "mailing_file"):
-            with failing_before(f"_stages/{stage}"), pytest.raises(Interrupted):
+            with failing_before(tmp_path, f"_stages/{stage}"), pytest.raises(Interrupted):
                 run_direct_mail(warehouse, str(tmp_path), RULES, CELLS)
         finished = data_files(tmp_path / "suppression") | data_files(tmp_path / "audience")
         funnel = run_direct_mail(warehouse, str(tmp_path), RULES, CELLS).orderBy("step_no")

@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from campaign_engine import cli
 from campaign_engine.queries.catalog import QUERIES
 from tests.support.comparing import csv_lines, stored_table
+from tests.support.warehouses import arrow_table, order
 
 
 @pytest.fixture
@@ -50,6 +52,14 @@ def test_audience_commands(spark, run, awkward_dir, tmp_path):
     assert len(csv_lines(tmp_path / "mail" / "mailing_file")[1]) == 3
 
 
+def test_a_stream_catches_up_with_its_landing_folder(run, tmp_path):
+    for table, rows in {"order_headers": [order(1, 7)], "order_adjustments": []}.items():
+        (tmp_path / table).mkdir()
+        pq.write_table(arrow_table(table, rows), tmp_path / table / "first.parquet")
+    table = run(f"follow-value --landing {tmp_path} --as-of 2026-06-01 --output {tmp_path}/value")
+    assert re.search(r"110\.00.*dormant", table)
+
+
 def test_queries_are_listed_and_can_be_saved(run, awkward_dir, tmp_path):
     listing = run("list")
     assert len(listing.splitlines()) == len(QUERIES) and ": None" not in listing

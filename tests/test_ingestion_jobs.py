@@ -59,7 +59,7 @@ class TestCustomerTable:
     def test_a_stop_leaves_a_readable_table_and_can_be_resumed(self, spark, table, tmp_path):
         lines = frame_of(spark, "upload_lines", OLDER + NEWER)
         for marker in (commit("customers/changes", 1), "batch-1-of-2"):
-            with failing_before(marker), pytest.raises(Interrupted):
+            with failing_before(tmp_path, marker), pytest.raises(Interrupted):
                 table.apply(lines, n_batches=2)
             assert MERGED[1] in self.contents(table)
         resumed = CustomerTable(spark, str(tmp_path))

@@ -58,7 +58,7 @@ class TestWarehouse:
 def test_a_table_is_replaced_all_at_once_and_nothing_else_is_touched(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     first = replace_table(spark.range(1), str(tmp_path))
-    with failing_before(commit("", 1)), pytest.raises(Interrupted):
+    with failing_before(tmp_path, commit("", 1)), pytest.raises(Interrupted):
         replace_table(spark.range(9), str(tmp_path))
     assert rows_of(read_table(spark, str(tmp_path))) == [(0,)]
     replace_table(first.selectExpr("id + 5 AS id"), str(tmp_path))
@@ -150,8 +150,8 @@ class TestChangeLog:
     def add(log, n, batch=None):
         log.write(log.spark.sql(f"SELECT 1 AS key, {n} AS n"), batch)
 
-    def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(self, log):
-        with failing_before(commit("changes", 0)), pytest.raises(Interrupted):
+    def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(self, log, tmp_path):
+        with failing_before(tmp_path, commit("changes", 0)), pytest.raises(Interrupted):
             self.add(log, 100)
         assert rows_of(log.read()) == []
         self.add(log, 1)

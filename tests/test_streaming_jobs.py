@@ -25,21 +25,21 @@ from tests.support.warehouses import adjustment, arrow_table, contact, frame_of,
 class Feed:
     """Landing folders for a job's tables. Each delivery starts the job anew."""
 
-    def __init__(self, job, folder, *tables):
-        self.job, self.folder, self.tables, self.numbers = job, folder, tables, count()
-        for table in tables:
+    def __init__(self, job, folder):
+        self.job, self.folder, self.numbers = job, folder, count()
+        for table in job.tables:
             (folder / table).mkdir()
 
     def deliver(self, **rows):
         for table, new in rows.items():
             path = self.folder / table / f"{next(self.numbers)}.parquet"
             pq.write_table(arrow_table(table, new), path)
-        streams = (watch_folder(self.job.spark, str(self.folder / t), t) for t in self.tables)
+        streams = (watch_folder(self.job.spark, str(self.folder / t), t) for t in self.job.tables)
         return sorted(rows_of(self.job.catch_up(*streams)))
 
     def deliver_with_failure(self, table, **rows):
         """The second batch fails while writing `table`; the job is then started again."""
-        with failing_before(commit(f"{table}/changes", 1)):
+        with failing_before(self.folder, commit(f"{table}/changes", 1)):
             with pytest.raises(StreamingQueryException, match="Interrupted"):
                 self.deliver(**rows)
         return self.deliver()
@@ -48,7 +48,7 @@ class Feed:
 def test_uploaded_lines_are_scored_once_in_frozen_deciles(spark, tmp_path):
     bands = ScoreBands(tuple(edge / 100 for edge in range(1, 10)))
     job = UploadScoring(spark, str(tmp_path / "job"), TRUE_MODEL, bands)
-    feed = Feed(job, tmp_path, "upload_lines")
+    feed = Feed(job, tmp_path)
     lines = upload("a.csv", 1, "7,0,0,0,0,0,0,,,,,,", "too,short", "7,0,1,1,1,1,1,,,,,,")
     feed.deliver(upload_lines=lines[:2])
     scored = feed.deliver_with_failure("quarantine", upload_lines=lines)
@@ -64,7 +64,7 @@ def test_an_address_becomes_crowded_across_batches_and_late_rows_move_the_date(s
         return {key: since.day for key, since in rows}
 
     job = SuppressionUpkeep(spark, str(tmp_path / "job"))
-    feed = Feed(job, tmp_path, "contact_records", "order_headers")
+    feed = Feed(job, tmp_path)
     assert feed.deliver(contact_records=[seen(1, 10), seen(2, 11), seen(3, 12), seen(3, 13)]) == []
     crowded = feed.deliver_with_failure("suppressed", contact_records=[seen(4, 20), seen(5, 25)])
     assert days(crowded) == {1: 20, 2: 20, 3: 20, 4: 20, 5: 25}
@@ -75,7 +75,7 @@ def test_an_address_becomes_crowded_across_batches_and_late_rows_move_the_date(s
 
 def test_cancellations_count_once_whether_early_or_late(spark, tmp_path):
     job = CustomerValueUpkeep(spark, str(tmp_path / "job"), DormancyRules(date(2026, 6, 1)))
-    feed = Feed(job, tmp_path, "order_headers", "order_adjustments")
+    feed = Feed(job, tmp_path)
     recent, older = datetime(2026, 3, 1), datetime(2024, 12, 1)
     assert feed.deliver(
         order_headers=[order(1, 7), order(2, 7, order_date=recent)],
@@ -100,7 +100,7 @@ def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
         frame_of(spark, "campaign_audiences", members),
         frame_of(spark, "campaign_calendar", [window]),
     )
-    feed = Feed(job, tmp_path, "order_headers")
+    feed = Feed(job, tmp_path)
     first = feed.deliver(order_headers=[bought(1, 7, 9), bought(2, 7, 10), bought(3, 8, 5)])
     assert first == [(1, "T", date(2026, 3, 9), 1, 1, Decimal(110))]
     assert feed.deliver_with_failure("daily", order_headers=[bought(4, 7, 2), bought(5, 7, 9)]) == [

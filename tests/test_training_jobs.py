@@ -125,11 +125,11 @@ def test_a_cycle_stopped_in_every_stage_ends_like_an_unbroken_one(spark, custome
         return rows_of(run_cycle(spark, *map(str, locations), seed))
 
     for stage in ("load", "train", "score"):
-        with failing_before(f"_stages/{stage}"), pytest.raises(Interrupted):
+        with failing_before(tmp_path, f"_stages/{stage}"), pytest.raises(Interrupted):
             run("stopped")
     model_files = data_files(tmp_path / "stopped" / "model")
     (current_folder(tmp_path / "stopped/run/scored") / "part-99999.csv").write_text("half a li")
-    with failing_before("_stages/validate"), pytest.raises(Interrupted):
+    with failing_before(tmp_path, "_stages/validate"), pytest.raises(Interrupted):
         run("stopped")
     assert_same_rows(run("stopped"), run("unbroken"))
     assert data_files(tmp_path / "stopped" / "model") == model_files
