@@ -57,19 +57,13 @@ def first_residents(sightings: DataFrame, rules: SuppressionRules) -> DataFrame:
 
 
 def blocked_since(sightings: DataFrame, residents: DataFrame) -> DataFrame:
-    """What `first_sightings` and the stored `first_residents` of their addresses prove."""
-    founders = residents.where("crowded_since IS NOT NULL")
-    crowded = founders.select("address", "crowded_since").distinct()
-    at_crowded = join_lookup(sightings, crowded, "address")
-
-    def since(rows: DataFrame, moment: str) -> DataFrame:
-        return rows.select("enterprise_id", *named(suppressed_since=moment))
-
-    return earliest_dates(
-        since(sightings.where("blocked_at IS NOT NULL"), "blocked_at")
-        .union(since(founders, "crowded_since"))
-        .union(since(at_crowded, "greatest(loaded_at, crowded_since)"))
+    """Date the blocked customers of `sightings`, by the stored `first_residents` of their homes."""
+    crowded = residents.select("address", "crowded_since").dropna().distinct()
+    by_crowding = join_lookup(sightings, crowded, "address").select(
+        "enterprise_id", *named(suppressed_since="greatest(loaded_at, crowded_since)")
     )
+    by_own_row = sightings.select("enterprise_id", "blocked_at").dropna()
+    return earliest_dates(by_crowding.union(by_own_row))
 
 
 def earliest_dates(dates: DataFrame) -> DataFrame:

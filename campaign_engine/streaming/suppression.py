@@ -29,8 +29,8 @@ FIRST_RESIDENTS = {
 class SuppressionUpkeep(StreamJob):
     """Remembers only the first residents of each address.
 
-    Anyone's late row can move their dates. Everyone else's date moves only with a row of their
-    own, which is then in the batch.
+    Anyone's late row can move their dates or overtake them, so they are dated again with every
+    row at their address. Everyone else's date moves only with a row of their own.
     """
 
     tables = ("contact_records", "order_headers")
@@ -54,7 +54,7 @@ class SuppressionUpkeep(StreamJob):
         remembered = self.residents.entries(before=batch).join(addresses, "address", "left_semi")
         known = sightings.unionByName(remembered, allowMissingColumns=True)
         residents = self.residents.write(first_residents(known, self.rules), batch)
-        self.suppressed.write(blocked_since(sightings, residents), batch)
+        self.suppressed.write(blocked_since(known, residents), batch)
 
     def read(self) -> DataFrame:
         return self.suppressed.read()

@@ -56,13 +56,22 @@ def test_uploaded_lines_are_scored_once_in_frozen_deciles(spark, tmp_path):
     assert rows_of(job.quarantine.read().select("line_no", "status")) == [(2, "field_count")]
 
 
-def test_an_address_becomes_crowded_across_batches_and_late_rows_move_the_date(spark, tmp_path):
-    def seen(key, day):
-        return contact(key, address="1 SHARED LN", loaded_at=datetime(2026, 1, day))
+def seen(key, day):
+    return contact(key, address="1 SHARED LN", loaded_at=datetime(2026, 1, day))
+
+
+def days(suppressed):
+    return {key: since.day for key, since in suppressed}
 
-    def days(rows):
-        return {key: since.day for key, since in rows}
 
+def test_residents_overtaken_by_late_rows_are_blocked_from_their_own_arrival(spark, tmp_path):
+    feed = Feed(SuppressionUpkeep(spark, str(tmp_path / "job")), tmp_path)
+    assert feed.deliver(contact_records=[seen(8, 20), seen(9, 21)]) == []
+    late = feed.deliver(contact_records=[seen(key, key) for key in range(1, 5)])
+    assert days(late) == {1: 4, 2: 4, 3: 4, 4: 4, 8: 20, 9: 21}
+
+
+def test_an_address_becomes_crowded_across_batches_and_late_rows_move_the_date(spark, tmp_path):
     job = SuppressionUpkeep(spark, str(tmp_path / "job"))
     feed = Feed(job, tmp_path)
     assert feed.deliver(contact_records=[seen(1, 10), seen(2, 11), seen(3, 12), seen(3, 13)]) == []
