@@ -52,7 +52,7 @@ class SuppressionUpkeep(StreamJob):
         sightings = first_sightings(events)
         addresses = sightings.select("address").distinct()
         remembered = self.residents.entries(before=batch).join(addresses, "address", "left_semi")
-        known = sightings.unionByName(remembered, allowMissingColumns=True)
+        known = sightings.unionByName(remembered.drop("crowded_since"), allowMissingColumns=True)
         residents = self.residents.write(first_residents(known, self.rules), batch)
         self.suppressed.write(blocked_since(known, residents), batch)
 
