@@ -38,7 +38,7 @@ from campaign_engine.streaming.customer_value import CustomerValueUpkeep
 from campaign_engine.streaming.job import StreamJob, watch_folder
 from campaign_engine.streaming.suppression import SuppressionUpkeep
 from campaign_engine.streaming.upload_scores import UploadScoring
-from campaign_engine.workspace import run_folder
+from campaign_engine.workspace import materialize_as_parquet
 
 PREVIEW_ROWS = 25
 
@@ -227,9 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 def _customer_file(spark: SparkSession, args: Namespace, required: Sequence[str]) -> DataFrame:
     """The file as Parquet: jobs scan a few of its columns several times, which CSV is bad at."""
     customers = read_customers(spark, args.customers, required, args.id_type)
-    if is_parquet(args.customers):
-        return customers
-    return replace_table(customers, run_folder(spark, "customer_file"))
+    return customers if is_parquet(args.customers) else materialize_as_parquet(customers)
 
 
 def _file_and_model(spark: SparkSession, args: Namespace) -> tuple[DataFrame, PropensityModel]:

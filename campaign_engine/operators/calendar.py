@@ -10,7 +10,7 @@ from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.order_rules import ORDER_VALUE
 from campaign_engine.functions.sql import as_rows, exprs, literal, named
 from campaign_engine.functions.windows import flag_ranges
-from campaign_engine.operators.joins import fixed_width_bytes, join_lookup
+from campaign_engine.operators.joins import fixed_width_bytes, join_lookup, narrowed_to
 
 MEMBER = ["campaign_id", "enterprise_id"]
 
@@ -35,6 +35,10 @@ class CampaignCalendar:
         distinct = audiences.dropDuplicates(MEMBER)
         return join_lookup(distinct, self._campaigns, "campaign_id", table_bytes=self._most_bytes)
 
+    def narrowed(self, audiences: DataFrame, rows: DataFrame) -> DataFrame:
+        """`audiences`, less the campaigns that `rows` do not mention where that is cheap."""
+        return narrowed_to(audiences, rows.select("campaign_id").distinct(), self._most_bytes)
+
     def days(self, flags: Sequence[str]) -> DataFrame:
         """One row for each campaign, `flag`, and `order_day` on which an order sets that flag."""
         ranges = as_rows(

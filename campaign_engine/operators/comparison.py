@@ -12,13 +12,11 @@ from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.frames import local_frame, run_together
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.model import PropensityModel
-from campaign_engine.operators.bands import ScoreBands, label_within_groups
-from campaign_engine.operators.histograms import score_histogram
+from campaign_engine.operators.bands import ScoreBands
 from campaign_engine.operators.metrics import ranking_quality
 from campaign_engine.operators.ordering import over
 from campaign_engine.operators.scoring import with_scores
 from campaign_engine.operators.training import usable_rows
-from campaign_engine.workspace import materialize
 
 
 def compare_models(customers: DataFrame, models: Sequence[PropensityModel]) -> DataFrame:
@@ -27,8 +25,7 @@ def compare_models(customers: DataFrame, models: Sequence[PropensityModel]) -> D
     scored = usable_rows(customers).selectExpr(
         OUTCOME, f"posexplode({scores}) AS (model, predicted_score)"
     )
-    histogram = materialize(score_histogram(scored, ["model"]))
-    quality = ranking_quality(label_within_groups(histogram, ["model"]), ["model"])
+    quality = ranking_quality(scored, ["model"])
     versions = local_frame(
         customers.sparkSession,
         enumerate(model.version for model in models),

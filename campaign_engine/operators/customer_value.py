@@ -24,7 +24,7 @@ from campaign_engine.functions.order_rules import midnight
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import Bounds
 from campaign_engine.operators.winsorize import apply_bounds, fit_bounds
-from campaign_engine.workspace import materialize
+from campaign_engine.workspace import materialize_as_parquet
 
 HORIZON_MONTHS = 13
 LOOKBACK_MONTHS = (3, 12, 24)
@@ -92,7 +92,7 @@ def value_snapshots(
         fields = (f"{value} AS {name}" for name, value in zip(PREDICTORS, values, strict=True))
         return f"struct({', '.join(fields)})"
 
-    customers = materialize(
+    customers = materialize_as_parquet(
         orders.where(f"order_date < {midnight(as_of)}")
         .groupBy("enterprise_id")
         .agg(

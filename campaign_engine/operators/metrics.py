@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from campaign_engine.functions.numeric import ratio_or_zero
 from campaign_engine.functions.outcomes import DECISION_THRESHOLD
 from campaign_engine.functions.sql import as_rows, exprs, literal, named
-from campaign_engine.operators.histograms import SCORE_SLICE, totals_from_top
+from campaign_engine.operators.bands import label_within_groups
+from campaign_engine.operators.histograms import SCORE_SLICE, score_histogram, totals_from_top
 from campaign_engine.operators.ordering import SLICE, over, slice_by_range
+from campaign_engine.workspace import materialize
 
 # Unlike `lift_multiplier`, which is 0 when nobody converts, this is null whenever it is undefined.
 TOP_DECILE_LIFT = "try_divide(decile_1_conversion_rate, population_conversion_rate)"
@@ -75,13 +77,15 @@ def top_decile_lift(banded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranking_quality(banded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Top-decile lift and AUC of each group of a labelled histogram, side by side."""
+def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Top-decile lift and AUC of each group of scored customers with known outcomes."""
+    histogram = materialize(score_histogram(scored, by))
+    banded = label_within_groups(histogram, by)
     lift = top_decile_lift(banded, by).select(
         *(*by, "n_customers", "n_converters", "decile_1_customers"),
         *named(top_decile_lift=TOP_DECILE_LIFT),
     )
-    return lift.join(auc(banded, by).select(*by, "auc"), list(by))
+    return lift.join(auc(histogram, by).select(*by, "auc"), list(by))
 
 
 def decile_table(banded: DataFrame, by: Sequence[str] = ()) -> DataFrame:

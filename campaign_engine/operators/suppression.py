@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.functions.contact_rules import IS_DECEASED, SuppressionRules
 from campaign_engine.functions.sql import any_of, first_match, literal, named
-from campaign_engine.operators.joins import join_lookup
+from campaign_engine.operators.joins import join_lookup, narrowed_to
 from campaign_engine.operators.ordering import over
 from campaign_engine.workspace import materialize
 
@@ -113,10 +113,11 @@ def newly_suppressed(
     """Customers missing from `listed`, the list of the earlier rows, with their first reason.
 
     Whatever an earlier row says on its own is on that list already, so only new rows are tested.
-    Addresses are counted over all records: a newcomer can tip the earlier residents over the limit.
+    Their addresses are counted over all records, as a newcomer can make one crowded.
     """
     is_new = f"loaded_at >= {literal(loaded_from)}"
-    crowded = crowded_addresses(contacts, rules)
+    touched = materialize(contacts.where(is_new).select("address").distinct())
+    crowded = crowded_addresses(narrowed_to(contacts, touched), rules)
     evidence = _evidence(contacts.where(is_new), orders.where(is_new), crowded, rules)
     first_reason = first_match((reason, literal(reason)) for reason in REASONS)
     return without_suppressed(_per_customer(evidence.where(any_of(REASONS))), listed).select(

@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from campaign_engine.columns import FEATURES, OCCASION_FLAGS
+from campaign_engine.functions.numeric import SCORE_DECIMALS, round_half_even
 from campaign_engine.functions.signals import SIGNAL_GROUPS
 from campaign_engine.functions.sql import computed_once, exprs, first_match, literal, named, one_of
+from campaign_engine.functions.windows import month_number
 from campaign_engine.model import PropensityModel
+from campaign_engine.operators.bands import label_within_groups
 from campaign_engine.operators.logistic import MODEL_KEY, log_loss
-from campaign_engine.operators.metrics import auc
+from campaign_engine.operators.metrics import TOP_DECILE_LIFT, auc, top_decile_lift
 from campaign_engine.operators.sampling import DEFAULT_SEED, stratified_folds
 from campaign_engine.operators.training import (
     OUTCOME_SUMS,
@@ -89,17 +92,36 @@ def compare_feature_sets(
     )
 
 
-def score_later_campaigns(sends: DataFrame, cutoff: date) -> DataFrame:
-    """Train on the campaigns that ended before `cutoff` and score those that start from it on.
+def model_decay(sends: DataFrame, cutoff: date) -> DataFrame:
+    """Train on the campaigns that ended before `cutoff`; measure each that starts from it on.
 
-    `sends` is feature history with each campaign's window. Scores are unrounded, and null if the
-    earlier campaigns lack buyers or non-buyers.
+    `sends` is feature history with each campaign's window. AUC uses unrounded scores. It and the
+    top-decile lift are null if the campaign, or the earlier ones, lack buyers or non-buyers.
     """
-    rows = materialize(usable_rows(sends))
-    earlier = rows.where(f"window_end < {literal(cutoff)}")
-    models = fit_models(materialize(outcome_patterns(earlier)))
-    return rows.where(f"window_start >= {literal(cutoff)}").selectExpr(
-        "*", computed_once(predicted_score=_by_model("0", models, PropensityModel.probability))
+    by = ["campaign_id"]
+    patterns = materialize(
+        outcome_patterns(usable_rows(sends), [*by, "window_start", "window_end", *FEATURES])
+    )
+    models = fit_models(_merged(patterns.where(f"window_end < {literal(cutoff)}"), FEATURES))
+    later = patterns.where(f"window_start >= {literal(cutoff)}").selectExpr(
+        "*",
+        "n_converters + n_non_converters AS n_customers",
+        computed_once(probability=_by_model(MODEL_KEY, models, PropensityModel.probability)),
+    )
+
+    def histogram(score: str) -> DataFrame:
+        per_score = later.dropna().groupBy(*by, *named(predicted_score=score))
+        return per_score.agg(*named(n_customers="sum(n_customers)", **OUTCOME_SUMS))
+
+    age = f"{month_number('window_start')} - {month_number(literal(cutoff))}"
+    campaigns = later.groupBy(*by, *named(model_age_months=age)).agg(
+        *named(n_members="sum(n_customers)", n_converters="sum(n_converters)")
+    )
+    ranking = auc(histogram("probability"), by, rounded=False).select(*by, "auc")
+    rounded = materialize(histogram(round_half_even("probability", SCORE_DECIMALS)))
+    lift = top_decile_lift(label_within_groups(rounded, by), by)
+    return campaigns.join(ranking, by, "left").join(
+        lift.select(*by, *named(top_decile_lift=TOP_DECILE_LIFT)), by, "left"
     )
 
 

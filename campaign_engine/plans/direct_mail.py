@@ -65,7 +65,7 @@ def run_direct_mail(
 
     def account_totals() -> DataFrame:
         classified = inputs.classified_orders(warehouse, rules.excluded_sources)
-        return order_totals(classified, reactivation.ACCOUNT)
+        return order_totals(classified, reactivation.ACCOUNT).drop("gross_orders", "gross_value")
 
     suppressed, totals = run_together(
         spark,

@@ -22,7 +22,7 @@ from campaign_engine.operators.suppression import without_suppressed
 from campaign_engine.sources.csv_files import replace_csv
 from campaign_engine.sources.schemas import SCORED, require_columns
 from campaign_engine.sources.tables import read_table, replace_table
-from campaign_engine.workspace import materialize
+from campaign_engine.workspace import materialize_as_parquet
 
 PLACEMENT = ("customer_id", "predicted_score", "model_decile", "campaign_tier")
 
@@ -83,7 +83,9 @@ def score_for_window(
     """Score for any campaign window, with flags from order history instead of the stored ones."""
     base_scores = customers.select("customer_id", BASE_SCORE)
     flagged = with_window_flags(base_scores, orders, first_day, last_day, PURCHASE_FLAGS)
-    scored = materialize(with_scores(flagged, model).select("customer_id", "predicted_score"))
+    scored = materialize_as_parquet(
+        with_scores(flagged, model).select("customer_id", "predicted_score")
+    )
     return replace_table(ScoreBands.fit(scored).label(scored).select(*PLACEMENT), path)
 
 

@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 from campaign_engine.columns import OUTCOME
 from campaign_engine.frames import run_together
 from campaign_engine.functions.numeric import SCORE_DECIMALS, round_half_even
-from campaign_engine.functions.outcomes import N_CONVERTERS
-from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
-from campaign_engine.functions.windows import month_number
-from campaign_engine.operators import metrics
-from campaign_engine.operators.bands import label_within_groups
+from campaign_engine.functions.sql import as_rows, first_match, literal, named
 from campaign_engine.operators.experiments import IS_TEST
-from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.logistic import MODEL_KEY
+from campaign_engine.operators.metrics import ranking_quality
 from campaign_engine.operators.sampling import DEFAULT_SEED, stratified_split
 from campaign_engine.operators.training import (
     OUTCOME_SUMS,
@@ -28,7 +24,7 @@ from campaign_engine.operators.training import (
     usable_rows,
 )
 from campaign_engine.operators.trees import TreeSettings, fit_trees, with_tree_scores
-from campaign_engine.operators.validation import out_of_fold_scores, score_later_campaigns
+from campaign_engine.operators.validation import model_decay, out_of_fold_scores
 from campaign_engine.sources.model_store import save_models
 from campaign_engine.sources.schemas import MODEL_SUFFIXES
 from campaign_engine.sources.tables import replace_table
@@ -42,7 +38,7 @@ def cross_validate(
 ) -> DataFrame:
     """Out-of-fold scores with each fold's lift. Writes quality per fold, its mean and spread."""
     scored = out_of_fold_scores(customers, n_folds, seed)
-    folds = replace_table(_ranking_quality(scored, "fold"), f"{output}/folds")
+    folds = replace_table(ranking_quality(scored, ["fold"]), f"{output}/folds")
     summary = as_rows(
         {"metric": literal(name), "mean": f"avg({name})", "std": f"stddev_samp({name})"}
         for name in ("top_decile_lift", "auc")
@@ -75,7 +71,7 @@ def challenge_with_trees(
         for name, column in (("logistic", "logistic_score"), ("tree", "tree_score"))
     )
     held_out = scores.where("split = 'test'").selectExpr(OUTCOME, per_model)
-    replace_table(_ranking_quality(held_out, "model"), f"{output}/comparison")
+    replace_table(ranking_quality(held_out, ["model"]), f"{output}/comparison")
     return scores
 
 
@@ -119,25 +115,4 @@ def fit_campaign_models(history: DataFrame, calendar: DataFrame, output: str) ->
 
 def backtest(history: DataFrame, cutoff: date, output: str) -> DataFrame:
     """AUC and top-decile lift, on each later campaign, of a model frozen at `cutoff`."""
-    by = ["campaign_id"]
-    later = score_later_campaigns(history.where(IS_TEST), cutoff)
-    age = f"{month_number('window_start')} - {month_number(literal(cutoff))}"
-    campaigns = later.groupBy(*by, *named(model_age_months=age)).agg(
-        *named(n_members="count(*)", n_converters=N_CONVERTERS)
-    )
-    auc = metrics.auc(score_histogram(later, by), by, rounded=False).select(*by, "auc")
-    rounded = later.withColumns(
-        exprs(predicted_score=round_half_even("predicted_score", SCORE_DECIMALS))
-    )
-    lift = metrics.top_decile_lift(_banded(rounded, by), by).select(
-        *by, *named(top_decile_lift=metrics.TOP_DECILE_LIFT)
-    )
-    return replace_table(campaigns.join(auc, by, "left").join(lift, by, "left"), f"{output}/decay")
-
-
-def _banded(scored: DataFrame, by: list[str]) -> DataFrame:
-    return label_within_groups(materialize(score_histogram(scored, by)), by)
-
-
-def _ranking_quality(scored: DataFrame, group: str) -> DataFrame:
-    return metrics.ranking_quality(_banded(scored, [group]), [group])
+    return replace_table(model_decay(history.where(IS_TEST), cutoff), f"{output}/decay")

@@ -12,7 +12,7 @@ from campaign_engine.plans.suppression import build_suppression
 from campaign_engine.queries.season import DORMANCY, TODAY, customer_file, ranked_file
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
-from campaign_engine.workspace import materialize, run_folder
+from campaign_engine.workspace import materialize_as_parquet, run_folder
 
 CELLS = CellPlan()
 WHOLE_FILE_SEED = 43
@@ -71,7 +71,9 @@ def direct_mail_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers on record, a repeatable sample of exactly 11,211 of them marked and stored."""
     contacts = Warehouse(spark, data_dir)["contact_records"].where("enterprise_id IS NOT NULL")
-    population = materialize(contacts.groupBy("enterprise_id").agg(*named(n_records="count(*)")))
+    population = materialize_as_parquet(
+        contacts.groupBy("enterprise_id").agg(*named(n_records="count(*)"))
+    )
     marked = sampling.draw_sample(population, "enterprise_id", CELLS.sample_size, CELLS.seed)
     replace_table(marked.where("is_drawn").select("enterprise_id"), run_folder(spark, "sample"))
     return marked

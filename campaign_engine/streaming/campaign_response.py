@@ -39,7 +39,7 @@ class ResponseTracking(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, audiences: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
-        self.members = audiences.select(*MEMBER, "segment").dropDuplicates(MEMBER)
+        self.audiences = audiences.select(*MEMBER, "segment")
         self.calendar = CampaignCalendar(calendar)
         self.member_days = ChangeLog(spark, f"{folder}/member_days", MEMBER_DAYS)
         self.daily = ChangeLog(spark, f"{folder}/daily", DAILY_RESPONSE, _add_up)
@@ -50,11 +50,12 @@ class ResponseTracking(StreamJob):
         )
 
     def apply(self, events: DataFrame, batch: int) -> None:
+        orders = self.calendar.orders_in_windows(events)
+        members = self.calendar.narrowed(self.audiences, orders).dropDuplicates(MEMBER)
         responses = (
-            self.calendar.orders_in_windows(events)
-            .groupBy(*MEMBER, "order_day")
+            orders.groupBy(*MEMBER, "order_day")
             .agg(*named(n_orders="count(*)", revenue=money_sum("order_value")))
-            .join(self.members, MEMBER)
+            .join(members, MEMBER)
         )
         new = self.member_days.write(responses, batch)
         moves = _first_day_moves(self.member_days.entries(before=batch), new)

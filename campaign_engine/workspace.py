@@ -37,3 +37,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def materialize_as_parquet(frame: DataFrame) -> DataFrame:
+    """`materialize` for one row per customer: slower to write, but much faster to scan again."""
+    spark, folder = frame.sparkSession, run_folder(frame.sparkSession, "intermediate")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
