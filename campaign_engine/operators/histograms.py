@@ -10,6 +10,7 @@ from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.outcomes import N_CONVERTERS, N_NON_CONVERTERS
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.operators.ordering import SLICE, running_totals
+from campaign_engine.workspace import materialize
 
 # Slices of at most a thousand six-decimal scores.
 SCORE_SLICE = "int(predicted_score * 1000)"
@@ -43,5 +44,5 @@ def as_counts(scored: DataFrame) -> DataFrame:
 
 def totals_from_top(histogram: DataFrame, **measures: str) -> DataFrame:
     """`running_totals` down a score histogram, from the highest score."""
-    sliced = histogram.withColumns(exprs(**{SLICE: f"-{SCORE_SLICE}"}))
+    sliced = materialize(histogram).withColumns(exprs(**{SLICE: f"-{SCORE_SLICE}"}))
     return running_totals(sliced, "predicted_score DESC", **measures)

@@ -1,7 +1,7 @@
 """Fit many logistic regressions in the same few passes over the data.
 
 Each pass is one grouped aggregation that sums loss, gradient and curvature for every unfinished
-model; Newton's method then needs about five passes to reach the optimum to machine precision.
+model; Newton's method then needs about five passes to reach the optimum to about eight digits.
 Spark ML fits one model at a time in dozens of passes, which for five folds or thirty campaigns
 means hundreds. No model's rows are ever gathered, so one model may own most of the data.
 """
@@ -27,7 +27,7 @@ MODEL_KEY = "model_key"
 MAX_PASSES = 200
 
 # The last step is applied unchecked; convergence is quadratic, so the error left is its square.
-_STEP_TOLERANCE = 1e-5
+_STEP_TOLERANCE = 5e-5
 _LOSS_NOISE = 1e-11
 
 _PARAMETERS = (
@@ -68,7 +68,7 @@ def minimize(
         if not unfinished:
             return {key: search.optimum() for key, search in searches.items()}
         for key, sums in derivatives.at(patterns, unfinished).collect():
-            searches[key].advance(np.array(sums))
+            searches[key].advance(*derivatives.unpack(sums))
     raise ModelError(f"The fit did not converge in {MAX_PASSES} passes.")
 
 
@@ -87,6 +87,7 @@ class _Search:
         self.centre, radius = self.lower / 2 + self.upper / 2, self.upper / 2 - self.lower / 2
         self.scale = np.divide(1.0, radius, out=np.zeros_like(radius), where=radius > 0)
         self.penalty = np.concatenate([[0.0], objective.penalty * self.scale**2])
+        # A feature that clipping makes constant keeps a weight of exactly zero.
         self.free = np.concatenate([[True], radius > 0])
         self.weights = np.zeros(len(self.free))
         self.step = np.zeros(len(self.free))
@@ -98,21 +99,17 @@ class _Search:
         weights = (self.objective.buyer_weight, self.objective.other_weight)
         return (*weights, *(array.tolist() for array in arrays))
 
-    def advance(self, sums: np.ndarray) -> None:
-        size = len(self.weights)
-        value = sums[0] + self.penalty @ self.weights**2 / 2
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Take a Newton step from the current weights, or take half of the last one back."""
+        value = loss + self.penalty @ self.weights**2 / 2
         if value > self.best * (1 + _LOSS_NOISE):
             self.step /= 2
             self.weights -= self.step
             return
-        gradient = sums[1 : size + 1] + self.penalty * self.weights
-        upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = sums[size + 1 :]
-        curvature = upper + np.triu(upper, 1).T + np.diag(self.penalty)
-
         self.best = value
-        self.step = np.zeros(size)
-        self.step[self.free] = -_solve(curvature[np.ix_(self.free, self.free)], gradient[self.free])
+        slope = gradient + self.penalty * self.weights
+        bend = curvature + np.diag(self.penalty)
+        self.step[self.free] = -_solve(bend[np.ix_(self.free, self.free)], slope[self.free])
         self.weights += self.step
         allowed = _STEP_TOLERANCE * np.maximum(1.0, np.abs(self.weights))
         self.finished = bool(np.all(np.abs(self.step) <= allowed))
@@ -131,6 +128,7 @@ class _Search:
 
 
 def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve with the diagonal scaled to 1, tolerating features that duplicate each other."""
     unit = 1 / np.sqrt(np.maximum(np.diag(matrix), np.finfo(float).tiny))
     return unit * np.linalg.lstsq(matrix * np.outer(unit, unit), vector * unit)[0]
 
@@ -144,6 +142,7 @@ class _Derivatives:
             for i, name in enumerate(features)
         }
         inputs = ["1D", *scaled]
+        self._size = len(inputs)
         pairs = combinations_with_replacement(inputs, 2)
         terms = [
             log_loss("z", "buyers", "others"),
@@ -172,3 +171,9 @@ class _Derivatives:
         for columns in self._steps:
             frame = frame.select("*", *columns)
         return frame.groupBy(MODEL_KEY).agg(*self._sums)
+
+    def unpack(self, sums: Sequence[float]) -> tuple[float, np.ndarray, np.ndarray]:
+        """One model's sums as its loss, gradient and symmetric matrix of second derivatives."""
+        upper = np.zeros((self._size, self._size))
+        upper[np.triu_indices(self._size)] = sums[1 + self._size :]
+        return sums[0], np.array(sums[1 : 1 + self._size]), upper + np.triu(upper, 1).T

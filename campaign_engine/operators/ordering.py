@@ -35,7 +35,8 @@ def running_totals(
 ) -> DataFrame:
     """Add `cum_<name>`, up to and including each row, and `total_<name>` for each measure.
 
-    Within each group of `by`, the `SLICE` column must never fall along `order`.
+    Within each group of `by`, the `SLICE` column must never fall along `order`. The frame is read
+    twice, so it should be stored or a plain scan.
     """
     keys = [*by, SLICE]
     sums = sliced.groupBy(*keys).agg(*named(**{n: f"sum({m})" for n, m in measures.items()}))

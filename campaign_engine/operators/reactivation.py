@@ -14,7 +14,6 @@ from campaign_engine.operators.joins import fixed_width_bytes, join_lookup, salt
 from campaign_engine.operators.ordering import over
 from campaign_engine.operators.safelist import EMAIL_KEY, current_addresses
 from campaign_engine.operators.sampling import DEFAULT_SEED, assign_cells, draw_sample
-from campaign_engine.operators.suppression import without_suppressed
 from campaign_engine.operators.upserts import latest_contacts
 from campaign_engine.workspace import materialize
 
@@ -36,18 +35,19 @@ class CellPlan:
 
 
 def dormant_accounts(totals: DataFrame, suppressed: DataFrame, rules: DormancyRules) -> DataFrame:
-    """The `order_totals` by `ACCOUNT` that clear every hurdle, less suppressed customers."""
-    qualifying = totals.where(all_of(rules.hurdles().values()))
-    return without_suppressed(qualifying, suppressed).select(
+    """The `order_totals` by `ACCOUNT` that clear every hurdle, less the stored `suppressed` list.
+
+    A guest checkout id has an account for every shopper's email, so even this join can be skewed.
+    """
+    qualifying = totals.where(all_of(rules.hurdles().values())).select(
         *ACCOUNT, "n_orders", "lifetime_value", "last_order_date"
     )
+    return join_lookup(materialize(qualifying), suppressed, "enterprise_id", "left_anti")
 
 
 def route_by_channel(dormant: DataFrame, safelist: DataFrame) -> DataFrame:
     """One row per dormant customer: email if a qualifying address is safelisted, else mail."""
-    accounts = materialize(
-        dormant.select("enterprise_id", "lifetime_value", *named(email_key=EMAIL_KEY))
-    )
+    accounts = dormant.withColumns(exprs(email_key=EMAIL_KEY))
     listed = current_addresses(safelist).withColumns(exprs(is_listed="TRUE"))
     return (
         salted_join(accounts, listed, "email_key", "left")

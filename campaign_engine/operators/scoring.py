@@ -75,7 +75,7 @@ def standings(customers: DataFrame, model: PropensityModel) -> DataFrame:
     scored = with_scores(customers, model)
     score_key = exprs(_key=SCORE_STEP)
     ranks = (
-        totals_from_top(score_histogram(scored), n="n_customers")
+        totals_from_top(score_histogram(scored.select("predicted_score")), n="n_customers")
         .withColumns(score_key)
         .select("_key", *named(score_rank="cum_n - n_customers + 1"))
     )

@@ -120,14 +120,17 @@ def newly_suppressed(
     crowded = crowded_addresses(narrowed_to(contacts, touched), rules)
     evidence = _evidence(contacts.where(is_new), orders.where(is_new), crowded, rules)
     first_reason = first_match((reason, literal(reason)) for reason in REASONS)
-    return without_suppressed(_per_customer(evidence.where(any_of(REASONS))), listed).select(
-        "enterprise_id", *named(reason=first_reason)
+    return (
+        _per_customer(evidence.where(any_of(REASONS)))
+        .join(listed, "enterprise_id", "left_anti")
+        .select("enterprise_id", *named(reason=first_reason))
     )
 
 
-def without_suppressed(rows: DataFrame, listed: DataFrame, key: str = "enterprise_id") -> DataFrame:
-    """Drop listed customers. Apply it to customers, not to their orders, which are skewed."""
-    return rows.join(listed.select(*named(**{key: "enterprise_id"})), key, "left_anti")
+def without_suppressed(customers: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of a customer file whose id is not on the suppression list."""
+    blocked = listed.select(*named(customer_id="enterprise_id"))
+    return customers.join(blocked, "customer_id", "left_anti")
 
 
 def _evidence(

@@ -14,11 +14,10 @@ from campaign_engine.frames import collect_small, local_frame
 from campaign_engine.functions.numeric import all_finite
 from campaign_engine.functions.outcomes import HAS_OUTCOME, N_CONVERTERS, N_NON_CONVERTERS
 from campaign_engine.functions.sql import exprs, named
-from campaign_engine.model import PropensityModel
+from campaign_engine.model import MAX_MODELS, PropensityModel
 from campaign_engine.operators.logistic import MODEL_KEY, Objective, minimize
 from campaign_engine.operators.quantiles import exact_quantiles, value_counts
 from campaign_engine.operators.winsorize import CAP_PERCENTILES, bounds_from
-from campaign_engine.sources.model_store import MAX_MODELS
 from campaign_engine.sources.schemas import require_columns
 from campaign_engine.workspace import materialize
 

@@ -77,7 +77,7 @@ def not_yet_in(lines: DataFrame, *tables: DataFrame) -> DataFrame:
     """The `lines` that none of `tables` holds. Files exported before all of them are not read."""
     stored = reduce(DataFrame.union, (table.select(*ORIGIN) for table in tables))
     earliest = lines.selectExpr("min(exported_at)").scalar()
-    return lines.join(stored.where(F.col("exported_at") >= earliest), LINE, "left_anti")
+    return lines.join(stored.where(F.col("exported_at") >= earliest), list(ORIGIN), "left_anti")
 
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:

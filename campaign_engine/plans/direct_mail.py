@@ -67,13 +67,16 @@ def run_direct_mail(
         classified = inputs.classified_orders(warehouse, rules.excluded_sources)
         return order_totals(classified, reactivation.ACCOUNT).drop("gross_orders", "gross_value")
 
+    def mail_candidates() -> DataFrame:
+        dormant = reactivation.dormant_accounts(totals, suppressed, rules)
+        return reactivation.mail_candidates(dormant, safelist)
+
     suppressed, totals = run_together(
         spark,
         partial(table, "suppression", partial(suppression_list, contacts, headers, suppression)),
         partial(table, "account_totals", account_totals),
     )
-    dormant = reactivation.dormant_accounts(totals, suppressed, rules)
-    candidates = table("candidates", partial(reactivation.mail_candidates, dormant, safelist))
+    candidates = table("candidates", mail_candidates)
     table("audience", partial(reactivation.draw_audience, candidates, contacts, cells))
     stages.run(
         "mailing_file",

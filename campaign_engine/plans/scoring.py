@@ -95,7 +95,7 @@ def write_send_list(
     """The send tiers less the stored suppression list. Nobody moves up to fill a gap."""
     suppressed = read_table(customers.sparkSession, suppression_path)
     reachable = rank_customers(customers, model).where(IN_SEND_TIERS).select(*PLACEMENT)
-    return replace_table(without_suppressed(reachable, suppressed, "customer_id"), path)
+    return replace_table(without_suppressed(reachable, suppressed), path)
 
 
 def validate_lift(scored: DataFrame, actuals: DataFrame, output: str) -> DataFrame:

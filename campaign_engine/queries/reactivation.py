@@ -12,7 +12,7 @@ from campaign_engine.plans.suppression import build_suppression
 from campaign_engine.queries.season import DORMANCY, TODAY, customer_file, ranked_file
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
-from campaign_engine.workspace import materialize_as_parquet, run_folder
+from campaign_engine.workspace import materialize, materialize_as_parquet, run_folder
 
 CELLS = CellPlan()
 WHOLE_FILE_SEED = 43
@@ -95,7 +95,7 @@ def safelist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dormant(warehouse: Warehouse) -> DataFrame:
     warehouse.open(*inputs.ORDER_TABLES, "contact_records")
     suppressed = suppression.suppression_list(*warehouse.open(*inputs.SUPPRESSION_TABLES))
-    return inputs.dormant_accounts(warehouse, suppressed, DORMANCY)
+    return inputs.dormant_accounts(warehouse, materialize(suppressed), DORMANCY)
 
 
 def _store_audience(warehouse: Warehouse, output: str) -> DataFrame:

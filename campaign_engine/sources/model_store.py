@@ -11,11 +11,10 @@ from campaign_engine.columns import FEATURES
 from campaign_engine.errors import InputError, ModelError
 from campaign_engine.frames import collect_small, local_frame
 from campaign_engine.functions.sql import literal
-from campaign_engine.model import Bounds, PropensityModel
+from campaign_engine.model import MAX_MODELS, Bounds, PropensityModel
 from campaign_engine.sources.schemas import MODEL_SUFFIXES, MODELS, ddl
 from campaign_engine.sources.tables import read_table, replace_table
 
-MAX_MODELS = 10_000
 MAX_FEATURES = 10_000
 
 _SAVED = {

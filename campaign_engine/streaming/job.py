@@ -57,7 +57,8 @@ def watch_folder(
     spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in `path`, as a stream with the schema of warehouse `table`."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    # By default Spark skips a file whose timestamp is a week behind the newest that it has seen.
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

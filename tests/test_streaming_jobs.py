@@ -1,5 +1,6 @@
 """Streams fed in the worst order, stopped in the middle of a batch, and resumed."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -23,7 +24,7 @@ from tests.support.warehouses import adjustment, arrow_table, contact, frame_of,
 
 
 class Feed:
-    """Landing folders for a job's tables. Each delivery starts the job anew."""
+    """Landing folders for a job's tables. Each delivery is older, and restarts the job."""
 
     def __init__(self, job, folder):
         self.job, self.folder, self.numbers = job, folder, count()
@@ -32,8 +33,11 @@ class Feed:
 
     def deliver(self, **rows):
         for table, new in rows.items():
-            path = self.folder / table / f"{next(self.numbers)}.parquet"
+            number = next(self.numbers)
+            path = self.folder / table / f"{number}.parquet"
             pq.write_table(arrow_table(table, new), path)
+            written = datetime(2025 - number, 1, 1).timestamp()
+            os.utime(path, (written, written))
         streams = (watch_folder(self.job.spark, str(self.folder / t), t) for t in self.job.tables)
         return sorted(rows_of(self.job.catch_up(*streams)))
 
