@@ -10,9 +10,6 @@ from campaign_engine.functions.sql import all_of, literal
 SCORE_DECIMALS = 6
 SHARE_DECIMALS = 1
 
-# Interpolated cut points are rounded so that float noise cannot move a value across one.
-CUT_POINT_DECIMALS = 9
-
 
 def is_finite(value: str) -> str:
     """False for infinities and for NaN, which Spark sorts above them; null for null."""

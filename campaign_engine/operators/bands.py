@@ -8,15 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from campaign_engine.functions.numeric import CUT_POINT_DECIMALS, round_half_even
-from campaign_engine.functions.sql import exprs, first_match, literal, named
+from campaign_engine.functions.sql import exprs, first_match, literal
 from campaign_engine.functions.tiers import CAMPAIGN_TIER
+from campaign_engine.operators.histograms import SCORE_SLICE
+from campaign_engine.operators.ordering import SLICE, running_totals
 from campaign_engine.operators.score_distribution import ScoreDistribution
 
 N_BANDS = 10
 
 _INNER = range(1, N_BANDS)
-_INNER_PERCENTILES = literal([step / N_BANDS for step in _INNER])
 _BELOW_ANY_SCORE = -1.0
 
 
@@ -44,13 +44,13 @@ class ScoreBands:
     @classmethod
     def estimate(cls, scored: DataFrame, rank_error: float) -> ScoreBands:
         """Decile edges from a single scan, each within `rank_error` of its true rank."""
-        accuracy = round(1 / rank_error)
-        sketch = f"percentile_approx(predicted_score, {_INNER_PERCENTILES}, {accuracy})"
+        percentiles = literal([step / N_BANDS for step in _INNER])
+        sketch = f"percentile_approx(predicted_score, {percentiles}, {round(1 / rank_error)})"
         return cls(tuple(scored.selectExpr(sketch).first()[0] or ()))
 
     def label(self, scored: DataFrame) -> DataFrame:
         """Add `model_decile`, `campaign_tier` and any sub-deciles; all null without a score."""
-        labelled = _with_decile(scored, [literal(edge) for edge in self.edges])
+        labelled = _with_decile(scored, [f"predicted_score > {literal(e)}" for e in self.edges])
         if self.inner_edges is None:
             return labelled
         return labelled.withColumns(exprs(subdecile_rank=self._subdecile_rank())).withColumns(
@@ -72,14 +72,15 @@ class ScoreBands:
 
 
 def label_within_groups(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Decile and tier of each row of a materialized `score_histogram`, by its group's own edges."""
-    if not by:
-        return ScoreBands.of(ScoreDistribution(histogram, "n_customers")).label(histogram)
-    exact = f"percentile(predicted_score, {_INNER_PERCENTILES}, n_customers)"
-    rounded = f"transform({exact}, edge -> {round_half_even('edge', CUT_POINT_DECIMALS)})"
-    edges = histogram.groupBy(*by).agg(*named(_edges=rounded))
-    positions = [f"element_at(_edges, {step})" for step in _INNER]
-    return _with_decile(histogram.join(edges, list(by)), positions).drop("_edges")
+    """Decile and tier of each row of a materialized `score_histogram`, within its own group.
+
+    The edges themselves are not needed: an edge lies below a score exactly when its position in
+    the sorted group comes before that of the first customer with this score.
+    """
+    sliced = histogram.withColumns(exprs(**{SLICE: SCORE_SLICE}))
+    placed = running_totals(sliced, "predicted_score", by, n="n_customers")
+    above = [f"{step} * (total_n - 1) < {N_BANDS} * (cum_n - n_customers)" for step in _INNER]
+    return _with_decile(placed, above).drop("cum_n", "total_n")
 
 
 def _inner_edges(scores: ScoreDistribution, edges: Sequence[float]) -> dict[int, list[float]]:
@@ -91,12 +92,10 @@ def _inner_edges(scores: ScoreDistribution, edges: Sequence[float]) -> dict[int,
     return {int(i) + 1: np.unique(own)[1:-1].tolist() for i, own in zip(divided, cuts, strict=True)}
 
 
-def _with_decile(scored: DataFrame, rising_edges: Sequence[str]) -> DataFrame:
-    above = [
-        (f"predicted_score > {edge}", str(decile))
-        for decile, edge in enumerate(reversed(rising_edges), start=1)
-    ]
-    decile = first_match([*above, ("predicted_score IS NOT NULL", str(N_BANDS))])
+def _with_decile(scored: DataFrame, above_edge: Sequence[str]) -> DataFrame:
+    """Add decile and tier, given the conditions for lying above each edge, lowest edge first."""
+    branches = [(above, str(decile)) for decile, above in enumerate(reversed(above_edge), start=1)]
+    decile = first_match([*branches, ("predicted_score IS NOT NULL", str(N_BANDS))])
     return scored.withColumns(exprs(model_decile=decile)).withColumns(
         exprs(campaign_tier=CAMPAIGN_TIER)
     )

@@ -58,19 +58,18 @@ def decile_lift_by_campaign(history: DataFrame, model: PropensityModel) -> DataF
 
 def holdout_lift_by_tier(history: DataFrame, model: PropensityModel) -> DataFrame:
     """Test against holdout conversion in each tier, ranked per campaign and then pooled."""
-    scored = with_scores(history.where(IN_EXPERIMENT), model)
-    histogram = materialize(score_histogram(scored, ["campaign_id", "segment"]))
-    sizes = {cell: f"sum(if({test}, n_customers, 0))" for cell, test in _CELLS.items()}
-    buyers = {cell: f"sum(if({test}, n_converters, 0))" for cell, test in _CELLS.items()}
+    sizes = {f"n_{cell}": f"count_if({test})" for cell, test in _CELLS.items()}
+    buyers = {f"{c}_buyers": f"count_if({test} AND {OUTCOME} = 1)" for c, test in _CELLS.items()}
+    histogram = materialize(
+        with_scores(history.where(IN_EXPERIMENT), model)
+        .groupBy("campaign_id", "predicted_score")
+        .agg(*named(n_customers="count(*)", **sizes, **buyers))
+    )
+    rates = {f"{cell}_rate": f"try_divide(sum({cell}_buyers), sum(n_{cell}))" for cell in _CELLS}
     return (
         label_within_groups(histogram, ["campaign_id"])
         .groupBy("campaign_tier")
-        .agg(
-            *named(
-                **{f"n_{cell}": sizes[cell] for cell in _CELLS},
-                **{f"{cell}_rate": f"try_divide({buyers[cell]}, {sizes[cell]})" for cell in _CELLS},
-            )
-        )
+        .agg(*named(**{name: f"sum({name})" for name in sizes}, **rates))
         .withColumns(exprs(rate_difference="test_rate - holdout_rate"))
     )
 

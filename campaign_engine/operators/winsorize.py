@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campaign_engine.columns import FEATURES
 from campaign_engine.frames import local_frame
-from campaign_engine.functions.numeric import CUT_POINT_DECIMALS, clip, finite_or_null, is_finite
+from campaign_engine.functions.numeric import clip, finite_or_null, is_finite
 from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
 from campaign_engine.model import Bounds
 from campaign_engine.operators.quantiles import exact_quantiles, value_counts
@@ -17,6 +17,9 @@ from campaign_engine.workspace import materialize
 
 CAP_PERCENTILES = (0.02, 0.98)
 
+# Interpolated bounds are rounded so that float noise cannot move a value across one.
+_BOUND_DECIMALS = 9
+
 # A flag that is set for under 2% of the rows gets equal bounds, which erases it.
 BOUNDS_NOTE = first_match(
     [
@@ -27,7 +30,7 @@ BOUNDS_NOTE = first_match(
 
 
 def bounds_from(quantiles: Sequence[float]) -> Bounds:
-    return Bounds(*(round(quantile, CUT_POINT_DECIMALS) for quantile in quantiles))
+    return Bounds(*(round(quantile, _BOUND_DECIMALS) for quantile in quantiles))
 
 
 def fit_bounds(

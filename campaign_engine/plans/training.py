@@ -49,7 +49,8 @@ def train(
     scored = with_scores(split, model).withColumns(
         exprs(predicted_class=f"int(predicted_score > {literal(DECISION_THRESHOLD)})")
     )
-    held_out = label_within_groups(materialize(score_histogram(scored.where("split = 'test'"))))
+    held_out = materialize(score_histogram(scored.where("split = 'test'")))
+    banded = label_within_groups(held_out)
     coefficients = coefficient_table(spark, model)
     reports = write_reports(
         report_folder,
@@ -58,8 +59,8 @@ def train(
             *named(feature="term"), "lower_bound", "upper_bound", *named(note=BOUNDS_NOTE)
         ),
         coefficients=coefficients,
-        top_decile_lift=metrics.top_decile_lift(held_out),
-        decile_table=metrics.decile_table(held_out).orderBy("model_decile"),
+        top_decile_lift=metrics.top_decile_lift(banded),
+        decile_table=metrics.decile_table(banded).orderBy("model_decile"),
         auc=metrics.auc(held_out),
         classification_report=metrics.classification_report(held_out),
     )

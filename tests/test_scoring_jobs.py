@@ -13,8 +13,9 @@ from campaign_engine.columns import BASE_SCORE, OUTCOME
 from campaign_engine.errors import InputError
 from campaign_engine.frames import local_frame
 from campaign_engine.functions.signals import SHARE_COLUMNS
-from campaign_engine.operators.bands import ScoreBands
+from campaign_engine.operators.bands import ScoreBands, label_within_groups
 from campaign_engine.operators.features import with_window_flags
+from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.lift import attach_actuals, lift_intervals
 from campaign_engine.operators.scoring import rank_customers, score_file
 from campaign_engine.operators.segments import segment_profile, select_segment
@@ -65,6 +66,18 @@ class TestBands:
         assert places == sorted(places) and places[0][1] == 1
         assert (rows.groupby("predicted_score").model_subdecile.nunique() == 1).all()
 
+    def test_groups_of_every_small_size_get_the_deciles_of_their_own_edges(self, spark):
+        dice = np.random.default_rng(4)
+        groups = {size: dice.random(size).round(size % 2 + 1).tolist() for size in range(1, 45)}
+        rows = [(size, score) for size, scores in groups.items() for score in scores]
+        scored = local_frame(spark, rows, "part int, predicted_score double")
+        labelled = label_within_groups(score_histogram(scored, ["part"]), ["part"])
+        assert set(rows_of(labelled.select("part", "predicted_score", "model_decile"))) == {
+            (size, *placed)
+            for size, scores in groups.items()
+            for placed in zip(scores, brute_force.deciles(scores), strict=True)
+        }
+
 
 class TestScoredFile:
     def test_shares_add_up_unless_nothing_contributes(self, ranked):
