@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -204,6 +205,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__}")
         return 0
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("campaign_engine").setLevel(logging.INFO)
     command, _ = _COMMANDS[args.command]
     try:
         command(build_session(), args).show(PREVIEW_ROWS, truncate=False)

@@ -44,15 +44,10 @@ def round_half_even(value: str, decimals: int) -> str:
     return f"(rint(({value}) * {scale}) / {scale})"
 
 
-def sum_of_rounded(value: str, decimals: int) -> str:
-    """Sum in units of the last decimal: whole numbers add up the same in any row order."""
-    return f"sum(rint({value} * {literal(10.0**decimals)}))"
-
-
 def mean_of_rounded(value: str, decimals: int) -> str:
-    """Mean of values with few decimals that does not depend on how the rows are partitioned."""
-    total = sum_of_rounded(value, decimals)
-    return f"(try_divide({total}, count({value})) / {literal(10.0**decimals)})"
+    """A mean summed in units of the last decimal, as whole numbers add up alike in any order."""
+    scale = literal(10.0**decimals)
+    return f"try_divide(sum(rint({value} * {scale})), count({value}) * {scale})"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

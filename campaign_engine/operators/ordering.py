@@ -23,7 +23,11 @@ def slice_by_range(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def over(partition: Sequence[str] = (), order: str | None = None) -> str:
-    """A window clause: the whole partition or, with `order`, its rows up to the current one."""
+    """A window clause: the whole partition or, with `order`, its rows up to the current one.
+
+    A partition is one task's work, so it must have a fixed bound on its rows. Without `partition`
+    that applies to the whole frame, as it does to ten deciles or to one row per slice.
+    """
     clauses = [f"PARTITION BY {', '.join(partition)}"] if partition else []
     if order:
         clauses.append(f"ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from campaign_engine.errors import ConfigurationError
 from campaign_engine.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
 _SETTINGS = "settings-"
 
 
@@ -34,6 +37,8 @@ class Stages:
 
     def run(self, name: str, stage: Callable[[], object]) -> None:
         marker = f"{self._markers}/{name}"
-        if not filesystem.exists(self._spark, marker):
-            stage()
-            filesystem.touch(self._spark, marker)
+        if filesystem.exists(self._spark, marker):
+            _log.info("Skipping finished stage %s", name)
+            return
+        stage()
+        filesystem.touch(self._spark, marker)

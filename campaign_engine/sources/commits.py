@@ -6,6 +6,8 @@ force, readers never see half of a new one, and a mistyped location cannot destr
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from collections.abc import Callable
 
@@ -13,6 +15,10 @@ from pyspark.sql import SparkSession
 
 from campaign_engine.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
+_NAME = re.compile(r"(\d+)-[0-9a-f]+")
+
 
 class Commits:
     """The folders `<number>-<attempt>` under `path`. One writer at a time."""
@@ -24,16 +30,19 @@ class Commits:
     def finished(self) -> dict[int, str]:
         """The folder of each finished commit, by rising number."""
         names = filesystem.list_names(self._spark, f"{self._path}/_finished")
-        return dict(sorted((int(name.split("-")[0]), f"{self._path}/{name}") for name in names))
+        markers = filter(None, map(_NAME.fullmatch, names))
+        return dict(sorted((int(marker[1]), f"{self._path}/{marker[0]}") for marker in markers))
 
     def add(self, write: Callable[[str], None], number: int | None = None) -> str:
         """Have `write` fill the folder of commit `number`, by default the next; return it."""
         if number is None:
             number = max(self.finished(), default=-1) + 1
         name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        write(f"{self._path}/{name}")
+        folder = f"{self._path}/{name}"
+        write(folder)
         filesystem.touch(self._spark, f"{self._path}/_finished/{name}")
-        return f"{self._path}/{name}"
+        _log.info("Wrote %s", folder)
+        return folder
 
 
 def current_version(spark: SparkSession, path: str) -> str:

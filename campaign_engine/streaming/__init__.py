@@ -2,6 +2,6 @@
 
 Warehouse rows can be months late and none may be lost, so there is no watermark and nothing may
 be forgotten. What a job must remember is therefore kept in Parquet tables rather than in Spark's
-state store: they compress, are read column by column, and cost a tenth as much per row. Every
+state store: they compress, are read column by column, and cost far less per row. Every
 table is written under the micro-batch's number, which makes a retried batch harmless.
 """
