@@ -34,15 +34,18 @@ class CellPlan:
         return Fraction(self.test_size, self.sample_size)
 
 
-def dormant_accounts(totals: DataFrame, suppressed: DataFrame, rules: DormancyRules) -> DataFrame:
-    """The `order_totals` by `ACCOUNT` that clear every hurdle, less the stored `suppressed` list.
+def qualifying_accounts(totals: DataFrame, rules: DormancyRules) -> DataFrame:
+    """The `order_totals` by `ACCOUNT` that clear every hurdle, materialized."""
+    qualifying = totals.where(all_of(rules.hurdles().values()))
+    return materialize(qualifying.select(*ACCOUNT, "n_orders", "lifetime_value", "last_order_date"))
+
+
+def dormant_accounts(qualifying: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """The qualifying accounts of customers who are not on the stored suppression list.
 
     A guest checkout id has an account for every shopper's email, so even this join can be skewed.
     """
-    qualifying = totals.where(all_of(rules.hurdles().values())).select(
-        *ACCOUNT, "n_orders", "lifetime_value", "last_order_date"
-    )
-    return join_lookup(materialize(qualifying), suppressed, "enterprise_id", "left_anti")
+    return join_lookup(qualifying, suppressed, "enterprise_id", "left_anti")
 
 
 def route_by_channel(dormant: DataFrame, safelist: DataFrame) -> DataFrame:

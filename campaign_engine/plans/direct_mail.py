@@ -31,7 +31,8 @@ def build_audience(
 ) -> DataFrame:
     """Create or replace the audience table, with both cells, and return its stored rows."""
     suppressed = read_table(warehouse.spark, suppression_path)
-    dormant = inputs.dormant_accounts(warehouse, suppressed, rules)
+    qualifying = inputs.qualifying_accounts(warehouse, rules)
+    dormant = reactivation.dormant_accounts(qualifying, suppressed)
     candidates = materialize(reactivation.mail_candidates(dormant, warehouse["email_safelist"]))
     audience = reactivation.draw_audience(candidates, warehouse["contact_records"], cells)
     return replace_table(audience, path)
@@ -68,7 +69,8 @@ def run_direct_mail(
         return order_totals(classified, reactivation.ACCOUNT).drop("gross_orders", "gross_value")
 
     def mail_candidates() -> DataFrame:
-        dormant = reactivation.dormant_accounts(totals, suppressed, rules)
+        qualifying = reactivation.qualifying_accounts(totals, rules)
+        dormant = reactivation.dormant_accounts(qualifying, suppressed)
         return reactivation.mail_candidates(dormant, safelist)
 
     suppressed, totals = run_together(

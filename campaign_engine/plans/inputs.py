@@ -24,12 +24,10 @@ def classified_orders(
     return orders.classify_orders(headers, orders.excluded_orders(*exclusions), excluded_sources)
 
 
-def dormant_accounts(
-    warehouse: Warehouse, suppressed: DataFrame, rules: DormancyRules
-) -> DataFrame:
+def qualifying_accounts(warehouse: Warehouse, rules: DormancyRules) -> DataFrame:
     genuine = classified_orders(warehouse, rules.excluded_sources).where("is_genuine")
     totals = orders.order_totals(genuine, reactivation.ACCOUNT)
-    return reactivation.dormant_accounts(totals, suppressed, rules)
+    return reactivation.qualifying_accounts(totals, rules)
 
 
 def feature_history(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campaign_engine.frames import run_together
 from campaign_engine.functions.sql import named
 from campaign_engine.operators import orders, reactivation, safelist, sampling, suppression
 from campaign_engine.operators.reactivation import CellPlan
@@ -94,8 +95,13 @@ def safelist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dormant(warehouse: Warehouse) -> DataFrame:
     warehouse.open(*inputs.ORDER_TABLES, "contact_records")
-    suppressed = suppression.suppression_list(*warehouse.open(*inputs.SUPPRESSION_TABLES))
-    return inputs.dormant_accounts(warehouse, materialize(suppressed), DORMANCY)
+    contacts, headers = warehouse.open(*inputs.SUPPRESSION_TABLES)
+    qualifying, suppressed = run_together(
+        warehouse.spark,
+        lambda: inputs.qualifying_accounts(warehouse, DORMANCY),
+        lambda: materialize(suppression.suppression_list(contacts, headers)),
+    )
+    return reactivation.dormant_accounts(qualifying, suppressed)
 
 
 def _store_audience(warehouse: Warehouse, output: str) -> DataFrame:

@@ -49,6 +49,7 @@ def stream_campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
     warehouse = Warehouse(job.spark, data_dir)
     replays = (
-        partial(replay, warehouse, name, f"{job.folder}/input/{name}") for name in job.tables
+        partial(replay, warehouse, name, columns, f"{job.folder}/input/{name}")
+        for name, columns in job.tables.items()
     )
     return job.catch_up(*run_together(job.spark, *replays))

@@ -8,7 +8,7 @@ from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.sql import as_rows, exprs, named
 from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.sources.change_log import ChangeLog
-from campaign_engine.streaming.job import StreamJob
+from campaign_engine.streaming.job import ORDER_FACTS, StreamJob
 
 MEMBER_DAYS = {
     "campaign_id": "bigint",
@@ -35,7 +35,7 @@ class ResponseTracking(StreamJob):
     the increment takes one new converter from the day they had and gives it to the earlier day.
     """
 
-    tables = ("order_headers",)
+    tables = {"order_headers": ORDER_FACTS}
 
     def __init__(self, spark: SparkSession, folder: str, audiences: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
@@ -45,9 +45,7 @@ class ResponseTracking(StreamJob):
         self.daily = ChangeLog(spark, f"{folder}/daily", DAILY_RESPONSE, _add_up)
 
     def events(self, orders: DataFrame) -> DataFrame:
-        return orders.select(
-            "order_id", "enterprise_id", "order_date", "merchandise_amount", "shipping_amount"
-        )
+        return orders.select(*ORDER_FACTS)
 
     def apply(self, events: DataFrame, batch: int) -> None:
         orders = self.calendar.orders_in_windows(events)

@@ -14,7 +14,7 @@ from campaign_engine.functions.sql import exprs, named
 from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over
 from campaign_engine.sources.change_log import ChangeLog
-from campaign_engine.streaming.job import StreamJob
+from campaign_engine.streaming.job import ORDER_FACTS, StreamJob
 from campaign_engine.workspace import materialize
 
 # A cancellation is a row with nothing but its order's id.
@@ -34,68 +34,98 @@ CUSTOMER_VALUES = {
     "restates": "boolean",
 }
 
+_IS_ORDER = "enterprise_id IS NOT NULL"
+
 
 class CustomerValueUpkeep(StreamJob):
-    """Adds new orders to each customer's totals.
+    """Adds new orders to each customer's totals, and takes cancelled ones off.
 
-    Cancelling an earlier order can move the last order date back, which no running total can do,
-    so the customers of such orders alone are restated from the ledger.
+    Cancelling the latest order moves the last order date back, which no running total can do, so
+    only then is a customer restated from the ledger. A guest account hardly ever is.
     """
 
-    tables = ("order_headers", "order_adjustments")
+    tables = {
+        "order_headers": ORDER_FACTS,
+        "order_adjustments": ("original_order_id", "adjustment_type"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, rules: DormancyRules):
         super().__init__(spark, folder)
         self.rules = rules
         self.ledger = ChangeLog(spark, f"{folder}/ledger", LEDGER)
+        self.cancelled = ChangeLog(spark, f"{folder}/cancelled", {"order_id": "bigint"})
         self.values = ChangeLog(spark, f"{folder}/customers", CUSTOMER_VALUES, _since_restatement)
 
     def events(self, orders: DataFrame, adjustments: DataFrame) -> DataFrame:
-        placed = _orders(orders).select(
+        placed = orders.where(_IS_ORDER).select(
             "order_id", "enterprise_id", "order_date", *named(order_value=ORDER_VALUE)
         )
         cancelled = adjustments.where(IS_CANCELLATION).select(*named(order_id="original_order_id"))
         return placed.unionByName(cancelled.dropna(), allowMissingColumns=True)
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        earlier, new = self.ledger.entries(before=batch), self.ledger.write(events, batch)
-        revoked = _orders(earlier).join(_cancellations(new), "order_id", "left_semi")
-        restated = materialize(revoked.select("enterprise_id").distinct())
-        histories = join_lookup(_orders(earlier), restated, "enterprise_id", "left_semi")
-        totals = (
-            _orders(new)
-            .unionByName(histories.withColumns(exprs(is_old="TRUE")), allowMissingColumns=True)
-            .join(_cancellations(earlier.union(new)), "order_id", "left")
-            .groupBy("enterprise_id")
-            .agg(
-                *named(
-                    n_orders="count_if(cancelled IS NULL)",
-                    n_cancelled="count(cancelled)",
-                    lifetime_value=money_sum("if(cancelled, NULL, order_value)"),
-                    last_order_date="max(if(cancelled, NULL, order_date))",
-                    batch=str(batch),
-                    restates="count(is_old) > 0",
-                )
-            )
+        new = self.ledger.write(events, batch)
+        notices = new.where(f"NOT {_IS_ORDER}").select("order_id").distinct()
+        newly_cancelled = self.cancelled.write(
+            notices.join(self.cancelled.entries(before=batch), "order_id", "left_anti"), batch
+        )
+        earlier = self.ledger.entries(before=batch).where(_IS_ORDER)
+        reversals = _reversals(
+            earlier.join(newly_cancelled, "order_id", "left_semi"),
+            self.values.entries(before=batch),
+        )
+        restated = reversals.where("restates").select("enterprise_id", "restates")
+        histories = join_lookup(earlier, restated, "enterprise_id")
+        totals = _totals(
+            new.where(_IS_ORDER).unionByName(histories, allowMissingColumns=True),
+            self.cancelled.entries(before=batch + 1),
         )
-        self.values.write(totals, batch)
+        entries = totals.unionByName(reversals.where("NOT restates"), allowMissingColumns=True)
+        self.values.write(entries.withColumns(exprs(batch=str(batch))), batch)
 
     def read(self) -> DataFrame:
         values = self.values.read().drop("batch", "restates")
         return values.withColumns(exprs(status=self.rules.status()))
 
 
-def _orders(ledger: DataFrame) -> DataFrame:
-    return ledger.where("enterprise_id IS NOT NULL")
+def _totals(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
+    return (
+        orders.join(cancelled.withColumns(exprs(cancelled="TRUE")), "order_id", "left")
+        .groupBy("enterprise_id")
+        .agg(
+            *named(
+                n_orders="count_if(cancelled IS NULL)",
+                n_cancelled="count(cancelled)",
+                lifetime_value=money_sum("if(cancelled, NULL, order_value)"),
+                last_order_date="max(if(cancelled, NULL, order_date))",
+                restates="count(restates) > 0",
+            )
+        )
+    )
 
 
-def _cancellations(ledger: DataFrame) -> DataFrame:
-    cancelled = ledger.where("enterprise_id IS NULL").select("order_id").distinct()
-    return cancelled.withColumns(exprs(cancelled="TRUE"))
+def _reversals(revoked_orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per customer: what the revoked orders take off, and whether their latest is among them."""
+    lost = materialize(
+        revoked_orders.groupBy("enterprise_id").agg(
+            *named(
+                n_orders="-count(*)",
+                n_cancelled="count(*)",
+                lifetime_value=money_sum("-order_value"),
+                latest_lost="max(order_date)",
+            )
+        )
+    )
+    standing = _since_restatement(entries.join(lost, "enterprise_id", "left_semi"))
+    return materialize(
+        lost.join(standing.select("enterprise_id", "last_order_date"), "enterprise_id")
+        .withColumns(exprs(restates="coalesce(latest_lost = last_order_date, FALSE)"))
+        .drop("latest_lost", "last_order_date")
+    )
 
 
 def _since_restatement(entries: DataFrame) -> DataFrame:
-    """Add up each customer's entries, at most one per batch, from their last restatement on."""
+    """Add up each customer's entries, at most two per batch, from their last restatement on."""
     restated_in = f"max(if(restates, batch, -1)) {over(['enterprise_id'])}"
     return (
         entries.withColumns(exprs(restated_in=restated_in))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from campaign_engine.sources.schemas import TABLES, conform, ddl
 from campaign_engine.sources.tables import read_parquet
 from campaign_engine.sources.warehouse import Warehouse
 
+ORDER_FACTS = ("order_id", "enterprise_id", "order_date", "merchandise_amount", "shipping_amount")
+
 
 class StreamJob(ABC):
     """A streaming query that upserts tables in `folder`. Starting it again resumes it."""
 
-    # The warehouse tables whose streams the job takes, in order.
-    tables: ClassVar[tuple[str, ...]]
+    # The warehouse tables whose streams the job takes, in order, with the columns that it needs.
+    tables: ClassVar[Mapping[str, Collection[str]]]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -62,18 +65,21 @@ def watch_folder(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(warehouse: Warehouse, table: str, staging: str, n_batches: int = 3) -> DataFrame:
+def replay(
+    warehouse: Warehouse, table: str, columns: Collection[str], staging: str, n_batches: int = 3
+) -> DataFrame:
     """All stored rows of a table as a stream of about `n_batches` micro-batches, for a backfill.
 
-    A table of many files is streamed where it lies. One of too few files is first copied to the
-    new folder `staging` in smaller ones.
+    A table of many files is streamed where it lies. If it has too few, `columns` are first copied
+    to smaller files in the new folder `staging`.
     """
     spark, path = warehouse.spark, warehouse.path(table)
     stored = read_parquet(spark, path)
     if len(stored.inputFiles()) < max(n_batches, 2):
+        stored = stored.select(*columns)
         rows_per_file = max(1, math.ceil(stored.count() / n_batches))
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
         stored, path = spark.read.schema(stored.schema).parquet(staging), staging
     files_per_batch = math.ceil(len(stored.inputFiles()) / n_batches)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(path), TABLES[table], table)
+    return conform(reader.parquet(path), {name: TABLES[table][name] for name in columns}, table)

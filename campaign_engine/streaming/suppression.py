@@ -15,6 +15,7 @@ from campaign_engine.operators.suppression_history import (
     load_events,
 )
 from campaign_engine.sources.change_log import ChangeLog
+from campaign_engine.sources.schemas import TABLES
 from campaign_engine.streaming.job import StreamJob
 
 SUPPRESSED = {"enterprise_id": "bigint", "suppressed_since": "timestamp_ntz"}
@@ -33,7 +34,10 @@ class SuppressionUpkeep(StreamJob):
     row at their address. Everyone else's date moves only with a row of their own.
     """
 
-    tables = ("contact_records", "order_headers")
+    tables = {
+        "contact_records": TABLES["contact_records"],
+        "order_headers": ("enterprise_id", "email_address", "loaded_at"),
+    }
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: SuppressionRules = SuppressionRules()

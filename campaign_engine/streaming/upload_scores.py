@@ -33,7 +33,7 @@ SCORED_LINES = {
 class UploadScoring(StreamJob):
     """Valid lines are placed in frozen `bands` and the rest quarantined, each line only once."""
 
-    tables = ("upload_lines",)
+    tables = {"upload_lines": (*ORIGIN, "line_text")}
 
     def __init__(self, spark: SparkSession, folder: str, model: PropensityModel, bands: ScoreBands):
         super().__init__(spark, folder)

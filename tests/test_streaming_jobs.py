@@ -101,6 +101,19 @@ def test_cancellations_count_once_whether_early_or_late(spark, tmp_path):
     assert expected == feed.deliver(order_adjustments=[adjustment(2), adjustment(1, "Refund")])
 
 
+def test_cancelling_an_older_order_leaves_the_last_order_date_alone(spark, tmp_path):
+    job = CustomerValueUpkeep(spark, str(tmp_path / "job"), DormancyRules(date(2026, 6, 1)))
+    feed = Feed(job, tmp_path)
+    dates = {key: datetime(2020 + key, 1, 1) for key in (1, 2, 3)}
+    feed.deliver(order_headers=[order(key, 7, order_date=day) for key, day in dates.items()])
+    middle = feed.deliver(order_adjustments=[adjustment(2)])
+    assert middle == [(7, 2, 1, Decimal(220), dates[3], "lapsed")]
+    assert job.values.entries().where("restates").isEmpty()
+    job.values.snapshot()
+    latest = feed.deliver(order_adjustments=[adjustment(2), adjustment(3)])
+    assert latest == [(7, 1, 2, Decimal(110), dates[1], "lapsed")]
+
+
 def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
     def bought(order_id, key, day):
         return order(order_id, key, order_date=datetime(2026, 3, day, 23, 59))
@@ -126,7 +139,7 @@ def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, n_files):
     skus = spark.range(0, 30, numPartitions=n_files).selectExpr("string(id) AS sku")
     skus.write.parquet(str(tmp_path / "subscription_skus.parquet"))
-    stream = replay(Warehouse(spark, tmp_path), "subscription_skus", str(tmp_path / "staging"))
+    stream = replay(Warehouse(spark, tmp_path), "subscription_skus", ["sku"], f"{tmp_path}/staging")
     sizes = []
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
