@@ -8,11 +8,13 @@ from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.functions.numeric import finite_or_null
 from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.outcomes import CONVERSION_RATE, N_CONVERTERS
-from campaign_engine.functions.sql import as_rows, exprs, literal, named
+from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import label_within_groups
+from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.metrics import decile_table
+from campaign_engine.operators.ordering import over
 from campaign_engine.operators.scoring import with_scores
 from campaign_engine.workspace import materialize
 
@@ -154,3 +156,26 @@ def sends_to_suppressed(members: DataFrame, suppression_dates: DataFrame) -> Dat
         )
         .withColumns(exprs(breach_rate="n_already_suppressed / n_sent"))
     )
+
+
+def buyer_origins(audiences: DataFrame, calendar: DataFrame, orders: DataFrame) -> DataFrame:
+    """Who bought in each campaign's window: contacted, held-out, new and passed-over customers.
+
+    The last two are what targeting cannot see or failed to pick.
+    """
+    campaigns = CampaignCalendar(calendar)
+    debuts = orders.groupBy("enterprise_id").agg(*named(debut="date(min(order_date))"))
+    origin = first_match(
+        [(IS_TEST, "'contacted'"), (IS_HOLDOUT, "'held_out'"), ("debut = first_day", "'new'")],
+        "'not_selected'",
+    )
+    return (
+        campaigns.orders_in_windows(orders)
+        .groupBy(*MEMBER)
+        .agg(*named(first_day="min(order_day)", revenue="sum(order_value)"))
+        .join(campaigns.members(audiences), MEMBER, "left")
+        .join(debuts, "enterprise_id")
+        .groupBy("campaign_id", *named(origin=origin))
+        .agg(*named(n_buyers="count(*)", revenue=money_sum("revenue")))
+        .withColumns(exprs(buyer_share=f"n_buyers / sum(n_buyers) {over(['campaign_id'])}"))
+    )

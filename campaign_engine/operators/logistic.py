@@ -156,11 +156,9 @@ class _Derivatives:
                 others="n_non_converters * other_weight",
             ),
             named(z=" + ".join(f"weights[{i}] * {x}" for i, x in enumerate(inputs))),
-            named(p=logistic("z")),
-            named(
-                residual="(buyers + others) * p - buyers",
-                curvature="(buyers + others) * p * (1 - p)",
-            ),
+            # 1 - p would lose all its digits as p nears 1.
+            named(p=logistic("z"), q=logistic("-z")),
+            named(residual="others * p - buyers * q", curvature="(buyers + others) * p * q"),
         ]
         self._sums = named(sums=f"array({', '.join(f'sum({term})' for term in terms)})")
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.functions.sql import exprs, named
+from campaign_engine.functions.sql import exprs, first_match, named
+from campaign_engine.operators.joins import salted_join
+from campaign_engine.operators.upserts import first_per_key
+from campaign_engine.workspace import materialize_as_parquet
 
 # Addresses match regardless of case, but are not trimmed.
 EMAIL_KEY = "upper(email_address)"
@@ -13,9 +16,35 @@ EMAIL_KEY = "upper(email_address)"
 
 def current_addresses(safelist: DataFrame) -> DataFrame:
     """The distinct `email_key`s of the newest snapshot."""
-    newest = safelist.selectExpr("max(file_date)").scalar()
-    snapshot = safelist.where(F.col("file_date") == newest)
-    return snapshot.select(*named(email_key=EMAIL_KEY)).distinct()
+    return safelist.where(_is_current(safelist)).select(*named(email_key=EMAIL_KEY)).distinct()
+
+
+def with_email_status(customers: DataFrame, orders: DataFrame, safelist: DataFrame) -> DataFrame:
+    """Add `email_status`, and for emailable customers the `email_address` to use.
+
+    A customer is emailable if an address that they ordered with is in the newest snapshot; the
+    one used last is chosen. One who was only in earlier snapshots has unsubscribed.
+    """
+    used = materialize_as_parquet(
+        orders.groupBy("email_address", *named(customer_id="enterprise_id"))
+        .agg(*named(last_used="max(order_date)"))
+        .where("customer_id IS NOT NULL AND email_address IS NOT NULL")
+    )
+    listed = (
+        safelist.dropna()
+        .withColumn("is_current", _is_current(safelist))
+        .groupBy(*named(email_key=EMAIL_KEY))
+        .agg(*named(is_current="bool_or(is_current)"))
+    )
+    matches = salted_join(used.withColumns(exprs(email_key=EMAIL_KEY)), listed, "email_key")
+    best = first_per_key(matches, "customer_id", "is_current DESC, last_used DESC, email_address")
+    status = first_match(
+        [("is_current", "'emailable'"), ("NOT is_current", "'unsubscribed'")], "'never_listed'"
+    )
+    return customers.join(best, "customer_id", "left").select(
+        *customers.columns,
+        *named(email_status=status, email_address="if(is_current, email_address, NULL)"),
+    )
 
 
 def snapshot_changes(safelist: DataFrame) -> DataFrame:
@@ -50,3 +79,7 @@ def snapshot_changes(safelist: DataFrame) -> DataFrame:
             n_removed=f"lag(n_addresses, 1, 0) OVER ({by_date}) - n_stayed",
         ),
     )
+
+
+def _is_current(safelist: DataFrame) -> Column:
+    return F.col("file_date") == safelist.selectExpr("max(file_date)").scalar()

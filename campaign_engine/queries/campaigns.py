@@ -81,3 +81,8 @@ def suppressed_sends_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     members = CampaignCalendar(calendar).members(audiences)
     return experiments.sends_to_suppressed(members, suppression_dates(contacts, orders))
+
+
+def campaign_buyer_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each window's buying came from the audience, and how much the model missed."""
+    return experiments.buyer_origins(*Warehouse(spark, data_dir).open(*inputs.CAMPAIGN_TABLES))

@@ -174,3 +174,20 @@ SELECT campaign_id, channel, count(*) AS n_sent,
     n_already_suppressed / n_sent AS breach_rate
 FROM sends GROUP BY campaign_id, channel
 """
+
+CAMPAIGN_BUYER_ORIGINS = f"""
+WITH {MEMBERS},
+purchases AS (
+    SELECT *, min(day) OVER (PARTITION BY enterprise_id) AS debut
+    FROM order_days WHERE enterprise_id IS NOT NULL
+)
+SELECT campaign_id,
+    CASE WHEN segment = 'T' THEN 'contacted' WHEN segment = 'H' THEN 'held_out'
+        WHEN debut >= c.window_start THEN 'new' ELSE 'not_selected' END AS origin,
+    count(DISTINCT enterprise_id) AS n_buyers, CAST(sum(value) AS DECIMAL(18, 2)) AS revenue,
+    n_buyers / sum(n_buyers) OVER (PARTITION BY campaign_id) AS buyer_share
+FROM campaign_calendar c
+JOIN purchases ON day BETWEEN c.window_start AND c.window_end
+LEFT JOIN members USING (campaign_id, enterprise_id)
+GROUP BY campaign_id, origin
+"""

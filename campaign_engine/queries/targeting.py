@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.signals import SHORT_SHARES
 from campaign_engine.functions.sql import named
-from campaign_engine.operators import budgets, segments
+from campaign_engine.operators import budgets, safelist, segments
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
 from campaign_engine.plans.scoring import write_send_list
 from campaign_engine.plans.suppression import build_suppression
@@ -57,6 +57,12 @@ def send_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_send_list(*file_and_model(spark, data_dir), suppression, f"{output}/send_list")
 
 
+def send_list_email_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who on the send list may be emailed and where, and who has unsubscribed or never opted in."""
+    tables = Warehouse(spark, data_dir).open("order_headers", "email_safelist")
+    return safelist.with_email_status(send_list(spark, data_dir), *tables)
+
+
 def subdecile_budget_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sub-deciles, from the top, that fit a budget of a quarter of the file."""
     return budgets.cut_at_subdecile(scored_file(spark, data_dir), SEND_BUDGET).select(

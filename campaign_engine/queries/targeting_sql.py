@@ -50,6 +50,25 @@ SELECT customer_id, predicted_score, model_decile, campaign_tier
 FROM ranked ANTI JOIN blocks ON enterprise_id = customer_id WHERE model_decile <= 6
 """
 
+SEND_LIST_EMAIL_STATUS = f"""
+WITH listed AS (
+    SELECT upper(email_address) AS address, file_date = max(file_date) OVER () AS is_current
+    FROM email_safelist WHERE file_date IS NOT NULL
+),
+permissions AS (
+    SELECT enterprise_id AS customer_id,
+        bool_or(upper(email_address) IN (SELECT address FROM listed)) AS ever_listed,
+        first(email_address ORDER BY order_date DESC NULLS LAST, email_address)
+            FILTER (upper(email_address) IN (SELECT address FROM listed WHERE is_current)) AS usable
+    FROM order_headers GROUP BY enterprise_id
+)
+SELECT sends.*,
+    CASE WHEN usable IS NOT NULL THEN 'emailable' WHEN ever_listed THEN 'unsubscribed'
+        ELSE 'never_listed' END AS email_status,
+    usable AS email_address
+FROM ({SEND_LIST}) sends LEFT JOIN permissions USING (customer_id)
+"""
+
 SUBDECILE_BUDGET_CUT = f"""
 WITH {RANKED}
 SELECT customer_id, predicted_score, model_decile, model_subdecile, subdecile_rank
