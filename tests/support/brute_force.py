@@ -82,10 +82,12 @@ def top_decile_lift(outcomes, scores):
 def isotonic(totals, weights):
     """The max-min formula: no pooling, just the means of all stretches."""
     sums, sizes = np.cumsum([0, *totals]), np.cumsum([0, *weights])
-    return [
-        max(((sums[i + 1 :] - sums[a]) / (sizes[i + 1 :] - sizes[a])).min() for a in range(i + 1))
-        for i in range(len(totals))
-    ]
+    fitted = np.zeros(len(totals))
+    for start in range(len(totals)):
+        means = (sums[start + 1 :] - sums[start]) / (sizes[start + 1 :] - sizes[start])
+        lowest_reaching = np.minimum.accumulate(means[::-1])[::-1]
+        fitted[start:] = np.maximum(fitted[start:], lowest_reaching)
+    return fitted
 
 
 def groups_of(edges):
