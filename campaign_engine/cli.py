@@ -58,7 +58,6 @@ _OPTIONS = {
     "--output": {"required": True, "help": "where to write; a rerun adds a newer version"},
     "--save": {"help": "also store the whole result here, as Parquet"},
     "--publish": {"metavar": "VIEW", "help": "also publish it as this catalog view"},
-    "--id-type": {"choices": ["bigint", "string"], "default": "bigint", "help": "of customer_id"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--size": {"type": int, "default": 10_000, "help": "number of customers"},
     "--as-of": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
@@ -74,7 +73,7 @@ _OPTIONS = {
     },
     "--min-score": {"type": float, "default": 0.0},
 }
-_SCORING = ("--customers", "--model", "--output", "--model-version", "--id-type")
+_SCORING = ("--customers", "--model", "--output", "--model-version")
 _FOLLOWING = ("--landing", "--output", "--every")
 _AUDIENCE = ("--warehouse", "--output", "--catalog", "--company-address", "--company-domain")
 
@@ -103,7 +102,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return UploadStore(spark, args.output).load(read_upload_lines(spark, args.uploads))
 
 
-@_command("train", "--customers", "--model", "--output", "--seed", "--id-type")
+@_command("train", "--customers", "--model", "--output", "--seed")
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save the purchase model, and write its evaluation."""
     customers = _customer_file(spark, args, (*FEATURES, OUTCOME))
@@ -131,20 +130,18 @@ def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
     return segments.segment_profile(segment)
 
 
-@_command("validate", "--scored", "--actuals", "--output", "--id-type")
+@_command("validate", "--scored", "--actuals", "--output")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Match a scored file to actual purchases and write the lift report."""
-    scored = read_scored(spark, args.scored, args.id_type)
-    actuals = read_customers(spark, args.actuals, [OUTCOME], args.id_type)
+    scored = read_scored(spark, args.scored)
+    actuals = read_customers(spark, args.actuals, [OUTCOME])
     return lift.for_reading(scoring.validate_lift(scored, actuals, args.output))
 
 
-@_command("cycle", "--customers", "--model", "--output", "--seed", "--id-type")
+@_command("cycle", "--customers", "--model", "--output", "--seed")
 def _cycle(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, score and validate; run it again to resume."""
-    return campaign_cycle.run_cycle(
-        spark, args.customers, args.model, args.output, args.seed, args.id_type
-    )
+    return campaign_cycle.run_cycle(spark, args.customers, args.model, args.output, args.seed)
 
 
 @_command("suppress", *_AUDIENCE, "--publish")
@@ -165,7 +162,7 @@ def _direct_mail(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_command("follow-uploads", *_FOLLOWING, "--customers", "--model", "--model-version", "--id-type")
+@_command("follow-uploads", *_FOLLOWING, "--customers", "--model", "--model-version")
 def _follow_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score arriving upload lines in the deciles of a customer file."""
     customers, model = _file_and_model(spark, args)
@@ -229,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _customer_file(spark: SparkSession, args: Namespace, required: Sequence[str]) -> DataFrame:
     """The file as Parquet: jobs scan a few of its columns several times, which CSV is bad at."""
-    customers = read_customers(spark, args.customers, required, args.id_type)
+    customers = read_customers(spark, args.customers, required)
     return customers if is_parquet(args.customers) else materialize_as_parquet(customers)
 
 

@@ -22,7 +22,7 @@ def run_cycle(
     model_path: str,
     output: str,
     seed: int = DEFAULT_SEED,
-    id_type: str = "bigint",
+    id_type: str = "string",
 ) -> DataFrame:
     """Run the unfinished stages; return each scored customer's split, placement and decile lift.
 
@@ -47,7 +47,7 @@ def run_cycle(
 
     stages.run("train", train)
     stages.run("score", score)
-    scored = read_scored(spark, f"{output}/scored", id_type)
+    scored = read_scored(spark, f"{output}/scored", dict(customers.dtypes)["customer_id"])
     stages.run("validate", lambda: scoring.validate_lift(scored, customers, f"{output}/validation"))
 
     lifts = read_table(spark, f"{output}/validation/lift_table")

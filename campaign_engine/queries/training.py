@@ -47,9 +47,10 @@ def fit_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_cycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the campaign's customer file, then train on it, score it and validate the lift."""
     output = run_folder(spark, "campaign_cycle")
-    replace_csv(customer_file(spark, data_dir), f"{output}/customer_file")
+    exported = f"{output}/customer_file"
+    replace_csv(customer_file(spark, data_dir), exported)
     try:
-        return run_cycle(spark, f"{output}/customer_file", f"{output}/model", f"{output}/run")
+        return run_cycle(spark, exported, f"{output}/model", f"{output}/run", id_type="bigint")
     except OneClassError:
         return local_frame(
             spark,

@@ -53,17 +53,18 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, free_text: bool = F
 
 
 def read_customers(
-    spark: SparkSession, path: str, required: Iterable[str] = FEATURES, id_type: str = "bigint"
+    spark: SparkSession, path: str, required: Iterable[str] = FEATURES, id_type: str = "string"
 ) -> DataFrame:
     """Read a customer file: Parquet if `path` ends in `.parquet`, else CSV with a header.
 
     Columns are found by name. `customer_id` and `required` must be there; the other columns of
-    the customer schema are returned when present. Pass `id_type="string"` for ids such as UUIDs.
+    the customer schema are returned when present. Ids in CSV are read as `id_type`: text suits
+    numbers and UUIDs alike. Ids in Parquet stay numbers or text as stored.
     """
     return _read_by_name(spark, path, {**schemas.CUSTOMERS, "customer_id": id_type}, required)
 
 
-def read_scored(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+def read_scored(spark: SparkSession, path: str, id_type: str = "string") -> DataFrame:
     """Read the file that the scoring job wrote."""
     schema = {**schemas.SCORED, "customer_id": id_type}
     return _read_by_name(spark, path, schema, ("predicted_score", "model_decile"))
@@ -78,6 +79,8 @@ def _read_by_name(
 ) -> DataFrame:
     if is_parquet(path):
         frame = read_table(spark, path)
+        has_text_ids = ("customer_id", "string") in frame.dtypes
+        schema = {**schema, "customer_id": "string" if has_text_ids else "bigint"}
     else:
         folder = current_version(spark, path)
         header = _header(spark, folder)

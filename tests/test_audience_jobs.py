@@ -1,4 +1,4 @@
-"""Suppression upkeep and the win-back mailing."""
+"""Suppression upkeep and the win-back mailing. All addresses and emails are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""The commands, as a user would chain them."""
+"""The commands, as a user would chain them. The customers and broken lines are made up."""
 
 import re
 
@@ -23,7 +23,7 @@ def run(spark, capsys):
 
 def test_from_invented_customers_to_a_lift_report(run, tmp_path):
     customers, scored = tmp_path / "customers", tmp_path / "scored"
-    inputs = f"--customers {customers} --model {tmp_path}/model --id-type string"
+    inputs = f"--customers {customers} --model {tmp_path}/model"
     assert "lifetime_value" in run(f"generate --size 3000 --output {customers}")
     assert "lift_multiplier" in run(f"train {inputs} --output {tmp_path}/evaluation")
     assert "avg_seasonal" in run(f"score {inputs} --output {scored}")

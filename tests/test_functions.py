@@ -25,6 +25,7 @@ def evaluate(spark, *expressions, **columns):
 
 def test_literals_come_back_as_they_went_in(spark):
     values = [True, -(2**63), -1.5, 1e-300, math.inf, Decimal("-0.10"), date(2024, 2, 29), [1, 2]]
+    # The texts that look like injection attempts are made up for this test.
     values += [datetime(2025, 1, 2, 3, 4, 5, 6), "x') OR TRUE --", "${env:HOME}", *AWKWARD_TEXTS]
     assert evaluate(spark, *map(literal, values)) == values
 

@@ -1,10 +1,15 @@
-"""Warehouse tables, CSV files, saved models, change logs and the invented customer file."""
+"""Warehouse tables, CSV files, saved models, change logs and the invented customer file.
+
+All file contents, the malformed ones included, are made up for these tests.
+"""
 
 import math
 from dataclasses import replace
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -93,10 +98,16 @@ class TestCsv:
         path = tmp_path / "customers.csv"
         header = f"my note,{','.join(reversed(FEATURES))},customer_id"
         path.write_text(f"{header}\r\nhi,0,0,0,0,1,2.5,a-1\r\n")
-        customers = read_customers(spark, str(path), id_type="string")
+        customers = read_customers(spark, str(path))
         assert customers.columns == ["customer_id", *FEATURES]
         assert rows_of(customers) == [("a-1", 2.5, 1, 0, 0, 0, 0)]
 
+    @pytest.mark.parametrize("customer_id", [7, "a-7"])
+    def test_ids_in_parquet_stay_numbers_or_text(self, spark, tmp_path, customer_id):
+        path = tmp_path / "actuals.parquet"
+        pq.write_table(pa.table({"customer_id": [customer_id], OUTCOME: [1]}), path)
+        assert rows_of(read_customers(spark, str(path), [OUTCOME])) == [(customer_id, 1)]
+
     def test_a_file_without_a_feature_is_refused(self, spark, tmp_path):
         path = tmp_path / "customers.csv"
         path.write_text(f"customer_id,{','.join(FEATURES[1:])}\n")

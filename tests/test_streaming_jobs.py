@@ -1,4 +1,7 @@
-"""Streams fed in the worst order, stopped in the middle of a batch, and resumed."""
+"""Streams fed in the worst order, stopped in the middle of a batch, and resumed.
+
+All rows, the broken ones included, are made up for these tests.
+"""
 
 import os
 from datetime import date, datetime
