@@ -80,16 +80,19 @@ class CustomerTable:
         A load's files are dealt into `n_batches` batches, each of which survives a later stop.
         """
         self.uploads.load(lines)
-        dealt = exprs(batch=f"pmod(xxhash64(file_name), {n_batches:d})")
         for load in self.uploads.loaded.batches():
-            valid = self.uploads.loaded.read_batch(load).withColumns(dealt)
-            for batch in range(n_batches):
-                upsert = partial(self._upsert, valid.where(f"batch = {batch}"))
-                self._applied.run(f"load-{load}-batch-{batch}-of-{n_batches}", upsert)
+            self._applied.run(f"load-{load}", partial(self._merge_load, load, n_batches))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*CUSTOMER_COLUMNS, "merge_action", "source_file")
 
+    def _merge_load(self, load: int, n_batches: int) -> None:
+        dealt = exprs(batch=f"pmod(xxhash64(file_name), {n_batches:d})")
+        valid = self.uploads.loaded.read_batch(load).withColumns(dealt)
+        for batch in range(n_batches):
+            upsert = partial(self._upsert, valid.where(f"batch = {batch}"))
+            self._applied.run(f"load-{load}-batch-{batch}-of-{n_batches}", upsert)
+
     def _upsert(self, valid_lines: DataFrame) -> None:
         _write_changes(self.table, upserts.newest_lines(valid_lines))
 

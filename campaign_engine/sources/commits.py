@@ -26,11 +26,14 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._markers = f"{self._path}/_finished"
+        self._seen: list[str] = []
 
     def finished(self) -> dict[int, str]:
         """The folder of each finished commit, by rising number."""
-        names = filesystem.list_names(self._spark, f"{self._path}/_finished")
-        markers = filter(None, map(_NAME.fullmatch, names))
+        if not self._seen or filesystem.count_names(self._spark, self._markers) != len(self._seen):
+            self._seen = filesystem.list_names(self._spark, self._markers)
+        markers = filter(None, map(_NAME.fullmatch, self._seen))
         return dict(sorted((int(marker[1]), f"{self._path}/{marker[0]}") for marker in markers))
 
     def add(self, write: Callable[[str], None], number: int | None = None) -> str:
@@ -40,7 +43,8 @@ class Commits:
         name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._path}/{name}"
         write(folder)
-        filesystem.touch(self._spark, f"{self._path}/_finished/{name}")
+        filesystem.touch(self._spark, f"{self._markers}/{name}")
+        self._seen.append(name)
         _log.info("Wrote %s", folder)
         return folder
 

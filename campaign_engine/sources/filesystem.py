@@ -12,10 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist yet."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return [status.getPath().getName() for status in _listing(spark, folder)]
+
+
+def count_names(spark: SparkSession, folder: str) -> int:
+    """Much cheaper than `list_names`, which takes several calls into the JVM for each name."""
+    return len(_listing(spark, folder))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -24,6 +26,11 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def _listing(spark: SparkSession, folder: str):
+    system, location = _resolve(spark, folder)
+    return system.listStatus(location) if system.exists(location) else []
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

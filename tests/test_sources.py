@@ -169,6 +169,12 @@ class TestChangeLog:
         self.add(log, 100, batch=0)
         assert rows_of(log.read()) == [(1, 1)]
 
+    def test_a_reader_sees_what_a_writer_adds_later(self, spark, log, tmp_path):
+        reader = ChangeLog(spark, str(tmp_path), {"key": "int", "n": "bigint"})
+        for batch in range(3):
+            self.add(log, 1)
+            assert reader.batches() == list(range(batch + 1))
+
     def test_snapshots_shorten_the_read_without_changing_it(self, spark, log):
         for n in (1, 2, 4):
             self.add(log, n)
