@@ -26,6 +26,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same to libraries that do not know Spark's defaults."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def _listing(spark: SparkSession, folder: str):
     system, location = _resolve(spark, folder)
     return system.listStatus(location) if system.exists(location) else []
