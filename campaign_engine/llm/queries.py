@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaign_engine.functions.sql import literal, named
 from campaign_engine.llm import stages
-from campaign_engine.llm.bpe import packed
 from campaign_engine.llm.chat import audit_windows, format_conversations
 from campaign_engine.llm.jaccard_join import similarity_classes
 from campaign_engine.llm.language_id import fit_language_model, identify_languages
@@ -60,10 +58,8 @@ def token_file_index(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write all documents as token files; read back each one's place, length and checksum."""
     docs, path = corpus_table(spark, corpus_dir, "documents"), run_folder(spark, "tokens")
     write_token_files(docs, Vocabulary.load(stages.TOKENIZER_FILE), path, END_OF_DOCUMENT)
-    return read_token_files(spark, path).select(
-        *("doc_id", "start"),
-        *named(n_tokens="bigint(size(ids))"),
-        F.crc32(packed("ids")).alias("ids_crc32"),
+    return read_token_files(spark, path, as_bytes=True).select(
+        "doc_id", "start", *named(n_tokens="length(ids) div 4", ids_crc32="crc32(ids)")
     )
 
 

@@ -23,6 +23,12 @@ def nest(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def nest_as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each list as little-endian unsigned 32-bit integers, the form in which trainers read ids."""
+    parts = (4 * offsets).astype(np.int32), values.astype("<u4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, parts)])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """`arange(start, start + length)` for every pair, one after the other."""
     offsets = offsets_of(lengths)

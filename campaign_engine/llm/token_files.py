@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_engine.errors import ConfigurationError, InputError
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.llm import addressable_codes
-from campaign_engine.llm.ragged import nest, offsets_of, portions, unnest
+from campaign_engine.llm.ragged import nest, nest_as_bytes, offsets_of, portions, unnest
 from campaign_engine.llm.vocabulary import Vocabulary
 from campaign_engine.llm.workers import prepare_workers
 from campaign_engine.operators.joins import join_lookup
@@ -86,9 +86,13 @@ def write_token_files(
     return Commits(spark, path).add(write)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of a token set: `doc_id`, the `start` of its tokens, and its `ids`."""
+def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """Each document of a token set: `doc_id`, the `start` of its tokens, and its `ids`.
+
+    These are an array or, with `as_bytes`, little-endian unsigned 32-bit integers.
+    """
     manifest, files = _open_set(spark, path)
+    listed_as, kind = (nest_as_bytes, "binary") if as_bytes else (nest, "array<int>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
@@ -98,11 +102,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     bounds = offsets[first : stop + 1]
                     ids = file.tokens.read(int(bounds[0]), int(bounds[-1])).view(np.int32)
                     starts = listed["first_token"] + bounds[:-1]
-                    columns = [doc_ids[first:stop], starts, nest(ids, bounds - bounds[0])]
+                    columns = [doc_ids[first:stop], starts, listed_as(ids, bounds - bounds[0])]
                     yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
     n_tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // 4)
-    return manifest.repartition(n_tasks).mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return manifest.repartition(n_tasks).mapInArrow(read, f"doc_id long, start long, ids {kind}")
 
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
