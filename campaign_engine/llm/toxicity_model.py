@@ -36,6 +36,8 @@ SIGNIFICANT = 3.5
 # The bias is not learned: a sentence unlike all examples, as in another language, is harmless.
 BIAS = -1.0
 
+_SENTENCES_PER_STEP = 2048
+
 
 @dataclass(frozen=True)
 class Training:
@@ -165,8 +167,11 @@ def _fit_sentences(sentences: Sentences, toxic: np.ndarray, training: Training)
     for rounds_left in reversed(range(training.rounds)):
         landmarks = Landmarks(training.kernel, vocabulary[chosen])
         examples = np.concatenate([harmless, _spread(np.flatnonzero(guilty), third)])
-        of_sentences = _sentence_similarities(landmarks, vocabulary, words, sentences, examples)
-        similarities = np.vstack([of_sentences, landmarks.similarities(disguised)])
+        of_sentences = (
+            _sentence_similarities(landmarks, vocabulary, words, sentences, some)
+            for some in np.array_split(examples, -(-len(examples) // _SENTENCES_PER_STEP))
+        )
+        similarities = np.vstack([*of_sentences, landmarks.similarities(disguised)])
         signs = np.where(np.arange(len(similarities)) < len(harmless), -1.0, 1.0)
         whitening = landmarks.whitening()
         weights = fit_svm(similarities @ whitening, signs, training.cost)
