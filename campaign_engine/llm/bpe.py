@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import json
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.llm.ragged import unnest
+from campaign_engine.llm.ragged import nest_as_bytes, unnest
 from campaign_engine.llm.vocabulary import Vocabulary, require_plain_bpe
 
 
@@ -50,13 +49,21 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decode(F.col("ids").cast("array<int>")))
 
 
-def packed(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `ids` and `decoded` as above, but in one Python worker for each task instead of two.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = unnest(lists)
-        parts = (4 * offsets).astype(np.int32), values.to_numpy().astype("<u4")
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, parts)])
+    `id_bytes` holds the ids again, as little-endian unsigned 32-bit integers.
+    """
+    require_plain_bpe(json.loads(vocabulary.definition))
+    shared = vocabulary.broadcast(docs.sparkSession)
+    names = ["ids", "id_bytes", "decoded"]
+
+    @F.arrow_udf("ids array<int>, id_bytes binary, decoded string")
+    def trie_encode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode_by_trie(texts)
+        flat, offsets = unnest(ids)
+        columns = [ids, nest_as_bytes(flat.to_numpy(), offsets), shared.value.decode(ids)]
+        return pa.StructArray.from_arrays(columns, names)
 
-    return pack(ids)
+    result = trie_encode(F.col("text").cast("string"))
+    return docs.withColumns({name: result[name] for name in names})

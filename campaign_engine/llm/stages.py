@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_engine.llm.bpe import decode_documents, encode_documents, packed
+from campaign_engine.llm.bpe import round_trip
 from campaign_engine.llm.jaccard_join import drop_near_duplicates
 from campaign_engine.llm.mixing import Mix, mix_documents, weights_in_turn
 from campaign_engine.llm.quality import keep_quality_documents
@@ -45,12 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Each document's token `ids`, with digests of them and of the text that they decode to."""
-    vocabulary = Vocabulary.load(TOKENIZER_FILE)
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip(docs, Vocabulary.load(TOKENIZER_FILE)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

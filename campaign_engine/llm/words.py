@@ -49,4 +49,6 @@ class WordCache:
             kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
             self._words, self._values = self._words.take(kept), self._values.take(kept)
             self._uses = self._uses[kept]
+        # Arrow would hold on to the freed hash table and the former copy of the cache.
+        pa.default_memory_pool().release_unused()
         return values.take(numbers)
