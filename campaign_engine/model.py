@@ -9,9 +9,6 @@ from typing import NamedTuple
 from campaign_engine.functions.numeric import SCORE_DECIMALS, clip, logistic, round_half_even
 from campaign_engine.functions.sql import literal
 
-# The most models that one run fits or loads; their parameters are held in memory and broadcast.
-MAX_MODELS = 10_000
-
 
 class Bounds(NamedTuple):
     """The outlier caps of one feature. None leaves that side open."""

@@ -2,41 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.columns import FEATURES, OUTCOME
+from campaign_engine.columns import FEATURES
 from campaign_engine.frames import local_frame, run_together
+from campaign_engine.functions.numeric import SCORE_DECIMALS, logistic, round_half_even
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import ScoreBands
-from campaign_engine.operators.metrics import ranking_quality
+from campaign_engine.operators.logistic import MODEL_KEY
+from campaign_engine.operators.metrics import histogram_quality
 from campaign_engine.operators.ordering import over
 from campaign_engine.operators.scoring import with_scores
-from campaign_engine.operators.training import usable_rows
+from campaign_engine.operators.training import outcome_patterns, pattern_histogram, usable_rows
+from campaign_engine.workspace import materialize
 
 
-def compare_models(customers: DataFrame, models: Sequence[PropensityModel]) -> DataFrame:
-    """Rank models by top-decile lift on the labelled customers, with AUC beside it."""
-    scores = f"CAST(array({', '.join(model.score() for model in models)}) AS array<double>)"
-    scored = usable_rows(customers).selectExpr(
-        OUTCOME, f"posexplode({scores}) AS (model, predicted_score)"
+def compare_models(customers: DataFrame, waves: Iterator[Sequence[PropensityModel]]) -> DataFrame:
+    """Rank models by top-decile lift on the labelled customers, with AUC beside it.
+
+    The file is read once, into its distinct feature patterns. Each wave of models meets those as
+    data, so neither the plan nor a broadcast grows with the number of models.
+    """
+    patterns = materialize(outcome_patterns(usable_rows(customers)))
+    quality = _wave_quality(patterns, next(waves, []))
+    for models in waves:
+        quality = materialize(quality.union(_wave_quality(patterns, models)))
+    by_lift = over(order="top_decile_lift DESC NULLS LAST, model_version")
+    return quality.withColumns(exprs(lift_rank=f"row_number() {by_lift}"))
+
+
+def _wave_quality(patterns: DataFrame, models: Sequence[PropensityModel]) -> DataFrame:
+    def terms(model: PropensityModel) -> list[tuple]:
+        return [(model.coefficients[name], *model.bounds_of(name)) for name in FEATURES]
+
+    parameters = local_frame(
+        patterns.sparkSession,
+        ((0, model.version, model.intercept, terms(model)) for model in models),
+        f"{MODEL_KEY} bigint, model_version string, intercept double,"
+        " terms array<struct<weight: double, lower: double, upper: double>>",
     )
-    quality = ranking_quality(scored, ["model"])
-    versions = local_frame(
-        customers.sparkSession,
-        enumerate(model.version for model in models),
-        "model int, model_version string",
+    contributions = " + ".join(
+        f"terms[{i}].weight * least(greatest(double({name}), terms[{i}].lower), terms[{i}].upper)"
+        for i, name in enumerate(FEATURES)
     )
-    by_lift = over(order="top_decile_lift DESC NULLS LAST, model_version")
+    score = round_half_even(logistic(f"{contributions} + intercept"), SCORE_DECIMALS)
+    by = ["model_version"]
+    histogram = pattern_histogram(patterns.join(F.broadcast(parameters), MODEL_KEY), score, by)
     return (
-        versions.join(F.broadcast(quality), "model", "left")
+        parameters.join(F.broadcast(histogram_quality(materialize(histogram), by)), by, "left")
         .fillna(0, ["n_customers", "decile_1_customers"])
-        .select("model_version", "n_customers", "decile_1_customers", "top_decile_lift", "auc")
-        .withColumns(exprs(lift_rank=f"row_number() {by_lift}"))
+        .select(*by, "n_customers", "decile_1_customers", "top_decile_lift", "auc")
     )
 
 

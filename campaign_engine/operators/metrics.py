@@ -79,7 +79,11 @@ def top_decile_lift(banded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Top-decile lift and AUC of each group of scored customers with known outcomes."""
-    histogram = materialize(score_histogram(scored, by))
+    return histogram_quality(materialize(score_histogram(scored, by)), by)
+
+
+def histogram_quality(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`ranking_quality` of the customers behind a materialized histogram."""
     banded = label_within_groups(histogram, by)
     lift = top_decile_lift(banded, by).select(
         *(*by, "n_customers", "n_converters", "decile_1_customers"),

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.errors import OneClassError
-from campaign_engine.frames import collect_small, local_frame
+from campaign_engine.frames import local_frame
 from campaign_engine.functions.numeric import all_finite
 from campaign_engine.functions.outcomes import HAS_OUTCOME, N_CONVERTERS, N_NON_CONVERTERS
-from campaign_engine.functions.sql import exprs, named
-from campaign_engine.model import MAX_MODELS, PropensityModel
+from campaign_engine.functions.sql import exprs, literal, named, one_of
+from campaign_engine.model import PropensityModel
 from campaign_engine.operators.logistic import MODEL_KEY, Objective, minimize
 from campaign_engine.operators.quantiles import exact_quantiles, value_counts
 from campaign_engine.operators.winsorize import CAP_PERCENTILES, bounds_from
+from campaign_engine.session import MODELS_PER_WAVE
 from campaign_engine.sources.schemas import require_columns
 from campaign_engine.workspace import materialize
 
@@ -52,6 +53,13 @@ def outcome_patterns(
     )
 
 
+def pattern_histogram(patterns: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `score_histogram` of the customers behind `outcome_patterns`."""
+    return patterns.groupBy(*by, *named(predicted_score=score)).agg(
+        *named(n_customers="sum(n_converters + n_non_converters)", **OUTCOME_SUMS)
+    )
+
+
 def balancing_weights(n_converters: int, n_non_converters: int) -> tuple[float, float]:
     """Row weights of buyers and of non-buyers that give each class half of the total."""
     if not (n_converters and n_non_converters):
@@ -62,7 +70,12 @@ def balancing_weights(n_converters: int, n_non_converters: int) -> tuple[float,
 
 def fit_model(rows: DataFrame, version: str = "v1") -> PropensityModel:
     """Learn bounds and coefficients from `usable_rows`."""
-    models = fit_models(materialize(outcome_patterns(rows)))
+    return fit_patterns(materialize(outcome_patterns(rows)), version)
+
+
+def fit_patterns(patterns: DataFrame, version: str) -> PropensityModel:
+    """The model of materialized `outcome_patterns` whose key is 0."""
+    models = fit_models(patterns)
     if not models:
         raise OneClassError
     return replace(models[0], version=version)
@@ -71,17 +84,32 @@ def fit_model(rows: DataFrame, version: str = "v1") -> PropensityModel:
 def fit_models(
     patterns: DataFrame, features: Sequence[str] = FEATURES
 ) -> dict[int, PropensityModel]:
-    """One independent model per key of materialized `outcome_patterns` that has both outcomes."""
+    """All of `fit_in_waves` at once, for a few keys that the caller chose, such as folds."""
+    return {key: model for wave in fit_in_waves(patterns, features) for key, model in wave.items()}
+
+
+def fit_in_waves(
+    patterns: DataFrame, features: Sequence[str] = FEATURES
+) -> Iterator[dict[int, PropensityModel]]:
+    """One independent model per key of materialized `outcome_patterns` that has both outcomes.
+
+    The keys are taken in rising order, a bounded number at a time, so there may be any number.
+    """
+    size = MODELS_PER_WAVE.of(patterns.sparkSession)
     totals = patterns.groupBy(MODEL_KEY).agg(*named(**OUTCOME_SUMS, n_patterns="count(*)"))
-    groups = collect_small(totals, MAX_MODELS, "models to fit")
-    counts = {
-        group[MODEL_KEY]: (group.n_converters, group.n_non_converters)
-        for group in groups
-        if group.n_converters and group.n_non_converters
-    }
-    if not counts:
-        return {}
+    waiting = fittable = totals.where("n_converters > 0 AND n_non_converters > 0")
+    while groups := waiting.orderBy(MODEL_KEY).limit(size).collect():
+        keys = [group[MODEL_KEY] for group in groups]
+        yield _fit_wave(patterns.where(one_of(MODEL_KEY, keys)), features, groups)
+        if len(groups) < size:
+            return
+        waiting = fittable.where(f"{MODEL_KEY} > {literal(keys[-1])}")
+
 
+def _fit_wave(
+    patterns: DataFrame, features: Sequence[str], groups: Sequence[Row]
+) -> dict[int, PropensityModel]:
+    counts = {group[MODEL_KEY]: (group.n_converters, group.n_non_converters) for group in groups}
     values = value_counts(patterns, features, [MODEL_KEY], "n_converters + n_non_converters")
     most_values = max(group.n_patterns for group in groups)
     bounds = defaultdict(dict)

@@ -19,13 +19,14 @@ from campaign_engine.operators.metrics import ranking_quality
 from campaign_engine.operators.sampling import DEFAULT_SEED, stratified_split
 from campaign_engine.operators.training import (
     OUTCOME_SUMS,
+    fit_in_waves,
     fit_models,
     outcome_patterns,
     usable_rows,
 )
 from campaign_engine.operators.trees import TreeSettings, fit_trees, with_tree_scores
 from campaign_engine.operators.validation import model_decay, out_of_fold_scores
-from campaign_engine.sources.model_store import save_models
+from campaign_engine.sources.model_store import save_model_waves
 from campaign_engine.sources.schemas import MODEL_SUFFIXES
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.workspace import materialize
@@ -83,11 +84,11 @@ def fit_campaign_models(history: DataFrame, calendar: DataFrame, output: str) ->
     patterns = materialize(
         outcome_patterns(usable_rows(history.where(IS_TEST)), model_key="campaign_id")
     )
-    models = (
-        replace(model, version=f"{_CAMPAIGN_VERSION}{campaign}")
-        for campaign, model in fit_models(patterns).items()
+    waves = (
+        [replace(model, version=f"{_CAMPAIGN_VERSION}{key}") for key, model in wave.items()]
+        for wave in fit_in_waves(patterns)
     )
-    saved = save_models(history.sparkSession, models, f"{output}/models")
+    saved = save_model_waves(history.sparkSession, waves, f"{output}/models")
 
     outcomes = patterns.groupBy(*named(campaign_id=MODEL_KEY)).agg(*named(**OUTCOME_SUMS))
     obstacle = first_match(

@@ -10,7 +10,7 @@ from campaign_engine.operators.bands import ScoreBands
 from campaign_engine.operators.histograms import as_counts, score_histogram
 from campaign_engine.plans.training import calibrate_with_sigmoid, calibrate_with_steps
 from campaign_engine.queries.season import CHALLENGER, MODEL_IN_USE, file_and_model, scored_file
-from campaign_engine.sources.model_store import all_models, pick_model
+from campaign_engine.sources.model_store import model_waves, pick_model
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import run_folder
 
@@ -39,7 +39,7 @@ def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models ranked by top-decile lift, with AUC beside it."""
     customers, models = Warehouse(spark, data_dir).open("customer_signals", "scoring_models")
-    return comparison.compare_models(customers, all_models(models))
+    return comparison.compare_models(customers, model_waves(models))
 
 
 def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:

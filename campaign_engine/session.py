@@ -25,6 +25,12 @@ BROADCAST_BYTES = Limit("spark.campaign_engine.broadcastBytes", 32 * 1024 * 1024
 # Rows or distinct values of one key that a task takes alone; more are split over several tasks.
 ROWS_PER_KEY = Limit("spark.campaign_engine.rowsPerKey", 200_000)
 
+# Models that are fitted or compared together, with their parameters broadcast.
+MODELS_PER_WAVE = Limit("spark.campaign_engine.modelsPerWave", 500)
+
+# Folders into which a new stream divides its state; 0 means one for each core of the cluster.
+STATE_PARTITIONS = Limit("spark.campaign_engine.statePartitions", 0)
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

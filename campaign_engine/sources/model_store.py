@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -11,7 +12,9 @@ from campaign_engine.columns import FEATURES
 from campaign_engine.errors import InputError, ModelError
 from campaign_engine.frames import collect_small, local_frame
 from campaign_engine.functions.sql import literal
-from campaign_engine.model import MAX_MODELS, Bounds, PropensityModel
+from campaign_engine.model import Bounds, PropensityModel
+from campaign_engine.session import MODELS_PER_WAVE
+from campaign_engine.sources.commits import Commits
 from campaign_engine.sources.schemas import MODEL_SUFFIXES, MODELS, ddl
 from campaign_engine.sources.tables import read_table, replace_table
 
@@ -28,8 +31,20 @@ _BOUNDS = "feature string, lower_bound double, upper_bound double"
 
 def save_models(spark: SparkSession, models: Iterable[PropensityModel], path: str) -> DataFrame:
     """Create or replace a model table and return its stored rows."""
-    table = local_frame(spark, map(_to_row, models), ddl(_SAVED))
-    return replace_table(table.coalesce(1), path)
+    return save_model_waves(spark, iter([models]), path)
+
+
+def save_model_waves(
+    spark: SparkSession, waves: Iterator[Iterable[PropensityModel]], path: str
+) -> DataFrame:
+    """`save_models` for any number of models: each wave becomes a file as soon as it is ready."""
+
+    def write(folder: str) -> None:
+        for models in chain([next(waves, [])], waves):
+            table = local_frame(spark, map(_to_row, models), ddl(_SAVED))
+            table.coalesce(1).write.mode("append").parquet(folder)
+
+    return spark.read.schema(ddl(_SAVED)).parquet(Commits(spark, path).add(write))
 
 
 def load_model(spark: SparkSession, path: str, version: str | None = None) -> PropensityModel:
@@ -44,15 +59,19 @@ def load_model(spark: SparkSession, path: str, version: str | None = None) -> Pr
 def pick_model(table: DataFrame, version: str | None = None) -> PropensityModel:
     if version is not None:
         table = table.where(f"model_version = {literal(version)}")
-    models = all_models(table)
-    if len(models) != 1:
+    rows = table.limit(2).collect()
+    if len(rows) != 1:
         wanted = "one saved model" if version is None else f"one saved model of version {version}"
-        raise ModelError(f"Expected {wanted}, found {len(models)}.")
-    return models[0]
+        raise ModelError(f"Expected {wanted}, found {table.count()}.")
+    return _from_row(rows[0])
 
 
-def all_models(table: DataFrame) -> list[PropensityModel]:
-    return [_from_row(row) for row in collect_small(table, MAX_MODELS, "saved models")]
+def model_waves(table: DataFrame) -> Iterator[list[PropensityModel]]:
+    """All saved models by rising version, a bounded number at a time."""
+    size, waiting = MODELS_PER_WAVE.of(table.sparkSession), table
+    while rows := waiting.orderBy("model_version").limit(size).collect():
+        yield list(map(_from_row, rows))
+        waiting = table.where(f"model_version > {literal(rows[-1].model_version)}")
 
 
 def save_bounds(spark: SparkSession, bounds: Mapping[str, Bounds], path: str) -> None:

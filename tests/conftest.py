@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from campaign_engine.queries.catalog import QUERIES
-from campaign_engine.session import BROADCAST_BYTES, ROWS_PER_KEY, build_session
+from campaign_engine.session import BROADCAST_BYTES, MODELS_PER_WAVE, ROWS_PER_KEY, build_session
 from campaign_engine.sources.warehouse import Warehouse
 from tests.support.warehouses import awkward_tables, no_buyer_tables, write_warehouse
 
@@ -59,6 +59,7 @@ def strained_spark(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, "-1")
     session.conf.set(ROWS_PER_KEY.key, "5")
+    session.conf.set(MODELS_PER_WAVE.key, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.crossJoin.enabled", "false")
