@@ -23,7 +23,7 @@ def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded lines scored on arrival and placed in the deciles of the current customer file."""
     customers, model = file_and_model(spark, data_dir)
     bands = ScoreBands.fit(with_scores(customers, model))
-    job = UploadScoring(spark, run_folder(spark, "upload_scores"), model, bands)
+    job = UploadScoring(spark, run_folder(spark, "upload_scores"), lambda: (model, bands))
     return _backfill(job, data_dir)
 
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.sql import as_rows, exprs, named
 from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
+from campaign_engine.operators.joins import join_lookup
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.streaming.job import ORDER_FACTS, StreamJob
+from campaign_engine.workspace import materialize
 
-MEMBER_DAYS = {
-    "campaign_id": "bigint",
-    "enterprise_id": "bigint",
-    "segment": "string",
-    "order_day": "date",
-    "n_orders": "bigint",
-    "revenue": "decimal(18,2)",
-}
+MEMBERS = {"campaign_id": "bigint", "enterprise_id": "bigint", "segment": "string"}
+FIRST_DAYS = {**MEMBERS, "order_day": "date"}
 DAILY_RESPONSE = {
     "campaign_id": "bigint",
     "segment": "string",
@@ -33,36 +31,47 @@ class ResponseTracking(StreamJob):
 
     The daily table is a sum of increments. When a late order turns out to be a member's first,
     the increment takes one new converter from the day they had and gives it to the earlier day.
+
+    Members and their first days are stored by campaign, and a batch reads only its own campaigns.
+    A campaign's audience is stored at the first start that knows it.
     """
 
     tables = {"order_headers": ORDER_FACTS}
 
     def __init__(self, spark: SparkSession, folder: str, audiences: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
-        self.audiences = audiences.select(*MEMBER, "segment")
         self.calendar = CampaignCalendar(calendar)
-        self.member_days = ChangeLog(spark, f"{folder}/member_days", MEMBER_DAYS)
+        by_campaign = partial(ChangeLog, spark, partition_by="campaign_id")
+        self.members = by_campaign(f"{folder}/members", MEMBERS)
+        stored = materialize(self.members.read().select("campaign_id").distinct())
+        members = audiences.select(*MEMBERS)
+        added = join_lookup(members, stored, "campaign_id", "left_anti", copies_matter=False)
+        self.members.write(added.dropDuplicates(MEMBER))
+        self.first_days = by_campaign(f"{folder}/first_days", FIRST_DAYS, _first_days)
         self.daily = ChangeLog(spark, f"{folder}/daily", DAILY_RESPONSE, _add_up)
 
     def events(self, orders: DataFrame) -> DataFrame:
         return orders.select(*ORDER_FACTS)
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        orders = self.calendar.orders_in_windows(events)
-        members = self.calendar.narrowed(self.audiences, orders).dropDuplicates(MEMBER)
-        responses = (
-            orders.groupBy(*MEMBER, "order_day")
+        bought = materialize(
+            self.calendar.orders_in_windows(events)
+            .groupBy(*MEMBER, "order_day")
             .agg(*named(n_orders="count(*)", revenue=money_sum("order_value")))
-            .join(members, MEMBER)
         )
-        new = self.member_days.write(responses, batch)
-        moves = _first_day_moves(self.member_days.entries(before=batch), new)
+        new = materialize(bought.join(self.members.entries(near=bought), MEMBER))
+        self.first_days.write(_first_days(new), batch)
+        moves = _first_day_moves(self.first_days.entries(before=batch, near=new), new)
         self.daily.write(_add_up(new.unionByName(moves, allowMissingColumns=True)), batch)
 
     def read(self) -> DataFrame:
         return self.daily.read()
 
 
+def _first_days(days: DataFrame) -> DataFrame:
+    return days.groupBy(*MEMBERS).agg(*named(order_day="min(order_day)"))
+
+
 def _first_day_moves(earlier: DataFrame, new: DataFrame) -> DataFrame:
     known = earlier.join(new, MEMBER, "left_semi").withColumns(exprs(known_day="order_day"))
     gain_and_loss = as_rows(

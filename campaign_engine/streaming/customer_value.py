@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.functions.order_rules import (
@@ -36,12 +38,18 @@ CUSTOMER_VALUES = {
 
 _IS_ORDER = "enterprise_id IS NOT NULL"
 
+# Orders of the same hours have neighbouring ids, so a batch touches few of these ranges.
+_ORDER_RANGE = "shiftright(order_id, 20)"
+
 
 class CustomerValueUpkeep(StreamJob):
     """Adds new orders to each customer's totals, and takes cancelled ones off.
 
     Cancelling the latest order moves the last order date back, which no running total can do, so
     only then is a customer restated from the ledger. A guest account hardly ever is.
+
+    The ledger is kept twice, by order id and by customer, so that either question reads only the
+    partitions that the batch touches.
     """
 
     tables = {
@@ -52,9 +60,12 @@ class CustomerValueUpkeep(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DormancyRules):
         super().__init__(spark, folder)
         self.rules = rules
-        self.ledger = ChangeLog(spark, f"{folder}/ledger", LEDGER)
-        self.cancelled = ChangeLog(spark, f"{folder}/cancelled", {"order_id": "bigint"})
-        self.values = ChangeLog(spark, f"{folder}/customers", CUSTOMER_VALUES, _since_restatement)
+        by_order = partial(ChangeLog, spark, partition_by=_ORDER_RANGE)
+        by_customer = partial(ChangeLog, spark, partition_by="enterprise_id")
+        self.ledger = by_order(f"{folder}/ledger", LEDGER)
+        self.cancelled = by_order(f"{folder}/cancelled", {"order_id": "bigint"})
+        self.histories = by_customer(f"{folder}/histories", LEDGER)
+        self.values = by_customer(f"{folder}/customers", CUSTOMER_VALUES, _since_restatement)
 
     def events(self, orders: DataFrame, adjustments: DataFrame) -> DataFrame:
         placed = orders.where(_IS_ORDER).select(
@@ -65,21 +76,20 @@ class CustomerValueUpkeep(StreamJob):
 
     def apply(self, events: DataFrame, batch: int) -> None:
         new = self.ledger.write(events, batch)
+        orders = self.histories.write(new.where(_IS_ORDER), batch)
         notices = new.where(f"NOT {_IS_ORDER}").select("order_id").distinct()
-        newly_cancelled = self.cancelled.write(
-            notices.join(self.cancelled.entries(before=batch), "order_id", "left_anti"), batch
-        )
-        earlier = self.ledger.entries(before=batch).where(_IS_ORDER)
-        reversals = _reversals(
-            earlier.join(newly_cancelled, "order_id", "left_semi"),
-            self.values.entries(before=batch),
-        )
+        known = self.cancelled.entries(before=batch, near=notices)
+        newly_cancelled = self.cancelled.write(notices.join(known, "order_id", "left_anti"), batch)
+
+        earlier = self.ledger.entries(before=batch, near=newly_cancelled).where(_IS_ORDER)
+        lost = _losses(earlier.join(newly_cancelled, "order_id", "left_semi"))
+        reversals = _reversals(lost, self.values.entries(before=batch, near=lost))
         restated = reversals.where("restates").select("enterprise_id", "restates")
-        histories = join_lookup(earlier, restated, "enterprise_id")
-        totals = _totals(
-            new.where(_IS_ORDER).unionByName(histories, allowMissingColumns=True),
-            self.cancelled.entries(before=batch + 1),
+        histories = join_lookup(
+            self.histories.entries(before=batch, near=restated), restated, "enterprise_id"
         )
+        counted = orders.unionByName(histories, allowMissingColumns=True)
+        totals = _totals(counted, self.cancelled.entries(before=batch + 1, near=counted))
         entries = totals.unionByName(reversals.where("NOT restates"), allowMissingColumns=True)
         self.values.write(entries.withColumns(exprs(batch=str(batch))), batch)
 
@@ -104,9 +114,9 @@ def _totals(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
     )
 
 
-def _reversals(revoked_orders: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per customer: what the revoked orders take off, and whether their latest is among them."""
-    lost = materialize(
+def _losses(revoked_orders: DataFrame) -> DataFrame:
+    """Per customer: what the revoked orders take off."""
+    return materialize(
         revoked_orders.groupBy("enterprise_id").agg(
             *named(
                 n_orders="-count(*)",
@@ -116,6 +126,10 @@ def _reversals(revoked_orders: DataFrame, entries: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _reversals(lost: DataFrame, entries: DataFrame) -> DataFrame:
+    """The losses, and whether the customer's latest order is among them."""
     standing = _since_restatement(entries.join(lost, "enterprise_id", "left_semi"))
     return materialize(
         lost.join(standing.select("enterprise_id", "last_order_date"), "enterprise_id")

@@ -45,7 +45,11 @@ class SuppressionUpkeep(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         self.residents = ChangeLog(
-            spark, f"{folder}/residents", FIRST_RESIDENTS, partial(first_residents, rules=rules)
+            spark,
+            f"{folder}/residents",
+            FIRST_RESIDENTS,
+            partial(first_residents, rules=rules),
+            partition_by="address",
         )
         self.suppressed = ChangeLog(spark, f"{folder}/suppressed", SUPPRESSED, earliest_dates)
 
@@ -54,8 +58,9 @@ class SuppressionUpkeep(StreamJob):
 
     def apply(self, events: DataFrame, batch: int) -> None:
         sightings = first_sightings(events)
-        addresses = sightings.select("address").distinct()
-        remembered = self.residents.entries(before=batch).join(addresses, "address", "left_semi")
+        addresses = sightings.select("address").dropna().distinct()
+        nearby = self.residents.entries(before=batch, near=addresses)
+        remembered = nearby.join(addresses, "address", "left_semi")
         known = sightings.unionByName(remembered.drop("crowded_since"), allowMissingColumns=True)
         residents = self.residents.write(first_residents(known, self.rules), batch)
         self.suppressed.write(blocked_since(known, residents), batch)

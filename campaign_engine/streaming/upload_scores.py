@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_engine.frames import run_together
+from campaign_engine.frames import local_frame, run_together
 from campaign_engine.functions.sql import computed_once
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import ScoreBands
@@ -17,7 +18,10 @@ from campaign_engine.operators.uploads import (
     not_yet_in,
     parse_lines,
 )
+from campaign_engine.plans.stages import Stages
 from campaign_engine.sources.change_log import ChangeLog
+from campaign_engine.sources.model_store import load_model, save_models
+from campaign_engine.sources.tables import read_table, replace_table
 from campaign_engine.streaming.job import StreamJob
 from campaign_engine.workspace import materialize
 
@@ -31,14 +35,31 @@ SCORED_LINES = {
 
 
 class UploadScoring(StreamJob):
-    """Valid lines are placed in frozen `bands` and the rest quarantined, each line only once."""
+    """Valid lines are placed in frozen `bands` and the rest quarantined, each line only once.
+
+    `scale` gives the model and the bands. It is asked at the first start only; its answer is stored
+    in the job's folder, so that a resumed stream never mixes two scales in one table.
+    """
 
     tables = {"upload_lines": (*ORIGIN, "line_text")}
 
-    def __init__(self, spark: SparkSession, folder: str, model: PropensityModel, bands: ScoreBands):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        scale: Callable[[], tuple[PropensityModel, ScoreBands]],
+    ):
         super().__init__(spark, folder)
-        self.model = model
-        self.bands = bands
+
+        def freeze() -> None:
+            model, bands = scale()
+            save_models(spark, [model], f"{folder}/model")
+            edges = local_frame(spark, [(list(bands.edges),)], "edges array<double>")
+            replace_table(edges, f"{folder}/edges")
+
+        Stages(spark, folder).run("scale", freeze)
+        self.model = load_model(spark, f"{folder}/model")
+        self.bands = ScoreBands(tuple(read_table(spark, f"{folder}/edges").first().edges))
         self.scored = ChangeLog(spark, f"{folder}/scored", SCORED_LINES)
         self.quarantine = ChangeLog(spark, f"{folder}/quarantine", REJECTED_LINES)
 

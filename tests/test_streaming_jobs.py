@@ -4,6 +4,7 @@ All rows, the broken ones included, are made up for these tests.
 """
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -14,6 +15,8 @@ from pyspark.errors import StreamingQueryException
 
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.operators.bands import ScoreBands
+from campaign_engine.session import STATE_PARTITIONS
+from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.sources.synthetic import TRUE_MODEL
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.streaming.campaign_response import ResponseTracking
@@ -54,10 +57,12 @@ class Feed:
 
 def test_uploaded_lines_are_scored_once_in_frozen_deciles(spark, tmp_path):
     bands = ScoreBands(tuple(edge / 100 for edge in range(1, 10)))
-    job = UploadScoring(spark, str(tmp_path / "job"), TRUE_MODEL, bands)
+    job = UploadScoring(spark, str(tmp_path / "job"), lambda: (TRUE_MODEL, bands))
     feed = Feed(job, tmp_path)
     lines = upload("a.csv", 1, "7,0,0,0,0,0,0,,,,,,", "too,short", "7,0,1,1,1,1,1,,,,,,")
     feed.deliver(upload_lines=lines[:2])
+    changed = replace(TRUE_MODEL, intercept=9.0), ScoreBands((0.5,) * 9)
+    feed.job = UploadScoring(spark, job.folder, lambda: changed)
     scored = feed.deliver_with_failure("quarantine", upload_lines=lines)
     assert [(row[1], *row[4:]) for row in scored] == [(1, 8, "Suppress"), (3, 1, "Priority")]
     assert rows_of(job.quarantine.read().select("line_no", "status")) == [(2, "field_count")]
@@ -138,6 +143,43 @@ def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("kind", ["suppression", "value", "response"])
+def test_a_small_batch_opens_one_partition_of_each_state_table(spark, tmp_path, monkeypatch, kind):
+    session, folder, keys = spark.newSession(), str(tmp_path / "job"), range(1, 25)
+    session.conf.set(STATE_PARTITIONS.key, "4")
+    orders = [order(key << 20, key, order_date=datetime(2026, 3, key)) for key in keys]
+    history, batch = {"order_headers": orders}, {"order_headers": [orders[0] | {"order_id": 0}]}
+    if kind == "suppression":
+        job = SuppressionUpkeep(session, folder)
+        history, batch = {"contact_records": map(contact, keys)}, {"contact_records": [contact(1)]}
+    elif kind == "value":
+        job = CustomerValueUpkeep(session, folder, DormancyRules(date(2026, 6, 1)))
+        batch = {"order_adjustments": [adjustment(1 << 20)]}
+    else:
+        sends = [
+            {"campaign_id": key, "enterprise_id": key, "segment": "T", "channel": "mail"}
+            | dict.fromkeys(["window_start", "window_end"], date(2026, 3, key))
+            for key in keys
+        ]
+        tables = (frame_of(session, f"campaign_{n}", sends) for n in ("audiences", "calendar"))
+        job = ResponseTracking(session, folder, *tables)
+    feed = Feed(job, tmp_path)
+    feed.deliver(**history)
+    stored = {path.as_uri() for path in tmp_path.glob("job/*/changes/*/state_part=*/*.parquet")}
+
+    opened, entries = [], ChangeLog.entries
+
+    def watched(log, *args, **options):
+        rows = entries(log, *args, **options)
+        opened.append(len(stored & {uri.replace("=", "%3D") for uri in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(ChangeLog, "entries", watched)
+    monkeypatch.setattr(job, "read", lambda: session.range(0))
+    feed.deliver(**batch)
+    assert len(stored) >= 4 and max(opened) == 1
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, n_files):
     skus = spark.range(0, 30, numPartitions=n_files).selectExpr("string(id) AS sku")
