@@ -10,7 +10,7 @@ from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.order_rules import ORDER_VALUE
 from campaign_engine.functions.sql import as_rows, exprs, literal, named
 from campaign_engine.functions.windows import flag_ranges
-from campaign_engine.operators.joins import fixed_width_bytes, join_lookup, narrowed_to
+from campaign_engine.operators.joins import fixed_width_bytes, join_lookup
 
 MEMBER = ["campaign_id", "enterprise_id"]
 
@@ -24,8 +24,11 @@ class CampaignCalendar:
     and keeps customers out of it, so a guest account's orders stay where they were read.
     """
 
-    def __init__(self, calendar: DataFrame):
-        self._campaigns = calendar.select("campaign_id", "channel", "window_start", "window_end")
+    def __init__(self, calendar: DataFrame, carried: Sequence[str] = ()):
+        """The `carried` columns of the calendar go wherever the campaign id goes."""
+        self._identity = ["campaign_id", *carried]
+        columns = dict.fromkeys([*self._identity, "channel", "window_start", "window_end"])
+        self._campaigns = calendar.select(*columns)
         days = " + ".join(f"abs(datediff({end}, {start})) + 1L" for start, end in _RANGES.values())
         size = f"({days}) * {fixed_width_bytes(1, len(_RANGES) + 2)} + octet_length(channel)"
         self._most_bytes = calendar.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
@@ -35,10 +38,6 @@ class CampaignCalendar:
         distinct = audiences.dropDuplicates(MEMBER)
         return join_lookup(distinct, self._campaigns, "campaign_id", table_bytes=self._most_bytes)
 
-    def narrowed(self, audiences: DataFrame, rows: DataFrame) -> DataFrame:
-        """`audiences`, less the campaigns that `rows` do not mention where that is cheap."""
-        return narrowed_to(audiences, rows.select("campaign_id").distinct(), self._most_bytes)
-
     def days(self, flags: Sequence[str]) -> DataFrame:
         """One row for each campaign, `flag`, and `order_day` on which an order sets that flag."""
         ranges = as_rows(
@@ -46,7 +45,7 @@ class CampaignCalendar:
             for flag in flags
         )
         return (
-            self._campaigns.selectExpr("campaign_id", ranges)
+            self._campaigns.selectExpr(*self._identity, ranges)
             .where("first_day <= last_day")
             .withColumns(exprs(order_day="explode(sequence(first_day, last_day))"))
             .drop("first_day", "last_day")

@@ -60,17 +60,6 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner")
     return spread.drop("_salts").join(repeated.drop("_salts"), [on, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame, keys_bytes: int | None = None) -> DataFrame:
-    """Drop the `rows` that match none of the distinct `keys`, if that needs no shuffle.
-
-    For work that only some rows can affect: a few keys spare most of it, and with too many to
-    broadcast, `rows` come back whole because filtering would cost more than it saves.
-    """
-    if _fits_broadcast(keys, keys_bytes):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows
-
-
 def measure_bytes(table: DataFrame) -> int:
     """The memory that a table of plain columns takes as a hash table, long texts included."""
     texts = [f"coalesce(octet_length({c}), 0)" for c, kind in table.dtypes if kind == "string"]

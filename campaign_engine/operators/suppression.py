@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.functions.contact_rules import IS_DECEASED, SuppressionRules
 from campaign_engine.functions.sql import any_of, first_match, literal, named
-from campaign_engine.operators.joins import join_lookup, narrowed_to
+from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over
 from campaign_engine.workspace import materialize
 
@@ -107,17 +107,20 @@ def newly_suppressed(
     contacts: DataFrame,
     orders: DataFrame,
     listed: DataFrame,
-    loaded_from: datetime,
+    loaded_from: datetime | None,
     rules: SuppressionRules = SuppressionRules(),
 ) -> DataFrame:
     """Customers missing from `listed`, the list of the earlier rows, with their first reason.
 
     Whatever an earlier row says on its own is on that list already, so only new rows are tested.
-    Their addresses are counted over all records, as a newcomer can make one crowded.
+    Their addresses are counted over all records, as a newcomer can make one crowded. Without
+    `loaded_from`, every row is new.
     """
-    is_new = f"loaded_at >= {literal(loaded_from)}"
+    is_new = f"loaded_at >= {literal(loaded_from)}" if loaded_from else "TRUE"
     touched = materialize(contacts.where(is_new).select("address").distinct())
-    crowded = crowded_addresses(narrowed_to(contacts, touched), rules)
+    residents = contacts.select("address", "enterprise_id")
+    neighbours = join_lookup(residents, touched, "address", "left_semi", copies_matter=False)
+    crowded = crowded_addresses(neighbours, rules)
     evidence = _evidence(contacts.where(is_new), orders.where(is_new), crowded, rules)
     first_reason = first_match((reason, literal(reason)) for reason in REASONS)
     return (

@@ -16,6 +16,11 @@ _log = logging.getLogger(__name__)
 _SETTINGS = "settings-"
 
 
+def settings_marker(settings: object) -> str:
+    """A file name that stands for these settings."""
+    return _SETTINGS + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+
+
 class Stages:
     """Markers for the finished stages of the run in `folder`.
 
@@ -27,7 +32,7 @@ class Stages:
     def __init__(self, spark: SparkSession, folder: str, settings: object = None):
         self._spark = spark
         self._markers = f"{folder}/_stages"
-        ours = _SETTINGS + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        ours = settings_marker(settings)
         found = filesystem.list_names(spark, self._markers)
         if any(name.startswith(_SETTINGS) and name != ours for name in found):
             raise ConfigurationError(

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.functions.contact_rules import SuppressionRules
 from campaign_engine.operators.suppression import newly_suppressed, suppression_list
+from campaign_engine.plans.stages import settings_marker
+from campaign_engine.sources import filesystem
+from campaign_engine.sources.commits import Commits, current_version
 from campaign_engine.sources.tables import read_table, replace_table
 
 
@@ -15,13 +18,13 @@ def build_suppression(
     contacts: DataFrame, orders: DataFrame, path: str, rules: SuppressionRules = SuppressionRules()
 ) -> DataFrame:
     """Create or replace the suppression table and return its stored rows."""
-    return replace_table(suppression_list(contacts, orders, rules), path)
+    return _store(suppression_list(contacts, orders, rules), path, rules)
 
 
 def refresh_suppression(
     contacts: DataFrame,
     orders: DataFrame,
-    loaded_from: datetime,
+    loaded_from: datetime | None,
     path: str,
     changes_path: str,
     rules: SuppressionRules = SuppressionRules(),
@@ -30,9 +33,28 @@ def refresh_suppression(
 
     Each run writes its own numbered change file before it touches the table, so a failure can
     hand a customer over twice but never not at all.
+
+    A table remembers the rules that it was built under. If they are not `rules`, or without
+    `loaded_from`, all rows are tested and the table is rebuilt.
     """
-    listed = read_table(contacts.sparkSession, path)
+    spark = contacts.sparkSession
+    listed = read_table(spark, path)
+    if not filesystem.exists(spark, f"{current_version(spark, path)}/_{settings_marker(rules)}"):
+        loaded_from = None
     additions = newly_suppressed(contacts, orders, listed, loaded_from, rules)
     handed_over = replace_table(additions, changes_path)
-    replace_table(listed.union(handed_over.select("enterprise_id")), path)
+    if loaded_from:
+        _store(listed.union(handed_over.select("enterprise_id")), path, rules)
+    else:
+        build_suppression(contacts, orders, path, rules)
     return handed_over
+
+
+def _store(listed: DataFrame, path: str, rules: SuppressionRules) -> DataFrame:
+    spark = listed.sparkSession
+
+    def write(folder: str) -> None:
+        listed.write.parquet(folder)
+        filesystem.touch(spark, f"{folder}/_{settings_marker(rules)}")
+
+    return spark.read.schema(listed.schema).parquet(Commits(spark, path).add(write))

@@ -49,6 +49,19 @@ class TestSuppression:
         assert_same_rows(rows_of(read_table(spark, listed)), rows_of(suppression_list(*tables)))
         assert_same_rows(rows_of(spark.read.parquet(f"{changes}/000000-*")), first)
 
+    @pytest.mark.parametrize("session", ["spark", "strained_spark"])
+    def test_a_refresh_under_new_rules_equals_a_rebuild(self, request, session, tmp_path):
+        spark = request.getfixturevalue(session)
+        records = [contact(key, address="5 PAIR ST") for key in (1, 2)]
+        records += [contact(3, country="CAN"), contact(4, country="CAN", loaded_at=NEW_YEAR)]
+        tables = frame_of(spark, "contact_records", records), frame_of(spark, "order_headers", [])
+        listed, changes = str(tmp_path / "list"), str(tmp_path / "changes")
+        build_suppression(tables[0].where("enterprise_id < 4"), tables[1], listed)
+        rules = SuppressionRules(max_per_address=1)
+        added = refresh_suppression(*tables, NEW_YEAR, listed, changes, rules)
+        assert dict(rows_of(added)) == {1: "high_density", 2: "high_density", 4: "invalid_address"}
+        assert sorted(stored_table(listed).enterprise_id) == [1, 2, 3, 4]
+
 
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
