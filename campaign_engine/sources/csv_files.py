@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import FEATURES
-from campaign_engine.errors import InputError
-from campaign_engine.sources import schemas
-from campaign_engine.sources.commits import Commits, current_version
+from campaign_engine.errors import ConfigurationError, InputError
+from campaign_engine.functions.sql import exprs, named
+from campaign_engine.sources import filesystem, schemas
 from campaign_engine.sources.schemas import Schema, conform, ddl, require_columns
 from campaign_engine.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
+CURRENT = "current"
+_OWN_EXPORT = "_campaign_engine_export"
+
 # RFC 4180 quoting, and no trimming of values.
 _DIALECT = {
     "header": True,
@@ -25,15 +32,29 @@ _DIALECT = {
 }
 
 
-def replace_csv(frame: DataFrame, path: str, free_text: bool = False) -> DataFrame:
-    """Create or replace a CSV export, in parts that each have a header; return its stored rows.
+def replace_csv(
+    frame: DataFrame, path: str, free_text: bool = False, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """Create or replace the CSV export at `<path>/current`, and return its stored rows.
 
-    The parts, taken in name order, keep the order of `frame`. Null is written as an empty field
-    and empty text as `""`.
+    That folder only ever holds one finished export. The one that it replaces is kept under
+    `_earlier`, and nothing else at `path` is touched. Each part has a header, and the parts, taken
+    in name order, keep the order of `frame`. Null is written as an empty field and empty text as
+    `""`. The columns `split_by` name subfolders instead of being written.
     """
-    spark = frame.sparkSession
-    folder = Commits(spark, path).add(frame.write.options(**_DIALECT, lineSep="\n").csv)
-    return read_csv(spark, folder, dict(frame.dtypes), free_text)
+    spark, current = frame.sparkSession, f"{path}/{CURRENT}"
+    replaces = filesystem.exists(spark, current)
+    if replaces and not filesystem.exists(spark, f"{current}/{_OWN_EXPORT}"):
+        raise ConfigurationError(f"{current} was not written by this library; choose another path.")
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    unfinished = f"{path}/_unfinished/{run}"
+    frame.write.partitionBy(*split_by).options(**_DIALECT, lineSep="\n").csv(unfinished)
+    filesystem.touch(spark, f"{unfinished}/{_OWN_EXPORT}")
+    if replaces:
+        filesystem.rename(spark, current, f"{path}/_earlier/until-{run}")
+    filesystem.rename(spark, unfinished, current)
+    _log.info("Wrote %s", current)
+    return read_csv(spark, current, dict(frame.dtypes), free_text)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, free_text: bool = False) -> DataFrame:
@@ -60,6 +81,9 @@ def read_customers(
     Columns are found by name. `customer_id` and `required` must be there; the other columns of
     the customer schema are returned when present. Ids in CSV are read as `id_type`: text suits
     numbers and UUIDs alike. Ids in Parquet stay numbers or text as stored.
+
+    A number may have any spelling, so 1, 1.0 and 1e0 are the same flag. A value that does not fit
+    its column raises an error that names both.
     """
     return _read_by_name(spark, path, {**schemas.CUSTOMERS, "customer_id": id_type}, required)
 
@@ -82,13 +106,35 @@ def _read_by_name(
         has_text_ids = ("customer_id", "string") in frame.dtypes
         schema = {**schema, "customer_id": "string" if has_text_ids else "bigint"}
     else:
-        folder = current_version(spark, path)
-        header = _header(spark, folder)
-        frame = read_csv(spark, folder, {name: schema.get(name, "string") for name in header})
+        exported = filesystem.exists(spark, f"{path}/{CURRENT}/{_OWN_EXPORT}")
+        folder = f"{path}/{CURRENT}" if exported else path
+        texts = read_csv(spark, folder, dict.fromkeys(_header(spark, folder), "string"))
+        frame = _with_numbers(texts, schema, path)
     require_columns(frame.columns, ("customer_id", *required), path)
     return conform(frame, {name: schema[name] for name in schema if name in frame.columns}, path)
 
 
+def _with_numbers(texts: DataFrame, schema: Schema, source: str) -> DataFrame:
+    """Convert the numeric columns of `schema`, after one scan that makes sure of every value."""
+
+    def number(name: str, kind: str) -> str:
+        if kind == "double":
+            return f"try_cast({name} AS double)"
+        exact = f"try_cast({name} AS decimal(38, 18))"
+        whole = f"if({exact} = floor({exact}), try_cast({exact} AS {kind}), NULL)"
+        # A failing cast is slow, so only plain digits are tried directly.
+        return f"if({name} RLIKE '^-?[0-9]+$', try_cast({name} AS {kind}), {whole})"
+
+    present = (name for name in texts.columns if schema.get(name, "string") != "string")
+    numbers = {name: number(name, schema[name]) for name in present}
+    misfits = {name: f"min(if({value} IS NULL, {name}, NULL))" for name, value in numbers.items()}
+    for name, text in zip(misfits, texts.select(*named(**misfits)).first() or (), strict=True):
+        if text is not None:
+            wanted = "a number" if schema[name] == "double" else "a whole number"
+            raise InputError(f"{source} has {text!r} in the column {name}, which needs {wanted}")
+    return texts.withColumns(exprs(**numbers))
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     try:
         header = spark.read.options(**_DIALECT).csv(path).columns

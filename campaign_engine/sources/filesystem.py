@@ -26,6 +26,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that does not exist yet."""
+    system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fails if it exists."""
     system, location = _resolve(spark, path)

@@ -39,7 +39,7 @@ def stored_table(location):
 def csv_lines(location):
     """The lines of a CSV export's parts in name order, split into fields: (headers, rows)."""
     headers, rows = [], []
-    for part in sorted(current_folder(location).glob("part-*.csv")):
+    for part in sorted(Path(location).glob("current/*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             header, *lines = csv.reader(text)
         headers.append(header)

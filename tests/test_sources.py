@@ -19,7 +19,8 @@ from campaign_engine.errors import ConfigurationError, InputError, ModelError
 from campaign_engine.frames import collect_small, local_frame
 from campaign_engine.functions.sql import named
 from campaign_engine.model import Bounds
-from campaign_engine.sources import model_store
+from campaign_engine.operators.scoring import with_scores
+from campaign_engine.sources import change_log, model_store
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.sources.csv_files import read_customers, replace_csv
 from campaign_engine.sources.schemas import CUSTOMERS, TABLES, conform
@@ -28,7 +29,7 @@ from campaign_engine.sources.tables import publish_table, read_table, replace_ta
 from campaign_engine.sources.upload_files import read_upload_lines
 from campaign_engine.sources.warehouse import CatalogWarehouse, Warehouse
 from campaign_engine.workspace import run_folder, shared_folder
-from tests.support.comparing import csv_lines, rows_of
+from tests.support.comparing import assert_same_rows, csv_lines, rows_of
 from tests.support.failures import Interrupted, commit, failing_before
 from tests.support.warehouses import AWKWARD_TEXTS
 
@@ -116,11 +117,38 @@ class TestCsv:
         with pytest.raises(InputError, match="No readable CSV"):
             read_customers(spark, str(tmp_path / "absent.csv"))
 
-    def test_a_malformed_value_stops_the_read(self, spark, tmp_path):
+    @pytest.mark.parametrize("value", ["yes", "0.5", "1e10"])
+    def test_a_malformed_value_stops_the_read(self, spark, tmp_path, value):
         path = tmp_path / "customers.csv"
-        path.write_text(f"customer_id,{OUTCOME}\n1,yes\n")
-        with pytest.raises(Exception, match="MALFORMED_RECORD"):
-            read_customers(spark, str(path), [OUTCOME]).collect()
+        path.write_text(f"customer_id,{OUTCOME}\n1,{value}\n")
+        with pytest.raises(InputError, match=f"'{value}' in the column {OUTCOME}"):
+            read_customers(spark, str(path), [OUTCOME])
+
+    def test_numbers_may_have_any_spelling_and_ids_lose_no_digit(self, spark, tmp_path):
+        path = tmp_path / "customers.csv"
+        path.write_text(f"customer_id,{OUTCOME}\n{2**62 + 1},1.0\n{2**62 + 3}.0,1e0\n5,\n")
+        customers = read_customers(spark, str(path), [OUTCOME], id_type="bigint")
+        assert rows_of(customers) == [(2**62 + 1, 1), (2**62 + 3, 1), (5, None)]
+
+    def test_an_export_by_pandas_scores_like_the_table(self, spark, awkward, tmp_path):
+        table, path = awkward["customer_signals"], str(tmp_path / "customers.csv")
+        table.toArrow().to_pandas().to_csv(path, index=False)
+        exported = read_customers(spark, path, id_type="bigint")
+        scores = (with_scores(rows, TRUE_MODEL) for rows in (exported, table))
+        assert_same_rows(*(rows_of(s.select("customer_id", "predicted_score")) for s in scores))
+
+    def test_an_outside_reader_finds_only_the_latest_export(self, spark, tmp_path):
+        (tmp_path / "notes.txt").write_text("not ours")
+        for size in (9, 2):
+            replace_csv(spark.range(size), str(tmp_path))
+        assert csv_lines(tmp_path)[1] == [["0"], ["1"]]
+        assert set(tmp_path.glob("*/*.csv")) == set(tmp_path.glob("current/*.csv"))
+        assert (tmp_path / "notes.txt").exists() and list(tmp_path.glob("_earlier/*/*.csv"))
+
+    def test_someone_elses_folder_is_never_replaced(self, spark, tmp_path):
+        (tmp_path / "current").mkdir()
+        with pytest.raises(ConfigurationError, match="not written by this library"):
+            replace_csv(spark.range(1), str(tmp_path))
 
 
 class TestModelStore:
@@ -182,6 +210,14 @@ class TestChangeLog:
         assert rows_of(log.entries(before=1)) == [(1, 1)]
         assert rows_of(spark.read.parquet(log.snapshot())) == rows_of(log.read()) == [(1, 7)]
 
+    def test_appended_batches_are_joined_in_ever_longer_runs(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(change_log, "RUN_LENGTH", 4)
+        log = ChangeLog(spark, str(tmp_path), {"key": "int", "n": "bigint"})
+        for n in range(21):
+            self.add(log, n)
+        assert sorted(row.n for row in log.read().collect()) == list(range(21))
+        assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 3
+
 
 class TestSharedFolder:
     @staticmethod
