@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import CUSTOMER_COLUMNS
 from campaign_engine.frames import run_together
-from campaign_engine.functions.sql import exprs
+from campaign_engine.functions.sql import exprs, named
 from campaign_engine.operators import audit, uploads, upserts
 from campaign_engine.plans.stages import Stages
 from campaign_engine.sources.change_log import ChangeLog
@@ -21,34 +21,49 @@ _STARTING_BATCH = 0
 
 
 class UploadStore:
-    """Every uploaded line, once: valid ones typed in `loaded`, the others in `quarantine`."""
+    """Every uploaded line, once: valid ones typed in `loaded`, the others in `quarantine`.
+
+    A line is known by its file and number. Delivered again, it is skipped unless it is both newer
+    and different, and then it supersedes the stored one.
+    """
+
+    _DIGEST = {"text_digest": "string"}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.loaded = ChangeLog(spark, f"{folder}/loaded", uploads.VALID_LINES)
-        self.quarantine = ChangeLog(spark, f"{folder}/quarantine", uploads.REJECTED_LINES)
+        valid, rejected = uploads.VALID_LINES | self._DIGEST, uploads.REJECTED_LINES | self._DIGEST
+        self.loaded = ChangeLog(spark, f"{folder}/loaded", valid)
+        self.quarantine = ChangeLog(spark, f"{folder}/quarantine", rejected)
         self.report_path = f"{folder}/load_report"
 
     def load(self, lines: DataFrame) -> DataFrame:
-        """Add the lines that are not stored yet, and return the report on their files."""
-        parsed = materialize(uploads.parse_lines(lines.distinct()))
-
-        def add(table: ChangeLog, condition: str) -> None:
-            table.write(uploads.not_yet_in(parsed.where(condition), table.read()))
-
+        """Add the lines that are new or changed, and return the report on their files."""
+        digested = lines.distinct().withColumns(exprs(text_digest="md5(line_text)"))
+        parsed = materialize(uploads.parse_lines(digested))
+        stored = self._latest().select(
+            *uploads.LINE, *named(stored_at="exported_at", stored_digest="text_digest")
+        )
+        changes = materialize(
+            parsed.join(stored, uploads.LINE, "left").where(
+                "stored_at IS NULL OR (exported_at > stored_at AND text_digest != stored_digest)"
+            )
+        )
         *_, report = run_together(
             self.spark,
-            partial(add, self.loaded, uploads.IS_VALID),
-            partial(add, self.quarantine, f"NOT {uploads.IS_VALID}"),
+            partial(self.loaded.write, changes.where(uploads.IS_VALID)),
+            partial(self.quarantine.write, changes.where(f"NOT {uploads.IS_VALID}")),
             partial(replace_table, uploads.load_report(lines, parsed), self.report_path),
         )
         return report
 
     def lines(self) -> DataFrame:
         """All stored lines with their status; the values of rejected ones are null."""
+        return self._latest().select(*uploads.LINE, "status", *CUSTOMER_COLUMNS)
+
+    def _latest(self) -> DataFrame:
         valid = self.loaded.read().withColumns(exprs(status="'ok'"))
         both = valid.unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return both.select(*uploads.LINE, "status", *CUSTOMER_COLUMNS)
+        return upserts.first_per_key(both, ", ".join(uploads.LINE), "exported_at DESC")
 
 
 class CustomerTable:

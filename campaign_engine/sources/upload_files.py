@@ -12,8 +12,8 @@ from campaign_engine.workspace import materialize
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files under `path` in the layout of the `upload_lines` table.
 
-    A file is known by its path and the time of its last change, so one that is written again
-    counts as a newer upload. Each block of a large file is numbered by its own task.
+    A file is known by its path, and the time of its last change counts as its export. Each block
+    of a large file is numbered by its own task.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         *named(

@@ -38,6 +38,15 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     assert sorted(rows_of(rejected)) == [("bad_feature", line(2, "six")), ("field_count", "1;2")]
 
 
+def test_a_newer_delivery_adds_only_its_changed_lines_which_supersede(spark, tmp_path):
+    store = UploadStore(spark, str(tmp_path))
+    for day, second in enumerate(["1;2", "1;2", line(2, 3.0)], start=1):
+        store.load(frame_of(spark, "upload_lines", upload("a.csv", day, line(1, 1.0), second)))
+    assert store.loaded.read().count() + store.quarantine.read().count() == 3
+    stored = store.lines().select("line_no", "status", "customer_id")
+    assert sorted(rows_of(stored)) == [(1, "ok", 1), (2, "ok", 2)]
+
+
 class TestCustomerTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
