@@ -3,6 +3,10 @@
 The history is wound back by one horizon. What was known about each customer then, and what they
 spent afterwards, trains a Poisson regression; its log link keeps forecasts positive and their
 total in line with actual revenue. The same summary of today's history gives the forecast.
+
+Revenue is never capped. An account that orders at least every other week, such as a guest checkout
+or a wholesaler, would decide the fit on its own. Such a trade account is left out of it, and is
+expected to spend what it spent in the last horizon, which so many orders measure well.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from campaign_engine.functions.numeric import clip, round_half_even
 from campaign_engine.functions.order_rules import midnight
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import Bounds
-from campaign_engine.operators.winsorize import apply_bounds, fit_bounds
+from campaign_engine.operators.winsorize import fit_bounds
 from campaign_engine.workspace import materialize_as_parquet
 
 HORIZON_MONTHS = 13
@@ -39,8 +43,8 @@ PREDICTORS = (
     "days_known",
 )
 
-# Guest and wholesale accounts would otherwise decide the fit on their own.
-_CAP_PERCENTILES = (0.0, 0.995)
+IS_TRADE_ACCOUNT = "n_orders_last_12_months >= 26"
+
 # The forecast that earns the full score.
 _TOP_SCORE_PERCENTILE = 0.99
 _HELD_OUT_SHARE = 0.2
@@ -49,7 +53,7 @@ _RIDGE, _TOLERANCE, _MAX_PASSES = 1e-4, 1e-3, 100
 
 @dataclass(frozen=True)
 class ValueModel:
-    """Log revenue as a linear function of the logs of capped predictors."""
+    """Log revenue as a linear function of log predictors, held to their range in training."""
 
     intercept: float | None
     coefficients: Mapping[str, float]
@@ -63,7 +67,8 @@ class ValueModel:
             f"{literal(weight)} * log1p({clip(name, *self.bounds[name])})"
             for name, weight in self.coefficients.items()
         )
-        return round_half_even(f"exp({literal(self.intercept)} + {' + '.join(terms)})", 2)
+        fitted = f"exp({literal(self.intercept)} + {' + '.join(terms)})"
+        return round_half_even(f"if({IS_TRADE_ACCOUNT}, recent_revenue, {fitted})", 2)
 
 
 def value_snapshots(
@@ -90,7 +95,8 @@ def value_snapshots(
             f"datediff({then}, min(order_date))",
         )
         fields = (f"{value} AS {name}" for name, value in zip(PREDICTORS, values, strict=True))
-        return f"struct({', '.join(fields)})"
+        last_horizon = f"{past} AND order_date >= {midnight(as_of, -months_back - horizon_months)}"
+        return f"struct({', '.join(fields)}, {spent(last_horizon)} AS recent_revenue)"
 
     customers = materialize_as_parquet(
         orders.where(f"order_date < {midnight(as_of)}")
@@ -114,17 +120,15 @@ def value_snapshots(
 
 
 def fit_value_model(training: DataFrame) -> ValueModel:
-    bounds = fit_bounds(training, (*PREDICTORS, "later_revenue"), _CAP_PERCENTILES)
-    if not bounds["later_revenue"].upper:
-        # Buyers are so rare that the cap would erase them all.
-        bounds["later_revenue"] = Bounds()
-    capped = apply_bounds(training, bounds)
-    mean_revenue = capped.selectExpr("avg(later_revenue)").first()[0]
+    consumers = training.where(f"NOT {IS_TRADE_ACCOUNT}")
+    ranges = (f"struct(double(min({name})), double(max({name})))" for name in PREDICTORS)
+    mean_revenue, *extremes = consumers.selectExpr("avg(later_revenue)", *ranges).first()
+    bounds = {name: Bounds(*ends) for name, ends in zip(PREDICTORS, extremes, strict=True)}
     if not mean_revenue:
         return ValueModel(None, {}, bounds)
 
     # The solver takes undamped steps from a start that suits labels near 1, not currency amounts.
-    logs = capped.select(
+    logs = consumers.select(
         *named(**{name: f"log1p({name})" for name in PREDICTORS}),
         *named(label=f"later_revenue / {literal(mean_revenue)}"),
     )
@@ -140,15 +144,16 @@ def fit_value_model(training: DataFrame) -> ValueModel:
 
 
 def forecast_quality(earlier: DataFrame, model: ValueModel) -> DataFrame:
-    """Forecast against capped actual revenue, for training and held-out customers.
+    """Forecast against actual revenue, for training and held-out consumers and trade accounts.
 
-    `explained_variance` is the share of squared error saved over forecasting the mean.
+    `explained_variance` is the share of squared error saved over forecasting the mean, and
+    `gain_over_naive` the share saved over forecasting each customer's last horizon again.
     """
-    actual = clip("later_revenue", *model.bounds["later_revenue"])
     squared_error = "avg(pow(expected - actual, 2))"
+    naive_error = "avg(pow(recent_revenue - actual, 2))"
     return (
-        earlier.withColumns(exprs(expected=model.forecast(), actual=actual))
-        .groupBy("held_out")
+        earlier.withColumns(exprs(expected=model.forecast(), actual="later_revenue"))
+        .groupBy("held_out", *named(trade_account=IS_TRADE_ACCOUNT))
         .agg(
             *named(
                 n_customers="count(*)",
@@ -156,6 +161,7 @@ def forecast_quality(earlier: DataFrame, model: ValueModel) -> DataFrame:
                 mean_actual="avg(actual)",
                 mean_absolute_error="avg(abs(expected - actual))",
                 explained_variance=f"1 - try_divide({squared_error}, var_pop(actual))",
+                gain_over_naive=f"1 - try_divide({squared_error}, {naive_error})",
             )
         )
     )

@@ -12,7 +12,7 @@ from campaign_engine.operators.sampling import DEFAULT_SEED
 from campaign_engine.plans import scoring, training
 from campaign_engine.plans.stages import Stages
 from campaign_engine.sources.csv_files import read_customers, read_scored
-from campaign_engine.sources.model_store import load_model
+from campaign_engine.sources.model_store import load_model, save_models
 from campaign_engine.sources.tables import read_table, replace_table
 
 
@@ -27,7 +27,8 @@ def run_cycle(
     """Run the unfinished stages; return each scored customer's split, placement and decile lift.
 
     The first stage stores the input as Parquet: the text is parsed once, and a restart works on
-    the same customers even if the file has been replaced since.
+    the same customers even if the file has been replaced since. Likewise, the run scores with its
+    own copy of the model that it trained, whatever is saved at `model_path` meanwhile.
     """
     stages = Stages(spark, output, (customers_path, model_path, seed, id_type))
 
@@ -40,10 +41,12 @@ def run_cycle(
 
     def train() -> None:
         run = training.train(customers, model_path, f"{output}/evaluation", seed)
+        save_models(spark, [run.model], f"{output}/trained_model")
         replace_table(run.scored.select("customer_id", "split"), f"{output}/split")
 
     def score() -> None:
-        scoring.write_scored_file(customers, load_model(spark, model_path), f"{output}/scored")
+        model = load_model(spark, f"{output}/trained_model")
+        scoring.write_scored_file(customers, model, f"{output}/scored")
 
     stages.run("train", train)
     stages.run("score", score)

@@ -20,11 +20,11 @@ from campaign_engine.plans import inputs, studies, training
 from campaign_engine.plans.base_scores import learn_base_scores
 from campaign_engine.plans.campaign_cycle import run_cycle
 from campaign_engine.sources.csv_files import replace_csv
-from campaign_engine.sources.model_store import load_bounds, load_model
+from campaign_engine.sources.model_store import load_bounds, load_model, save_models
 from campaign_engine.sources.synthetic import TRUE_MODEL, synthetic_customers
 from campaign_engine.sources.warehouse import Warehouse
 from tests.support import brute_force
-from tests.support.comparing import assert_same_rows, current_folder, rows_of, stored_table
+from tests.support.comparing import assert_same_rows, rows_of, stored_table
 from tests.support.failures import Interrupted, data_files, failing_before
 from tests.support.warehouses import customer, frame_of, order, write_warehouse
 
@@ -124,14 +124,17 @@ def test_a_cycle_stopped_in_every_stage_ends_like_an_unbroken_one(spark, custome
         locations = (tmp_path / "input", tmp_path / name / "model", tmp_path / name / "run")
         return rows_of(run_cycle(spark, *map(str, locations), seed))
 
+    unbroken = run("unbroken")
     for stage in ("load", "train", "score"):
         with failing_before(tmp_path, f"_stages/{stage}"), pytest.raises(Interrupted):
             run("stopped")
+    save_models(spark, [TRUE_MODEL], str(tmp_path / "stopped" / "model"))
+    replace_csv(customers.limit(50), str(tmp_path / "input"))
     model_files = data_files(tmp_path / "stopped" / "model")
-    (current_folder(tmp_path / "stopped/run/scored") / "part-99999.csv").write_text("half a li")
+    (tmp_path / "stopped/run/scored/current/part-99999.csv").write_text("half a li")
     with failing_before(tmp_path, "_stages/validate"), pytest.raises(Interrupted):
         run("stopped")
-    assert_same_rows(run("stopped"), run("unbroken"))
+    assert_same_rows(run("stopped"), unbroken)
     assert data_files(tmp_path / "stopped" / "model") == model_files
     with pytest.raises(ConfigurationError, match="other settings"):
         run("stopped", seed=1)
@@ -205,11 +208,17 @@ class TestStudies:
 
 
 class TestBaseScores:
-    def test_forecasts_hold_up_on_unseen_customers(self, spark, large_sample_dir, tmp_path):
-        learn_base_scores(Warehouse(spark, large_sample_dir), TODAY, str(tmp_path))
-        held_out = stored_table(tmp_path / "quality").query("held_out").iloc[0]
-        assert held_out.mean_expected == pytest.approx(held_out.mean_actual, rel=0.05)
-        assert held_out.explained_variance > 0.2
+    @pytest.mark.parametrize("seed", [42, 1, 2, 3])
+    def test_forecasts_of_uncapped_revenue_beat_the_naive_one(
+        self, spark, large_sample_dir, tmp_path, seed
+    ):
+        learn_base_scores(Warehouse(spark, large_sample_dir), TODAY, str(tmp_path), seed)
+        quality = stored_table(tmp_path / "quality")
+        unseen = quality.query("held_out and not trade_account").iloc[0]
+        assert unseen.gain_over_naive > 0 and unseen.explained_variance > 0
+        assert unseen.mean_expected == pytest.approx(unseen.mean_actual, rel=0.1)
+        totals = quality.n_customers @ quality[["mean_expected", "mean_actual"]]
+        assert totals.mean_expected == pytest.approx(totals.mean_actual, rel=0.05)
 
     @pytest.mark.parametrize(("n_customers", "n_returning"), [(3, 0), (3, 3), (600, 2)])
     def test_histories_with_little_to_learn_from(self, spark, tmp_path, n_customers, n_returning):
