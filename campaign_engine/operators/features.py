@@ -14,12 +14,14 @@ from campaign_engine.columns import OUTCOME, PURCHASE_FLAGS
 from campaign_engine.functions.sql import any_of, exprs, literal, named
 from campaign_engine.functions.windows import flag_ranges
 from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
+from campaign_engine.operators.ordering import over
+from campaign_engine.workspace import materialize
 
 FLAGS_AND_OUTCOME = (*PURCHASE_FLAGS, OUTCOME)
 
-# Campaigns with neighbouring ids share a 64-bit word per flag.
-_WORD = "shiftright(campaign_id, 6)"
-_BIT = "shiftleft(1L, int(campaign_id & 63))"
+# Campaigns that follow each other in the calendar share a 64-bit word per flag.
+_WORD = "shiftright(_number, 6)"
+_BIT = "shiftleft(1L, _number & 63)"
 
 
 def with_window_flags(
@@ -53,7 +55,8 @@ def feature_history(
     An order can set flags in many campaigns. Rather than repeat it for each, every calendar day
     carries the campaigns that it counts for as bits, and a customer's days are or-ed together.
     """
-    campaigns = CampaignCalendar(calendar)
+    numbering = exprs(_number=f"row_number() {over(order='window_start, campaign_id')} - 1")
+    campaigns = CampaignCalendar(materialize(calendar.withColumns(numbering)), ["_number"])
     day_bits = (
         campaigns.days(flags)
         .groupBy("order_day", *named(_word=_WORD))
@@ -69,7 +72,7 @@ def feature_history(
         .withColumns(exprs(_word=_WORD))
         .join(customer_bits, ["enterprise_id", "_word"], "left")
         .withColumns(exprs(**{flag: f"if(({flag} & {_BIT}) != 0, 1, 0)" for flag in flags}))
-        .drop("_word")
+        .drop("_word", "_number")
     )
 
 

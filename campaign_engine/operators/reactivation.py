@@ -50,7 +50,7 @@ def dormant_accounts(qualifying: DataFrame, suppressed: DataFrame) -> DataFrame:
 
 def route_by_channel(dormant: DataFrame, safelist: DataFrame) -> DataFrame:
     """One row per dormant customer: email if a qualifying address is safelisted, else mail."""
-    accounts = dormant.withColumns(exprs(email_key=EMAIL_KEY))
+    accounts = materialize(dormant.withColumns(exprs(email_key=EMAIL_KEY)))
     listed = current_addresses(safelist).withColumns(exprs(is_listed="TRUE"))
     return (
         salted_join(accounts, listed, "email_key", "left")

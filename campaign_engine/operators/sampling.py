@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import OUTCOME
 from campaign_engine.functions.draws import integer_draw
-from campaign_engine.functions.outcomes import CONVERSION_RATE, HAS_OUTCOME, N_CONVERTERS
+from campaign_engine.functions.outcomes import HAS_OUTCOME
 from campaign_engine.functions.sql import any_of, exprs, first_match, literal, named, one_of
+from campaign_engine.operators.histograms import as_counts
 from campaign_engine.operators.ordering import SLICE, over, running_totals
 
 DEFAULT_SEED = 42
@@ -70,9 +71,17 @@ def stratified_split(
 
 def split_rates(split: DataFrame) -> DataFrame:
     """Rows and conversion rate of train, test and both together (`all`)."""
+    return counted_split_rates(as_counts(split))
+
+
+def counted_split_rates(counts: DataFrame) -> DataFrame:
+    """`split_rates` from rows that each stand for `n_converters` and `n_non_converters`."""
     return (
-        split.rollup("split")
-        .agg(*named(n_rows="count(*)", n_converters=N_CONVERTERS, conversion_rate=CONVERSION_RATE))
+        counts.rollup("split")
+        .agg(
+            *named(n_rows="sum(n_converters + n_non_converters)", n_converters="sum(n_converters)")
+        )
+        .withColumns(exprs(conversion_rate="try_divide(n_converters, n_rows)"))
         .fillna({"split": "all"})
     )
 

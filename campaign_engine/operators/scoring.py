@@ -11,9 +11,11 @@ from campaign_engine.functions.sql import computed_once, exprs, named
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import ScoreBands
 from campaign_engine.operators.histograms import score_histogram, totals_from_top
+from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over
 from campaign_engine.operators.score_distribution import SCORE_STEP
 from campaign_engine.sources.schemas import require_columns
+from campaign_engine.workspace import materialize
 
 
 def with_scores(
@@ -81,9 +83,7 @@ def standings(customers: DataFrame, model: PropensityModel) -> DataFrame:
     )
     signed = {f"{g.name}_contribution": model.contribution(g.features) for g in SIGNAL_GROUPS}
     return (
-        # Two numbers for each of at most 1,000,001 distinct scores.
-        scored.withColumns(score_key)
-        .join(F.broadcast(ranks), "_key")
+        join_lookup(scored.withColumns(score_key), materialize(ranks), "_key")
         .select("customer_id", "predicted_score", "score_rank", *named(**signed))
         .withColumns(exprs(dominant_driver=dominant_title([f"abs({name})" for name in signed])))
     )

@@ -16,6 +16,7 @@ from campaign_engine.operators.reactivation import CellPlan
 from campaign_engine.operators.suppression import suppression_list
 from campaign_engine.plans import inputs
 from campaign_engine.plans.stages import Stages
+from campaign_engine.plans.suppression import build_suppression
 from campaign_engine.sources.csv_files import replace_csv
 from campaign_engine.sources.tables import read_table, replace_table
 from campaign_engine.sources.warehouse import Warehouse
@@ -29,9 +30,13 @@ def build_audience(
     rules: DormancyRules,
     cells: CellPlan = CellPlan(),
 ) -> DataFrame:
-    """Create or replace the audience table, with both cells, and return its stored rows."""
-    suppressed = read_table(warehouse.spark, suppression_path)
-    qualifying = inputs.qualifying_accounts(warehouse, rules)
+    """Replace the suppression table and the audience, with both cells; return the audience."""
+    warehouse.open(*inputs.DIRECT_MAIL_TABLES)
+    suppressed, qualifying = run_together(
+        warehouse.spark,
+        partial(build_suppression, *warehouse.open(*inputs.SUPPRESSION_TABLES), suppression_path),
+        partial(inputs.qualifying_accounts, warehouse, rules),
+    )
     dormant = reactivation.dormant_accounts(qualifying, suppressed)
     candidates = materialize(reactivation.mail_candidates(dormant, warehouse["email_safelist"]))
     audience = reactivation.draw_audience(candidates, warehouse["contact_records"], cells)

@@ -6,17 +6,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from campaign_engine.frames import local_frame
+from campaign_engine.columns import FEATURES
+from campaign_engine.frames import local_frame, run_together
 from campaign_engine.functions.outcomes import DECISION_THRESHOLD, HAS_OUTCOME
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators import metrics
-from campaign_engine.operators.bands import label_within_groups
+from campaign_engine.operators.bands import ScoreBands
 from campaign_engine.operators.calibration import fit_sigmoid, isotonic_mapping
-from campaign_engine.operators.histograms import score_histogram
-from campaign_engine.operators.sampling import DEFAULT_SEED, split_rates, stratified_split
+from campaign_engine.operators.sampling import DEFAULT_SEED, counted_split_rates, stratified_split
+from campaign_engine.operators.score_distribution import ScoreDistribution
 from campaign_engine.operators.scoring import with_scores
-from campaign_engine.operators.training import coefficient_table, fit_model, usable_rows
+from campaign_engine.operators.training import (
+    coefficient_table,
+    fit_model,
+    fit_patterns,
+    outcome_patterns,
+    pattern_histogram,
+    usable_rows,
+)
 from campaign_engine.operators.winsorize import BOUNDS_NOTE, apply_bounds, fit_bounds
 from campaign_engine.sources.model_store import load_bounds, pick_model, save_bounds, save_models
 from campaign_engine.sources.schemas import require_columns
@@ -44,17 +52,25 @@ def train(
     spark = customers.sparkSession
     require_columns(customers.columns, ["customer_id"], "The training file")
     split = stratified_split(usable_rows(customers), seed)
-    model = fit_and_save(split.where("split = 'train'"), model_path, version)
+    # The fit and all reports come from this one scan.
+    patterns = materialize(outcome_patterns(split, [*FEATURES, "split"]))
+    fitted = fit_patterns(patterns.where("split = 'train'"), version)
 
+    def evaluate() -> tuple[DataFrame, ScoreBands]:
+        histogram = materialize(pattern_histogram(patterns.where("split = 'test'"), fitted.score()))
+        return histogram, ScoreBands.of(ScoreDistribution(histogram, weight="n_customers"))
+
+    model, (held_out, bands) = run_together(
+        spark, lambda: pick_model(save_models(spark, [fitted], model_path)), evaluate
+    )
     scored = with_scores(split, model).withColumns(
         exprs(predicted_class=f"int(predicted_score > {literal(DECISION_THRESHOLD)})")
     )
-    held_out = materialize(score_histogram(scored.where("split = 'test'")))
-    banded = label_within_groups(held_out)
+    banded = bands.label(held_out)
     coefficients = coefficient_table(spark, model)
     reports = write_reports(
         report_folder,
-        split_rates=split_rates(split),
+        split_rates=counted_split_rates(patterns),
         bounds=coefficients.where("term != 'intercept'").select(
             *named(feature="term"), "lower_bound", "upper_bound", *named(note=BOUNDS_NOTE)
         ),
