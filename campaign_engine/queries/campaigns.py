@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.functions.sql import named
-from campaign_engine.operators import experiments, features, profiling
+from campaign_engine.operators import attribution, experiments, features, holdouts, profiling
 from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.operators.suppression_history import suppression_dates
 from campaign_engine.plans import inputs
-from campaign_engine.queries.season import SPRING_WINDOW, model_in_use
+from campaign_engine.queries.season import SPRING_WINDOW, TODAY, model_in_use
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import run_folder
@@ -44,6 +44,33 @@ def holdout_incremental_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.holdout_lift(features.member_revenue(*tables))
 
 
+def adjusted_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's incremental lift adjusted for pre-send scores, with a narrower interval."""
+    warehouse = Warehouse(spark, data_dir)
+    return holdouts.adjusted_lift(inputs.feature_history(warehouse), model_in_use(warehouse))
+
+
+def campaign_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each campaign added over its holdout, beside what it cost to send."""
+    *tables, costs = Warehouse(spark, data_dir).open(*inputs.CAMPAIGN_TABLES, "campaign_costs")
+    return holdouts.payback(features.member_revenue(*tables), costs)
+
+
+def holdout_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large a holdout the next campaign of each channel and kind needs to detect a lift."""
+    audiences, calendar, orders = Warehouse(spark, data_dir).open(*inputs.CAMPAIGN_TABLES)
+    return holdouts.size_plan(features.member_revenue(audiences, calendar, orders), calendar, TODAY)
+
+
+def campaign_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order, stored with the one campaign that it is credited to; also writes the totals."""
+    tables = Warehouse(spark, data_dir).open(*inputs.CAMPAIGN_TABLES)
+    output = run_folder(spark, "attribution")
+    credited = replace_table(attribution.credit_orders(*tables), f"{output}/orders")
+    replace_table(attribution.credit_totals(credited), f"{output}/totals")
+    return credited
+
+
 def incremental_lift_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which tiers sending changes behaviour, and where customers would have bought anyway."""
     warehouse = Warehouse(spark, data_dir)

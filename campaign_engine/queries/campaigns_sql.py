@@ -191,3 +191,99 @@ JOIN purchases ON day BETWEEN c.window_start AND c.window_end
 LEFT JOIN members USING (campaign_id, enterprise_id)
 GROUP BY campaign_id, origin
 """
+
+ADJUSTED_HOLDOUT_LIFT = f"""
+WITH {_HISTORY},
+subjects AS (SELECT * FROM history WHERE segment IN ('T', 'H')),
+{ALL_SCORES},
+scored AS (
+    SELECT campaign_id, segment, purchased_in_campaign AS y,
+        if(isfinite(base_propensity_score), predicted_score, NULL) AS x
+    FROM all_scores WHERE model_version = 'v1'
+),
+lines AS (
+    SELECT campaign_id, avg(x) AS centre, if(count(DISTINCT x) > 1, regr_slope(y, x), 0) AS slope
+    FROM scored GROUP BY campaign_id
+),
+cells AS (
+    SELECT campaign_id, slope, segment, avg(a) AS mean, var_pop(a) / count(*) AS variance
+    FROM (
+        SELECT *, y - slope * coalesce(x - centre, 0) AS a
+        FROM scored JOIN lines USING (campaign_id)
+    )
+    GROUP BY ALL
+),
+adjusted AS (
+    SELECT campaign_id, any_value(slope) AS slope,
+        if(count(*) = 2, sum(if(segment = 'T', mean, -mean)), NULL) AS adjusted_difference,
+        if(count(*) = 2, sqrt(sum(variance)), NULL) AS adjusted_std_error
+    FROM cells GROUP BY campaign_id
+)
+SELECT campaign_id, n_test, n_holdout, rate_difference, std_error,
+    slope, adjusted_difference, adjusted_std_error,
+    adjusted_difference - 1.96 * adjusted_std_error AS ci_low,
+    adjusted_difference + 1.96 * adjusted_std_error AS ci_high
+FROM ({HOLDOUT_INCREMENTAL_LIFT}) JOIN adjusted USING (campaign_id)
+"""
+
+CAMPAIGN_PAYBACK = f"""
+WITH {_HISTORY},
+effects AS (
+    SELECT campaign_id, count(t) AS n_test, count(h) AS n_holdout,
+        n_test * (avg(t) - avg(h)) AS incremental_revenue,
+        n_test * sqrt(var_pop(t) / n_test + var_pop(h) / n_holdout) AS revenue_std_error
+    FROM (
+        SELECT campaign_id, if(segment = 'T', revenue::DOUBLE, NULL) AS t,
+            if(segment = 'H', revenue::DOUBLE, NULL) AS h
+        FROM history WHERE segment IN ('T', 'H')
+    )
+    GROUP BY campaign_id
+),
+bills AS (
+    SELECT campaign_id,
+        sum(coalesce(fixed_cost, 0) + n_test * coalesce(cost_per_piece, 0))::DECIMAL(28, 4)
+            AS total_cost
+    FROM (SELECT DISTINCT * FROM campaign_costs) JOIN effects USING (campaign_id) GROUP BY ALL
+)
+SELECT *, incremental_revenue - total_cost AS net_return,
+    if(total_cost > 0, incremental_revenue / total_cost, NULL) AS payback_ratio
+FROM effects LEFT JOIN bills USING (campaign_id)
+"""
+
+HOLDOUT_SIZE_PLAN = f"""
+WITH kinds AS (
+    SELECT channel, campaign_kind, floor(avg(n_test + n_holdout))::BIGINT AS n,
+        sum(round(holdout_rate * n_holdout)) / nullif(sum(n_holdout), 0) AS p
+    FROM ({HOLDOUT_INCREMENTAL_LIFT}) JOIN campaign_calendar USING (campaign_id)
+    WHERE window_end < '2026-06-01' GROUP BY ALL
+),
+cases AS (
+    SELECT *, p * (1 + lift_pct / 100) AS q, pow(2.801585, 2) AS z2
+    FROM kinds, (VALUES (5), (10), (20), (50), (100)) lifts(lift_pct)
+)
+SELECT channel, campaign_kind, lift_pct,
+    (
+        SELECT first(campaign_id ORDER BY window_start, campaign_id) FROM campaign_calendar c
+        WHERE window_start >= '2026-06-01' AND c.channel = cases.channel
+            AND c.campaign_kind IS NOT DISTINCT FROM cases.campaign_kind
+    ) AS next_campaign_id,
+    n AS audience_size, p AS baseline_rate,
+    if(0 < p AND q < 1, list_min(list_filter(range(1, n), lambda h:
+        z2 * (p * (1 - p) / h + q * (1 - q) / (n - h)) <= pow(q - p, 2))), NULL) AS holdout_size,
+    if(0 < p AND q < 1, ceil(z2 * (p * (1 - p) + q * (1 - q)) / pow(q - p, 2)), NULL)::BIGINT
+        AS equal_cell_size
+FROM cases
+"""
+
+CAMPAIGN_ORDER_ATTRIBUTION = f"""
+WITH {MEMBERS}
+SELECT order_id, o.enterprise_id,
+    first(campaign_id ORDER BY window_start DESC, campaign_id) AS campaign_id,
+    count(campaign_id)::INT AS n_claims,
+    min(order_date::DATE - window_start)::INT AS days_after_send,
+    any_value(coalesce(merchandise_amount + shipping_amount, 0))::DECIMAL(18, 2) AS revenue
+FROM order_headers o LEFT JOIN (FROM members WHERE segment = 'T') sends
+    ON o.enterprise_id = sends.enterprise_id
+    AND order_date::DATE BETWEEN window_start AND window_end
+GROUP BY order_id, o.enterprise_id
+"""

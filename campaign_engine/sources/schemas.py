@@ -115,6 +115,13 @@ TABLES: Mapping[str, Schema] = {
         "segment": "string",
         BASE_SCORE: "double",
     },
+    "campaign_costs": {
+        "cost_id": "bigint",
+        "campaign_id": "bigint",
+        "cost_item": "string",
+        "fixed_cost": "decimal(12,2)",
+        "cost_per_piece": "decimal(12,4)",
+    },
 }
 
 # The stored types that can stand in for a declared one.
@@ -123,6 +130,7 @@ _CONVERTIBLE = {
     "bigint": T.IntegralType,
     "double": T.NumericType,
     "decimal(12,2)": T.NumericType,
+    "decimal(12,4)": T.NumericType,
     "string": T.StringType,
     "date": (T.DateType, T.TimestampType, T.TimestampNTZType),
     "timestamp_ntz": (T.DateType, T.TimestampType, T.TimestampNTZType),

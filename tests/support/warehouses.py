@@ -19,6 +19,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(12,4)": pa.decimal128(12, 4),
 }
 
 GUEST = 1
@@ -180,6 +181,15 @@ def awkward_tables(seed=7):
         ),
         "campaign_calendar": _calendar(),
         "campaign_audiences": _audiences(dice),
+        "campaign_costs": dice.with_copies(
+            {
+                "cost_id": key,
+                "campaign_id": dice.choice([-1, 0, 1, 4, 5, 99, None]),
+                "fixed_cost": dice.choice([None, Decimal(50), Decimal(50), Decimal("-80.25")]),
+                "cost_per_piece": dice.choice([None, Decimal("0.0125")]),
+            }
+            for key in range(20)
+        ),
     }
 
 
