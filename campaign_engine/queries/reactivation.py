@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.frames import run_together
 from campaign_engine.functions.sql import named
 from campaign_engine.operators import orders, reactivation, safelist, sampling, suppression
+from campaign_engine.operators.pool_history import pool_history
 from campaign_engine.operators.reactivation import CellPlan
+from campaign_engine.operators.suppression_history import suppression_dates
 from campaign_engine.plans import direct_mail, inputs
-from campaign_engine.plans.suppression import build_suppression
 from campaign_engine.queries.season import DORMANCY, TODAY, customer_file, ranked_file
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
@@ -17,6 +20,7 @@ from campaign_engine.workspace import materialize, materialize_as_parquet, run_f
 
 CELLS = CellPlan()
 WHOLE_FILE_SEED = 43
+POOL_FOLLOWED_FROM = date(2024, 6, 1)
 
 
 def excluded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,19 @@ def dormant_high_value_customers(spark: SparkSession, data_dir: str) -> DataFram
     return _dormant(Warehouse(spark, data_dir))
 
 
+def reactivation_pool_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of the dormant high-value pool: who entered when, who left and why."""
+    warehouse = Warehouse(spark, data_dir)
+    headers, payments, adjustments, *items = warehouse.open(*inputs.ORDER_TABLES)
+    never_counted = orders.excluded_orders(payments, adjustments.limit(0), *items)
+    placed = orders.classify_orders(headers, never_counted, DORMANCY.excluded_sources)
+    blocked = suppression_dates(warehouse["contact_records"], headers)
+    history = pool_history(
+        placed.where("is_genuine"), adjustments, blocked, POOL_FOLLOWED_FROM, DORMANCY
+    )
+    return replace_table(history, run_folder(spark, "pool_history"))
+
+
 def reactivation_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dormant customer routed to the email team or to direct mail by the newest safelist."""
     warehouse = Warehouse(spark, data_dir)
@@ -105,7 +122,5 @@ def _dormant(warehouse: Warehouse) -> DataFrame:
 
 
 def _store_audience(warehouse: Warehouse, output: str) -> DataFrame:
-    warehouse.open(*inputs.DIRECT_MAIL_TABLES)
     listed = f"{output}/suppression"
-    build_suppression(*warehouse.open(*inputs.SUPPRESSION_TABLES), listed)
     return direct_mail.build_audience(warehouse, listed, f"{output}/audience", DORMANCY, CELLS)

@@ -15,13 +15,15 @@ WHERE order_id IS NOT NULL GROUP BY order_id
 """
 
 # The source codes listed are those of internal and bulk orders.
+_FROM_CONSUMER = """order_source NOT IN (
+    '030', '100', '150', '430', '431', '391', '392', '393', '394',
+    '348', '198', '008', '014', '058', '060', '074', '596', '600'
+)"""
+
 _VALUED = f"""
 valued AS (
     SELECT *, coalesce(merchandise_amount + shipping_amount, 0) AS value,
-        is_cancelled IS NULL AND order_source NOT IN (
-            '030', '100', '150', '430', '431', '391', '392', '393', '394',
-            '348', '198', '008', '014', '058', '060', '074', '596', '600'
-        ) AS genuine
+        is_cancelled IS NULL AND {_FROM_CONSUMER} AS genuine
     FROM order_headers LEFT JOIN ({EXCLUDED_ORDERS}) USING (order_id)
     WHERE enterprise_id IS NOT NULL
 )"""
@@ -114,3 +116,51 @@ SELECT file_date, n_addresses,
     (SELECT count(*) FROM removed WHERE edition = s.edition) AS n_removed
 FROM (SELECT file_date, edition, count(*) AS n_addresses FROM entries GROUP BY ALL) s
 """
+
+REACTIVATION_POOL_HISTORY = f"""
+WITH {BLOCKS},
+days AS (SELECT (DATE '2024-06-01' + to_months(n::INT))::DATE AS day FROM range(25) months(n)),
+cancelled AS (
+    SELECT original_order_id AS order_id, day FROM order_adjustments JOIN days ON loaded_at < day
+    WHERE adjustment_type = 'Cancel'
+),
+accounts AS (
+    SELECT day, enterprise_id, email_address,
+        sum(coalesce(merchandise_amount + shipping_amount, 0)) AS value,
+        max(order_date) > day - INTERVAL 13 MONTH AS active,
+        count(*) >= 3 AND value > 300 AND NOT active
+            AND max(order_date) >= day - INTERVAL 24 MONTH AS qualifies
+    FROM order_headers JOIN days ON loaded_at < day
+    ANTI JOIN cancelled USING (order_id, day)
+    ANTI JOIN (FROM ({EXCLUDED_ORDERS}) WHERE is_replenishment OR is_subscription) USING (order_id)
+    WHERE enterprise_id IS NOT NULL AND {_FROM_CONSUMER}
+    GROUP BY day, enterprise_id, email_address
+),
+blocked AS (SELECT DISTINCT enterprise_id, day FROM blocks JOIN days ON since < day),
+pool AS (
+    SELECT enterprise_id, day, sum(value) AS value
+    FROM accounts ANTI JOIN blocked USING (enterprise_id, day) WHERE qualifies GROUP BY ALL
+),
+stays AS (
+    SELECT enterprise_id, min(day) AS entered_on, arg_min(value, day) AS entry_value,
+        (nullif(max(day), '2026-06-01') + INTERVAL 1 MONTH)::DATE AS left_on
+    FROM (
+        SELECT *, 12 * year(day) + month(day)
+            - row_number() OVER (PARTITION BY enterprise_id ORDER BY day) AS stay
+        FROM pool
+    )
+    GROUP BY enterprise_id, stay
+),
+comebacks AS (
+    SELECT DISTINCT a.enterprise_id, b.day FROM accounts a JOIN accounts b
+        ON a.enterprise_id = b.enterprise_id AND b.day = a.day + INTERVAL 1 MONTH
+        AND a.email_address IS NOT DISTINCT FROM b.email_address
+    WHERE a.qualifies AND b.active
+)
+SELECT s.enterprise_id, entered_on, entry_value::DECIMAL(18, 2) AS entry_value, left_on,
+    CASE WHEN b.day IS NOT NULL THEN 'suppressed' WHEN c.day IS NOT NULL THEN 'returned'
+        WHEN left_on IS NOT NULL THEN 'expired' END AS exit_reason
+FROM stays s
+LEFT JOIN blocked b ON b.enterprise_id = s.enterprise_id AND b.day = left_on
+LEFT JOIN comebacks c ON c.enterprise_id = s.enterprise_id AND c.day = left_on
+"""
