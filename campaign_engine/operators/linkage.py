@@ -39,6 +39,28 @@ def linked_groups(contacts: DataFrame, orders: DataFrame, max_sharing: int = 3)
     )
 
 
+def best_of_each_group(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The best-scoring row of a send list in each of the `linked_groups`, and how many it had.
+
+    Ties go to the smaller id. A customer whom no group knows is a group of one.
+    """
+    members = listed.join(
+        groups.withColumnRenamed("enterprise_id", "customer_id"), "customer_id", "left"
+    )
+    row = f"struct({', '.join(listed.columns)})"
+    return (
+        members.groupBy(*named(group_id="coalesce(group_id, customer_id)"))
+        .agg(
+            *named(
+                best=f"min_by({row}, struct(-predicted_score, customer_id))",
+                group_size="coalesce(max(group_size), 1)",
+                n_listed="count(*)",
+            )
+        )
+        .select("group_id", "best.*", "group_size", "n_listed")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its `component`.
 

@@ -47,6 +47,24 @@ def with_email_status(customers: DataFrame, orders: DataFrame, safelist: DataFra
     )
 
 
+def one_per_mailbox(customers: DataFrame, orders: DataFrame, safelist: DataFrame) -> DataFrame:
+    """Scored `customers` with the safelisted `email_address` of their latest order that has one.
+
+    Customers without one are left out, and of those who share one only the best-scoring stays.
+    """
+    used = materialize_as_parquet(
+        orders.where("enterprise_id IS NOT NULL AND email_address != ''")
+        .groupBy("email_address", *named(customer_id="enterprise_id"))
+        .agg(*named(last_use="max(struct(order_date, order_id))"))
+        .withColumns(exprs(email_key=EMAIL_KEY))
+    )
+    allowed = salted_join(used, current_addresses(safelist), "email_key", "left_semi")
+    latest = first_per_key(allowed, "customer_id", "last_use DESC")
+    addressed = customers.join(latest, "customer_id")
+    best = first_per_key(addressed, "email_key", "predicted_score DESC, customer_id")
+    return best.select(*customers.columns, "email_address")
+
+
 def snapshot_changes(safelist: DataFrame) -> DataFrame:
     """Per snapshot: its size and how many addresses joined, came back and left.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from campaign_engine.columns import BASE_SCORE, OUTCOME, PURCHASE_FLAGS
 from campaign_engine.frames import run_together
+from campaign_engine.functions.signals import SIGNAL_GROUPS, leads
+from campaign_engine.functions.sql import literal, named
 from campaign_engine.functions.tiers import IN_SEND_TIERS
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators.bands import ScoreBands
@@ -38,6 +40,18 @@ BUSINESS_HEADERS = {
     "momentum_contribution_pct": "Recent Activity Signal %",
 }
 
+# A segment's columns, as the creative team knows them.
+SEGMENT_HEADERS = {
+    "customer_id": "Customer ID",
+    "model_subdecile": "Subdecile",
+    "campaign_tier": "Campaign Tier",
+    "predicted_score": "Propensity Score",
+    OUTCOME: "Converted",
+    "base_score_contribution_pct": "Health Score %",
+    "recent_behavior_contribution_pct": "Seasonal Signal %",
+    "momentum_contribution_pct": "Activity Signal %",
+}
+
 
 def write_scored_file(customers: DataFrame, model: PropensityModel, path: str) -> DataFrame:
     """Score everyone and replace the scored CSV: best first, unscorable customers last."""
@@ -67,9 +81,34 @@ def write_segment(
     min_score: float = 0.0,
 ) -> DataFrame:
     """Replace the CSV of one message-specific segment, best first, ranked over the whole file."""
-    ranked = rank_customers(customers, model, subdeciles=True, shares=True)
-    segment = select_segment(ranked, tiers, signal, min_score)
-    return replace_csv(_best_first(segment.select(*BUSINESS_HEADERS)), path)
+    segment = select_segment(_ranked_with_outcome(customers, model), tiers, signal, min_score)
+    ordered = _best_first(segment.select(*SEGMENT_HEADERS))
+    return replace_csv(ordered.withColumnsRenamed(SEGMENT_HEADERS), path).toDF(*SEGMENT_HEADERS)
+
+
+def export_segments(customers: DataFrame, model: PropensityModel, output: str) -> DataFrame:
+    """Replace one CSV for each tier and leading signal, and the table of their `sizes`.
+
+    A segment lies at `segments/current/tier=<tier>/driver=<signal>`, best first. A customer whose
+    signals tie is in several. All segments are replaced together, so one that became empty is gone.
+    Returns them all, read back.
+    """
+    leading = ", ".join(f"if({leads(g)}, {literal(g.name)}, NULL)" for g in SIGNAL_GROUPS)
+    folders = {
+        "tier": "replace(lower(campaign_tier), ' ', '_')",
+        "driver": f"explode(array_compact(array({leading})))",
+    }
+    members = (
+        _ranked_with_outcome(customers, model)
+        .select(*SEGMENT_HEADERS, *named(**folders))
+        .orderBy(*folders, F.desc("predicted_score"), "customer_id")
+        .withColumnsRenamed(SEGMENT_HEADERS)
+    )
+    exported = replace_csv(members, f"{output}/segments", split_by=list(folders))
+    stored = exported.toDF(*SEGMENT_HEADERS, *folders).drop("tier")
+    sizes = stored.groupBy("campaign_tier", "driver").agg(*named(n_customers="count(*)"))
+    replace_table(sizes, f"{output}/sizes")
+    return stored
 
 
 def score_for_window(
@@ -110,6 +149,12 @@ def validate_lift(scored: DataFrame, actuals: DataFrame, output: str) -> DataFra
     return table
 
 
+def _ranked_with_outcome(customers: DataFrame, model: PropensityModel) -> DataFrame:
+    """Before its campaign a file may have no outcomes; they are then unknown."""
+    ranked = rank_customers(customers, model, subdeciles=True, shares=True)
+    return ranked if OUTCOME in ranked.columns else ranked.withColumn(OUTCOME, F.expr("int(NULL)"))
+
+
 def _best_first(scored: DataFrame) -> DataFrame:
     # Deciles follow the score. The id lets Spark split a very common score over many tasks.
     return scored.orderBy(F.desc_nulls_last("predicted_score"), "customer_id")

@@ -7,13 +7,24 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import OUTCOME
+from campaign_engine.frames import run_together
 from campaign_engine.functions.signals import SHORT_SHARES
 from campaign_engine.functions.sql import named
-from campaign_engine.operators import budgets, safelist, segments
+from campaign_engine.operators import budgets, linkage, safelist, segments
+from campaign_engine.plans.email_campaign import run_email_campaign
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
 from campaign_engine.plans.scoring import write_send_list
 from campaign_engine.plans.suppression import build_suppression
-from campaign_engine.queries.season import file_and_model, ranked_file, scored_file
+from campaign_engine.plans.uplift import score_uplift
+from campaign_engine.queries.season import (
+    NEXT_WINDOW,
+    TODAY,
+    file_and_model,
+    model_in_use,
+    ranked_file,
+    scored_file,
+)
+from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import run_folder
 
@@ -63,6 +74,29 @@ def send_list_email_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return safelist.with_email_status(send_list(spark, data_dir), *tables)
 
 
+def household_send_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored send list cut to one piece per linked group: that of its best-scoring member."""
+    tables = Warehouse(spark, data_dir).open(*SUPPRESSION_TABLES)
+    listed, groups = run_together(
+        spark, lambda: send_list(spark, data_dir), lambda: linkage.linked_groups(*tables)
+    )
+    households = linkage.best_of_each_group(listed, groups)
+    return replace_table(households, run_folder(spark, "household_send_list"))
+
+
+def email_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored audience of the next email campaign: one customer per mailbox, in two cells."""
+    warehouse, folder = Warehouse(spark, data_dir), run_folder(spark, "email_campaign")
+    model = model_in_use(warehouse)
+    return run_email_campaign(warehouse, model, TODAY, f"{folder}/state", f"{folder}/run")
+
+
+def customer_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a send in the next window would raise each customer's chance to buy."""
+    models_path = run_folder(spark, "uplift_models")
+    return score_uplift(Warehouse(spark, data_dir), TODAY, *NEXT_WINDOW, models_path)
+
+
 def subdecile_budget_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sub-deciles, from the top, that fit a budget of a quarter of the file."""
     return budgets.cut_at_subdecile(scored_file(spark, data_dir), SEND_BUDGET).select(

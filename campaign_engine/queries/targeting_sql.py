@@ -1,7 +1,7 @@
 """The targeting queries stated in DuckDB's SQL."""
 
 from campaign_engine.queries.season_sql import RANKED
-from campaign_engine.queries.suppression_sql import BLOCKS
+from campaign_engine.queries.suppression_sql import BLOCKS, LINKED_CUSTOMER_GROUPS
 
 SEGMENT_EXPLORER = f"""
 WITH {RANKED}
@@ -69,6 +69,17 @@ SELECT sends.*,
 FROM ({SEND_LIST}) sends LEFT JOIN permissions USING (customer_id)
 """
 
+HOUSEHOLD_SEND_LIST = f"""
+SELECT DISTINCT ON (household) household AS group_id, customer_id, predicted_score, model_decile,
+    campaign_tier, coalesce(group_size, 1) AS group_size,
+    count(*) OVER (PARTITION BY household) AS n_listed
+FROM (
+    SELECT *, coalesce(group_id, customer_id) AS household
+    FROM ({SEND_LIST}) LEFT JOIN ({LINKED_CUSTOMER_GROUPS}) ON enterprise_id = customer_id
+)
+ORDER BY predicted_score DESC, customer_id
+"""
+
 SUBDECILE_BUDGET_CUT = f"""
 WITH {RANKED}
 SELECT customer_id, predicted_score, model_decile, model_subdecile, subdecile_rank
