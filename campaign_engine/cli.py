@@ -7,15 +7,16 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_engine.columns import FEATURES, OUTCOME
+from campaign_engine.columns import CUSTOMER_COLUMNS, FEATURES, OUTCOME
 from campaign_engine.errors import CampaignEngineError
 from campaign_engine.functions.contact_rules import SuppressionRules
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.functions.signals import SIGNAL_GROUPS
+from campaign_engine.functions.sql import literal
 from campaign_engine.functions.tiers import TIERS
 from campaign_engine.model import PropensityModel
 from campaign_engine.operators import lift, profiling, segments, summaries
@@ -24,14 +25,15 @@ from campaign_engine.operators.reactivation import CellPlan
 from campaign_engine.operators.sampling import DEFAULT_SEED
 from campaign_engine.operators.scoring import with_scores
 from campaign_engine.plans import campaign_cycle, direct_mail, scoring, suppression, training
-from campaign_engine.plans.ingestion import UploadStore
+from campaign_engine.plans.email_campaign import run_email_campaign
+from campaign_engine.plans.ingestion import ContactTable, CustomerTable, UploadStore
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
 from campaign_engine.queries.catalog import QUERIES
 from campaign_engine.session import build_session
 from campaign_engine.sources.csv_files import is_parquet, read_customers, read_scored, replace_csv
 from campaign_engine.sources.model_store import load_model
 from campaign_engine.sources.synthetic import synthetic_customers
-from campaign_engine.sources.tables import publish_table, replace_table
+from campaign_engine.sources.tables import publish_table, read_table, replace_table
 from campaign_engine.sources.upload_files import read_upload_lines
 from campaign_engine.sources.warehouse import CatalogWarehouse, Warehouse
 from campaign_engine.streaming.campaign_response import ResponseTracking
@@ -61,6 +63,15 @@ _OPTIONS = {
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--size": {"type": int, "default": 10_000, "help": "number of customers"},
     "--as-of": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--first-day": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--last-day": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--loaded-from": {
+        "type": datetime.fromisoformat,
+        "metavar": "TIME",
+        "help": "only rows loaded from this date or time on are new; default: all",
+    },
+    "--state": {"required": True, "help": "location of the stored tables to bring up to date"},
+    "--start-from": {"metavar": "FILE", "help": "customer file that a new table begins with"},
     "--sample-size": {"type": int, "default": CellPlan.sample_size, "help": "customers to draw"},
     "--test-size": {"type": int, "default": CellPlan.test_size, "help": "customers to mail"},
     "--company-address": {"action": "append", "help": "own premises; may be repeated"},
@@ -75,7 +86,9 @@ _OPTIONS = {
 }
 _SCORING = ("--customers", "--model", "--output", "--model-version")
 _FOLLOWING = ("--landing", "--output", "--every")
-_AUDIENCE = ("--warehouse", "--output", "--catalog", "--company-address", "--company-domain")
+_COMPANY = ("--company-address", "--company-domain")
+_AUDIENCE = ("--warehouse", "--output", "--catalog", *_COMPANY)
+_FROM_WAREHOUSE = ("--warehouse", "--catalog", "--model", "--model-version", "--output")
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -102,6 +115,26 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return UploadStore(spark, args.output).load(read_upload_lines(spark, args.uploads))
 
 
+@_command("merge-customers", "--uploads", "--state", "--start-from")
+def _merge_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert uploaded customer files into the stored customer table."""
+    table = CustomerTable(spark, args.state)
+    if args.start_from:
+        table.start(read_customers(spark, args.start_from, CUSTOMER_COLUMNS, id_type="bigint"))
+    table.apply(read_upload_lines(spark, args.uploads))
+    return table.read().groupBy("merge_action").count()
+
+
+@_command("merge-contacts", "--warehouse", "--catalog", "--state", "--loaded-from")
+def _merge_contacts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert newly loaded contact records into the stored current mailing records."""
+    contacts, table = _warehouse(spark, args)["contact_records"], ContactTable(spark, args.state)
+    is_new = f"loaded_at >= {literal(args.loaded_from)}" if args.loaded_from else "TRUE"
+    table.start(contacts.where(f"NOT {is_new}"))
+    table.apply(contacts.where(is_new))
+    return table.read().groupBy("merge_action").count()
+
+
 @_command("train", "--customers", "--model", "--output", "--seed")
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save the purchase model, and write its evaluation."""
@@ -130,6 +163,30 @@ def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
     return segments.segment_profile(segment)
 
 
+@_command("segments", *_SCORING)
+def _segments(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write one file for each tier and leading signal, and count their customers."""
+    scoring.export_segments(*_file_and_model(spark, args), args.output)
+    return read_table(spark, f"{args.output}/sizes").sort("campaign_tier", "driver")
+
+
+@_command("score-window", *_FROM_WAREHOUSE, "--first-day", "--last-day")
+def _score_window(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the warehouse's customers for a campaign window, with flags from their orders."""
+    tables = _warehouse(spark, args).open("customer_signals", "order_headers")
+    model = load_model(spark, args.model, args.model_version)
+    return scoring.score_for_window(*tables, model, args.first_day, args.last_day, args.output)
+
+
+@_command("email-campaign", *_FROM_WAREHOUSE, *_COMPANY, "--as-of", "--state", "--seed")
+def _email_campaign(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Prepare the next email campaign's audience and send file; run it again to resume."""
+    warehouse, rules = _warehouse(spark, args), _suppression_rules(args)
+    model, cells = load_model(spark, args.model, args.model_version), CellPlan(seed=args.seed)
+    sent = run_email_campaign(warehouse, model, args.as_of, args.state, args.output, cells, rules)
+    return sent.groupBy("campaign_id", "segment").count()
+
+
 @_command("validate", "--scored", "--actuals", "--output")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Match a scored file to actual purchases and write the lift report."""
@@ -152,6 +209,15 @@ def _suppress(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_table(spark, args.output, args.publish) if args.publish else listed
 
 
+@_command("refresh-suppression", *_AUDIENCE, "--state", "--loaded-from")
+def _refresh_suppression(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the suppression list at --state up to date, and write its additions."""
+    tables = _warehouse(spark, args).open(*SUPPRESSION_TABLES)
+    return suppression.refresh_suppression(
+        *tables, args.loaded_from, args.state, args.output, _suppression_rules(args)
+    )
+
+
 @_command("direct-mail", *_AUDIENCE, "--as-of", "--seed", "--sample-size", "--test-size")
 def _direct_mail(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build suppression, win-back audience and mailing file; run it again to resume."""
@@ -165,9 +231,12 @@ def _direct_mail(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("follow-uploads", *_FOLLOWING, "--customers", "--model", "--model-version")
 def _follow_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score arriving upload lines in the deciles of a customer file."""
-    customers, model = _file_and_model(spark, args)
-    bands = ScoreBands.fit(with_scores(customers, model))
-    return _follow(UploadScoring(spark, args.output, model, bands), args)
+
+    def scale() -> tuple[PropensityModel, ScoreBands]:
+        customers, model = _file_and_model(spark, args)
+        return model, ScoreBands.fit(with_scores(customers, model))
+
+    return _follow(UploadScoring(spark, args.output, scale), args)
 
 
 @_command("follow-suppression", *_FOLLOWING, "--company-address", "--company-domain")

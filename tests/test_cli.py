@@ -1,6 +1,7 @@
 """The commands, as a user would chain them. The customers and broken lines are made up."""
 
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from campaign_engine import cli
 from campaign_engine.queries.catalog import QUERIES
 from tests.support.comparing import csv_lines, stored_table
-from tests.support.warehouses import arrow_table, order
+from tests.support.warehouses import arrow_table, contact, customer, order, write_warehouse
 
 
 @pytest.fixture
@@ -30,6 +31,7 @@ def test_from_invented_customers_to_a_lift_report(run, tmp_path):
     assert "Campaign Tier" in run(f"export {inputs} --output {tmp_path}/export")
     run(f"segment {inputs} --tier Priority --signal seasonal --output {tmp_path}/segment")
     assert {row[2] for row in csv_lines(tmp_path / "segment")[1]} == {"Priority"}
+    assert csv_lines(tmp_path / "segment")[0][0][3:5] == ["Propensity Score", "Converted"]
     report = run(f"validate --scored {scored} --actuals {customers} --output {tmp_path}/lift")
     assert re.search(r"\|1 +\|.*%.*\|[23]\.\d\dx", report)
 
@@ -52,6 +54,24 @@ def test_audience_commands(spark, run, awkward_dir, tmp_path):
     assert len(csv_lines(tmp_path / "mail" / "mailing_file")[1]) == 3
 
 
+def test_stored_tables_are_brought_up_to_any_date(run, tmp_path):
+    records = [contact(1), contact(2, deceased_flag="Y", loaded_at=datetime(2027, 1, 5))]
+    write_warehouse(tmp_path, contact_records=records[:1])
+    run(f"suppress --warehouse {tmp_path} --output {tmp_path}/list")
+    write_warehouse(tmp_path, contact_records=records, customer_signals=[customer(7, base=0.0)])
+    newer = f"--warehouse {tmp_path} --loaded-from 2027-01-01"
+    added = run(f"refresh-suppression {newer} --state {tmp_path}/list --output {tmp_path}/added")
+    assert re.search(r"\|2 +\|deceased", added)
+    assert re.search(r"inserted +\|1", run(f"merge-contacts {newer} --state {tmp_path}/contacts"))
+
+    (tmp_path / "new.csv").write_text("7,1,0,0,0,0,0,,,,,,\n")
+    files = f"--uploads {tmp_path}/new.csv --start-from {tmp_path}/customer_signals.parquet"
+    assert re.search(r"updated +\|1", run(f"merge-customers {files} --state {tmp_path}/customers"))
+    model = f"--warehouse {tmp_path} --model {tmp_path}/scoring_models.parquet --model-version v1"
+    window = "--first-day 2027-02-01 --last-day 2027-02-14"
+    assert "0.2227" in run(f"score-window {model} {window} --output {tmp_path}/scores")
+
+
 def test_a_stream_catches_up_with_its_landing_folder(run, tmp_path):
     for table, rows in {"order_headers": [order(1, 7)], "order_adjustments": []}.items():
         (tmp_path / table).mkdir()
