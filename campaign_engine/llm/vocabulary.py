@@ -7,9 +7,10 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -29,6 +30,9 @@ MAX_FILE_BYTES = 64 * 1024 * 1024
 # Words are encoded this many at a time, in sorted order, so that neighbours share prefixes.
 _WORDS_PER_STEP = 512
 
+# Marks the end of each word when many are encoded as one text. Texts hardly ever hold it.
+_BELL = "\a"
+
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 
@@ -55,10 +59,20 @@ class Vocabulary:
         """Texts to ids, without added special tokens, by the `tokenizers` library's own model."""
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = self._tokenizer.encode_batch_fast
-        return self._once_per_word(
-            lambda texts: [found.ids for found in encode(texts, add_special_tokens=False)]
-        )
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [encoding.ids for encoding in encodings]
+
+        def encode_joined(words: list[str]) -> pa.ListArray | list[list[int]]:
+            """The library's cost for each text is about that of encoding a word."""
+            ids, bell = map(np.int32, encode([f" {_BELL} ".join([*words, ""]), _BELL]))
+            ends = np.flatnonzero(ids == bell) if len(bell) == 1 else ()
+            if len(ends) != len(words):
+                return encode(words)
+            return nest(np.delete(ids, ends), np.append(0, ends - np.arange(len(words))))
+
+        return self._once_per_word(encode, encode_joined)
 
     @cached_property
     def encode_by_trie(self) -> Encoder:
@@ -75,7 +89,7 @@ class Vocabulary:
             ids = table.encode({p for pieces in split for p in pieces if isinstance(p, str)})
             return [[token for p in pieces for token in ids.get(p) or (p,)] for pieces in split]
 
-        return self._once_per_word(encode)
+        return self._once_per_word(encode, encode)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Ids to texts, special tokens included. Null and unknown ids are skipped."""
@@ -117,19 +131,19 @@ class Vocabulary:
 
         return pieces_of
 
-    def _once_per_word(self, encode: Callable[[list[str]], list[list[int]]]) -> Encoder:
+    def _once_per_word(self, encode_texts: Callable, encode_words: Callable) -> Encoder:
         """Where the tokenizer drops white space, a text's ids are those of its words in turn."""
 
-        def in_steps(texts: pa.Array) -> pa.ListArray:
+        def in_steps(encode: Callable, texts: pa.Array) -> pa.ListArray:
             order = pc.sort_indices(texts)
             steps = (order[n : n + _WORDS_PER_STEP] for n in range(0, len(texts), _WORDS_PER_STEP))
             encoded = [pa.array(encode(texts.take(step).to_pylist()), IDS) for step in steps]
             return pa.chunked_array(encoded, IDS).combine_chunks().take(pc.sort_indices(order))
 
-        spaced, first, second = encode([" a \t\n\v\f\r b ", "a", "b"])
+        spaced, first, second = encode_texts([" a \t\n\v\f\r b ", "a", "b"])
         if spaced != first + second:
-            return lambda texts: in_steps(texts.fill_null(""))
-        cache = WordCache(in_steps)
+            return lambda texts: in_steps(encode_texts, texts.fill_null(""))
+        cache = WordCache(partial(in_steps, encode_words))
 
         def by_words(texts: pa.Array) -> pa.ListArray:
             words, text_offsets = split_words(texts)

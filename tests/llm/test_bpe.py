@@ -20,7 +20,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose
 FRAGMENTS = st.one_of(
     st.text(max_size=8),
     st.sampled_from(["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", " ", "\n", "́"]),
-    st.sampled_from(["\x1c", "\x85", " ", "ΑΣ", "aaaaaaa", "!!!!!", "the", "123"]),
+    st.sampled_from(["\a", "\x1c", "\x85", " ", "ΑΣ", "aaaaaaa", "!!!!!", "the", "123"]),
 )
 TEXTS = st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), max_size=6)
 
