@@ -12,16 +12,17 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from campaign_engine.errors import ConfigurationError
 from campaign_engine.functions.sql import exprs, literal, named
@@ -40,9 +41,10 @@ _MARK_FOLLOWS = r"(?=\\*+(?i:/?turn>|text>|\|))"
 _ESCAPE = r"<\\"
 _ORDER = ("no_turn", "turn", "role", "text")
 _WINDOW = """first_turn long, text string, n_tokens long, n_repeated int,
-    loss_spans array<struct<start: int, end: int>>"""
+    loss_spans array<struct<start: int, end: int>>, n_windows int"""
 _DIGEST = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long"""
+_ROWS_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,9 @@ def format_conversations(
     """Turn the rows (`conv_id`, `turn`, `role`, `text`) into windows.
 
     A window has its `conv_id`; `first_turn`, the place from 0 of its first new turn; its `text`
-    and `n_tokens`; `n_repeated`, how many turns at its head an earlier window has; and
-    `loss_spans`, in code points. The system turn is a conversation's first, if it has that role.
+    and `n_tokens`; `n_repeated`, how many turns at its head an earlier window has; `loss_spans`,
+    in code points; and its conversation's `n_windows`, null if that has several segments. The
+    system turn is a conversation's first, if it has that role.
 
     A null role or text is empty. Null is a conversation id like any other. Null turn numbers come
     last, tied ones go by role and text, and a repeated row is one more turn. A turn too long for
@@ -128,29 +131,27 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what each conversation's windows hold, to check an export.
 
     `turns_sha256` covers role, line feed, text and line feed of each turn, and `loss_sha256` the
-    targets. A digest cannot be split, so a conversation's windows stream through one task.
+    targets. A conversation whose windows all lie side by side, as formatting leaves them, is
+    digested where it is. Only the others are shuffled: a digest cannot be split, so each streams
+    through one task. A window that is there twice changes the digests or gives a second row.
     """
     prepare_workers(windows.sparkSession)
     schema = _with_conversation_id(windows, _DIGEST)
-    arrow_schema = to_arrow_schema(schema)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (_digest(*group) for group in groupby(rows, lambda row: row["conv_id"]))
-        while some := list(islice(digests, 10_000)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return (
-        parse_windows(windows)
-        .select("conv_id", "first_turn", "turns", "targets", *named(n_chars="length(text)"))
+    parsed = parse_windows(windows).select(
+        "conv_id", "first_turn", "n_windows", "turns", "targets", *named(n_chars="length(text)")
+    )
+    window_or_digest = StructType([*parsed.schema, StructField("digest", schema)])
+    gathered = (
+        _map_runs(parsed, _digest_if_whole, window_or_digest)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(digest, schema)
     )
+    return _map_runs(gathered, _digest_the_rest, schema)
 
 
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """A row for each segment: the place of its `first_new` turn, and the `turns` it may use."""
+    """A row for each segment: the place of its `first_new` turn, the `turns` it may use, and
+    whether it `is_whole`, the only one of its conversation."""
     rows = turns.select(
         *("conv_id", "turn"),
         *named(
@@ -177,7 +178,7 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     """Conversations of one segment are put in order where they are gathered, in one shuffle."""
     in_order = f"sort_array(collect_list(struct({', '.join(_ORDER)})))"
     turns = f"transform({in_order}, (t, place) -> {_turn('place', 't.role', 't.text')})"
-    return rows.groupBy("conv_id").agg(*named(first_new="0L", turns=turns))
+    return rows.groupBy("conv_id").agg(*named(first_new="0L", turns=turns, is_whole="TRUE"))
 
 
 def _split_conversations(rows: DataFrame, budget: Budget) -> DataFrame:
@@ -187,6 +188,7 @@ def _split_conversations(rows: DataFrame, budget: Budget) -> DataFrame:
     sliced = materialize(slice_by_range(located, "key", *_ORDER, "origin"))
     is_system = f"place = 0 AND role = {literal(SYSTEM)}"
     reach = f"least(total_rows - 1, if({is_system}, total_rows, place + {budget.history_turns}))"
+    turns = f"sort_array(collect_list({_turn('place', 'role', 'text')}))"
     return (
         running_totals(sliced, ", ".join(_ORDER), ["key"], rows="1")
         .withColumns(exprs(place="cum_rows - 1"))
@@ -194,7 +196,7 @@ def _split_conversations(rows: DataFrame, budget: Budget) -> DataFrame:
             exprs(first_new=f"explode(sequence(place - place % {length}, {reach}, {length}))")
         )
         .groupBy("conv_id", "first_new")
-        .agg(*named(turns=f"sort_array(collect_list({_turn('place', 'role', 'text')}))"))
+        .agg(*named(turns=turns, is_whole="FALSE"))
     )
 
 
@@ -218,11 +220,12 @@ def _windows_of(batch: pa.RecordBatch, vocabulary: Vocabulary, budget: Budget) -
     tokens = np.diff(unnest(vocabulary.encode_by_library(marked))[1]).tolist()
     columns = places.to_pylist(), roles.to_pylist(), marked.to_pylist(), tokens
 
-    for number, segment in enumerate(batch.select(["conv_id", "first_new"]).to_pylist()):
+    for number, segment in enumerate(batch.drop_columns(["turns"]).to_pylist()):
         places, roles, marked, tokens = (c[offsets[number] : offsets[number + 1]] for c in columns)
         has_system = places[0] == 0 and roles[0] == SYSTEM
         first_new = places.index(segment["first_new"])
-        for repeated, new in choose_spans(tokens, first_new, has_system, budget):
+        spans = list(choose_spans(tokens, first_new, has_system, budget))
+        for repeated, new in spans:
             shown = [*repeated, *new]
             ends = dict(zip(shown, accumulate(len(marked[turn]) for turn in shown), strict=True))
             head = len(TURN_START + ASSISTANT + TEXT_START)
@@ -237,10 +240,38 @@ def _windows_of(batch: pa.RecordBatch, vocabulary: Vocabulary, budget: Budget) -
                     for turn in new
                     if roles[turn] == ASSISTANT
                 ],
+                "n_windows": len(spans) if segment["is_whole"] else None,
             }
 
 
-def _digest(conv_id: object, windows: Iterator[dict]) -> dict:
+def _map_runs(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    """The rows that `function` makes of each `conv_id` and its run of neighbouring rows."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in batch.to_pylist())
+        results = chain.from_iterable(starmap(function, groupby(stream, itemgetter("conv_id"))))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _digest_if_whole(conv_id: object, windows: Iterator[dict]) -> Iterator[dict]:
+    first = next(windows)
+    head = [first, *islice(windows, (first["n_windows"] or 1) - 1)]
+    if len(head) == first["n_windows"]:
+        in_order = sorted(head, key=itemgetter("first_turn"))
+        head = [{"conv_id": conv_id, "digest": _digest(conv_id, in_order)}]
+    return chain(head, windows)
+
+
+def _digest_the_rest(conv_id: object, rows: Iterator[dict]) -> Iterator[dict]:
+    for is_digest, some in groupby(rows, lambda row: row["digest"] is not None):
+        yield from map(itemgetter("digest"), some) if is_digest else [_digest(conv_id, some)]
+
+
+def _digest(conv_id: object, windows: Iterable[dict]) -> dict:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:

@@ -19,6 +19,7 @@ from campaign_engine.llm.chat import (
     parse_windows,
 )
 from campaign_engine.llm.tables import corpus_table
+from campaign_engine.workspace import materialize
 from tests.llm.support import ODD_TEXTS, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string, key int, place int, turns int"
@@ -89,6 +90,23 @@ def test_odd_and_huge_conversations_round_trip(request, session, vocabulary, lib
             assert window.n_repeated >= 2 or window.first_turn == 0
 
 
+def test_the_audit_ignores_where_windows_lie_but_not_a_lost_or_doubled_one(spark, vocabulary):
+    rows = [(conv, n, "assistant", prose(n, 12)) for conv in (1, 8, 9) for n in range(conv)]
+    windows = materialize(format_conversations(turns_frame(spark, rows), vocabulary, BUDGET))
+    counts = {window.conv_id: window.n_windows for window in windows.collect()}
+    assert counts[1] == 1 and counts[8] > 1 and counts[9] is None
+
+    def audit(export):
+        return sorted(row[:5] for row in audit_windows(export).collect())
+
+    expected, one = sorted(digests_of(rows)), "conv_id = 8 AND first_turn = 0"
+    assert audit(windows) == expected
+    assert audit(windows.repartition(3)) == expected
+    assert audit(windows.coalesce(1).sort("conv_id", "first_turn", ascending=False)) == expected
+    assert audit(windows.where(f"NOT ({one})")) != expected
+    assert audit(windows.union(windows.where(one))) != expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert queries.chat_round_trip(turns_frame(spark, [])).collect() == []
 
