@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from campaign_engine.errors import ConfigurationError
-from campaign_engine.functions.sql import exprs, first_match, literal, named
+from campaign_engine.functions.sql import exprs, first_match, literal, named, quoted
 from campaign_engine.llm.expressions import WORD, non_null_key
 from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over, running_totals, slice_by_range
@@ -58,7 +58,7 @@ def weights_in_turn(weights: Sequence[float]) -> str:
     return f"{literal(list(weights))}[source_rank % {len(weights)}]"
 
 
-def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
+def plan_mix(docs: DataFrame, mix: Mix, carry: Sequence[str] | None = None) -> DataFrame:
     """Decide which words of each row (`doc_id`, `text`, `source`) the mix takes.
 
     One row per input row: the row itself as the struct `doc`, so that no name can clash; its
@@ -66,12 +66,14 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     ranges taken, once per pass; and their total, `taken`. A target stops at `max_passes` times its
     source's size, and the excess goes to the other sources by weight.
 
+    `carry` narrows `doc` to the named columns. Without `text` among them, no text is shuffled.
+
     A null text has size 0 and gives nothing. Null is a source like any other, and null ids and
     repeated rows are documents like any other. Tied quotients go to the earlier source or shard.
     A very long text is simply many blocks. The result depends on the rows and the seed alone, and
     no rows give no rows.
     """
-    rows = _sharded(docs, mix)
+    rows = _sharded(docs, mix, carry)
     shards = materialize(
         rows.groupBy("source_key", "source", "shard").agg(*named(shard_size="sum(size)"))
     )
@@ -148,10 +150,11 @@ def apportion(parties: DataFrame, party: str, within: Sequence[str] = ()) -> Dat
     )
 
 
-def _sharded(docs: DataFrame, mix: Mix) -> DataFrame:
+def _sharded(docs: DataFrame, mix: Mix, carry: Sequence[str] | None) -> DataFrame:
+    carried = "*" if carry is None else ", ".join(map(quoted, carry))
     rows = docs.select(
         *named(
-            doc="struct(*)",
+            doc=f"struct({carried})",
             source="source",
             source_key=non_null_key("source"),
             size=f"bigint(coalesce(regexp_count(text, {WORD}), 0))",

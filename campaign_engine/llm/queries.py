@@ -71,7 +71,8 @@ def highest_inner_products(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words the corpus's mix takes from each document, beside its source's target."""
-    plan = plan_mix(corpus_table(spark, corpus_dir, "documents"), stages.MIX)
+    docs = corpus_table(spark, corpus_dir, "documents")
+    plan = plan_mix(docs, stages.MIX, carry=("doc_id", "source"))
     return plan.select("doc.doc_id", "size", "source_size", "target", "taken", "doc.source")
 
 

@@ -90,6 +90,14 @@ def test_odd_rows_meet_their_targets_whatever_their_order_and_the_limits(spark,
         assert all(word in range(row["size"]) and count <= 2 for word, count in uses.items())
 
 
+def test_a_plan_that_leaves_the_texts_behind_takes_the_same_words(spark):
+    docs = local_frame(spark, odd_rows(), SCHEMA)
+    whole, narrow = (plan_mix(docs, MIX, carry) for carry in (None, ["doc_id"]))
+    assert narrow.select("doc.*").columns == ["doc_id"]
+    taken = [plan.select("doc.doc_id", "target", "spans").collect() for plan in (whole, narrow)]
+    assert sorted(map(repr, taken[0])) == sorted(map(repr, taken[1]))
+
+
 def test_mixed_documents_are_whole_rows_that_the_seed_chooses(spark):
     sources = ["big"] * 200 + ["small"] * 20 + ["unwanted"] * 20
     rows = [(n, f"w{n} " * 10, source, 7, 7, 7) for n, source in enumerate(sources)]
