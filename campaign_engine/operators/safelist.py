@@ -13,6 +13,8 @@ from campaign_engine.workspace import materialize_as_parquet
 # Addresses match regardless of case, but are not trimmed.
 EMAIL_KEY = "upper(email_address)"
 
+_BEST_SCORE_FIRST = "predicted_score DESC, customer_id"
+
 
 def current_addresses(safelist: DataFrame) -> DataFrame:
     """The distinct `email_key`s of the newest snapshot."""
@@ -24,6 +26,7 @@ def with_email_status(customers: DataFrame, orders: DataFrame, safelist: DataFra
 
     A customer is emailable if an address that they ordered with is in the newest snapshot; the
     one used last is chosen. One who was only in earlier snapshots has unsubscribed.
+    `is_repeat_mailbox` marks all but the best-scoring of the customers who share an address.
     """
     used = materialize_as_parquet(
         orders.groupBy("email_address", *named(customer_id="enterprise_id"))
@@ -41,9 +44,17 @@ def with_email_status(customers: DataFrame, orders: DataFrame, safelist: DataFra
     status = first_match(
         [("is_current", "'emailable'"), ("NOT is_current", "'unsubscribed'")], "'never_listed'"
     )
-    return customers.join(best, "customer_id", "left").select(
-        *customers.columns,
-        *named(email_status=status, email_address="if(is_current, email_address, NULL)"),
+    addressed = materialize_as_parquet(
+        customers.join(best, "customer_id", "left").select(
+            *customers.columns,
+            *named(email_status=status, email_address="if(is_current, email_address, NULL)"),
+        )
+    )
+    emailable = addressed.where("email_address IS NOT NULL").withColumns(exprs(email_key=EMAIL_KEY))
+    owners = first_per_key(emailable, "email_key", _BEST_SCORE_FIRST)
+    return addressed.join(owners.select("customer_id", "email_key"), "customer_id", "left").select(
+        *addressed.columns,
+        *named(is_repeat_mailbox="email_address IS NOT NULL AND email_key IS NULL"),
     )
 
 
@@ -61,7 +72,7 @@ def one_per_mailbox(customers: DataFrame, orders: DataFrame, safelist: DataFrame
     allowed = salted_join(used, current_addresses(safelist), "email_key", "left_semi")
     latest = first_per_key(allowed, "customer_id", "last_use DESC")
     addressed = customers.join(latest, "customer_id")
-    best = first_per_key(addressed, "email_key", "predicted_score DESC, customer_id")
+    best = first_per_key(addressed, "email_key", _BEST_SCORE_FIRST)
     return best.select(*customers.columns, "email_address")
 
 

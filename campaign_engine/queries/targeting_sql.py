@@ -65,7 +65,10 @@ permissions AS (
 SELECT sends.*,
     CASE WHEN usable IS NOT NULL THEN 'emailable' WHEN ever_listed THEN 'unsubscribed'
         ELSE 'never_listed' END AS email_status,
-    usable AS email_address
+    usable AS email_address,
+    usable IS NOT NULL AND row_number() OVER (
+        PARTITION BY upper(usable) ORDER BY predicted_score DESC, customer_id
+    ) > 1 AS is_repeat_mailbox
 FROM ({SEND_LIST}) sends LEFT JOIN permissions USING (customer_id)
 """
 

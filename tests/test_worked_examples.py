@@ -91,13 +91,25 @@ def test_email_status_follows_the_newest_snapshot(answer):
         order_headers=[order(key, key) for key in (1, 2, 3, 7)],
         email_safelist=[listed(1), listed(2, month=4), listed(7)],
     )
-    assert [row[-2:] for row in sorted(rows)] == [
-        ("emailable", "buyer1@mail.example"),
-        ("unsubscribed", None),
-        *[("never_listed", None)] * 4,
+    assert [row[-3:] for row in sorted(rows)] == [
+        ("emailable", "buyer1@mail.example", False),
+        ("unsubscribed", None, False),
+        *[("never_listed", None, False)] * 4,
     ]
 
 
+def test_a_shared_mailbox_is_a_repeat_for_all_but_its_best_customer(answer):
+    shared = {3: "BUYER2@mail.example", 5: "buyer2@mail.example"}
+    orders = [order(key, key, email_address=address) for key, address in shared.items()]
+    rows = answer(
+        "send_list_email_status",
+        customer_signals=one_per_decile(),
+        order_headers=[order(2, 2), order(4, 4), *orders],
+        email_safelist=[listed(2), listed(4)],
+    )
+    assert [row[-1] for row in sorted(rows)] == [False, False, True, False, True, False]
+
+
 def test_each_buyer_of_a_window_has_one_origin(answer):
     rows = answer(
         "campaign_buyer_origins",
