@@ -45,6 +45,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made for itself removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, which means the same to libraries that do not know Spark's defaults."""
     system, location = _resolve(spark, path)

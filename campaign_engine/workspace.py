@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.errors import ConfigurationError
+from campaign_engine.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +41,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_parquet(frame: DataFrame) -> DataFrame:
-    """`materialize` for one row per customer: slower to write, but much faster to scan again."""
+    """`materialize` for one row per customer: slower to write, but much faster to scan again.
+
+    The copy gets a new folder of its own, which is removed when the application ends.
+    """
     spark, folder = frame.sparkSession, run_folder(frame.sparkSession, "intermediate")
     frame.write.parquet(folder)
+    filesystem.delete_on_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -20,7 +20,7 @@ from campaign_engine.frames import collect_small, local_frame
 from campaign_engine.functions.sql import named
 from campaign_engine.model import Bounds
 from campaign_engine.operators.scoring import with_scores
-from campaign_engine.sources import change_log, model_store
+from campaign_engine.sources import change_log, filesystem, model_store
 from campaign_engine.sources.change_log import ChangeLog
 from campaign_engine.sources.csv_files import read_customers, replace_csv
 from campaign_engine.sources.schemas import CUSTOMERS, TABLES, conform
@@ -28,7 +28,7 @@ from campaign_engine.sources.synthetic import TRUE_MODEL, synthetic_customers
 from campaign_engine.sources.tables import publish_table, read_table, replace_table
 from campaign_engine.sources.upload_files import read_upload_lines
 from campaign_engine.sources.warehouse import CatalogWarehouse, Warehouse
-from campaign_engine.workspace import run_folder, shared_folder
+from campaign_engine.workspace import materialize_as_parquet, run_folder, shared_folder
 from tests.support.comparing import assert_same_rows, csv_lines, rows_of
 from tests.support.failures import Interrupted, commit, failing_before
 from tests.support.warehouses import AWKWARD_TEXTS
@@ -237,6 +237,15 @@ class TestSharedFolder:
         with pytest.raises(ConfigurationError, match=r"spark\.checkpoint\.dir"):
             shared_folder(self.session("yarn"))
 
+    def test_only_an_intermediates_own_folder_goes_at_the_end(self, spark, monkeypatch):
+        session, removal = spark.newSession(), Mock(wraps=filesystem.delete_on_exit)
+        monkeypatch.setattr(filesystem, "delete_on_exit", removal)
+        stored = materialize_as_parquet(session.range(3))
+        [folder] = [call.args[1] for call in removal.call_args_list if call.args[0] is session]
+        assert folder.startswith(f"{shared_folder(spark)}/campaign_engine/intermediate-")
+        assert {file.split("/")[-2] for file in stored.inputFiles()} == {folder.split("/")[-1]}
+        assert stored.count() == 3
+
 
 def test_a_frame_that_is_not_small_is_refused_rather_than_cut(spark):
     with pytest.raises(InputError, match="at most 2 models"):
