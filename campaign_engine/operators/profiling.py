@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campaign_engine.columns import BASE_SCORE, SIGNAL_COLUMNS
 from campaign_engine.functions.numeric import clip, finite_or_null, is_finite
-from campaign_engine.functions.sql import as_rows, exprs, literal, named
+from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.operators.quantiles import exact_quantiles, value_counts
 from campaign_engine.workspace import materialize
 
@@ -20,26 +20,34 @@ _PSEUDO_COUNT = 0.5
 
 
 def describe(rows: DataFrame, columns: Sequence[str] = SIGNAL_COLUMNS) -> DataFrame:
-    """Count, moments, range and exact quartiles of each column over its finite values."""
+    """Count, moments, range and exact quartiles of each column over its finite values.
 
-    def moments(column: str) -> dict[str, str]:
-        value = finite_or_null(column)
-        return {
-            "column_name": literal(column),
-            "n_values": f"count({value})",
-            "n_missing": f"count(*) - count({value})",
-            "mean_value": f"avg({value})",
-            "std_value": f"stddev_samp({value})",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-        }
-
-    quartiles = exact_quantiles(materialize(value_counts(rows, columns)), (0.25, 0.5, 0.75))
+    The columns are read once; everything but the number of rows comes from their value counts.
+    """
+    counts = materialize(value_counts(rows, columns))
+    ranges = counts.groupBy("column_name").agg(
+        *named(
+            n_values="sum(n)",
+            # Rounding must not move the mean of a constant column, which would give it a spread.
+            mean_value="least(greatest(sum(n * value) / sum(n), min(value)), max(value))",
+            min_value="min(value)",
+            max_value="max(value)",
+        )
+    )
+    moments = (
+        counts.join(F.broadcast(ranges), "column_name")
+        .groupBy(*ranges.columns)
+        .agg(*named(std_value="sqrt(try_divide(sum(n * pow(value - mean_value, 2)), sum(n) - 1))"))
+    )
     return (
-        rows.selectExpr(as_rows(map(moments, columns)))
-        .join(F.broadcast(quartiles), "column_name", "left")
+        rows.selectExpr("count(*) AS n_rows")
+        .withColumns(exprs(column_name=f"explode({literal(list(columns))})"))
+        .join(F.broadcast(moments), "column_name", "left")
+        .join(F.broadcast(exact_quantiles(counts, (0.25, 0.5, 0.75))), "column_name", "left")
         .select(
-            *("column_name", "n_values", "n_missing", "mean_value", "std_value", "min_value"),
+            "column_name",
+            *named(n_values="coalesce(n_values, 0)", n_missing="n_rows - coalesce(n_values, 0)"),
+            *("mean_value", "std_value", "min_value"),
             *named(p25="quantiles[0]", p50="quantiles[1]", p75="quantiles[2]"),
             "max_value",
         )

@@ -34,6 +34,11 @@ def test_order_exclusions_read_only_their_columns_and_filter_in_the_scan(spark,
     assert not re.search("agent_note|quantity", plan)
 
 
+def test_a_profile_reads_no_column_again_after_counting_values(spark, awkward, plan_of):
+    plan = plan_of(QUERIES["feature_describe"](spark, awkward.location))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<>"]
+
+
 def test_a_customers_records_are_cut_to_one_per_task_before_the_shuffle(awkward, plan_of):
     assert "row_number(), 1, Partial" in plan_of(latest_contacts(awkward["contact_records"]))
 

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from campaign_engine.columns import BASE_SCORE, FEATURES, OUTCOME
+from campaign_engine.frames import local_frame
+from campaign_engine.operators.profiling import describe
 from campaign_engine.plans.email_campaign import run_email_campaign
 from campaign_engine.plans.scoring import export_segments
 from campaign_engine.queries.campaigns_sql import CAMPAIGN_FEATURE_HISTORY
@@ -236,3 +238,15 @@ def test_segments_have_fixed_paths_and_an_emptied_one_is_gone(spark, tmp_path):
     assert [(row["Customer ID"], row["Converted"]) for row in rows] == [
         (str(key), "0") for key in range(7, 11)
     ]
+
+
+def test_profiles_of_far_off_constant_lone_and_missing_values(spark):
+    columns = ("far_off", "constant", "lone", "missing")
+    values = [(1e9 - 1, 0.1, 5.0, None), (1e9, 0.1, None, np.nan), (1e9 + 1, 0.1, np.inf, None)]
+    frame = local_frame(spark, values, ", ".join(f"{name} double" for name in columns))
+    assert {row[0]: row[1:5] for row in describe(frame, columns).collect()} == {
+        "far_off": (3, 0, 1e9, 1.0),
+        "constant": (3, 0, 0.1, 0.0),
+        "lone": (1, 2, 5.0, None),
+        "missing": (0, 3, None, None),
+    }
