@@ -7,7 +7,8 @@
 4. Only the nodes left in a pair fetch their texts, and the tile verifies those pairs exactly.
 
 Pairs never leave their tile. It returns each node's number of links and one edge of a spanning
-forest, so a thousand near copies cost thousands of rows, not half a million.
+forest, so a thousand near copies cost thousands of rows, not half a million. Most texts have no
+partner at all; Bloom filters of bounded size keep them out of the shuffles (see `key_filter`).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.llm.expressions import WORD
+from campaign_engine.llm.key_filter import screen
 from campaign_engine.llm.minhash import Similarity, Sketches, exact_jaccard, least_connected
 from campaign_engine.llm.ragged import nest, offsets_of, portions, ranges, unnest
 from campaign_engine.llm.workers import prepare_workers
@@ -74,9 +76,13 @@ def drop_near_duplicates(
     """One unchanged row of each of the `similarity_classes`: that with the least `doc_id`."""
     classes = _classes(docs, _sketched(docs, similarity), similarity, blocks)
     rows = docs.select(*named(doc="struct(*)", fingerprint=_FINGERPRINT))
-    judged = join_lookup(rows, classes.drop("class_size", "n_links"), "fingerprint", "left")
-    firsts = judged.where("is_kept AND doc.doc_id <=> class_id").dropDuplicates(["fingerprint"])
-    return judged.where("is_kept IS NULL").union(firsts).select("doc.*")
+    grouped, alone = screen(rows, classes, "fingerprint")
+    firsts = (
+        grouped.groupBy("fingerprint")
+        .agg(*named(doc="min_by(doc, struct(doc.doc_id IS NULL, doc.doc_id))"))
+        .join(classes.where("NOT is_kept"), "fingerprint", "left_anti")
+    )
+    return alone.unionByName(firsts).select("doc.*")
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,7 +161,7 @@ def _tiles(nodes: DataFrame, blocks: Blocks) -> DataFrame:
     )
     # Blocks are packed before they are copied to their tiles, which keeps the rows few.
     return (
-        join_lookup(entries.drop("n_bytes"), shared, "bucket")
+        join_lookup(screen(entries.drop("n_bytes"), shared, "bucket").possible, shared, "bucket")
         .withColumns(exprs(block="pmod(xxhash64(node), n_blocks)"))
         .join(nodes.select("node", "bands", "minhash"), "node")
         .groupBy("bucket", "band", "block", "n_blocks")
@@ -171,17 +177,15 @@ def _with_texts(suspects: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataF
     """The tiles again, cut down to the suspects, who now bring their texts."""
     places = f"collect_list(struct({', '.join(_TILE)}, block))"
     wanted = materialize(
-        suspects.groupBy("node").agg(*named(places=places)).join(nodes, "node").drop("first_id")
-    )
-    texts = join_lookup(
-        docs.select(*named(fingerprint=_FINGERPRINT, text="string(text)")),
-        wanted.select("fingerprint"),
-        "fingerprint",
-        "left_semi",
-        copies_matter=False,
+        suspects.groupBy("node")
+        .agg(*named(places=places))
+        .join(screen(nodes.drop("first_id", "n_bytes"), suspects, "node").possible, "node")
     )
+    texts = docs.select(*named(fingerprint=_FINGERPRINT, text="string(text)"))
+    # Copies collapse before the shuffle, and the join uses the partitions that this leaves.
+    distinct = screen(texts, wanted, "fingerprint").possible.dropDuplicates(["fingerprint"])
     return (
-        wanted.join(texts.dropDuplicates(["fingerprint"]), "fingerprint")
+        distinct.join(wanted, "fingerprint")
         .selectExpr("node", "bands", "minhash", "copies", "text", "inline(places)")
         .groupBy(*_TILE)
         .agg(*named(members="collect_list(struct(node, block, bands, minhash, copies, text))"))

@@ -53,3 +53,16 @@ def plan_of(frame):
 
 def runs_python(frame):
     return bool(re.search("Python|Pandas|Arrow", plan_of(frame)))
+
+
+def shuffled_columns(frame):
+    """The schema, as text, of each shuffle in the plan of a frame that has not run yet."""
+    pending, schemas = [frame._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.initialPlan())
+        elif node.nodeName() == "Exchange":
+            schemas.append(node.schema().catalogString())
+    return schemas

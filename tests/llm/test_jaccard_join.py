@@ -12,7 +12,7 @@ from campaign_engine.frames import local_frame
 from campaign_engine.llm import queries
 from campaign_engine.llm.jaccard_join import Blocks, drop_near_duplicates, similarity_classes
 from campaign_engine.llm.minhash import Similarity, exact_jaccard
-from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.llm.support import ODD_TEXTS, documents, prose, shuffled_columns, words_of
 
 SCHEMA = "doc_id long, text string, fingerprint int, doc int, class_id int"
 
@@ -96,19 +96,23 @@ def test_split_buckets_lose_and_repeat_no_link(strained_spark):
     assert Counter(map(tuple, classes.collect())) == Counter(brute_force(rows))
 
 
-def test_one_unchanged_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_one_unchanged_row_of_each_class_stays(request, session):
     rows = odd_rows()
-    docs = local_frame(spark, [(*row, 7, 7, 7) for row in rows], SCHEMA)
+    docs = local_frame(request.getfixturevalue(session), [(*row, 7, 7, 7) for row in rows], SCHEMA)
     firsts = {
         (*row, 7, 7, 7)
         for row, (doc_id, class_id, *_) in zip(rows, brute_force(rows), strict=True)
         if doc_id == class_id
     }
-    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(firsts)
+    kept = drop_near_duplicates(docs)
+    assert len([columns for columns in shuffled_columns(kept) if "text" in columns]) == 1
+    assert Counter(map(tuple, kept.collect())) == Counter(firsts)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert similarity_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [similarity_classes, drop_near_duplicates])
+def test_an_empty_table_stays_empty(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_the_report_equals_brute_force(spark, sample_dir, sample_docs):
