@@ -21,7 +21,7 @@ from campaign_engine.functions.sql import exprs, first_match, literal, named, qu
 from campaign_engine.llm.expressions import WORD, non_null_key
 from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over, running_totals, slice_by_range
-from campaign_engine.workspace import materialize
+from campaign_engine.workspace import materialize, materialize_as_parquet
 
 # Blocks shrink until the shards of every source get about this many, which keeps the rounding of
 # quotas within about one percent of any target.
@@ -66,7 +66,8 @@ def plan_mix(docs: DataFrame, mix: Mix, carry: Sequence[str] | None = None) -> D
     ranges taken, once per pass; and their total, `taken`. A target stops at `max_passes` times its
     source's size, and the excess goes to the other sources by weight.
 
-    `carry` narrows `doc` to the named columns. Without `text` among them, no text is shuffled.
+    `carry` narrows `doc` to the named columns. Without `text` among them, each text is read once
+    and none is shuffled.
 
     A null text has size 0 and gives nothing. Null is a source like any other, and null ids and
     repeated rows are documents like any other. Tied quotients go to the earlier source or shard.
@@ -161,6 +162,8 @@ def _sharded(docs: DataFrame, mix: Mix, carry: Sequence[str] | None) -> DataFram
             draw=f"xxhash64({mix.seed}L, doc_id, text)",
         )
     )
+    if carry and "text" not in carry:
+        rows = materialize_as_parquet(rows)
     sources = rows.groupBy("source_key").agg(
         *named(n_shards=f"ceil(count(*) / {mix.shard_documents})")
     )

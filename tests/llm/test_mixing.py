@@ -94,6 +94,7 @@ def test_a_plan_that_leaves_the_texts_behind_takes_the_same_words(spark):
     docs = local_frame(spark, odd_rows(), SCHEMA)
     whole, narrow = (plan_mix(docs, MIX, carry) for carry in (None, ["doc_id"]))
     assert narrow.select("doc.*").columns == ["doc_id"]
+    assert not runs_python(whole)
     taken = [plan.select("doc.doc_id", "target", "spans").collect() for plan in (whole, narrow)]
     assert sorted(map(repr, taken[0])) == sorted(map(repr, taken[1]))
 
@@ -128,6 +129,7 @@ def test_impossible_settings_are_refused():
 def test_the_report_is_native_and_meets_the_targets(spark, sample_dir, sample_docs):
     report = queries.source_mix(spark, sample_dir)
     assert not runs_python(report)
+    assert report.inputFiles() and not any("documents" in file for file in report.inputFiles())
     rows = report.toArrow().to_pylist()
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_docs)
     assert_meets_targets(rows, [sample_docs[row["doc_id"]]["source"] for row in rows])
