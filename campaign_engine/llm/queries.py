@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.functions.sql import literal, named
 from campaign_engine.llm import stages
+from campaign_engine.llm.byte_bpe import ByteVocabulary, encode_and_decode
 from campaign_engine.llm.chat import audit_windows, format_conversations
+from campaign_engine.llm.importance import Draw, Features, fit_importance, rank_documents
 from campaign_engine.llm.jaccard_join import similarity_classes
 from campaign_engine.llm.language_id import fit_language_model, identify_languages
 from campaign_engine.llm.mixing import plan_mix
@@ -17,8 +19,10 @@ from campaign_engine.llm.token_files import read_token_files, write_token_files
 from campaign_engine.llm.toxicity import fit_toxicity_model, score_toxicity
 from campaign_engine.llm.vector_search import Search, quantize, top_k
 from campaign_engine.llm.vocabulary import Vocabulary
-from campaign_engine.workspace import run_folder
+from campaign_engine.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from campaign_engine.workspace import materialize_as_parquet, run_folder
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.7
 
@@ -124,5 +128,51 @@ def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "n_links")
 
 
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each embedding on the eight leading components, with how well those come out white.
+
+    `deviation` outgrows 64 bits at some millions of vectors and is then null; `wide_deviation` has
+    room for 38 digits.
+    """
+    embeddings = corpus_table(spark, corpus_dir, "embeddings")
+    model = fit_whitening(embeddings, n_components=8, grid=Grid(scale=1024, offset=100_000))
+    whitened = materialize_as_parquet(
+        whiten(embeddings, model).select("vec_id", "deviation", "whitened")
+    )
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened)").select(
+        "vec_id",
+        *named(
+            component="pos + 1",
+            n=f"{model.centre.n}L",
+            deviation="try_cast(deviation AS bigint)",
+            whitened="col",
+            explained=f"double({literal(model.explained.tolist())}[pos])",
+            identity_error=literal(identity_error(whitened)),
+            wide_deviation="deviation",
+        ),
+    )
+
+
+def importance_ranks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if the draw of 10% takes it."""
+    docs, target = (corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    model = fit_importance(docs, target, Features(max_words=1, n_buckets=10_000))
+    ranked = rank_documents(docs, model, Draw(percent=10, min_words=20, seed=2024))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def byte_bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of them and of their decoding."""
+    docs = corpus_table(spark, corpus_dir, "documents")
+    return encode_and_decode(docs, ByteVocabulary.load(RANK_FILE)).select(
+        "doc_id",
+        *named(
+            n_tokens="length(id_bytes) div 4",
+            ids_sha256="sha2(id_bytes, 256)",
+            decoded_sha256="sha2(decoded, 256)",
+        ),
+    )
+
+
 def _in_fold(fold: int, of: int) -> str:
     return f"(crc32(string(doc_id)) % {of} = {fold})"

@@ -58,3 +58,67 @@ SELECT
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+# The checksum is taken bit by bit. 3988292384 is the CRC-32 polynomial, lowest bit first.
+IMPORTANCE_RANKS = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS text_no, * FROM (
+        SELECT doc_id, text, TRUE AS is_raw FROM documents
+        UNION ALL SELECT NULL, text, FALSE FROM benchmark
+    )
+),
+words AS (
+    SELECT text_no, is_raw, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM texts
+),
+buckets AS (
+    SELECT word, n_raw, n_target, xor(4294967295, list_reduce(
+        range(bit_length(bits)),
+        lambda crc, i: xor(
+            crc >> 1, 3988292384 * xor(crc & 1, get_bit(bits, xor(i, 7)::INT)::BIGINT)
+        ),
+        4294967295
+    )) % 10000 AS bucket
+    FROM (
+        SELECT
+            word,
+            encode(word)::BIT AS bits,
+            count(*) FILTER (is_raw) AS n_raw,
+            count(*) FILTER (NOT is_raw) AS n_target
+        FROM words
+        GROUP BY word
+    )
+),
+gains AS (
+    SELECT word, floor(1000 * ln(
+        (sum(n_target) OVER same_bucket + 1)::DOUBLE * (sum(n_raw) OVER () + 10000)
+        / ((sum(n_raw) OVER same_bucket + 1)::DOUBLE * (sum(n_target) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM buckets
+    WINDOW same_bucket AS (PARTITION BY bucket)
+),
+weighed AS (
+    SELECT
+        doc_id,
+        count(word) AS n_features,
+        coalesce(sum(gain), 0)::BIGINT AS weight,
+        ('0x' || sha256(concat('2024:', doc_id))[:8])::BIGINT::DOUBLE AS h
+    FROM texts LEFT JOIN words USING (text_no) LEFT JOIN gains USING (word)
+    WHERE texts.is_raw
+    GROUP BY text_no, doc_id
+),
+scored AS (
+    SELECT * EXCLUDE (h), weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM weighed
+)
+SELECT *, CASE
+    WHEN n_features >= 20
+        AND row_number() OVER best_first <= 10 * count(*) FILTER (n_features >= 20) OVER () // 100
+    THEN row_number() OVER best_first
+END AS rank
+FROM scored
+WINDOW best_first AS (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id NULLS LAST)
+"""

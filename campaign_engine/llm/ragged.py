@@ -29,6 +29,19 @@ def nest_as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, parts)])
 
 
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of an Arrow array of strings without nulls."""
+    wide = strings.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def nest_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    parts = offsets.astype(np.int32), data
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, parts)])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """`arange(start, start + length)` for every pair, one after the other."""
     offsets = offsets_of(lengths)

@@ -9,6 +9,7 @@ from campaign_engine.sources.tables import read_parquet
 
 COLUMNS = {
     "documents": ("doc_id", "text"),
+    "benchmark": ("text",),
     "labels": ("doc_id", "toxic"),
     "embeddings": ("vec_id", "embedding"),
     "conversations": ("conv_id", "turn", "role", "text"),

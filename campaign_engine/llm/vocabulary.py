@@ -45,10 +45,7 @@ class Vocabulary:
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
         """Read a file of `folder`, by default `$TOKENIZER_DIR`. Executors need no copy of it."""
-        path = Path(folder or os.environ.get("TOKENIZER_DIR", ".")) / name
-        if not path.is_file() or path.stat().st_size > MAX_FILE_BYTES:
-            raise ConfigurationError(f"No tokenizer file of at most 64 MiB at {path}")
-        return cls(path.read_text(encoding="utf-8"))
+        return cls(read_tokenizer_file(name, folder))
 
     def broadcast(self, spark: SparkSession) -> Broadcast[Vocabulary]:
         prepare_workers(spark)
@@ -153,6 +150,14 @@ class Vocabulary:
         return by_words
 
 
+def read_tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The text of a file that is small enough to broadcast."""
+    path = Path(folder or os.environ.get("TOKENIZER_DIR", ".")) / name
+    if not path.is_file() or path.stat().st_size > MAX_FILE_BYTES:
+        raise ConfigurationError(f"No tokenizer file of at most 64 MiB at {path}")
+    return path.read_text(encoding="utf-8")
+
+
 def require_plain_bpe(definition: dict) -> None:
     """Refuse a tokenizer whose ids the trie would not reproduce."""
     model = definition["model"]
