@@ -10,8 +10,10 @@ from campaign_engine.columns import CUSTOMER_COLUMNS
 from campaign_engine.frames import run_together
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.operators import audit, uploads, upserts
+from campaign_engine.operators.joins import join_lookup
 from campaign_engine.plans.stages import Stages
 from campaign_engine.sources.change_log import ChangeLog
+from campaign_engine.sources.keyed_state import KEYS_PER_SCAN, KeyedState, only_values
 from campaign_engine.sources.schemas import CONTACT, CUSTOMERS
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
@@ -25,45 +27,81 @@ class UploadStore:
 
     A line is known by its file and number. Delivered again, it is skipped unless it is both newer
     and different, and then it supersedes the stored one.
+
+    A load costs what its own files cost. `files` records which loads stored lines of each file, so
+    a new file opens no stored line at all. One that was delivered before opens only its own loads,
+    whose lines are sorted by file, and its name is pushed into that scan.
     """
 
     _DIGEST = {"text_digest": "string"}
+    _FILES = {"file_name": "string", "load": "int"}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         valid, rejected = uploads.VALID_LINES | self._DIGEST, uploads.REJECTED_LINES | self._DIGEST
         self.loaded = ChangeLog(spark, f"{folder}/loaded", valid)
         self.quarantine = ChangeLog(spark, f"{folder}/quarantine", rejected)
+        self.files = KeyedState(spark, f"{folder}/files", self._FILES, key="file_name")
         self.report_path = f"{folder}/load_report"
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Add the lines that are new or changed, and return the report on their files."""
         digested = lines.distinct().withColumns(exprs(text_digest="md5(line_text)"))
         parsed = materialize(uploads.parse_lines(digested))
-        stored = self._latest().select(
+        stored = self._latest_of(parsed).select(
             *uploads.LINE, *named(stored_at="exported_at", stored_digest="text_digest")
         )
         changes = materialize(
-            parsed.join(stored, uploads.LINE, "left").where(
-                "stored_at IS NULL OR (exported_at > stored_at AND text_digest != stored_digest)"
-            )
+            parsed.join(stored, uploads.LINE, "left")
+            .where("stored_at IS NULL OR (exported_at > stored_at AND text_digest != stored_digest)")
+            .repartitionByRange(*uploads.LINE)
+            .sortWithinPartitions(*uploads.LINE)
         )
+        number = self._n_loads()
         *_, report = run_together(
             self.spark,
-            partial(self.loaded.write, changes.where(uploads.IS_VALID)),
-            partial(self.quarantine.write, changes.where(f"NOT {uploads.IS_VALID}")),
+            partial(self.loaded.write, changes.where(uploads.IS_VALID), number),
+            partial(self.quarantine.write, changes.where(f"NOT {uploads.IS_VALID}"), number),
             partial(replace_table, uploads.load_report(lines, parsed), self.report_path),
         )
+        self._record_files()
         return report
 
-    def lines(self) -> DataFrame:
-        """All stored lines with their status; the values of rejected ones are null."""
-        return self._latest().select(*uploads.LINE, "status", *CUSTOMER_COLUMNS)
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The stored lines with their status, of all files or of each `file_name` in `files`.
 
-    def _latest(self) -> DataFrame:
-        valid = self.loaded.read().withColumns(exprs(status="'ok'"))
-        both = valid.unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return upserts.first_per_key(both, ", ".join(uploads.LINE), "exported_at DESC")
+        The values of rejected lines are null.
+        """
+        if files is None:
+            latest = _latest_lines(_together(self.loaded.read(), self.quarantine.read()))
+        else:
+            latest = self._latest_of(files)
+        return latest.select(*uploads.LINE, "status", *CUSTOMER_COLUMNS)
+
+    def _latest_of(self, files: DataFrame) -> DataFrame:
+        """A load that stopped before its files were recorded may hold lines of any of them."""
+        names = materialize(files.select("file_name").distinct())
+        recorded = self.files.lookup(names).join(names, "file_name", "left_semi")
+        loads = [load for (load,) in recorded.select("load").distinct().collect()]
+        loads += range(self.files.n_batches(), self._n_loads())
+        versions = self._lines_of_loads(*loads)
+        if not loads:
+            return versions
+        listed = [name for (name,) in names.limit(KEYS_PER_SCAN + 1).collect()]
+        if len(listed) > KEYS_PER_SCAN:
+            return _latest_lines(join_lookup(versions, names, "file_name", "left_semi"))
+        return _latest_lines(only_values(versions, "file_name", listed))
+
+    def _record_files(self) -> None:
+        for load in range(self.files.n_batches(), self._n_loads()):
+            names = self._lines_of_loads(load).select("file_name").distinct()
+            self.files.write(names.withColumns(exprs(load=str(load))), load)
+
+    def _lines_of_loads(self, *loads: int) -> DataFrame:
+        return _together(self.loaded.read_batches(*loads), self.quarantine.read_batches(*loads))
+
+    def _n_loads(self) -> int:
+        return max([*self.loaded.batches(), *self.quarantine.batches()], default=-1) + 1
 
 
 class CustomerTable:
@@ -103,7 +141,7 @@ class CustomerTable:
 
     def _merge_load(self, load: int, n_batches: int) -> None:
         dealt = exprs(batch=f"pmod(xxhash64(file_name), {n_batches:d})")
-        valid = self.uploads.loaded.read_batch(load).withColumns(dealt)
+        valid = self.uploads.loaded.read_batches(load).withColumns(dealt)
         for batch in range(n_batches):
             upsert = partial(self._upsert, valid.where(f"batch = {batch}"))
             self._applied.run(f"load-{load}-batch-{batch}-of-{n_batches}", upsert)
@@ -164,5 +202,13 @@ def audit_warehouse(warehouse: Warehouse, path: str) -> DataFrame:
     return replace_table(reduce(DataFrame.union, findings), path)
 
 
+def _together(valid: DataFrame, rejected: DataFrame) -> DataFrame:
+    return valid.withColumns(exprs(status="'ok'")).unionByName(rejected, allowMissingColumns=True)
+
+
+def _latest_lines(versions: DataFrame) -> DataFrame:
+    return upserts.first_per_key(versions, ", ".join(uploads.LINE), "exported_at DESC")
+
+
 def _write_changes(table: ChangeLog, rows: DataFrame) -> None:
     table.write(upserts.as_changes(rows), max(table.batches(), default=_STARTING_BATCH) + 1)

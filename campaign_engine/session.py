@@ -28,8 +28,11 @@ ROWS_PER_KEY = Limit("spark.campaign_engine.rowsPerKey", 200_000)
 # Models that are fitted or compared together, with their parameters broadcast.
 MODELS_PER_WAVE = Limit("spark.campaign_engine.modelsPerWave", 500)
 
-# Folders into which a new stream divides its state; 0 means one for each core of the cluster.
-STATE_PARTITIONS = Limit("spark.campaign_engine.statePartitions", 0)
+# Rows in one file of a job's stored state. The state takes more files as it grows.
+STATE_ROWS_PER_FILE = Limit("spark.campaign_engine.stateRowsPerFile", 2**19)
+
+# Keys of one batch that are pushed into a scan of the state; a larger batch joins with all of it.
+LOOKUP_KEYS = Limit("spark.campaign_engine.lookupKeys", 100_000)
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.frames import local_frame
-from campaign_engine.session import STATE_PARTITIONS
-from campaign_engine.sources import filesystem
 from campaign_engine.sources.commits import Commits
 from campaign_engine.sources.schemas import Schema, cast_to, ddl
 
 # An append-only log joins this many batches into a run, as many runs into a longer one, and so on.
 RUN_LENGTH = 16
 
-_PART = "state_part"
-
 
 class ChangeLog:
     """Numbered batches of rows that `merge` folds into the current table when it is read.
@@ -31,8 +26,7 @@ class ChangeLog:
     "newest row per key", "earliest date" and "sum" do. Without one, rows are only ever appended.
     They are compacted in ever longer runs, so a row is rewritten a logarithmic number of times.
 
-    With `partition_by`, an expression, rows are stored in folders by its hash, and a batch can read
-    just the folders of its own keys.
+    A log is read whole or by batch. To look rows up by key, use `KeyedState`.
     """
 
     def __init__(
@@ -42,14 +36,11 @@ class ChangeLog:
         schema: Schema,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 32,
-        partition_by: str | None = None,
     ):
         self.spark = spark
         self._schema = schema
         self._merge = merge
         self._snapshot_every = snapshot_every
-        self._partition_by = partition_by
-        self._path = path
         self._runs = Commits(spark, f"{path}/runs")
         self._changes = Commits(spark, f"{path}/changes")
         self._snapshots = Commits(spark, f"{path}/snapshots")
@@ -75,22 +66,14 @@ class ChangeLog:
         """The current table."""
         return self._merge(self.entries()) if self._merge else self.entries()
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._load(self._changes.finished()[batch])
-
-    def entries(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
-        """The unmerged rows. With `before`, a retried batch sees what its first attempt saw.
+    def read_batches(self, *batches: int) -> DataFrame:
+        """The rows that these batches added. One that was never finished added none."""
+        finished = self._changes.finished()
+        return self._load(*(finished[batch] for batch in batches if batch in finished))
 
-        With `near`, only the partitions that its rows would fall into are opened.
-        """
-        folders = self._folders(before)
-        if near is None or not folders:
-            return self._load(*folders)
-        wanted = {f"{_PART}={part}" for (part,) in near.selectExpr(self._part).distinct().collect()}
-        present = {folder: filesystem.list_names(self.spark, folder) for folder in folders}
-        return self._load(
-            *(f"{folder}/{name}" for folder in folders for name in wanted & set(present[folder]))
-        )
+    def entries(self, before: float = math.inf) -> DataFrame:
+        """The unmerged rows. With `before`, a retried batch sees what its first attempt saw."""
+        return self._load(*self._folders(before))
 
     def snapshot(self) -> str:
         """Store a table with at least one batch as plain Parquet, and return that folder."""
@@ -98,16 +81,6 @@ class ChangeLog:
         stored = self._snapshots.finished().get(latest)
         return stored or self._store(self.read(), self._snapshots, latest)
 
-    @cached_property
-    def _part(self) -> str:
-        """A row's partition. Their number is fixed when the log is first written."""
-        marker = f"{self._path}/partitions"
-        if not filesystem.count_names(self.spark, marker):
-            count = STATE_PARTITIONS.of(self.spark) or self.spark.sparkContext.defaultParallelism
-            filesystem.touch(self.spark, f"{marker}/{count}")
-        count = next(filter(str.isdigit, filesystem.list_names(self.spark, marker)))
-        return f"pmod(xxhash64({self._partition_by}), {count})"
-
     def _folders(self, before: float = math.inf, skip: int = 0) -> list[str]:
         """The fewest folders that hold the batches before `before`, less the first `skip`."""
         changes = [change for change in self._changes.finished().items() if change[0] < before]
@@ -122,16 +95,12 @@ class ChangeLog:
         return folders
 
     def _store(self, rows: DataFrame, commits: Commits, batch: int) -> str:
-        rows = cast_to(rows, self._schema)
-        if not self._partition_by:
-            return commits.add(rows.write.parquet, batch)
-        dealt = rows.selectExpr("*", f"{self._part} AS {_PART}").hint("rebalance", _PART)
-        return commits.add(dealt.write.partitionBy(_PART).parquet, batch)
+        return commits.add(cast_to(rows, self._schema).write.parquet, batch)
 
     def _load(self, *folders: str) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], ddl(self._schema))
-        return self.spark.read.schema(ddl(self._schema)).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(ddl(self._schema)).parquet(*folders)
 
 
 def _run_length(n_batches: int) -> int:

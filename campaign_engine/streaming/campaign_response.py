@@ -11,6 +11,7 @@ from campaign_engine.functions.sql import as_rows, exprs, named
 from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.operators.joins import join_lookup
 from campaign_engine.sources.change_log import ChangeLog
+from campaign_engine.sources.keyed_state import KeyedState
 from campaign_engine.streaming.job import ORDER_FACTS, StreamJob
 from campaign_engine.workspace import materialize
 
@@ -41,13 +42,13 @@ class ResponseTracking(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, audiences: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
         self.calendar = CampaignCalendar(calendar)
-        by_campaign = partial(ChangeLog, spark, partition_by="campaign_id")
+        by_campaign = partial(KeyedState, spark, key="campaign_id")
         self.members = by_campaign(f"{folder}/members", MEMBERS)
         stored = materialize(self.members.read().select("campaign_id").distinct())
         members = audiences.select(*MEMBERS)
         added = join_lookup(members, stored, "campaign_id", "left_anti", copies_matter=False)
-        self.members.write(added.dropDuplicates(MEMBER))
-        self.first_days = by_campaign(f"{folder}/first_days", FIRST_DAYS, _first_days)
+        self.members.write(added.dropDuplicates(MEMBER), self.members.n_batches())
+        self.first_days = by_campaign(f"{folder}/first_days", FIRST_DAYS, merge=_first_days)
         self.daily = ChangeLog(spark, f"{folder}/daily", DAILY_RESPONSE, _add_up)
 
     def events(self, orders: DataFrame) -> DataFrame:
@@ -59,9 +60,9 @@ class ResponseTracking(StreamJob):
             .groupBy(*MEMBER, "order_day")
             .agg(*named(n_orders="count(*)", revenue=money_sum("order_value")))
         )
-        new = materialize(bought.join(self.members.entries(near=bought), MEMBER))
+        new = materialize(bought.join(self.members.lookup(bought), MEMBER))
         self.first_days.write(_first_days(new), batch)
-        moves = _first_day_moves(self.first_days.entries(before=batch, near=new), new)
+        moves = _first_day_moves(self.first_days.lookup(new, before=batch), new)
         self.daily.write(_add_up(new.unionByName(moves, allowMissingColumns=True)), batch)
 
     def read(self) -> DataFrame:

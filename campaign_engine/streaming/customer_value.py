@@ -6,20 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campaign_engine.frames import run_together
 from campaign_engine.functions.order_rules import (
     IS_CANCELLATION,
     ORDER_VALUE,
     DormancyRules,
     money_sum,
 )
-from campaign_engine.functions.sql import exprs, named
+from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over
-from campaign_engine.sources.change_log import ChangeLog
-from campaign_engine.streaming.job import ORDER_FACTS, StreamJob
+from campaign_engine.sources.keyed_state import KeyedState
+from campaign_engine.streaming.job import ORDER_FACTS, StreamJob, entries_of_customers
 from campaign_engine.workspace import materialize
 
-# A cancellation is a row with nothing but its order's id.
 LEDGER = {
     "order_id": "bigint",
     "enterprise_id": "bigint",
@@ -36,20 +36,22 @@ CUSTOMER_VALUES = {
     "restates": "boolean",
 }
 
+# In the stream of events, a cancellation is a row with nothing but its order's id.
 _IS_ORDER = "enterprise_id IS NOT NULL"
 
-# Orders of the same hours have neighbouring ids, so a batch touches few of these ranges.
-_ORDER_RANGE = "shiftright(order_id, 20)"
+# Orders of the same hour have neighbouring ids, so 32 of them share a key and a page.
+_NEIGHBOURING_ORDERS = "shiftright(order_id, 5)"
 
 
 class CustomerValueUpkeep(StreamJob):
     """Adds new orders to each customer's totals, and takes cancelled ones off.
 
-    Cancelling the latest order moves the last order date back, which no running total can do, so
-    only then is a customer restated from the ledger. A guest account hardly ever is.
+    Cancelling the latest order moves the last order date back, which no running total can do. Only
+    then, and only if the batch brings no later order, is a customer restated from their history.
+    A guest account, which orders in every batch, hardly ever is.
 
-    The ledger is kept twice, by order id and by customer, so that either question reads only the
-    partitions that the batch touches.
+    Orders are kept twice, in the `ledger` by order id and in `histories` by customer. Every read of
+    the state is a lookup of the batch's own orders or customers.
     """
 
     tables = {
@@ -60,12 +62,12 @@ class CustomerValueUpkeep(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DormancyRules):
         super().__init__(spark, folder)
         self.rules = rules
-        by_order = partial(ChangeLog, spark, partition_by=_ORDER_RANGE)
-        by_customer = partial(ChangeLog, spark, partition_by="enterprise_id")
+        by_order = partial(KeyedState, spark, key=_NEIGHBOURING_ORDERS)
+        by_customer = partial(KeyedState, spark, key="enterprise_id")
         self.ledger = by_order(f"{folder}/ledger", LEDGER)
         self.cancelled = by_order(f"{folder}/cancelled", {"order_id": "bigint"})
         self.histories = by_customer(f"{folder}/histories", LEDGER)
-        self.values = by_customer(f"{folder}/customers", CUSTOMER_VALUES, _since_restatement)
+        self.values = by_customer(f"{folder}/customers", CUSTOMER_VALUES, merge=_since_restatement)
 
     def events(self, orders: DataFrame, adjustments: DataFrame) -> DataFrame:
         placed = orders.where(_IS_ORDER).select(
@@ -75,43 +77,61 @@ class CustomerValueUpkeep(StreamJob):
         return placed.unionByName(cancelled.dropna(), allowMissingColumns=True)
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        new = self.ledger.write(events, batch)
-        orders = self.histories.write(new.where(_IS_ORDER), batch)
-        notices = new.where(f"NOT {_IS_ORDER}").select("order_id").distinct()
-        known = self.cancelled.entries(before=batch, near=notices)
-        newly_cancelled = self.cancelled.write(notices.join(known, "order_id", "left_anti"), batch)
-
-        earlier = self.ledger.entries(before=batch, near=newly_cancelled).where(_IS_ORDER)
-        lost = _losses(earlier.join(newly_cancelled, "order_id", "left_semi"))
-        reversals = _reversals(lost, self.values.entries(before=batch, near=lost))
-        restated = reversals.where("restates").select("enterprise_id", "restates")
-        histories = join_lookup(
-            self.histories.entries(before=batch, near=restated), restated, "enterprise_id"
+        orders, _, lost = run_together(
+            self.spark,
+            partial(self.ledger.write, events.where(_IS_ORDER), batch),
+            partial(self.histories.write, events.where(_IS_ORDER), batch),
+            partial(self._cancel, events.where(f"NOT {_IS_ORDER}"), batch),
         )
-        counted = orders.unionByName(histories, allowMissingColumns=True)
-        totals = _totals(counted, self.cancelled.entries(before=batch + 1, near=counted))
-        entries = totals.unionByName(reversals.where("NOT restates"), allowMissingColumns=True)
+        entries = materialize(self._totals(orders, batch, restates=False))
+        if not lost.isEmpty():
+            corrections = self._corrections(lost, entries, batch)
+            entries = entries.unionByName(corrections, allowMissingColumns=True)
         self.values.write(entries.withColumns(exprs(batch=str(batch))), batch)
 
     def read(self) -> DataFrame:
-        values = self.values.read().drop("batch", "restates")
-        return values.withColumns(exprs(status=self.rules.status()))
+        return self._with_status(self.values.entries())
 
+    def read_for(self, customers: DataFrame) -> DataFrame:
+        """The rows of `read` for some `enterprise_id`s, at a cost that follows their number."""
+        return self._with_status(entries_of_customers(self.values, customers))
 
-def _totals(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
-    return (
-        orders.join(cancelled.withColumns(exprs(cancelled="TRUE")), "order_id", "left")
-        .groupBy("enterprise_id")
-        .agg(
-            *named(
-                n_orders="count_if(cancelled IS NULL)",
-                n_cancelled="count(cancelled)",
-                lifetime_value=money_sum("if(cancelled, NULL, order_value)"),
-                last_order_date="max(if(cancelled, NULL, order_date))",
-                restates="count(restates) > 0",
+    def _with_status(self, entries: DataFrame) -> DataFrame:
+        values = _since_restatement(entries).drop("batch", "restates")
+        return values.withColumns(exprs(status=self.rules.status()))
+
+    def _cancel(self, notices: DataFrame, batch: int) -> DataFrame:
+        """Record the cancellations that are news, and return what they take off earlier batches."""
+        ids = notices.select("order_id").distinct()
+        known = self.cancelled.lookup(ids, before=batch)
+        news = self.cancelled.write(ids.join(known, "order_id", "left_anti"), batch)
+        return _losses(self.ledger.lookup(news, before=batch).join(news, "order_id", "left_semi"))
+
+    def _corrections(self, lost: DataFrame, added: DataFrame, batch: int) -> DataFrame:
+        """For each customer with a loss: that loss, or else all their earlier orders recounted."""
+        entries = entries_of_customers(self.values, lost, before=batch)
+        reversals = _reversals(lost, _since_restatement(entries), added)
+        restated = reversals.where("restates").select("enterprise_id")
+        histories = self.histories.lookup(restated, before=batch)
+        orders = materialize(join_lookup(histories, restated, "enterprise_id"))
+        recounted = self._totals(orders, batch, restates=True)
+        return recounted.unionByName(reversals.where("NOT restates"), allowMissingColumns=True)
+
+    def _totals(self, orders: DataFrame, batch: int, restates: bool) -> DataFrame:
+        cancelled = self.cancelled.lookup(orders, before=batch + 1)
+        return (
+            orders.join(cancelled.withColumns(exprs(cancelled="TRUE")), "order_id", "left")
+            .groupBy("enterprise_id")
+            .agg(
+                *named(
+                    n_orders="count_if(cancelled IS NULL)",
+                    n_cancelled="count(cancelled)",
+                    lifetime_value=money_sum("if(cancelled, NULL, order_value)"),
+                    last_order_date="max(if(cancelled, NULL, order_date))",
+                    restates=literal(restates),
+                )
             )
         )
-    )
 
 
 def _losses(revoked_orders: DataFrame) -> DataFrame:
@@ -128,18 +148,20 @@ def _losses(revoked_orders: DataFrame) -> DataFrame:
     )
 
 
-def _reversals(lost: DataFrame, entries: DataFrame) -> DataFrame:
-    """The losses, and whether the customer's latest order is among them."""
-    standing = _since_restatement(entries.join(lost, "enterprise_id", "left_semi"))
+def _reversals(lost: DataFrame, standing: DataFrame, added: DataFrame) -> DataFrame:
+    """The losses, and whether they take the customer's latest order with no new one after it."""
+    restates = "latest_lost = last_order_date AND coalesce(latest_added < latest_lost, TRUE)"
+    newest = added.select("enterprise_id", *named(latest_added="last_order_date"))
     return materialize(
         lost.join(standing.select("enterprise_id", "last_order_date"), "enterprise_id")
-        .withColumns(exprs(restates="coalesce(latest_lost = last_order_date, FALSE)"))
-        .drop("latest_lost", "last_order_date")
+        .join(newest, "enterprise_id", "left")
+        .withColumns(exprs(restates=f"coalesce({restates}, FALSE)"))
+        .drop("latest_lost", "latest_added", "last_order_date")
     )
 
 
 def _since_restatement(entries: DataFrame) -> DataFrame:
-    """Add up each customer's entries, at most two per batch, from their last restatement on."""
+    """Add up each customer's entries, at most two per run, from their last restatement on."""
     restated_in = f"max(if(restates, batch, -1)) {over(['enterprise_id'])}"
     return (
         entries.withColumns(exprs(restated_in=restated_in))
@@ -152,7 +174,7 @@ def _since_restatement(entries: DataFrame) -> DataFrame:
                 lifetime_value=money_sum("lifetime_value"),
                 last_order_date="max(last_order_date)",
                 batch="max(batch)",
-                restates="TRUE",
+                restates="bool_or(restates)",
             )
         )
     )

@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from campaign_engine.sources.keyed_state import KeyedState
 from campaign_engine.sources.schemas import TABLES, conform, ddl
 from campaign_engine.sources.tables import read_parquet
 from campaign_engine.sources.warehouse import Warehouse
@@ -56,6 +57,14 @@ class StreamJob(ABC):
         return self.read()
 
 
+def entries_of_customers(
+    state: KeyedState, customers: DataFrame, before: int | None = None
+) -> DataFrame:
+    """What a state keyed by `enterprise_id` holds on just these customers."""
+    ids = customers.selectExpr("bigint(enterprise_id) AS enterprise_id").distinct()
+    return state.lookup(ids, before).join(ids, "enterprise_id", "left_semi")
+
+
 def watch_folder(
     spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:

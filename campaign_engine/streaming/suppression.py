@@ -14,9 +14,9 @@ from campaign_engine.operators.suppression_history import (
     first_sightings,
     load_events,
 )
-from campaign_engine.sources.change_log import ChangeLog
+from campaign_engine.sources.keyed_state import KeyedState
 from campaign_engine.sources.schemas import TABLES
-from campaign_engine.streaming.job import StreamJob
+from campaign_engine.streaming.job import StreamJob, entries_of_customers
 
 SUPPRESSED = {"enterprise_id": "bigint", "suppressed_since": "timestamp_ntz"}
 FIRST_RESIDENTS = {
@@ -31,7 +31,8 @@ class SuppressionUpkeep(StreamJob):
     """Remembers only the first residents of each address.
 
     Anyone's late row can move their dates or overtake them, so they are dated again with every
-    row at their address. Everyone else's date moves only with a row of their own.
+    row at their address. Everyone else's date moves only with a row of their own. So a batch needs
+    at most four stored rows for each of its addresses, and looks up only those.
     """
 
     tables = {
@@ -44,14 +45,11 @@ class SuppressionUpkeep(StreamJob):
     ):
         super().__init__(spark, folder)
         self.rules = rules
-        self.residents = ChangeLog(
-            spark,
-            f"{folder}/residents",
-            FIRST_RESIDENTS,
-            partial(first_residents, rules=rules),
-            partition_by="address",
+        first = partial(first_residents, rules=rules)
+        self.residents = KeyedState(spark, f"{folder}/residents", FIRST_RESIDENTS, "address", first)
+        self.suppressed = KeyedState(
+            spark, f"{folder}/suppressed", SUPPRESSED, "enterprise_id", earliest_dates
         )
-        self.suppressed = ChangeLog(spark, f"{folder}/suppressed", SUPPRESSED, earliest_dates)
 
     def events(self, contacts: DataFrame, orders: DataFrame) -> DataFrame:
         return load_events(contacts, orders, self.rules)
@@ -59,7 +57,7 @@ class SuppressionUpkeep(StreamJob):
     def apply(self, events: DataFrame, batch: int) -> None:
         sightings = first_sightings(events)
         addresses = sightings.select("address").dropna().distinct()
-        nearby = self.residents.entries(before=batch, near=addresses)
+        nearby = self.residents.lookup(addresses, before=batch)
         remembered = nearby.join(addresses, "address", "left_semi")
         known = sightings.unionByName(remembered.drop("crowded_since"), allowMissingColumns=True)
         residents = self.residents.write(first_residents(known, self.rules), batch)
@@ -67,3 +65,7 @@ class SuppressionUpkeep(StreamJob):
 
     def read(self) -> DataFrame:
         return self.suppressed.read()
+
+    def read_for(self, customers: DataFrame) -> DataFrame:
+        """The rows of `read` for some `enterprise_id`s: a last check of a list before it is sent."""
+        return earliest_dates(entries_of_customers(self.suppressed, customers))

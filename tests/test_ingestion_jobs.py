@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 
 from campaign_engine.columns import BASE_SCORE
+from campaign_engine.plans import ingestion
 from campaign_engine.plans.ingestion import ContactTable, CustomerTable, UploadStore
 from tests.support.comparing import rows_of
 from tests.support.failures import Interrupted, commit, failing_before
+from tests.support.scans import rows_decoded
 from tests.support.warehouses import contact, customer, frame_of, upload
 
 
@@ -47,6 +49,48 @@ def test_a_newer_delivery_adds_only_its_changed_lines_which_supersede(spark, tmp
     assert sorted(rows_of(stored)) == [(1, "ok", 1), (2, "ok", 2)]
 
 
+def test_a_load_reads_only_the_stored_lines_of_its_own_files(spark, tmp_path, monkeypatch):
+    def delivery(day, n_files, lines_per_file, prefix="bulk"):
+        return spark.range(n_files * lines_per_file).selectExpr(
+            f"concat('{prefix}', id % {n_files}) AS file_name",
+            f"int(id div {n_files}) + 1 AS line_no",
+            f"TIMESTAMP_NTZ '2026-05-0{day}' AS exported_at",
+            f"concat(id div {n_files}, ',1.0,0,0,0,0,0,,,,,,') AS line_text",
+        )
+
+    store, ranked, latest_lines = UploadStore(spark, str(tmp_path)), [], ingestion._latest_lines
+
+    def watched(versions):
+        if any(str(tmp_path) in path for path in versions.inputFiles()):
+            ranked.append(versions)
+        return latest_lines(versions)
+
+    monkeypatch.setattr(ingestion, "_latest_lines", watched)
+    store.load(delivery(1, n_files=100, lines_per_file=1000))
+    store.load(delivery(2, n_files=1, lines_per_file=10, prefix="bulk50-new"))
+    assert ranked == []
+
+    store.load(delivery(3, n_files=1, lines_per_file=1001))
+    (versions,) = ranked
+    assert rows_of(versions.groupBy("file_name").count()) == [("bulk0", 1000)]
+    assert all("/000000-" in path for path in versions.inputFiles())
+    assert rows_decoded(versions) <= 20_000
+    assert rows_of(store.loaded.read_batches(2).select("line_no")) == [(1001,)]
+
+
+@pytest.mark.parametrize("table", ["quarantine/changes", "files/sorted"])
+def test_a_stopped_load_is_completed_by_the_next(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(ingestion, "KEYS_PER_SCAN", 1)
+    lines = frame_of(spark, "upload_lines", OLDER + NEWER)
+    with failing_before(tmp_path, commit(table, 0)), pytest.raises(Interrupted):
+        UploadStore(spark, str(tmp_path)).load(lines)
+    store = UploadStore(spark, str(tmp_path))
+    store.load(lines)
+    assert (store.loaded.read().count(), store.quarantine.read().count()) == (5, 2)
+    older = store.lines(lines.where("file_name = 'older.csv'")).select("line_no", "status")
+    assert sorted(rows_of(older)) == [(2, "ok"), (3, "ok"), (5, "field_count")]
+
+
 class TestCustomerTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

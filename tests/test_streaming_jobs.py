@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +16,8 @@ from pyspark.errors import StreamingQueryException
 
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.operators.bands import ScoreBands
-from campaign_engine.session import STATE_PARTITIONS
-from campaign_engine.sources.change_log import ChangeLog
+from campaign_engine.session import STATE_ROWS_PER_FILE
+from campaign_engine.sources.keyed_state import KeyedState
 from campaign_engine.sources.synthetic import TRUE_MODEL
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.streaming.campaign_response import ResponseTracking
@@ -49,7 +50,7 @@ class Feed:
 
     def deliver_with_failure(self, table, **rows):
         """The second batch fails while writing `table`; the job is then started again."""
-        with failing_before(self.folder, commit(f"{table}/changes", 1)):
+        with failing_before(self.folder, commit(table, 1)):
             with pytest.raises(StreamingQueryException, match="Interrupted"):
                 self.deliver(**rows)
         return self.deliver()
@@ -63,7 +64,7 @@ def test_uploaded_lines_are_scored_once_in_frozen_deciles(spark, tmp_path):
     feed.deliver(upload_lines=lines[:2])
     changed = replace(TRUE_MODEL, intercept=9.0), ScoreBands((0.5,) * 9)
     feed.job = UploadScoring(spark, job.folder, lambda: changed)
-    scored = feed.deliver_with_failure("quarantine", upload_lines=lines)
+    scored = feed.deliver_with_failure("quarantine/changes", upload_lines=lines)
     assert [(row[1], *row[4:]) for row in scored] == [(1, 8, "Suppress"), (3, 1, "Priority")]
     assert rows_of(job.quarantine.read().select("line_no", "status")) == [(2, "field_count")]
 
@@ -87,11 +88,14 @@ def test_an_address_becomes_crowded_across_batches_and_late_rows_move_the_date(s
     job = SuppressionUpkeep(spark, str(tmp_path / "job"))
     feed = Feed(job, tmp_path)
     assert feed.deliver(contact_records=[seen(1, 10), seen(2, 11), seen(3, 12), seen(3, 13)]) == []
-    crowded = feed.deliver_with_failure("suppressed", contact_records=[seen(4, 20), seen(5, 25)])
+    arrivals = [seen(4, 20), seen(5, 25)]
+    crowded = feed.deliver_with_failure("suppressed/sorted", contact_records=arrivals)
     assert days(crowded) == {1: 20, 2: 20, 3: 20, 4: 20, 5: 25}
     staff = order(1, 2, email_address="a@corp.example", loaded_at=datetime(2026, 1, 2))
     late = feed.deliver(contact_records=[seen(6, 1), seen(5, 28)], order_headers=[staff])
     assert days(late) == {1: 12, 2: 2, 3: 12, 4: 20, 5: 25, 6: 12}
+    asked = spark.sql("SELECT explode(array(1, 5, 5, 99, NULL)) AS enterprise_id")
+    assert days(rows_of(job.read_for(asked))) == {1: 12, 5: 25}
 
 
 def test_cancellations_count_once_whether_early_or_late(spark, tmp_path):
@@ -104,7 +108,7 @@ def test_cancellations_count_once_whether_early_or_late(spark, tmp_path):
     ) == [(7, 2, 0, Decimal(220), recent, "active")]
     expected = [(7, 1, 1, Decimal(110), older, "dormant"), (8, 0, 1, Decimal(0), None, None)]
     assert expected == feed.deliver_with_failure(
-        "customers", order_headers=[order(3, 8)], order_adjustments=[adjustment(2)]
+        "customers/sorted", order_headers=[order(3, 8)], order_adjustments=[adjustment(2)]
     )
     assert expected == feed.deliver(order_adjustments=[adjustment(2), adjustment(1, "Refund")])
 
@@ -117,11 +121,25 @@ def test_cancelling_an_older_order_leaves_the_last_order_date_alone(spark, tmp_p
     middle = feed.deliver(order_adjustments=[adjustment(2)])
     assert middle == [(7, 2, 1, Decimal(220), dates[3], "lapsed")]
     assert job.values.entries().where("restates").isEmpty()
-    job.values.snapshot()
     latest = feed.deliver(order_adjustments=[adjustment(2), adjustment(3)])
     assert latest == [(7, 1, 2, Decimal(110), dates[1], "lapsed")]
 
 
+def test_a_newer_order_spares_the_restatement_until_it_is_cancelled_too(spark, tmp_path):
+    job = CustomerValueUpkeep(spark, str(tmp_path / "job"), DormancyRules(date(2026, 6, 1)))
+    feed = Feed(job, tmp_path)
+    first, second, third = (order(n, 7, order_date=datetime(2020 + n, 1, 1)) for n in (1, 2, 3))
+    # So many other customers that later batches are merged with each other but not with this one.
+    feed.deliver(order_headers=[first, second, *(order(key, key) for key in range(10, 60))])
+    replaced = feed.deliver(order_headers=[third], order_adjustments=[adjustment(2)])
+    assert replaced[0] == (7, 2, 1, Decimal(220), third["order_date"], "lapsed")
+    assert job.values.entries().where("restates").isEmpty()
+    both = feed.deliver(order_headers=[order(4, 10)], order_adjustments=[adjustment(3)])
+    assert both[0] == (7, 1, 2, Decimal(110), first["order_date"], "lapsed")
+    assert both[1][:4] == (10, 2, 0, Decimal(220)) and len(job.values.folders()) == 2
+    assert rows_of(job.read_for(spark.sql("SELECT 7 AS enterprise_id"))) == both[:1]
+
+
 def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
     def bought(order_id, key, day):
         return order(order_id, key, order_date=datetime(2026, 3, day, 23, 59))
@@ -137,7 +155,8 @@ def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
     feed = Feed(job, tmp_path)
     first = feed.deliver(order_headers=[bought(1, 7, 9), bought(2, 7, 10), bought(3, 8, 5)])
     assert first == [(1, "T", date(2026, 3, 9), 1, 1, Decimal(110))]
-    assert feed.deliver_with_failure("daily", order_headers=[bought(4, 7, 2), bought(5, 7, 9)]) == [
+    late = [bought(4, 7, 2), bought(5, 7, 9)]
+    assert feed.deliver_with_failure("daily/changes", order_headers=late) == [
         (1, "T", date(2026, 3, 2), 1, 1, Decimal(110)),
         (1, "T", date(2026, 3, 9), 2, 0, Decimal(220)),
     ]
@@ -146,7 +165,7 @@ def test_a_late_earlier_order_moves_a_converter_to_its_day(spark, tmp_path):
 @pytest.mark.parametrize("kind", ["suppression", "value", "response"])
 def test_a_small_batch_opens_one_partition_of_each_state_table(spark, tmp_path, monkeypatch, kind):
     session, folder, keys = spark.newSession(), str(tmp_path / "job"), range(1, 25)
-    session.conf.set(STATE_PARTITIONS.key, "4")
+    session.conf.set(STATE_ROWS_PER_FILE.key, "6")
     orders = [order(key << 20, key, order_date=datetime(2026, 3, key)) for key in keys]
     history, batch = {"order_headers": orders}, {"order_headers": [orders[0] | {"order_id": 0}]}
     if kind == "suppression":
@@ -165,16 +184,17 @@ def test_a_small_batch_opens_one_partition_of_each_state_table(spark, tmp_path,
         job = ResponseTracking(session, folder, *tables)
     feed = Feed(job, tmp_path)
     feed.deliver(**history)
-    stored = {path.as_uri() for path in tmp_path.glob("job/*/changes/*/state_part=*/*.parquet")}
+    stored = {str(path) for path in tmp_path.glob("job/*/sorted/*/hash_range=*")}
 
-    opened, entries = [], ChangeLog.entries
+    opened, lookup = [], KeyedState.lookup
 
-    def watched(log, *args, **options):
-        rows = entries(log, *args, **options)
-        opened.append(len(stored & {uri.replace("=", "%3D") for uri in rows.inputFiles()}))
+    def watched(state, *args, **options):
+        rows = lookup(state, *args, **options)
+        folders = {os.path.dirname(urlparse(uri).path) for uri in rows.inputFiles()}
+        opened.append(len(stored & folders))
         return rows
 
-    monkeypatch.setattr(ChangeLog, "entries", watched)
+    monkeypatch.setattr(KeyedState, "lookup", watched)
     monkeypatch.setattr(job, "read", lambda: session.range(0))
     feed.deliver(**batch)
     assert len(stored) >= 4 and max(opened) == 1
