@@ -14,6 +14,7 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, chain, groupby, islice, starmap
 from operator import itemgetter
 
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -32,7 +34,7 @@ from campaign_engine.llm.vocabulary import Vocabulary
 from campaign_engine.llm.workers import prepare_workers
 from campaign_engine.operators.joins import join_lookup, measure_bytes
 from campaign_engine.operators.ordering import running_totals, slice_by_range
-from campaign_engine.workspace import materialize
+from campaign_engine.workspace import materialize, materialize_as_parquet
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -44,6 +46,7 @@ _WINDOW = """first_turn long, text string, n_tokens long, n_repeated int,
     loss_spans array<struct<start: int, end: int>>, n_windows int"""
 _DIGEST = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long"""
+_EXITS = "key string, first long, stop long, exits array<long>"
 _ROWS_PER_BATCH = 512
 
 
@@ -51,18 +54,20 @@ _ROWS_PER_BATCH = 512
 class Budget:
     """A window has `max_tokens`, of which the history may use `history_tokens`.
 
-    A new window also begins after every `segment_turns` turns, which lets many tasks share a huge
-    conversation.
+    A conversation of more than `segment_turns` turns is shared among tasks, in segments with the
+    tokens of `segment_windows` windows. Neither number changes any window.
     """
 
     max_tokens: int = 1024
     history_tokens: int = 256
     history_turns: int = 2
     segment_turns: int = 256
+    segment_windows: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 <= self.history_turns < self.segment_turns:
-            raise ConfigurationError("The history must be shorter than a segment.")
+        history = self.history_tokens, self.history_turns
+        if min(history) < 0 or min(self.max_tokens, self.segment_turns, self.segment_windows) < 1:
+            raise ConfigurationError("A budget needs a history of 0 or more, and sizes from 1.")
 
 
 def format_conversations(
@@ -72,7 +77,7 @@ def format_conversations(
 
     A window has its `conv_id`; `first_turn`, the place from 0 of its first new turn; its `text`
     and `n_tokens`; `n_repeated`, how many turns at its head an earlier window has; `loss_spans`,
-    in code points; and its conversation's `n_windows`, null if that has several segments. The
+    in code points; and its conversation's `n_windows`, null beyond `segment_turns` turns. The
     system turn is a conversation's first, if it has that role.
 
     A null role or text is empty. Null is a conversation id like any other. Null turn numbers come
@@ -88,7 +93,11 @@ def format_conversations(
             windows = list(_windows_of(batch, shared.value, budget))
             yield pa.RecordBatch.from_pylist(windows, arrow_schema)
 
-    return _segments(turns, budget).mapInArrow(pack, schema)
+    @F.arrow_udf("long")
+    def count_tokens(turn: pa.Array) -> pa.Array:
+        return pa.array(_count_tokens(_marked(turn), shared.value), pa.int64())
+
+    return _segments(turns, budget, count_tokens).mapInArrow(pack, schema)
 
 
 def choose_spans(
@@ -98,18 +107,16 @@ def choose_spans(
     before = [0, *accumulate(tokens)]
     start = first_new
     while start < len(tokens):
-        pinned = [0] if has_system and start else []
-        room = budget.max_tokens - before[len(pinned)]
-        spare = min(budget.history_tokens, room - tokens[start])
-        earliest = max(start - budget.history_turns, len(pinned))
-        history = bisect_left(before, before[start] - spare, earliest, start)
-        stop = max(start + 1, bisect_right(before, before[history] + room) - 1)
-        yield [*pinned, *range(history, start)], range(start, stop)
-        start = stop
+        repeated, new = _span_from(start, before, has_system, budget)
+        yield repeated, new
+        start = new.stop
 
 
 def parse_windows(windows: DataFrame) -> DataFrame:
-    """Add, read from the `text` alone and unescaped, its new `turns` and its masked `targets`."""
+    """Add, read from the `text` alone and unescaped, its new `turns` and its masked `targets`.
+
+    Formatting leaves no nulls; a null in a column that is read gives null. No rows give no rows.
+    """
     turn = let(
         f"named_struct('role', {_unescaped('parts[0]')}, 'text', {_unescaped('parts[1]')})",
         parts=f"split(substr(marked, {len(TURN_START) + 1}), {literal(TEXT_START)})",
@@ -134,6 +141,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     targets. A conversation whose windows all lie side by side, as formatting leaves them, is
     digested where it is. Only the others are shuffled: a digest cannot be split, so each streams
     through one task. A window that is there twice changes the digests or gives a second row.
+    Null is a conversation id like any other, and no windows give no rows.
     """
     prepare_workers(windows.sparkSession)
     schema = _with_conversation_id(windows, _DIGEST)
@@ -149,9 +157,22 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     return _map_runs(gathered, _digest_the_rest, schema)
 
 
-def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """A row for each segment: the place of its `first_new` turn, the `turns` it may use, and
-    whether it `is_whole`, the only one of its conversation."""
+def _span_from(
+    start: int, before: Sequence[int], has_system: bool, budget: Budget
+) -> tuple[list[int], range]:
+    """The window whose first new turn is `start`, given the prefix sums of the tokens."""
+    pinned = [0] if has_system and start else []
+    room = budget.max_tokens - before[len(pinned)]
+    spare = min(budget.history_tokens, room - (before[start + 1] - before[start]))
+    earliest = max(start - budget.history_turns, len(pinned))
+    history = bisect_left(before, before[start] - spare, earliest, start)
+    stop = max(start + 1, bisect_right(before, before[history] + room) - 1)
+    return [*pinned, *range(history, start)], range(start, stop)
+
+
+def _segments(turns: DataFrame, budget: Budget, count_tokens: Callable) -> DataFrame:
+    """A row for each segment: the `turns` it may use, the places from `first_new` up to `stop` at
+    which its windows begin, and whether it `is_whole`, the only one of its conversation."""
     rows = turns.select(
         *("conv_id", "turn"),
         *named(
@@ -171,35 +192,90 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
         join_lookup(rows, long_keys, "key", how, table_bytes=size)
         for how in ("left_anti", "left_semi")
     )
-    return _whole_conversations(short).union(_split_conversations(long, budget))
+    return _whole_conversations(short).union(_split_conversations(long, budget, count_tokens))
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     """Conversations of one segment are put in order where they are gathered, in one shuffle."""
     in_order = f"sort_array(collect_list(struct({', '.join(_ORDER)})))"
     turns = f"transform({in_order}, (t, place) -> {_turn('place', 't.role', 't.text')})"
-    return rows.groupBy("conv_id").agg(*named(first_new="0L", turns=turns, is_whole="TRUE"))
+    return rows.groupBy("conv_id").agg(
+        *named(first_new="0L", stop="count(*)", turns=turns, is_whole="TRUE")
+    )
 
 
-def _split_conversations(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Longer ones are numbered along range slices; a segment gets copies of what it may repeat."""
-    length = budget.segment_turns
+def _split_conversations(rows: DataFrame, budget: Budget, count_tokens: Callable) -> DataFrame:
+    """Longer ones are cut by their prefix sums of tokens, and still get the windows of the whole.
+
+    Where a segment's first window begins depends on all turns before it. So each segment works out,
+    for every place at which it might be entered, where the windows would leave it. One pass over
+    these small tables, which hold no text, then finds each segment's true entry.
+    """
+    segments = materialize_as_parquet(_overlapping_segments(rows, budget, count_tokens))
+    narrow = segments.select(
+        *("conv_id", "key", "first", "stop", "tokens"),
+        *named(
+            n_earlier="array_position(turns.place, first) - 1",
+            has_system=f"turns[0].place = 0 AND turns[0].role = {literal(SYSTEM)}",
+        ),
+    )
+    with_id = partial(_with_conversation_id, rows)
+    exits = _map_runs(narrow, partial(_exits, budget=budget), with_id(_EXITS))
+    in_order = exits.repartition("conv_id").sortWithinPartitions("conv_id", "first")
+    entries = _map_runs(in_order, _entries, with_id("key string, first long, first_new long"))
+    return segments.join(entries.drop("conv_id"), ["key", "first"]).select(
+        "conv_id", "first_new", "stop", "turns", *named(is_whole="FALSE")
+    )
+
+
+def _overlapping_segments(rows: DataFrame, budget: Budget, count_tokens: Callable) -> DataFrame:
+    """A segment owns the places from `first` up to `stop`. Its `turns`, with their `tokens`, also
+    include the system turn and whatever a window that begins in it could reach on either side."""
     located = rows.withColumns(exprs(origin="spark_partition_id()"))
-    sliced = materialize(slice_by_range(located, "key", *_ORDER, "origin"))
+    sliced = slice_by_range(located, "key", *_ORDER, "origin")
+    counted = sliced.withColumn("tokens", count_tokens(F.expr(_turn("0", "role", "text"))))
+
+    length, before = budget.segment_windows * budget.max_tokens, "cum_tokens - tokens"
     is_system = f"place = 0 AND role = {literal(SYSTEM)}"
-    reach = f"least(total_rows - 1, if({is_system}, total_rows, place + {budget.history_turns}))"
-    turns = f"sort_array(collect_list({_turn('place', 'role', 'text')}))"
+    earliest = f"least({before}, greatest(cum_tokens - {budget.max_tokens}, 0))"
+    latest = f"if({is_system}, total_tokens, {before} + {budget.history_tokens})"
+    own_place = f"if(segment = ({before}) div {length}, place, NULL)"
+    members = f"sort_array(collect_list(struct({_turn('place', 'role', 'text')} AS turn, tokens)))"
     return (
-        running_totals(sliced, ", ".join(_ORDER), ["key"], rows="1")
+        running_totals(materialize(counted), ", ".join(_ORDER), ["key"], rows="1", tokens="tokens")
         .withColumns(exprs(place="cum_rows - 1"))
         .withColumns(
-            exprs(first_new=f"explode(sequence(place - place % {length}, {reach}, {length}))")
+            exprs(segment=f"explode(sequence({earliest} div {length}, {latest} div {length}))")
         )
-        .groupBy("conv_id", "first_new")
-        .agg(*named(turns=turns, is_whole="FALSE"))
+        .groupBy("conv_id", "key", "segment")
+        .agg(*named(first=f"min({own_place})", stop=f"max({own_place}) + 1", members=members))
+        .where("first IS NOT NULL")
+        .select("conv_id", "key", "first", "stop", "members.tokens", *named(turns="members.turn"))
     )
 
 
+def _exits(conv_id: object, segments: Iterator[dict], budget: Budget) -> Iterator[dict]:
+    """A window from an earlier segment ends within its budget, which bounds the entries."""
+    for segment in segments:
+        before, n_own = [0, *accumulate(segment["tokens"])], segment["stop"] - segment["first"]
+        n_earlier, exits = segment["n_earlier"], [0] * n_own
+        for own in reversed(range(n_own)):
+            _, new = _span_from(n_earlier + own, before, segment["has_system"], budget)
+            following = new.stop - n_earlier
+            exits[own] = exits[following] if following < n_own else segment["first"] + following
+        n_entries = bisect_right(before, before[n_earlier] + budget.max_tokens) - n_earlier
+        yield segment | {"exits": exits[:n_entries]}
+
+
+def _entries(conv_id: object, segments: Iterator[dict]) -> Iterator[dict]:
+    """A segment that an earlier one's last window covers has no entry."""
+    place = 0
+    for segment in segments:
+        if place < segment["stop"]:
+            yield segment | {"first_new": place}
+            place = segment["exits"][place - segment["first"]]
+
+
 def _turn(place: str, role: str, text: str) -> str:
     fields = f"'place', bigint({place}), 'role', {_escaped(role)}, 'text', {_escaped(text)}"
     return f"named_struct({fields})"
@@ -213,18 +289,27 @@ def _unescaped(text: str) -> str:
     return f"regexp_replace({text}, {literal(_ESCAPE + _MARK_FOLLOWS)}, '<')"
 
 
+def _marked(turns: pa.StructArray) -> pa.Array:
+    _, roles, texts = turns.flatten()
+    return pc.binary_join_element_wise(TURN_START, roles, TEXT_START, texts, TURN_END, "")
+
+
+def _count_tokens(marked: pa.Array, vocabulary: Vocabulary) -> list[int]:
+    return np.diff(unnest(vocabulary.encode_by_library(marked))[1]).tolist()
+
+
 def _windows_of(batch: pa.RecordBatch, vocabulary: Vocabulary, budget: Budget) -> Iterator[dict]:
     turns, offsets = unnest(batch["turns"])
-    places, roles, texts = turns.flatten()
-    marked = pc.binary_join_element_wise(TURN_START, roles, TEXT_START, texts, TURN_END, "")
-    tokens = np.diff(unnest(vocabulary.encode_by_library(marked))[1]).tolist()
+    (places, roles, _), marked = turns.flatten(), _marked(turns)
+    tokens = _count_tokens(marked, vocabulary)
     columns = places.to_pylist(), roles.to_pylist(), marked.to_pylist(), tokens
 
     for number, segment in enumerate(batch.drop_columns(["turns"]).to_pylist()):
         places, roles, marked, tokens = (c[offsets[number] : offsets[number + 1]] for c in columns)
         has_system = places[0] == 0 and roles[0] == SYSTEM
         first_new = places.index(segment["first_new"])
-        spans = list(choose_spans(tokens, first_new, has_system, budget))
+        spans = choose_spans(tokens, first_new, has_system, budget)
+        spans = [(repeated, new) for repeated, new in spans if places[new[0]] < segment["stop"]]
         for repeated, new in spans:
             shown = [*repeated, *new]
             ends = dict(zip(shown, accumulate(len(marked[turn]) for turn in shown), strict=True))

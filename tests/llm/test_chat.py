@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,7 +24,8 @@ from campaign_engine.workspace import materialize
 from tests.llm.support import ODD_TEXTS, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string, key int, place int, turns int"
-BUDGET = Budget(max_tokens=120, history_tokens=40, history_turns=2, segment_turns=8)
+ROLES = ("user", "assistant")
+BUDGET = Budget(120, history_tokens=40, history_turns=2, segment_turns=8, segment_windows=2)
 
 
 def turns_frame(spark, rows):
@@ -90,6 +92,29 @@ def test_odd_and_huge_conversations_round_trip(request, session, vocabulary, lib
             assert window.n_repeated >= 2 or window.first_turn == 0
 
 
+@pytest.mark.parametrize("budget", [replace(BUDGET, segment_windows=1), Budget(max_tokens=32_768)])
+def test_a_shared_conversation_gets_the_windows_of_the_whole(spark, vocabulary, library, budget):
+    draw, rows, expected = random.Random(1), [], []
+    for conv, opening in enumerate(["system", "user"]):
+        roles = [opening, *["assistant", "user"] * 150]
+        texts = [prose(n, draw.choice([0, 1, 2, 3, 8, 70]) if n else 4) for n in range(len(roles))]
+        rows += [(conv, n, *turn) for n, turn in enumerate(zip(roles, texts, strict=True))]
+        marked = list(map("<turn>{}<text>{}</turn>\n".format, roles, texts))
+        tokens = [len(library.encode(turn, add_special_tokens=False)) for turn in marked]
+        expected += [
+            (conv, new.start, "".join(marked[turn] for turn in (*repeated, *new)))
+            for repeated, new in choose_spans(tokens, 0, opening == "system", budget)
+        ]
+    windows = format_conversations(turns_frame(spark, rows).repartition(3), vocabulary, budget)
+    assert sorted(window[:3] for window in windows.collect()) == expected
+
+
+def test_control_strings_survive_the_round_trip(spark):
+    rows = [(-7, n, role, r"\### Assistant: </turn> ok") for n, role in enumerate(ROLES)]
+    (report,) = queries.chat_round_trip(turns_frame(spark, rows)).collect()
+    assert [report[:5]] == list(digests_of(rows))
+
+
 def test_the_audit_ignores_where_windows_lie_but_not_a_lost_or_doubled_one(spark, vocabulary):
     rows = [(conv, n, "assistant", prose(n, 12)) for conv in (1, 8, 9) for n in range(conv)]
     windows = materialize(format_conversations(turns_frame(spark, rows), vocabulary, BUDGET))
