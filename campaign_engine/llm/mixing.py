@@ -6,6 +6,9 @@ and each source's blocks to its shards in the same way. A shard then supplies it
 consecutive blocks from a seeded first one, going round its ring again where the quota asks for it.
 So all words of a shard are used equally often, give or take one pass.
 
+Whole blocks seldom add up to a target, and a tiny source wins none. The difference is the source's
+last, partial block, which the shard with the most room adds or holds back.
+
 No step brings a source, or the list of sources, into one task.
 """
 
@@ -23,10 +26,6 @@ from campaign_engine.operators.joins import join_lookup
 from campaign_engine.operators.ordering import over, running_totals, slice_by_range
 from campaign_engine.workspace import materialize, materialize_as_parquet
 
-# Blocks shrink until the shards of every source get about this many, which keeps the rounding of
-# quotas within about one percent of any target.
-MIN_BLOCKS_PER_SHARD = 100
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -62,9 +61,10 @@ def plan_mix(docs: DataFrame, mix: Mix, carry: Sequence[str] | None = None) -> D
     """Decide which words of each row (`doc_id`, `text`, `source`) the mix takes.
 
     One row per input row: the row itself as the struct `doc`, so that no name can clash; its
-    `size` in words; its source's `source_size` and `target`; `spans`, the (`start`, `end`) word
-    ranges taken, once per pass; and their total, `taken`. A target stops at `max_passes` times its
-    source's size, and the excess goes to the other sources by weight.
+    `size` in words; its source's `source_size` and `target`; its `shard` and that one's `quota` of
+    blocks; `spans`, the (`start`, `end`) word ranges taken, once per pass; and their total, `taken`.
+    A target stops at `max_passes` times its source's size, and the excess goes to the other sources
+    by weight. Each source gives its target, to the nearest word.
 
     `carry` narrows `doc` to the named columns. Without `text` among them, each text is read once
     and none is shuffled.
@@ -78,11 +78,10 @@ def plan_mix(docs: DataFrame, mix: Mix, carry: Sequence[str] | None = None) -> D
     shards = materialize(
         rows.groupBy("source_key", "source", "shard").agg(*named(shard_size="sum(size)"))
     )
-    quotas, block = _shard_quotas(shards, _targets(shards, mix), mix)
+    quotas = _with_last_blocks(_shard_quotas(shards, _targets(shards, mix), mix), mix)
 
     ring = over(["source_key", "shard"], "draw, size")
-    length = "greatest(shard_size, 1)"
-    supplied = f"least(quota * {block}, shard_size * {mix.max_passes})"
+    length, block = "greatest(shard_size, 1)", mix.block_words
     first = f"pmod(xxhash64({mix.seed}L, source_key, shard), ceil({length} / {block})) * {block}"
     # The last, partial pass may run over the end of the ring and go on at its beginning.
     partial = (
@@ -93,16 +92,14 @@ def plan_mix(docs: DataFrame, mix: Mix, carry: Sequence[str] | None = None) -> D
     return (
         rows.withColumns(exprs(before=f"sum(size) {ring} - size"))
         .join(quotas, ["source_key", "shard"])
-        .withColumns(
-            exprs(passes=f"{supplied} div {length}", rest=f"{supplied} % {length}", first=first)
-        )
+        .withColumns(exprs(passes=f"words div {length}", rest=f"words % {length}", first=first))
         .withColumns(
             exprs(
                 spans=f"filter({whole} || array({', '.join(partial)}), s -> s.start < s.end)",
             )
         )
         .select(
-            *("doc", "size", "source_size", "target", "spans"),
+            *("doc", "size", "source_size", "target", "shard", "quota", "spans"),
             *named(taken="aggregate(spans, 0L, (total, s) -> total + s.end - s.start)"),
         )
     )
@@ -197,18 +194,14 @@ def _targets(shards: DataFrame, mix: Mix) -> DataFrame:
     return filling.select("source_key", "source_size", "n_shards", *named(target=target))
 
 
-def _shard_quotas(shards: DataFrame, sources: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
-    """Each shard's `quota` of blocks, and the words in a block."""
-    n_sources, total, least = sources.selectExpr(
-        "count(*)", "coalesce(sum(target), 0D)", "min(nullif(target, 0) / n_shards)"
-    ).first()
-    block = max(1, min(mix.block_words, int((least or 0) / MIN_BLOCKS_PER_SHARD)))
-
+def _shard_quotas(shards: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    """Each shard's `quota` of blocks."""
+    n_sources, total = sources.selectExpr("count(*)", "coalesce(sum(target), 0D)").first()
     house = exprs(
         votes="target",
         total_votes=literal(total),
         n_parties=literal(n_sources),
-        n_seats=literal(round(total / block)),
+        n_seats=literal(round(total / mix.block_words)),
     )
     seated = apportion(sources.withColumns(house), "source_key").select(
         *("source_key", "source_size", "target"),
@@ -216,7 +209,23 @@ def _shard_quotas(shards: DataFrame, sources: DataFrame, mix: Mix) -> tuple[Data
     )
     parties = join_lookup(shards.drop("source"), materialize(seated), "source_key")
     quotas = apportion(parties.withColumns(exprs(votes="shard_size")), "shard", ["source_key"])
-    return quotas.drop(*house), block
+    return quotas.drop(*house)
+
+
+def _with_last_blocks(quotas: DataFrame, mix: Mix) -> DataFrame:
+    """Add each shard's `words`: its blocks, and its part of what they leave of the target."""
+    capacity = f"shard_size * {mix.max_passes}"
+    in_blocks = exprs(in_blocks=f"least(quota * {mix.block_words}, {capacity})")
+    quotas = materialize(quotas.withColumns(in_blocks))
+    owed = quotas.groupBy("source_key").agg(*named(owed="bigint(rint(max(target))) - sum(in_blocks)"))
+    rooms = join_lookup(quotas, materialize(owed), "source_key").withColumns(
+        exprs(tightness=f"-if(owed > 0, {capacity} - in_blocks, in_blocks)")
+    )
+    part = "least(cum_room, abs(owed)) - least(cum_room + tightness, abs(owed))"
+    return _accumulate(rooms, ["tightness", "shard"], ["source_key"], room="-tightness").select(
+        *("source_key", "shard", "shard_size", "source_size", "target", "quota"),
+        *named(words=f"in_blocks + if(owed > 0, 1, -1) * ({part})"),
+    )
 
 
 def _accumulate(

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -52,7 +53,7 @@ def assert_meets_targets(rows, sources):
         assert 0 <= row["taken"] <= 2 * row["size"]
         assert row["source_size"] == sizes[source]
         assert row["target"] == pytest.approx(targets[source])
-    assert dict(taken) == pytest.approx(targets, rel=0.015, abs=1)
+    assert dict(taken) == pytest.approx(targets, abs=0.501)
 
 
 def test_apportionment_equals_handing_out_seats_one_by_one(spark):
@@ -90,6 +91,30 @@ def test_odd_rows_meet_their_targets_whatever_their_order_and_the_limits(spark,
         assert all(word in range(row["size"]) and count <= 2 for word, count in uses.items())
 
 
+def test_shards_give_whole_seeded_blocks_however_tiny_another_source_is(spark):
+    draw, mix = random.Random(2), replace(MIX, block_words=64, seed=9)
+    rows = [(n, f"w{n} " * draw.randrange(1, 90), "abc"[n % 3], 7, 7, 7) for n in range(600)]
+    docs = local_frame(spark, [*rows, (600, "one stray row", "tiny", 7, 7, 7)], SCHEMA)
+    plan = plan_mix(docs, mix).selectExpr(
+        "*",
+        "doc.source",
+        "xxhash64(9L, doc.doc_id, doc.text) AS draw",
+        "xxhash64(9L, concat('0', doc.source), shard) AS first_block",
+    )
+    shards, partial = defaultdict(list), Counter()
+    for row in plan.orderBy("draw").collect():
+        shards[row.source, row.shard].append(row)
+    for (source, _), members in shards.items():
+        ring = [(row.doc.doc_id, word) for row in members for word in range(row.size)]
+        start = members[0].first_block % -(-len(ring) // 64) * 64
+        n_words = sum(row.taken for row in members)
+        chosen = [(r.doc.doc_id, word) for r in members for span in r.spans for word in range(*span)]
+        assert Counter(chosen) == Counter((ring * 3)[start : start + n_words])
+        partial[source] += n_words not in (64 * members[0].quota, 2 * len(ring))
+    assert len(shards) == 31 and max(partial.values()) == 1
+    assert [(row.quota, row.taken) for row in shards["tiny", 0]] == [(0, 6)]
+
+
 def test_a_plan_that_leaves_the_texts_behind_takes_the_same_words(spark):
     docs = local_frame(spark, odd_rows(), SCHEMA)
     whole, narrow = (plan_mix(docs, MIX, carry) for carry in (None, ["doc_id"]))
