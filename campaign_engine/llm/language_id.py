@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.llm.expressions import uniform_hash
-from campaign_engine.llm.ragged import offsets_of
 from campaign_engine.llm.samples import sample_per_label
-from campaign_engine.llm.suffix_automaton import PADDING, CrossParser
+from campaign_engine.llm.suffix_automaton import CrossParser
 from campaign_engine.llm.workers import prepare_workers
 from campaign_engine.operators.ordering import over
 from campaign_engine.workspace import materialize
@@ -30,9 +29,6 @@ UNDETERMINED = "und"
 # References are put together from passages of this many characters.
 PASSAGE_CHARS = 256
 
-# Every text is parsed whole, as pieces of this many bytes that advance side by side.
-PIECE_BYTES = 256
-
 _HAS_LETTER = "text RLIKE " + literal(r"\p{L}")
 _LETTERS_ONLY = "lower(regexp_replace(text, " + literal(r"[^\p{L}\p{M}]+") + ", ' '))"
 
@@ -53,10 +49,7 @@ class LanguageModel:
         if not self.references:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
 
-        padded = b"".join(text + bytes([PADDING]) * (-len(text) % PIECE_BYTES) for text in texts)
-        columns = np.frombuffer(padded, np.uint8).reshape(-1, PIECE_BYTES).T.copy()
-        pieces = offsets_of(-(-lengths // PIECE_BYTES))
-        phrases = [np.diff(offsets_of(p.count_phrases(columns))[pieces]) for p in self._parsers]
+        phrases = [parser.count_phrases(texts) for parser in self._parsers]
         phrase_bits = np.log2([len(reference) + 1 for reference in self.references.values()])
         bits = np.column_stack(phrases) * phrase_bits
 

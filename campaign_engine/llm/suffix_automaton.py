@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 PADDING = 0
 
+# Texts advance side by side, this many bytes at a time, while there are enough left to pay for it.
+_STRIDE, _FEWEST_ABREAST = 256, 48
+
 _PADDING_SYMBOL, _FOREIGN_SYMBOL, _FIRST_SYMBOL = 0, 1, 2
 
 
@@ -36,16 +41,35 @@ class CrossParser:
         table *= width
         self._table, self._root = table.ravel(), width * width
 
-    def count_phrases(self, columns: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes; `PADDING` fills up the short ones."""
-        states = np.full(columns.shape[1], self._root, np.int32)
-        phrases = np.zeros(columns.shape[1], np.int32)
-        for row in columns:
-            states += self._symbols.take(row)
-            states = self._table.take(states)
-            phrases += states < self._root
+    def count_phrases(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The number of phrases in each whole text. A text's state lasts from stride to stride."""
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        states, phrases = np.full(len(texts), self._root, np.int32), np.zeros(len(texts), np.int64)
+        done = 0
+        while len(unfinished := np.flatnonzero(lengths > done).tolist()) >= _FEWEST_ABREAST:
+            strides = (texts[number][done : done + _STRIDE] for number in unfinished)
+            padded = b"".join(stride.ljust(_STRIDE, bytes([PADDING])) for stride in strides)
+            columns = np.frombuffer(padded, np.uint8).reshape(-1, _STRIDE).T
+            states[unfinished], begun = self._advance_all(states[unfinished], columns)
+            phrases[unfinished] += begun
+            done += _STRIDE
+        for number in unfinished:
+            phrases[number] += self._finish_one(int(states[number]), texts[number][done:])
         return phrases
 
+    def _advance_all(self, states: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+        visited = self._symbols.take(np.ascontiguousarray(columns))
+        for row in visited:
+            row[:] = states = self._table.take(states + row)
+        return states, (visited < self._root).sum(axis=0)
+
+    def _finish_one(self, state: int, rest: bytes) -> int:
+        table, symbols, root, begun = self._table.data, self._symbols.tolist(), self._root, 0
+        for byte in rest:
+            state = table[state + symbols[byte]]
+            begun += state < root
+        return begun
+
 
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The transitions of each state, 0 being the start (Blumer et al., 1985)."""

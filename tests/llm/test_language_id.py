@@ -1,7 +1,10 @@
+import math
+import random
 import zlib
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,6 +12,7 @@ from campaign_engine.frames import local_frame
 from campaign_engine.llm import queries
 from campaign_engine.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from campaign_engine.llm.suffix_automaton import CrossParser
+from campaign_engine.llm.tables import corpus_table
 from tests.llm.support import by_id, documents, plan_of, prose
 
 GREEK = "το πλοίο φεύγει από το λιμάνι κάθε πρωί και γυρίζει το βράδυ"
@@ -18,14 +22,30 @@ def spelled(alphabet):
     return st.text(alphabet, max_size=60).map(str.encode)
 
 
-@given(spelled("abc"), st.lists(spelled("abcd"), min_size=1, max_size=5))
-def test_the_automaton_counts_the_phrases_of_a_greedy_search(reference, texts):
-    def phrases(text):
-        length = max([1, *(n for n in range(len(text) + 1) if text[:n] in reference)])
-        return 1 + phrases(text[length:]) if text else 0
+def greedy_phrases(text, reference):
+    count = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        count, start = count + 1, end
+    return count
 
-    columns = np.array([list(text.ljust(60, b"\0")) for text in texts], np.uint8).T
-    assert CrossParser(reference).count_phrases(columns).tolist() == list(map(phrases, texts))
+
+@given(spelled("abc"), st.lists(spelled("abcd"), max_size=5), st.sampled_from([1, 60]))
+def test_the_automaton_counts_the_phrases_of_a_greedy_search(reference, texts, copies):
+    expected = [greedy_phrases(text, reference) for text in texts]
+    assert CrossParser(reference).count_phrases(texts * copies).tolist() == expected * copies
+
+
+def test_long_texts_of_wide_characters_are_parsed_without_a_restart():
+    draw = random.Random(0)
+    reference = " ".join(draw.choices(GREEK.split(), k=900)).encode()
+    texts = [" ".join(draw.choices([*GREEK.split(), "字"], k=9 * n)).encode() for n in range(100)]
+    texts += [reference[100:2_660], reference * 3]
+    found = CrossParser(reference).count_phrases(texts).tolist()
+    assert found == [greedy_phrases(text, reference) for text in texts]
+    assert found[-2:] == [1, 3]
 
 
 def labelled(spark):
@@ -75,3 +95,13 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_docs):
     right = [r["lang_pred"] == sample_docs[r["doc_id"]]["lang"] for r in rows if r["held_out"]]
     assert np.mean(right) >= 0.98
     assert all(0 <= row["score"] <= 1 for row in rows)
+
+    known = corpus_table(spark, sample_dir, "documents").where("crc32(string(doc_id)) % 5 != 0")
+    references = fit_language_model(known).references
+    for row in rows[::50]:
+        text = regex.sub(r"[^\p{L}\p{M}]+", " ", sample_docs[row["doc_id"]]["text"]).lower()
+        bits = {
+            lang: greedy_phrases(text.encode(), reference) * math.log2(len(reference) + 1)
+            for lang, reference in references.items()
+        }
+        assert row["lang_pred"] == min(bits, key=bits.get)
