@@ -2,8 +2,9 @@
 
 Known formats are found by pattern. Keys of unknown format are found by their randomness: a window
 slides over each run of one character class inside a candidate string, and the candidate is a
-secret if some window's Shannon entropy reaches the class's threshold and no allow-list pattern
-explains it. All of it is one projection, so nothing is shuffled and no text can affect another.
+secret if some window's Shannon entropy reaches the class's threshold. Stretches that the allow-list
+explains are taken out first, so they neither raise an alarm nor hide a key beside them. All of it
+is one projection, so nothing is shuffled and no text can affect another.
 """
 
 from __future__ import annotations
@@ -60,14 +61,15 @@ CHARACTER_CLASSES = (
     CharacterClass(string.digits + string.ascii_letters + "+/_-", 3.8, ("[0-9]", "[a-z][A-Z]")),
 )
 
-# Strings that look random and are not secret: UUIDs, subresource checksums, placeholders,
-# spelled-out alphabets, and paths or slugs of three or more words.
+# Stretches that look random and are not secret: UUIDs, subresource checksums, placeholders,
+# spelled-out alphabets, and the plain words of a path or slug.
+_BEGINS, _ENDS = "(?<![A-Za-z0-9+])", "(?![A-Za-z0-9+])"
 ALLOW_LIST = (
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(1|256|384|512)-",
-    r"(?i)example|placeholder|changeme",
-    r"(?i)abcdefghij|0123456789",
-    r"(?<![A-Za-z0-9])([A-Za-z][a-z]{2,}[/_-]){3}",
+    _BEGINS + r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}" + _ENDS,
+    _BEGINS + "sha(1|256|384|512)-[A-Za-z0-9+/]+",
+    _BEGINS + "[A-Za-z0-9+]*(?i:example|placeholder|changeme)[A-Za-z0-9+]*",
+    "(?i)abcdefghijk?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?|0123456789",
+    _BEGINS + "[A-Za-z][a-z]{2,}+" + _ENDS,
 )
 
 ENTROPY = "entropy"
@@ -75,7 +77,10 @@ ENTROPY = "entropy"
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What counts as a secret. The allow-list never overrules one of the `formats`."""
+    """What counts as a secret.
+
+    A pattern of the allow-list clears only what it matches, and never one of the `formats`.
+    """
 
     formats: Sequence[Format] = FORMATS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
@@ -175,11 +180,14 @@ def _random(candidate: str, rules: SecretRules) -> str:
         runs = literal(_runs_of(kind.alphabet, rules.window))
         mixed = all_of(f"run RLIKE {literal(pattern)}" for pattern in kind.mixture)
         bits = peak_entropy("run", kind.alphabet, rules.window)
-        return f"""exists(regexp_extract_all({candidate}, {runs}, 0), run ->
+        return f"""exists(regexp_extract_all(unexplained, {runs}, 0), run ->
             {mixed} AND {bits} >= {literal(kind.min_bits)})"""
 
-    allowed = any_of(f"{candidate} RLIKE {literal(pattern)}" for pattern in rules.allow_list)
-    return f"(NOT {allowed} AND {any_of(map(in_class, rules.classes))})"
+    allowed = "|".join(f"(?:{pattern})" for pattern in rules.allow_list) or "(?!)"
+    return let(
+        any_of(map(in_class, rules.classes)),
+        unexplained=f"regexp_replace({candidate}, {literal(allowed)}, ' ')",
+    )
 
 
 def _runs_of(alphabet: str, min_length: int) -> str:

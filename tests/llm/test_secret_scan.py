@@ -88,6 +88,8 @@ def test_words_identifiers_and_allowed_strings_are_left_alone(spark):
         "AbstractSingletonProxyFactoryBean " + "ab12" * 3 + "XY" * 20,
         "123e4567-e89b-42d3-A456-9f66141c4f7B sha384-" + RANDOM_KEY,
         "com/blog/2021/How-to-Fix-your-Quick-Widget-v2B",
+        "/var/lib/jobs/123e4567-e89b-42d3-A456-9f66141c4f7B/output_file_v2",
+        string.ascii_letters + string.digits + " q7Zp2LmX9vB4nR8sT1wY6cEXAMPLEKEY",
     ]
     assert spans_in(spark, harmless) == [[]] * len(harmless)
 
@@ -95,7 +97,29 @@ def test_words_identifiers_and_allowed_strings_are_left_alone(spark):
 def test_the_allow_list_suppresses_entropy_but_never_a_known_format(spark):
     text = f"token={RANDOM_KEY}"
     assert spans_in(spark, [text]) == [[("assign", 6, 30), ("entropy", 6, 30)]]
-    assert spans_in(spark, [text], SecretRules(allow_list=["^q7Z"])) == [[("assign", 6, 30)]]
+    assert spans_in(spark, [text], SecretRules(allow_list=["^q7Z.*"])) == [[("assign", 6, 30)]]
+    for allow_list in (["^q7Z"], []):
+        assert len(spans_in(spark, [text], SecretRules(allow_list=allow_list))[0]) == 2
+
+
+def test_planted_keys_are_redacted_beside_anything_that_is_allowed(spark):
+    settings = [
+        "{}",
+        "prod_live_key_{}",
+        "https://host.test/api/keys/live/{}",
+        "/srv/example/{}/current-build-notes",
+        "123e4567-e89b-42d3-a456-9f66141c4f7b/{}",
+        "abcdefghijklmnop_{}",
+    ]
+    draw, letters = random.Random(4), string.digits + string.ascii_letters
+    alphabets = "0123456789ABCDEF", letters[:36], letters, letters + "+/", letters + "_-"
+    keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(40)]
+    texts = [f"see {setting.format(key)} now" for setting in settings for key in keys]
+    rows = iter(by_id(redact_secrets(documents(spark, texts))))
+    alone, *beside = ([key not in next(rows)["text"] for key in keys] for _ in settings)
+    assert sum(alone) >= 0.97 * len(keys)
+    for caught in beside:
+        assert all(there >= here for here, there in zip(alone, caught, strict=True))
 
 
 def test_redaction_replaces_exactly_the_spans(spark):
