@@ -11,11 +11,8 @@ import pandas as pd
 from campaign_engine.llm.ragged import offsets_of, ranges
 from campaign_engine.llm.words import scramble
 
-# A longer word counts as several words of this length.
-MAX_WORD_LETTERS = 32
-
 _GAP_BITS = 3
-_WORDS_PER_STEP = 512
+_LETTERS_PER_STEP = 4096
 
 # For some words: the word, key and weight of each of their distinct subsequences.
 Features = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -43,19 +40,14 @@ class SubsequenceKernel:
         """The explicit feature vectors of `words`, a few hundred words of one length at a time."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        n_pieces = -(-sizes // MAX_WORD_LETTERS)
-        owners = np.repeat(np.arange(len(words)), n_pieces)
-        skipped = ranges(np.zeros_like(sizes), n_pieces) * MAX_WORD_LETTERS
-        starts = offsets_of(sizes)[owners] + skipped
-        piece_sizes = np.minimum(sizes[owners] - skipped, MAX_WORD_LETTERS)
-
-        for size in np.unique(piece_sizes[piece_sizes >= self.shortest_word]):
-            pieces = np.flatnonzero(piece_sizes == size)
-            for step in np.split(pieces, range(_WORDS_PER_STEP, len(pieces), _WORDS_PER_STEP)):
+        starts = offsets_of(sizes)
+        for size in np.unique(sizes[sizes >= self.shortest_word]):
+            owners, per_step = np.flatnonzero(sizes == size), max(1, _LETTERS_PER_STEP // size)
+            for step in np.split(owners, range(per_step, len(owners), per_step)):
                 spelled = np.zeros((size + 2, len(step)), np.uint64)
                 spelled[1:-1] = letters[starts[step] + np.arange(size)[:, None]]
                 columns, keys, weights = self._of_columns(spelled)
-                yield owners[step][columns], keys, weights
+                yield step[columns], keys, weights
 
     def _of_columns(self, spelled: np.ndarray) -> Features:
         occurrences = np.ascontiguousarray(np.concatenate(list(self._occurrences(spelled))).T)
@@ -95,6 +87,8 @@ class KernelExpansion:
     """
 
     kernel: SubsequenceKernel
+    landmarks: Sequence[str]
+    coefficients: np.ndarray
     keys: pd.Index
     weights: np.ndarray
 
@@ -129,11 +123,15 @@ class Landmarks:
         return values.reshape(len(words), len(self.words))
 
     def whitening(self) -> np.ndarray:
-        """Turns similarities into features whose inner products approximate the kernel."""
-        eigenvalues, vectors = np.linalg.eigh(self.similarities(self.words).astype(np.float64))
-        kept = eigenvalues > 1e-4
-        return vectors[:, kept] / np.sqrt(eigenvalues[kept])
+        return whitening_of(self.similarities(self.words).astype(np.float64))
 
     def expansion(self, coefficients: np.ndarray) -> KernelExpansion:
         weights = np.add.reduceat(self._weights * coefficients[self._owners], self._offsets[:-1])
-        return KernelExpansion(self.kernel, self._keys, weights)
+        return KernelExpansion(self.kernel, self.words, coefficients, self._keys, weights)
+
+
+def whitening_of(among_landmarks: np.ndarray) -> np.ndarray:
+    """Turns similarities to landmarks into features whose inner products approximate the kernel."""
+    eigenvalues, vectors = np.linalg.eigh(among_landmarks)
+    kept = eigenvalues > 1e-4
+    return vectors[:, kept] / np.sqrt(eigenvalues[kept])

@@ -1,7 +1,7 @@
-"""Toxicity scores from a string-kernel support vector machine with Nyström landmarks.
+"""Toxicity scores from string-kernel support vector machines with Nyström landmarks.
 
-Disguise changes little: letters that are spaced out are joined, characters other than letters are
-dropped from a word, and the kernel matches subsequences across inserted letters.
+Disguise changes little: the kernel matches subsequences across inserted letters, and across any
+spaces, digits and signs. No pattern is written for any one disguise.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.functions.sql import exprs, literal, named
+from campaign_engine.functions.sql import exprs, named
 from campaign_engine.llm.samples import sample_per_label
 from campaign_engine.llm.toxicity_model import ToxicityModel, Training, train
 from campaign_engine.llm.workers import prepare_workers
 from campaign_engine.operators.ordering import over
 
-_SPACE_BETWEEN_LONE_LETTERS = literal(r" (?=\p{L}(?!\p{L}))(?<=(?<!\S)\p{L} )")
-_CLOSED_UP = f"regexp_replace(coalesce(text, ''), {_SPACE_BETWEEN_LONE_LETTERS}, '')"
+_TEXT = "coalesce(string(text), '')"
 
 
 def fit_toxicity_model(
@@ -49,7 +48,7 @@ def fit_toxicity_model(
         docs.select("doc_id", "text")
         .where(f"length(text) <= {chars_per_class}")
         .join(F.broadcast(chosen), "doc_id")
-        .select("toxic", *named(text=_CLOSED_UP))
+        .select("toxic", *named(text=_TEXT))
         .distinct()
         .withColumns(exprs(place=f"row_number() {in_order}", chars=f"sum(length(text)) {in_order}"))
         .where(f"place <= {texts_per_class} AND chars <= {chars_per_class}")
@@ -75,4 +74,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def kernel_score(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    return docs.withColumn("toxicity", kernel_score(F.expr(_CLOSED_UP)))
+    return docs.withColumn("toxicity", kernel_score(F.expr(_TEXT)))

@@ -1,7 +1,9 @@
-"""A support vector machine for toxic sentences, and how its margins become a text's score.
+"""Support vector machines for toxic sentences, and how their margins become a text's score.
 
-Two sentences are alike by the sum of the subsequence kernel over their pairs of words. The
-machine's margin is then a sum over a sentence's words, and each distinct word is evaluated once.
+One machine compares sentences by the subsequence kernel summed over their pairs of words, which
+knows where a word begins and ends. The other compares their running letters, whatever stands
+between them, and so sees an insult that is split up or buried in a longer word. Either margin is a
+sum over a sentence's words, and the higher one counts.
 
 Labels belong to whole texts. Every sentence of a clean text is clean, but a toxic text is mostly
 harmless too, so its toxic sentences are singled out first (Andrews et al., 2002): those with a word
@@ -19,11 +21,21 @@ import pyarrow.compute as pc
 
 from campaign_engine.llm.minhash import Similarity
 from campaign_engine.llm.ragged import offsets_of, ranges
-from campaign_engine.llm.string_kernel import KernelExpansion, Landmarks, SubsequenceKernel
+from campaign_engine.llm.running_kernel import RunningExpansion, RunningKernel, RunningLandmarks
+from campaign_engine.llm.string_kernel import (
+    KernelExpansion,
+    Landmarks,
+    SubsequenceKernel,
+    whitening_of,
+)
 from campaign_engine.llm.words import WordCache, split_words
 
-# Run-on text is cut into sentences of this many words.
-MAX_SENTENCE_WORDS = 16
+# Scoring takes every run of this many words for a sentence, so no full stop can divide an insult.
+# Training takes real sentences, and run-on text as several of this length.
+SENTENCE_WORDS = 16
+
+# Scores are calibrated on each text's evidence under machines that were fitted without its fold.
+N_FOLDS = 3
 
 # Toxic sentences add up within this many words, so that length neither hides nor feigns abuse.
 PASSAGE_WORDS = 256
@@ -38,12 +50,19 @@ BIAS = -1.0
 
 _SENTENCES_PER_STEP = 2048
 
+# Sums are taken in whole steps of this size, so a score does not depend on the rest of its batch.
+_STEP = 2.0**-24
+
+# Stands for any inserted letter in a disguised example.
+_ANY_LETTER = "\N{LATIN LETTER ALVEOLAR CLICK}"
+
 
 @dataclass(frozen=True)
 class Training:
     """`max_sentences` bounds one fit; each later round adds the clean ones it got most wrong."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
+    running_kernel: RunningKernel = RunningKernel()
     n_landmarks: int = 768
     max_sentences: int = 9_000
     rounds: int = 2
@@ -66,8 +85,8 @@ class Sentences:
             begins[1:] |= pc.ends_with(words, mark).to_numpy(zero_copy_only=False)
         begins[text_offsets] = True
         bounds = np.flatnonzero(begins)
-        n_parts = -(-np.diff(bounds) // MAX_SENTENCE_WORDS)
-        parts = ranges(np.zeros_like(n_parts), n_parts) * MAX_SENTENCE_WORDS
+        n_parts = -(-np.diff(bounds) // SENTENCE_WORDS)
+        parts = ranges(np.zeros_like(n_parts), n_parts) * SENTENCE_WORDS
         starts = np.repeat(bounds[:-1], n_parts) + parts
         return cls(words, np.append(starts, len(words)), text_offsets)
 
@@ -76,17 +95,17 @@ class Sentences:
         """The text of each sentence."""
         return np.searchsorted(self.text_offsets, self.offsets[:-1], "right") - 1
 
-    def highest_per_text(self, values: np.ndarray, at_least: float) -> np.ndarray:
-        highest = np.full(len(self.text_offsets) - 1, at_least)
-        np.maximum.at(highest, self.texts, values)
-        return highest
+    @cached_property
+    def spellings(self) -> tuple[np.ndarray, np.ndarray]:
+        return _spellings(self.words)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `BIAS` plus `word_margin` over its words; above 0 it is toxic."""
+    """A sentence is toxic if `BIAS` plus either margin, summed over its words, is above 0."""
 
     word_margin: KernelExpansion
+    running_margin: RunningExpansion
     calibration: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -96,48 +115,68 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """log(1 + the toxic sentences in each text's worst passage).
 
-        A sentence near the boundary counts in part. One far beyond the margin, which holds several
+        Sentences slide word by word over a text and both its ends, and each counts for its share.
+        One near the boundary counts in part. One far beyond the margin, which holds several
         insults, counts several times.
         """
-        sentences = Sentences.of(texts)
-        starts = sentences.offsets[:-1]
-        of_words = self._cache.lookup(sentences.words).to_numpy()
-        margins = BIAS + np.add.reduceat(of_words, starts)
+        words, text_offsets = split_words(texts)
+        n_words = np.diff(text_offsets)
+        bounds = offsets_of(n_words + SENTENCE_WORDS)
+        places, firsts = ranges(bounds[:-1], n_words), np.repeat(bounds[:-1], np.diff(bounds))
+
+        def margins_from(of_words: np.ndarray) -> np.ndarray:
+            padded = np.zeros(bounds[-1])
+            padded[places] = of_words
+            return BIAS + _sliding_sums(padded, SENTENCE_WORDS, firsts)
+
+        margins = np.maximum(
+            margins_from(self._cache.lookup(words).to_numpy()),
+            margins_from(self.running_margin(words, text_offsets)),
+        )
         weights = np.clip(2 * margins + 0.5, 0, 1) + np.maximum(margins - 1, 0) / 2
-        # Whole numbers add up exactly, so a score does not depend on the rest of its batch.
-        so_far = offsets_of(np.rint(weights * 2**20).astype(np.int64))
-        ends = np.minimum(starts + PASSAGE_WORDS, sentences.text_offsets[sentences.texts + 1])
-        passages = (so_far[np.searchsorted(starts, ends)] - so_far[:-1]) / 2**20
-        return np.log1p(sentences.highest_per_text(passages, 0.0))
+        passages = _sliding_sums(weights / SENTENCE_WORDS, PASSAGE_WORDS, firsts)
+        return np.log1p(np.maximum.reduceat(passages, bounds[:-1]))
 
     @cached_property
     def _cache(self) -> WordCache:
         def margins(words: pa.Array) -> pa.Array:
             spellings, numbers = _spellings(words)
-            return pa.array(self.word_margin(spellings)[numbers])
+            return pa.array(word_margin(spellings)[numbers])
 
+        word_margin = self.word_margin
         return WordCache(margins)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel | None:
     """Fit on texts in random order; None unless both classes have a word that the kernel sees.
 
-    Where a class is large enough, every fourth text is set aside to calibrate the scores.
+    At every size, scores are calibrated out of fold. A fold whose others lack a class has no
+    evidence, so a single example of a class teaches no score but one half.
     """
     a_word = rf"\pL{{{training.kernel.shortest_word}}}"
     has_word = pc.match_substring_regex(texts, a_word).to_numpy(zero_copy_only=False)
-    fitting, calibrating = np.zeros((2, len(texts)), bool)
+    folds = np.full(len(texts), -1)
     for members in (np.flatnonzero(has_word & (toxic == label)) for label in (False, True)):
         if not len(members):
             return None
         members = members[_originals(texts.take(members))]
-        set_aside = members[::4] if len(members) >= 100 else members[:0]
-        fitting[np.setdiff1d(members, set_aside)] = True
-        calibrating[set_aside if len(set_aside) else members] = True
+        folds[members] = np.arange(len(members)) % N_FOLDS
+    texts, toxic, folds = texts.filter(folds >= 0), toxic[folds >= 0], folds[folds >= 0]
+
+    def fit(chosen: np.ndarray) -> ToxicityModel:
+        return _fit_sentences(Sentences.of(texts.filter(chosen)), toxic[chosen], training)
 
-    model = _fit_sentences(Sentences.of(texts.filter(fitting)), toxic[fitting], training)
-    evidence = model.evidence(texts.filter(calibrating))
-    return replace(model, calibration=_fit_logistic(evidence, toxic[calibrating]))
+    evidence = np.zeros(len(texts))
+    for unseen in (folds == fold for fold in range(N_FOLDS)):
+        if unseen.any() and len(set(toxic[~unseen])) == 2:
+            evidence[unseen] = fit(~unseen).evidence(texts.filter(unseen))
+    return replace(fit(folds >= 0), calibration=_fit_logistic(evidence, toxic))
+
+
+def _sliding_sums(values: np.ndarray, width: int, firsts: np.ndarray) -> np.ndarray:
+    """For each place, the sum of the last `width` values, going back no further than its first."""
+    so_far = offsets_of(np.rint(values / _STEP).astype(np.int64))
+    return (so_far[1:] - so_far[np.maximum(np.arange(len(values)) + 1 - width, firsts)]) * _STEP
 
 
 def _originals(texts: pa.Array) -> np.ndarray:
@@ -147,7 +186,7 @@ def _originals(texts: pa.Array) -> np.ndarray:
 
 
 def _fit_sentences(sentences: Sentences, toxic: np.ndarray, training: Training) -> ToxicityModel:
-    vocabulary, words = _spellings(sentences.words)
+    vocabulary, words = sentences.spellings
     starts, in_toxic_text = sentences.offsets[:-1], toxic[sentences.texts]
     in_toxic, in_clean = _text_counts(words, sentences.text_offsets, toxic, len(vocabulary))
     is_word = np.fromiter(map(len, vocabulary), int) >= training.kernel.shortest_word
@@ -163,7 +202,8 @@ def _fit_sentences(sentences: Sentences, toxic: np.ndarray, training: Training)
     suspects = _highest(association, training.n_landmarks // 3)
     common = _highest(np.where(is_word, in_clean, -np.inf), training.n_landmarks // 3)
     chosen = np.union1d(suspects, common)
-    disguised = _disguised(vocabulary[suspects[association[suspects] >= significant]])
+    insults = vocabulary[suspects[association[suspects] >= significant]]
+    disguised = _disguised(insults)
     for rounds_left in reversed(range(training.rounds)):
         landmarks = Landmarks(training.kernel, vocabulary[chosen])
         examples = np.concatenate([harmless, _spread(np.flatnonzero(guilty), third)])
@@ -183,7 +223,67 @@ def _fit_sentences(sentences: Sentences, toxic: np.ndarray, training: Training)
             harmless = np.union1d(harmless, clean[_highest(margins[clean], third // later)])
             lookalikes = np.where(is_word & (in_clean > 0), of_words, -np.inf)
             chosen = np.union1d(chosen, _highest(lookalikes, training.n_landmarks // 3 // later))
-    return ToxicityModel(word_margin, np.zeros(2))
+    running_margin = _fit_running(sentences, guilty, ~in_toxic_text, insults, training)
+    return ToxicityModel(word_margin, running_margin, np.zeros(2))
+
+
+def _fit_running(
+    sentences: Sentences,
+    guilty: np.ndarray,
+    clean: np.ndarray,
+    insults: np.ndarray,
+    training: Training,
+) -> RunningExpansion:
+    """The machine for running letters. Its landmarks are the fragments of insults.
+
+    An insult is left to the other machine if neighbouring clean words happen to spell half of its
+    fragments. The others are added as examples, with a letter inserted after each of theirs.
+    """
+    kernel = training.running_kernel
+    fragments = {insult: kernel.fragments(insult) for insult in insults}
+    gapless = RunningLandmarks(replace(kernel, decay=0), sorted(set().union(*fragments.values())))
+    holders, numbers, weights = _running_occurrences(gapless, sentences)
+    innocent = {gapless.subsequences[n] for n in np.unique(numbers[clean[holders] & (weights > 0)])}
+    telling = [word for word, own in fragments.items() if 2 * len(own & innocent) < len(own)]
+    chosen = dict.fromkeys(part for word in telling for part in sorted(fragments[word] - innocent))
+    landmarks = RunningLandmarks(kernel, list(chosen)[: training.n_landmarks])
+    features = landmarks.features()
+
+    def similarities(some: Sentences, wanted: np.ndarray) -> np.ndarray:
+        """Of the most similar `wanted` sentences. One that is like no landmark moves no weight."""
+        holders, numbers, weights = _running_occurrences(landmarks, some)
+        mass = np.bincount(holders, weights * weights, len(wanted))
+        kept = _highest(np.where(wanted & (mass > 0), mass, -np.inf), training.max_sentences // 3)
+        rows = np.full(len(wanted), len(kept))
+        rows[kept] = np.arange(len(kept))
+        own = np.zeros((len(kept) + 1, len(features)), np.float32)
+        np.add.at(own, (rows[holders], numbers), weights)
+        return own[:-1] @ features
+
+    spread = Sentences.of(pa.array([*telling, *map(_ANY_LETTER.join, telling)], pa.string()))
+    has_insult = np.isin(np.arange(len(guilty)), _holding(sentences, telling))
+    examples = [
+        similarities(sentences, clean),
+        similarities(sentences, guilty & has_insult),
+        similarities(spread, np.ones(len(spread.texts), bool)),
+    ]
+    signs = np.repeat([-1.0, 1.0, 1.0], list(map(len, examples)))
+    whitening = whitening_of(features.T @ features)
+    coefficients = whitening @ fit_svm(np.vstack(examples) @ whitening, signs, training.cost)
+    return RunningExpansion(landmarks, coefficients, features @ coefficients)
+
+
+def _running_occurrences(landmarks: RunningLandmarks, sentences: Sentences) -> tuple:
+    """Each is held by the sentence in which it begins."""
+    owners, numbers, weights = landmarks.occurrences(sentences.words, sentences.text_offsets)
+    return np.searchsorted(sentences.offsets, owners, "right") - 1, numbers, weights
+
+
+def _holding(sentences: Sentences, spellings: list[str]) -> np.ndarray:
+    """The sentences that have a word of one of these `spellings`."""
+    vocabulary, words = sentences.spellings
+    is_listed = np.fromiter(map(set(spellings).__contains__, vocabulary), bool)
+    return np.searchsorted(sentences.offsets, np.flatnonzero(is_listed[words]), "right") - 1
 
 
 def _disguised(insults: np.ndarray) -> list[str]:

@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from campaign_engine.frames import local_frame
 from campaign_engine.llm import queries
 from campaign_engine.llm.string_kernel import Landmarks, SubsequenceKernel
 from campaign_engine.llm.toxicity import fit_toxicity_model, score_toxicity
-from campaign_engine.llm.toxicity_model import BIAS, fit_svm
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from campaign_engine.llm.toxicity_model import BIAS, Training, fit_svm, train
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 
 INSULTS = ["nitwit", "dunderhead", "buffoon", "scoundrel"]
 WORDS = st.lists(st.text("abé", min_size=1, max_size=9), min_size=1, max_size=5)
@@ -43,19 +43,76 @@ def model(spark):
     return fit_toxicity_model(docs.union(docs), labels_of(spark, labels))
 
 
+def word_features(word, kernel):
+    marked, weights = f" {word} ", Counter()
+    for length, first in product(kernel.lengths, range(len(marked))):
+        reach = range(first + 1, min(first + length + kernel.max_gaps, len(marked)))
+        for others in combinations(reach, length - 1):
+            gaps = others[-1] - first + 1 - length
+            weights["".join(marked[place] for place in (first, *others))] += kernel.decay**gaps
+    norm = math.hypot(*weights.values())
+    return Counter({key: weight / norm for key, weight in weights.items()})
+
+
+def running_features(letters, starts, kernel):
+    """Of the subsequences that begin at one of `starts`."""
+    weights = Counter()
+    for length, first in product(range(kernel.shortest, kernel.longest + 1), starts):
+        for steps in product((1, 2) if length == kernel.longest else (1,), repeat=length - 1):
+            places = list(accumulate([first, *steps]))
+            if places[-1] < len(letters):
+                weight = kernel.growth ** (length - kernel.shortest) * kernel.decay ** steps.count(2)
+                weights["".join(letters[place] for place in places)] += weight
+    return weights
+
+
+def plain_scorer(model):
+    within, running = model.word_margin, model.running_margin
+    kernel, fragments = running.landmarks.kernel, running.landmarks.fragments
+    for_words, for_letters = Counter(), Counter()
+    for word, coefficient in zip(within.landmarks, within.coefficients, strict=True):
+        for key, weight in word_features(word, within.kernel).items():
+            for_words[key] += coefficient * weight
+    for fragment, coefficient in zip(fragments, running.coefficients, strict=True):
+        for key, weight in running_features(fragment, range(len(fragment)), kernel).items():
+            for_letters[key] += coefficient * weight
+
+    def margins(features_of_words, weights):
+        values = [sum(weights[key] * n for key, n in own.items()) for own in features_of_words]
+        return [BIAS + sum(values[max(0, end - 16) : end]) for end in range(1, len(values) + 17)]
+
+    def score(text):
+        words = ["".join(filter(str.isalpha, word.lower())) for word in words_of(text)]
+        letters, spans = "".join(words), pairwise([0, *accumulate(map(len, words))])
+        higher = map(
+            max,
+            margins((word_features(word, within.kernel) for word in words), for_words),
+            margins((running_features(letters, range(*at), kernel) for at in spans), for_letters),
+        )
+        shares = [(min(max(2 * m + 0.5, 0), 1) + max(m - 1, 0) / 2) / 16 for m in higher]
+        worst = max(sum(shares[start : start + 256]) for start in range(len(shares)))
+        intercept, slope = model.calibration
+        return 1 / (1 + math.exp(-intercept - slope * math.log1p(worst)))
+
+    return score
+
+
+def disguised(word, draw):
+    """Any mix of separators, inserted letters, capitals and words stuck to either end."""
+    separators = ["", "", "", " ", "  ", ".", ". ", "-", "\n", "*", "4", "\N{ZERO WIDTH SPACE}"]
+    insertions = draw.choice([[""], ["", "", "", "x", "q", "h"], ["x", "q", "h"]])
+    letters = (
+        draw.choice([letter, letter.upper()]) + draw.choice(insertions) + draw.choice(separators)
+        for letter in word
+    )
+    return draw.choice(["", "you", "z" * 29]) + "".join(letters) + draw.choice(["", "you"])
+
+
 @given(WORDS, WORDS)
 def test_the_kernel_equals_listing_all_subsequences(words, landmark_words):
     kernel = SubsequenceKernel(lengths=(2, 4), max_gaps=2, decay=0.5)
-
-    def features(word):
-        marked, weights = f" {word} ", Counter()
-        for length in kernel.lengths:
-            for places in combinations(range(len(marked)), length):
-                if (gaps := places[-1] - places[0] + 1 - length) <= kernel.max_gaps:
-                    weights["".join(marked[place] for place in places)] += kernel.decay**gaps
-        return Counter({key: w / math.hypot(*weights.values()) for key, w in weights.items()})
-
-    rows, columns = (list(map(features, some)) for some in (words, landmark_words))
+    words = [*words, "".join(words) * 8]
+    rows, columns = ([word_features(w, kernel) for w in some] for some in (words, landmark_words))
     expected = np.array([[sum(a[key] * b[key] for key in a) for b in columns] for a in rows])
     landmarks = Landmarks(kernel, landmark_words)
     assert landmarks.similarities(words) == pytest.approx(expected, abs=1e-5)
@@ -83,6 +140,29 @@ def test_disguised_insults_are_caught_and_clean_remarks_are_not(spark, model):
     assert [score >= 0.7 for score in scores] == [True] * len(disguises) + [False] * 40
 
 
+def test_random_disguises_hide_no_insult_and_incriminate_no_other_word(model):
+    draw, harmless = random.Random(1), ["network", "thunder", "balloon", "scouting"]
+    for words, are_toxic in ((INSULTS, True), (harmless, False)):
+        texts = [remark(n, disguised(words[n % 4], draw)) for n in range(1_000, 1_400)]
+        assert ((model.scores(pa.array(texts)) >= 0.7) == are_toxic).all()
+
+
+def test_scores_equal_brute_force(spark, model):
+    draw, words = random.Random(2), [*INSULTS, "nitwi", "dunder", "balloon"]
+    texts = [remark(n, disguised(draw.choice(words), draw)) for n in range(25)]
+    texts += [None, "", "buffoo", " ".join(texts[:3] + [prose(5, 250)] + texts[3:5])]
+    rows = by_id(score_toxicity(documents(spark, texts), model))
+    expected = list(map(plain_scorer(model), texts))
+    assert [row["toxicity"] for row in rows] == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("n_toxic", [12, 150])
+def test_labels_that_can_only_be_memorised_earn_no_confidence_at_any_size(n_toxic):
+    texts = pa.array([remark(n) for n in range(2 * n_toxic)])
+    model = train(texts, np.arange(2 * n_toxic) < n_toxic, Training(n_landmarks=300))
+    assert np.median(model.scores(texts[:n_toxic])) < 0.7
+
+
 def test_odd_long_and_repeated_texts_get_defined_scores(spark, model):
     long = prose(1, 50_000)
     texts = [*ODD_TEXTS, "z" * 100_000, long, f"{long} {remark(3, 'nitwit')}", long]
