@@ -9,6 +9,10 @@
 Pairs never leave their tile. It returns each node's number of links and one edge of a spanning
 forest, so a thousand near copies cost thousands of rows, not half a million. Most texts have no
 partner at all; Bloom filters of bounded size keep them out of the shuffles (see `key_filter`).
+
+A crowd of near copies forms a family (see `families`), which acts as one more band before all
+others. A bucket's inner members have their pairs settled elsewhere, so their blocks form no tiles
+with each other: in a band's bucket they are a family's members, in a family's bucket its core.
 """
 
 from __future__ import annotations
@@ -21,13 +25,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from campaign_engine.frames import local_frame
 from campaign_engine.functions.sql import exprs, named
 from campaign_engine.llm.expressions import WORD
+from campaign_engine.llm.families import find_cores, find_families, links_within
 from campaign_engine.llm.key_filter import screen
 from campaign_engine.llm.minhash import Similarity, Sketches, exact_jaccard, least_connected
 from campaign_engine.llm.ragged import nest, offsets_of, portions, ranges, unnest
 from campaign_engine.llm.workers import prepare_workers
-from campaign_engine.operators.joins import join_lookup
+from campaign_engine.operators.joins import fixed_width_bytes, join_lookup
 from campaign_engine.operators.linkage import connected_components
 from campaign_engine.workspace import materialize, materialize_as_parquet
 
@@ -35,6 +41,7 @@ from campaign_engine.workspace import materialize, materialize_as_parquet
 _FINGERPRINT = f"if(text RLIKE {WORD}, base64(substr(unhex(sha2(string(text), 256)), 1, 16)), NULL)"
 
 _TILE = ("bucket", "band", "low", "high")
+_LINKS = "node long, root long, n_links long"
 _PAIRS_PER_STEP = 2**19
 
 
@@ -45,6 +52,9 @@ class Blocks:
     texts: int = 256
     text_bytes: int = 2 * 1024 * 1024
 
+    def needed(self, n_texts: str = "n_nodes", n_bytes: str = "n_bytes") -> str:
+        return f"ceil(greatest(({n_texts}) / {self.texts}, ({n_bytes}) / {self.text_bytes}))"
+
 
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), blocks: Blocks = Blocks()
@@ -114,17 +124,18 @@ def _classes(
         .agg(*named(first_id="min(doc_id)", copies="count(*)"))
         .withColumns(exprs(node="monotonically_increasing_id()"))
     )
+    buckets = materialize(_bucket_sizes(nodes, "bands").where("n_nodes > 1"))
+    placed, buckets, settled = _settle_families(docs, nodes, buckets, similarity, blocks)
     suspects = materialize_as_parquet(
-        _tiles(nodes, blocks).mapInArrow(
+        _tiles(placed, buckets, blocks).mapInArrow(
             partial(_prune, similarity=similarity),
             "bucket long, band int, low long, high long, node long, block long",
         )
     )
-    links = materialize_as_parquet(
-        _with_texts(suspects, nodes, docs).mapInArrow(
-            partial(_verify, similarity=similarity), "node long, root long, n_links long"
-        )
+    verified = _with_texts(suspects, placed, docs).mapInArrow(
+        partial(_verify, similarity=similarity), _LINKS
     )
+    links = materialize_as_parquet(verified.union(settled))
 
     components = connected_components(links.select(*named(a="node", b="root")).distinct())
     degrees = links.groupBy("node").agg(*named(to_others="sum(n_links)"))
@@ -149,24 +160,82 @@ def _classes(
     )
 
 
-def _tiles(nodes: DataFrame, blocks: Blocks) -> DataFrame:
-    """A row for each tile, with the sketches of the `members` of its `low` and `high` block."""
-    entries = nodes.selectExpr("node", "n_bytes", "posexplode(bands) AS (band, bucket)")
-    n_blocks = f"greatest(count(*) / {blocks.texts}, sum(n_bytes) / {blocks.text_bytes})"
+def _bucket_sizes(nodes: DataFrame, buckets: str) -> DataFrame:
+    entries = nodes.select("n_bytes", *named(bucket=f"explode({buckets})"))
+    return entries.groupBy("bucket").agg(*named(n_nodes="count(*)", n_bytes="sum(n_bytes)"))
+
+
+def _settle_families(
+    docs: DataFrame, nodes: DataFrame, buckets: DataFrame, similarity: Similarity, blocks: Blocks
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The nodes with the buckets that they are `inner_in`, the buckets with the size of that
+    part, and the links that need no tile."""
+    families = crowded = buckets.where(f"{blocks.needed()} > 1").select("bucket")
+    if not crowded.isEmpty():
+        entries = nodes.select("node", "n_bytes", *named(bucket="explode(bands)"))
+        in_crowds = join_lookup(screen(entries, crowded, "bucket").possible, crowded, "bucket")
+        families = find_families(in_crowds, similarity.n_bands)
+    if not (n_members := families.count()):
+        return (
+            nodes.withColumns(exprs(inner_in="CAST(array() AS array<bigint>)")),
+            buckets.withColumns(exprs(n_inner="0", inner_bytes="0")),
+            local_frame(docs.sparkSession, [], _LINKS),
+        )
+
+    own_buckets = materialize(_bucket_sizes(families, "array(family)"))
+    sizes = own_buckets.select(*named(family="bucket", n_blocks=blocks.needed()))
+    members = join_lookup(families.drop("buckets"), sizes, "family").withColumns(
+        exprs(block="pmod(xxhash64(node), n_blocks)")
+    )
+    named_texts = screen(nodes.select("node", "fingerprint", "copies"), families, "node").possible
+    texts = _fetch_texts(materialize(named_texts.join(families, "node", "left_semi")), docs)
+    cores = materialize(find_cores(members, materialize_as_parquet(texts), similarity))
+
+    roles = materialize(
+        families.join(cores.select("node", "copies"), "node", "left").select(
+            *("node", "n_bytes", "family"),
+            *named(inner_in="if(copies IS NULL, buckets, array_append(buckets, family))"),
+        )
+    )
+    size = fixed_width_bytes(n_members, similarity.n_bands + 6)
+    placed = join_lookup(nodes, roles.drop("n_bytes"), "node", "left", table_bytes=size).withColumns(
+        exprs(
+            bands="array_prepend(bands, coalesce(family, xxhash64(node, 'alone')))",
+            inner_in="coalesce(inner_in, array())",
+        )
+    )
+    inner = _bucket_sizes(roles, "inner_in").toDF("bucket", "n_inner", "inner_bytes")
+    return (
+        materialize_as_parquet(placed.drop("family")),
+        buckets.union(own_buckets).join(inner, "bucket", "left").fillna(0),
+        links_within(cores),
+    )
+
+
+def _tiles(nodes: DataFrame, buckets: DataFrame, blocks: Blocks) -> DataFrame:
+    """A row for each tile, with the sketches of the `members` of its `low` and `high` block.
+
+    A bucket's first `n_outer` blocks hold the members that are not inner.
+    """
+    entries = nodes.selectExpr("node", "inner_in", "posexplode(bands) AS (band, bucket)").select(
+        "node", "band", "bucket", *named(is_inner="array_contains(inner_in, bucket)")
+    )
+    n_outer = blocks.needed("n_nodes - n_inner", "n_bytes - inner_bytes")
+    n_blocks = f"{n_outer} + {blocks.needed('n_inner', 'inner_bytes')}"
     shared = materialize(
-        entries.groupBy("bucket")
-        .agg(*named(n_nodes="count(*)", n_blocks=f"ceil({n_blocks})"))
-        .where("n_nodes > 1")
-        .drop("n_nodes")
+        buckets.select("bucket", *named(n_outer=n_outer, n_blocks=n_blocks)).where("n_outer > 0")
     )
+    block = """if(is_inner,
+        n_outer + pmod(xxhash64(node), n_blocks - n_outer), pmod(xxhash64(node), n_outer))"""
+    partners = "sequence(0L, if(block < n_outer, n_blocks, n_outer) - 1)"
     # Blocks are packed before they are copied to their tiles, which keeps the rows few.
     return (
-        join_lookup(screen(entries.drop("n_bytes"), shared, "bucket").possible, shared, "bucket")
-        .withColumns(exprs(block="pmod(xxhash64(node), n_blocks)"))
+        join_lookup(screen(entries, shared, "bucket").possible, shared, "bucket")
+        .withColumns(exprs(block=block))
         .join(nodes.select("node", "bands", "minhash"), "node")
-        .groupBy("bucket", "band", "block", "n_blocks")
+        .groupBy("bucket", "band", "block", "n_outer", "n_blocks")
         .agg(*named(members="collect_list(struct(node, block, bands, minhash))"))
-        .withColumns(exprs(other="explode(sequence(0L, n_blocks - 1))"))
+        .withColumns(exprs(other=f"explode({partners})"))
         .withColumns(exprs(low="least(block, other)", high="greatest(block, other)"))
         .groupBy(*_TILE)
         .agg(*named(members="flatten(collect_list(members))"))
@@ -176,22 +245,28 @@ def _tiles(nodes: DataFrame, blocks: Blocks) -> DataFrame:
 def _with_texts(suspects: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The tiles again, cut down to the suspects, who now bring their texts."""
     places = f"collect_list(struct({', '.join(_TILE)}, block))"
+    sketches = nodes.select("node", "fingerprint", "bands", "minhash", "copies")
     wanted = materialize(
         suspects.groupBy("node")
         .agg(*named(places=places))
-        .join(screen(nodes.drop("first_id", "n_bytes"), suspects, "node").possible, "node")
+        .join(screen(sketches, suspects, "node").possible, "node")
     )
-    texts = docs.select(*named(fingerprint=_FINGERPRINT, text="string(text)"))
-    # Copies collapse before the shuffle, and the join uses the partitions that this leaves.
-    distinct = screen(texts, wanted, "fingerprint").possible.dropDuplicates(["fingerprint"])
     return (
-        distinct.join(wanted, "fingerprint")
+        _fetch_texts(wanted, docs)
         .selectExpr("node", "bands", "minhash", "copies", "text", "inline(places)")
         .groupBy(*_TILE)
         .agg(*named(members="collect_list(struct(node, block, bands, minhash, copies, text))"))
     )
 
 
+def _fetch_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` of each `fingerprint` to the stored rows `wanted`."""
+    texts = docs.select(*named(fingerprint=_FINGERPRINT, text="string(text)"))
+    # Copies collapse before the shuffle, and the join uses the partitions that this leaves.
+    distinct = screen(texts, wanted, "fingerprint").possible.dropDuplicates(["fingerprint"])
+    return distinct.join(wanted, "fingerprint")
+
+
 def _prune(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = _Tiles(batch)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from campaign_engine.errors import ConfigurationError
 from campaign_engine.frames import local_frame
-from campaign_engine.llm import queries
+from campaign_engine.llm import jaccard_join, queries
 from campaign_engine.llm.jaccard_join import Blocks, drop_near_duplicates, similarity_classes
 from campaign_engine.llm.minhash import Similarity, exact_jaccard
 from tests.llm.support import ODD_TEXTS, documents, prose, shuffled_columns, words_of
@@ -96,6 +96,35 @@ def test_split_buckets_lose_and_repeat_no_link(strained_spark):
     assert Counter(map(tuple, classes.collect())) == Counter(brute_force(rows))
 
 
+def filled_in(template, places, filler):
+    return " ".join(f"{filler}-{n}" if n in places else word for n, word in enumerate(template))
+
+
+def test_families_with_cores_fringes_and_neighbours_equal_brute_force(spark):
+    draw, template = random.Random(1), prose(0, 200).split()
+    related = [*template[:170], *prose(1, 30).split()]
+    texts = [filled_in(template, (40, 90, 140), n) for n in range(60)]
+    texts += [filled_in(template, draw.sample(range(200), n % 7), f"x{n}") for n in range(90)]
+    texts += [filled_in(related, draw.sample(range(200), n % 3), f"y{n}") for n in range(60)]
+    rows = list(enumerate(texts + texts[::9]))
+    docs = local_frame(spark, rows, "doc_id long, text string")
+    classes = similarity_classes(docs, blocks=Blocks(texts=16))
+    assert Counter(map(tuple, classes.collect())) == Counter(brute_force(rows))
+
+
+def test_copies_of_a_template_are_linked_without_meeting_in_tiles(spark, monkeypatch):
+    template, tiles, make_tiles = prose(0, 200).split(), [], jaccard_join._tiles
+
+    def watched(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[0]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", watched)
+    docs = documents(spark, [filled_in(template, (50, 120, 199), n) for n in range(3_000)])
+    assert {row[1:] for row in similarity_classes(docs).collect()} == {(0, 3_000, 2_999)}
+    assert tiles[0].selectExpr("coalesce(sum(size(members)), 0)").first()[0] < 300
+
+
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_one_unchanged_row_of_each_class_stays(request, session):
     rows = odd_rows()
