@@ -46,6 +46,11 @@ class Leaders:
         self.ids = np.repeat(floor_ids[:, None], k, axis=1)
         self.n_won = np.zeros(len(floor_ids), np.int64)
 
+    def widen(self, number: type) -> None:
+        """Go over to Python's integers for good once a tree needs them."""
+        if number is object and self.scores.dtype != object:
+            self.scores = np.frompyfunc(lambda s: s if s == -np.inf else int(s), 1, 1)(self.scores)
+
     def outdone(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Which of the `scores`, a row for each query, would displace that query's kth."""
         kth, kth_id = self.scores[queries, -1:], self.ids[queries, -1:]

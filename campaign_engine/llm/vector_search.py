@@ -1,9 +1,9 @@
 """Exact top-k search over integer vectors, with one KD-tree for each shard.
 
-Candidates are hashed into shards and queries into blocks, both of bounded size, and a task searches
-one tree with one block. The shards are visited in waves, each four times as large as the last, and
-every query carries its kth score into the next wave. That floor prunes the trees, and lets only a
-few times k results per query and wave into the shuffle, however many shards there are.
+Candidates are hashed into shards and queries into blocks, both of bounded size. The trees are
+written once to the shared folder. A task keeps one block and reads tree after tree from there, and
+every query carries its kth score from one tree into the next, where it prunes. So no tree is ever
+shuffled, and a task sends on only k results for each query.
 
 Boxes prune well where the vectors have few effective dimensions. Otherwise most leaves are opened
 and the search costs what blocked matrix products cost; the result is exact either way.
@@ -17,34 +17,40 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from campaign_engine.errors import ConfigurationError
-from campaign_engine.frames import local_frame
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.llm.kd_tree import LAST_ID, InnerProduct, KdTree, Leaders, Metric
 from campaign_engine.llm.ragged import unnest
 from campaign_engine.llm.workers import prepare_workers
 from campaign_engine.operators.ordering import over
-from campaign_engine.workspace import materialize, materialize_as_parquet
-
-WAVE_GROWTH = 4
+from campaign_engine.sources import filesystem
+from campaign_engine.workspace import materialize, materialize_as_parquet, run_folder
 
 _MATCHES = "query_id long, vec_id long, score long"
+_MAX_TASKS = 2**20
 
 
 @dataclass(frozen=True)
 class Search:
-    """A shard holds about `shard_values` components, and a block a quarter as many."""
+    """A shard holds about `shard_values` components, and a block a quarter as many.
+
+    A task searches up to `shards_per_task` trees, which bounds what a lost executor costs.
+    """
 
     k: int = 20
     metric: Metric = InnerProduct
     skip_own_id: bool = True
     shard_values: int = 2**20
     leaf_size: int = 256
+    shards_per_task: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.k, self.shard_values, self.leaf_size) < 1:
+        if min(self.k, self.shard_values, self.leaf_size, self.shards_per_task) < 1:
             raise ConfigurationError("A search needs k and sizes of 1 or more.")
 
 
@@ -79,35 +85,35 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
     n_blocks = max(1, -(-n_queries // block_rows))
     n_shards = max(1, -(-n_candidates * width // search.shard_values))
 
-    trees = materialize_as_parquet(
+    # A few blocks go down several lanes of shards at once, so that they still fill the cluster.
+    spare_cores = -(-spark.sparkContext.defaultParallelism // n_blocks)
+    n_lanes = max(min(spare_cores, n_shards), -(-n_shards // search.shards_per_task))
+
+    folder = run_folder(spark, "intermediate")
+    trees = (
         _one_per_id(candidates)
         .withColumns(exprs(shard=f"pmod(xxhash64(vec_id), {n_shards})"))
         .groupBy("shard")
         .applyInArrow(lambda shard: _plant(shard, width, search), "shard long, tree binary")
+        .select("tree", *named(lane=f"shard % {n_lanes}"))
+    )
+    trees.write.option("maxRecordsPerFile", 1).parquet(folder, partitionBy="lane")
+    filesystem.delete_on_exit(spark, folder)
+
+    task = F.expr(f"int((block * {n_lanes} + lane) % {_MAX_TASKS})")
+    down_a_lane = partial(
+        _search_lanes, folder=filesystem.qualified(spark, folder), width=width, search=search
+    )
+    return materialize(
+        queries.groupBy(*named(block=f"pmod(xxhash64(vec_id, 1), {n_blocks})"))
+        .agg(*named(queries="collect_list(struct(vec_id, vector))"))
+        .withColumns(exprs(lane=f"explode(sequence(0L, {n_lanes - 1}L))"))
+        .repartitionById(min(n_blocks * n_lanes, _MAX_TASKS), task)
+        .mapInArrow(down_a_lane, _MATCHES)
+        .withColumns(exprs(rank=f"row_number() {over(['query_id'], 'score DESC, vec_id')}"))
+        .where(f"rank <= {search.k}")
+        .select("query_id", "rank", "vec_id", "score")
     )
-    best = local_frame(spark, [], f"{_MATCHES}, rank int")
-    done = 0
-    while done < n_shards:
-        last = min(WAVE_GROWTH * done, n_shards - 1)
-        cells = (
-            _blocks(queries, best.where(f"rank = {search.k}"), n_blocks)
-            .withColumns(exprs(shard=f"explode(sequence({done}L, {last}L))"))
-            .join(
-                trees.where(f"shard BETWEEN {done} AND {last}")
-                .withColumns(exprs(block=f"explode(sequence(0L, {n_blocks - 1}L))"))
-                .hint("merge"),
-                ["shard", "block"],
-            )
-        )
-        found = cells.mapInArrow(partial(_search_cells, width=width, search=search), _MATCHES)
-        best = materialize(
-            best.drop("rank")
-            .union(found)
-            .withColumns(exprs(rank=f"row_number() {over(['query_id'], 'score DESC, vec_id')}"))
-            .where(f"rank <= {search.k}")
-        )
-        done = last + 1
-    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -119,40 +125,39 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return _usable(vectors).groupBy("vec_id").agg(*named(vector="min(vector)"))
 
 
-def _blocks(queries: DataFrame, kth: DataFrame, n_blocks: int) -> DataFrame:
-    floors = kth.select(*named(vec_id="query_id", floor_score="score", floor_id="vec_id"))
-    return (
-        queries.join(floors, "vec_id", "left")
-        .groupBy(*named(block=f"pmod(xxhash64(vec_id, 1), {n_blocks})"))
-        .agg(*named(queries="collect_list(struct(vec_id, vector, floor_score, floor_id))"))
-    )
-
-
 def _plant(shard: pa.Table, width: int, search: Search) -> pa.Table:
     points = _matrix(shard["vector"].combine_chunks(), width)
     tree = KdTree.build(shard["vec_id"].to_numpy(), points, search.leaf_size)
     return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
 
 
-def _search_cells(
-    batches: Iterator[pa.RecordBatch], width: int, search: Search
+def _search_lanes(
+    batches: Iterator[pa.RecordBatch], folder: str, width: int, search: Search
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, planted in zip(batch["queries"], batch["tree"], strict=True):
-            ids, vectors, floor_scores, floor_ids = block.values.flatten()
+        for block, lane in zip(batch["queries"], batch["lane"].to_pylist(), strict=True):
+            ids, vectors = block.values.flatten()
             ids, vectors = ids.to_numpy(), _matrix(vectors, width)
-            tree = KdTree.from_bytes(planted.as_py())
-            floors = [-np.inf if floor is None else floor for floor in floor_scores.to_pylist()]
-            leaders = Leaders(
-                np.array(floors, tree.exact_type(vectors)),
-                floor_ids.fill_null(LAST_ID).to_numpy(),
-                search.k,
-            )
-            tree.search(vectors, ids if search.skip_own_id else None, leaders, search.metric)
+            leaders = Leaders(np.full(len(ids), -np.inf), np.full(len(ids), LAST_ID), search.k)
+            for tree in _trees_of(folder, lane):
+                leaders.widen(tree.exact_type(vectors))
+                tree.search(vectors, ids if search.skip_own_id else None, leaders, search.metric)
             query, vec_ids, scores = leaders.won()
             yield pa.record_batch({"query_id": ids[query], "vec_id": vec_ids, "score": scores})
 
 
+def _trees_of(folder: str, lane: int) -> Iterator[KdTree]:
+    """A lane has no folder if its shards are all empty; the trees' own folder must be there."""
+    system, location = FileSystem.from_uri(folder)
+    if system.get_file_info(location).type == FileType.NotFound:
+        raise ConfigurationError(f"An executor cannot reach {folder}.")
+    for file in system.get_file_info(FileSelector(f"{location}/lane={lane}", allow_not_found=True)):
+        if file.base_name.startswith("part-"):
+            with system.open_input_file(file.path) as source:
+                stored = pq.ParquetFile(source).read(use_threads=False)["tree"]
+            yield from map(KdTree.from_bytes, stored.to_pylist())
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows, in the narrowest integer type that holds them."""
     values, offsets = unnest(vectors)

@@ -71,7 +71,7 @@ def test_boxes_spare_most_points_in_few_dimensions(metric):
     assert sum(n_scored) < 0.1 * 50 * len(points)
 
 
-def test_waves_of_small_shards_equal_brute_force_on_odd_rows(strained_spark):
+def test_lanes_of_small_shards_equal_brute_force_on_odd_rows(strained_spark):
     draw = random.Random(0)
     vectors = {n: [draw.randrange(-3, 4) for _ in range(4)] for n in range(-20, 200)}
     vectors |= {n: [3, 3, 3, 3] for n in range(200, 300)} | {300: [], 301: [200], 302: [0] * 4}
@@ -85,6 +85,15 @@ def test_waves_of_small_shards_equal_brute_force_on_odd_rows(strained_spark):
     assert sorted(map(tuple, found.collect())) == brute_force(asking, vectors, 6, InnerProduct)
 
 
+@pytest.mark.parametrize("shards_per_task", [8, 256])
+def test_the_kth_score_stays_exact_from_small_trees_to_huge_ones(spark, shards_per_task):
+    vectors = {n: [n % 7 - 3, n % 5] for n in range(60)} | {n: [2**57 + n, 1] for n in (60, 61, 62)}
+    asking = {n: vectors[n] for n in range(12)}
+    search = Search(k=5, shard_values=8, leaf_size=2, shards_per_task=shards_per_task)
+    found = top_k(frame_of(spark, asking.items()), frame_of(spark, vectors.items()), search)
+    assert sorted(map(tuple, found.collect())) == brute_force(asking, vectors, 5, InnerProduct)
+
+
 def test_few_or_no_rows_give_few_or_no_matches(spark):
     two, none = frame_of(spark, [(1, [2]), (2, [-3])]), frame_of(spark, [])
     assert sorted(map(tuple, top_k(two, two).collect())) == [(1, 1, 2, -6), (2, 1, 1, -6)]
