@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from campaign_engine.errors import ConfigurationError, ModelError
 from campaign_engine.frames import local_frame
 from campaign_engine.llm import queries
-from campaign_engine.llm.bpe import decode_documents, encode_documents
+from campaign_engine.llm.bpe import decode_documents, encode_documents, round_trip
 from campaign_engine.llm.merge_trie import MergeTable
 from campaign_engine.llm.vocabulary import Vocabulary
 from campaign_engine.llm.words import WordCache
@@ -85,6 +85,9 @@ def test_odd_long_and_repeated_documents(spark, vocabulary, library):
         assert row["ids"] == library.encode(text or "", add_special_tokens=False).ids
         assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
         assert row["texts"] == 7
+    for apart, together in zip(rows, by_id(round_trip(docs, vocabulary)), strict=True):
+        assert together.pop("id_bytes") == struct.pack(f"<{len(apart['ids'])}I", *apart["ids"])
+        assert together == apart
 
 
 def test_decoding_skips_what_is_no_token(spark, vocabulary):
@@ -96,6 +99,7 @@ def test_decoding_skips_what_is_no_token(spark, vocabulary):
 def test_an_empty_table_stays_empty(spark, vocabulary):
     encoded = encode_documents(documents(spark, []), vocabulary)
     assert decode_documents(encoded, vocabulary).collect() == []
+    assert round_trip(documents(spark, []), vocabulary).collect() == []
 
 
 def test_missing_and_unsupported_tokenizers_are_refused(spark, vocabulary, tmp_path):

@@ -57,3 +57,11 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path, library):
+    long = "\n".join(prose(seed, 100) for seed in range(600))
+    corpus = write_corpus(tmp_path, [f"{long} {SECRET}", f"{long} the end"])
+    expected = library.encode(f"{long} password = '[SECRET]'", add_special_tokens=False).ids
+    tokens = by_id(corpus_pipeline.run(spark, corpus))
+    assert [(row["doc_id"], row["ids"]) for row in tokens] == [(0, expected)] * 2
