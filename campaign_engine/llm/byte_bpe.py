@@ -8,7 +8,7 @@ Texts stay where they are: nothing is shuffled, and a worker's tables have a fix
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from campaign_engine.errors import ModelError
 from campaign_engine.llm.merge_transducer import MergeTransducer
-from campaign_engine.llm.ragged import nest, nest_as_bytes, offsets_of, unnest
+from campaign_engine.llm.ragged import bytes_of, nest, nest_as_bytes, nest_bytes, unnest
 from campaign_engine.llm.utf8_stream import Spellings, TokenStream
 from campaign_engine.llm.vocabulary import read_tokenizer_file
+from campaign_engine.llm.words import WordCache
 from campaign_engine.llm.workers import prepare_workers
 
 # The pieces of the public 50k vocabularies: contractions, letters, digits, other signs, spaces.
@@ -32,7 +33,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_RANK = 2**24
 
-_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 64 * 1024 * 1024, 128
 _IDS_PER_READ = 2**16
 
 
@@ -65,10 +65,9 @@ class ByteVocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first."""
-        pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
-        ids_of = self._pieces.__getitem__
-        packed = [b"".join(map(ids_of, pieces_of(text or ""))) for text in texts.to_pylist()]
-        return np.frombuffer(b"".join(packed), "<i4"), offsets_of([len(p) // 4 for p in packed])
+        stretches, text_offsets = self._stretches(texts)
+        packed, offsets = bytes_of(self._packed_ids.lookup(stretches))
+        return packed.view("<i4"), offsets[text_offsets] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         def portions(start: int, end: int) -> Iterator[str]:
@@ -93,29 +92,37 @@ class ByteVocabulary:
         return Spellings(self.ranks)
 
     @cached_property
-    def _pieces(self) -> _PieceIds:
-        return _PieceIds(self.ranks)
+    def _pieces_of(self) -> Callable[[str], list[str]]:
+        return partial(regex.compile(self.pattern).findall, concurrent=False)
 
-
-class _PieceIds(dict):
-    """The packed ids of the pieces met lately; any other is run through the transducer."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._transducer = MergeTransducer(ranks)
-        self._n_bytes = 0
-
-    def __missing__(self, piece: str) -> bytes:
+    @cached_property
+    def _packed_ids(self) -> WordCache:
         """A piece that is itself a token is that token, even if no merges lead to it."""
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        data = piece.encode()
-        rank = self._ranks.get(data)
-        ids = self._transducer.encode(data) if rank is None else rank.to_bytes(4, "little")
-        self._n_bytes += len(data) + len(ids) + _BYTES_PER_ENTRY
-        self[piece] = ids
-        return ids
+        ranks, transducer = self.ranks, MergeTransducer(self.ranks)
+
+        def of_piece(piece: str) -> bytes:
+            data = piece.encode()
+            return ranks[data].to_bytes(4, "little") if data in ranks else transducer.encode(data)
+
+        def of_stretches(stretches: pa.Array) -> pa.Array:
+            split = map(self._pieces_of, stretches.to_pylist())
+            return pa.array([b"".join(map(of_piece, pieces)) for pieces in split], pa.binary())
+
+        return WordCache(of_stretches)
+
+    def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Parts that can be encoded on their own, and the offset of each text's first.
+
+        `SPLIT_PATTERN` always begins a piece at a space before a visible ASCII character, so under
+        it a frequent word is split and encoded only once. Other patterns get whole texts.
+        """
+        data, text_offsets = bytes_of(texts.fill_null(""))
+        begins = np.zeros(len(data) + 1, bool)
+        if self.pattern == SPLIT_PATTERN:
+            begins[:-2] = (data[:-1] == ord(" ")) & (data[1:].view(np.int8) > ord(" "))
+        begins[text_offsets] = True
+        offsets = np.flatnonzero(begins)
+        return nest_bytes(data, offsets).view(pa.string()), np.searchsorted(offsets, text_offsets)
 
 
 def encode_texts(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
