@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_engine.columns import CUSTOMER_COLUMNS, FEATURES, OUTCOME
 from campaign_engine.errors import CampaignEngineError
+from campaign_engine.frames import local_frame
 from campaign_engine.functions.contact_rules import SuppressionRules
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.functions.signals import SIGNAL_GROUPS
@@ -28,6 +29,8 @@ from campaign_engine.plans import campaign_cycle, direct_mail, scoring, suppress
 from campaign_engine.plans.email_campaign import run_email_campaign
 from campaign_engine.plans.ingestion import ContactTable, CustomerTable, UploadStore
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
+from campaign_engine.plans.model_refresh import run_model_refresh
+from campaign_engine.plans.season_plan import SENDS_PER_CUSTOMER, plan_season, sends_made
 from campaign_engine.queries.catalog import QUERIES
 from campaign_engine.session import build_session
 from campaign_engine.sources.csv_files import is_parquet, read_customers, read_scored, replace_csv
@@ -82,11 +85,27 @@ _OPTIONS = {
         "default": segments.ANY_SIGNAL,
         "help": "the signal that leads the customer's score",
     },
+    "--review-date": {
+        "type": date.fromisoformat,
+        "action": "append",
+        "required": True,
+        "metavar": "YYYY-MM-DD",
+        "help": "may be repeated; finished reviews are skipped",
+    },
+    "--budget": {
+        "type": int,
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("CAMPAIGN", "SENDS"),
+        "help": "may be repeated; default: as many as each campaign's stored audience",
+    },
+    "--per-customer": {"type": int, "default": SENDS_PER_CUSTOMER, "help": "most sends to anyone"},
     "--min-score": {"type": float, "default": 0.0},
 }
 _SCORING = ("--customers", "--model", "--output", "--model-version")
 _FOLLOWING = ("--landing", "--output", "--every")
 _COMPANY = ("--company-address", "--company-domain")
+_DAYS = ("--first-day", "--last-day")
 _AUDIENCE = ("--warehouse", "--output", "--catalog", *_COMPANY)
 _FROM_WAREHOUSE = ("--warehouse", "--catalog", "--model", "--model-version", "--output")
 
@@ -170,7 +189,7 @@ def _segments(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, f"{args.output}/sizes").sort("campaign_tier", "driver")
 
 
-@_command("score-window", *_FROM_WAREHOUSE, "--first-day", "--last-day")
+@_command("score-window", *_FROM_WAREHOUSE, *_DAYS)
 def _score_window(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the warehouse's customers for a campaign window, with flags from their orders."""
     tables = _warehouse(spark, args).open("customer_signals", "order_headers")
@@ -187,6 +206,27 @@ def _email_campaign(spark: SparkSession, args: Namespace) -> DataFrame:
     return sent.groupBy("campaign_id", "segment").count()
 
 
+@_command("plan-season", *_FROM_WAREHOUSE, *_COMPANY, *_DAYS, "--budget", "--per-customer")
+def _plan_season(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill the budgets of a season's campaigns together, within a limit of sends per customer."""
+    warehouse, model = _warehouse(spark, args), load_model(spark, args.model, args.model_version)
+    if args.budget:
+        budgets = local_frame(spark, dict(args.budget).items(), "campaign_id bigint, budget bigint")
+    else:
+        budgets = sends_made(warehouse["campaign_audiences"])
+    days, rules = (args.first_day, args.last_day), _suppression_rules(args)
+    plan_season(warehouse, model, *days, budgets, args.output, args.per_customer, rules)
+    return read_table(spark, f"{args.output}/campaigns").sort("campaign_id")
+
+
+@_command("refresh-model", *_FROM_WAREHOUSE, "--review-date")
+def _refresh_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a challenger for each review date, and keep the better model at <output>/in_use."""
+    model = load_model(spark, args.model, args.model_version)
+    log = run_model_refresh(_warehouse(spark, args), model, args.review_date, args.output)
+    return log.sort("review_date")
+
+
 @_command("validate", "--scored", "--actuals", "--output")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Match a scored file to actual purchases and write the lift report."""

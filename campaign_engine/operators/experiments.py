@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from campaign_engine.columns import FEATURES, OUTCOME
-from campaign_engine.functions.numeric import finite_or_null
+from campaign_engine.functions.numeric import SCORE_DECIMALS, finite_or_null, round_half_even
 from campaign_engine.functions.order_rules import money_sum
 from campaign_engine.functions.outcomes import CONVERSION_RATE, N_CONVERTERS
 from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
@@ -15,6 +17,7 @@ from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.operators.histograms import score_histogram
 from campaign_engine.operators.metrics import decile_table
 from campaign_engine.operators.ordering import over
+from campaign_engine.operators.score_distribution import SCORE_STEP, STEPS
 from campaign_engine.operators.scoring import with_scores
 from campaign_engine.workspace import materialize
 
@@ -22,6 +25,11 @@ IS_TEST, IS_HOLDOUT = "segment = 'T'", "segment = 'H'"
 IN_EXPERIMENT = f"{IS_TEST} OR {IS_HOLDOUT}"
 
 _CELLS = {"test": IS_TEST, "holdout": IS_HOLDOUT}
+_VARIANCE = " + ".join(f"try_divide({c}_rate * (1 - {c}_rate), n_{c})" for c in _CELLS)
+
+# Aggregates over the rows of a `_cell_histogram`.
+_SIZES = {f"n_{cell}": f"sum(n_{cell})" for cell in _CELLS}
+_RATES = {f"{cell}_rate": f"try_divide(sum({cell}_buyers), sum(n_{cell}))" for cell in _CELLS}
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -41,12 +49,11 @@ def holdout_lift(members: DataFrame) -> DataFrame:
             )
         )
     )
-    variance = " + ".join(f"try_divide({c}_rate * (1 - {c}_rate), n_{c})" for c in _CELLS)
     return totals.withColumns(
         exprs(
             rate_difference="test_rate - holdout_rate",
             incremental_conversions="(test_rate - holdout_rate) * n_test",
-            std_error=f"sqrt({variance})",
+            std_error=f"sqrt({_VARIANCE})",
         )
     )
 
@@ -60,19 +67,31 @@ def decile_lift_by_campaign(history: DataFrame, model: PropensityModel) -> DataF
 
 def holdout_lift_by_tier(history: DataFrame, model: PropensityModel) -> DataFrame:
     """Test against holdout conversion in each tier, ranked per campaign and then pooled."""
-    sizes = {f"n_{cell}": f"count_if({test})" for cell, test in _CELLS.items()}
-    buyers = {f"{c}_buyers": f"count_if({test} AND {OUTCOME} = 1)" for c, test in _CELLS.items()}
-    histogram = materialize(
-        with_scores(history.where(IN_EXPERIMENT), model)
-        .groupBy("campaign_id", "predicted_score")
-        .agg(*named(n_customers="count(*)", **sizes, **buyers))
-    )
-    rates = {f"{cell}_rate": f"try_divide(sum({cell}_buyers), sum(n_{cell}))" for cell in _CELLS}
+    by = ["campaign_id"]
+    histogram = _cell_histogram(with_scores(history.where(IN_EXPERIMENT), model), by)
     return (
-        label_within_groups(histogram, ["campaign_id"])
+        label_within_groups(histogram, by)
         .groupBy("campaign_tier")
-        .agg(*named(**{name: f"sum({name})" for name in sizes}, **rates))
+        .agg(*named(**_SIZES, **_RATES))
+        .withColumns(exprs(rate_difference="test_rate - holdout_rate"))
+    )
+
+
+def holdout_lift_by_uplift(members: DataFrame, uplift: str) -> DataFrame:
+    """Test against holdout conversion in each decile of the expression `uplift`, all sends pooled.
+
+    Like a score, the uplift is rounded to six decimals, and equal ones share a decile.
+    """
+    scored = members.where(IN_EXPERIMENT).withColumns(
+        exprs(predicted_score=round_half_even(uplift, SCORE_DECIMALS))
+    )
+    mean = f"sum(bigint({SCORE_STEP}) * n_customers) / sum(n_customers) / {STEPS}"
+    return (
+        label_within_groups(_cell_histogram(scored))
+        .groupBy(*named(uplift_decile="model_decile"))
+        .agg(*named(**_SIZES, avg_uplift=mean, **_RATES))
         .withColumns(exprs(rate_difference="test_rate - holdout_rate"))
+        .withColumns(exprs(std_error=f"sqrt({_VARIANCE})"))
     )
 
 
@@ -179,3 +198,11 @@ def buyer_origins(audiences: DataFrame, calendar: DataFrame, orders: DataFrame)
         .agg(*named(n_buyers="count(*)", revenue=money_sum("revenue")))
         .withColumns(exprs(buyer_share=f"n_buyers / sum(n_buyers) {over(['campaign_id'])}"))
     )
+
+
+def _cell_histogram(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The members and buyers of both cells at each score."""
+    sizes = {f"n_{cell}": f"count_if({test})" for cell, test in _CELLS.items()}
+    buyers = {f"{c}_buyers": f"count_if({test} AND {OUTCOME} = 1)" for c, test in _CELLS.items()}
+    counts = named(n_customers="count(*)", **sizes, **buyers)
+    return materialize(scored.groupBy(*by, "predicted_score").agg(*counts))

@@ -5,7 +5,7 @@ Every order counts here, whatever its source or fate: the flags record that a cu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -44,6 +44,33 @@ def with_window_flags(
     return customers.drop(*flags).join(bought, "customer_id", "left").fillna(0, list(flags))
 
 
+def flags_for_each_window(
+    customers: DataFrame, orders: DataFrame, windows: Mapping[int, tuple[date, date]]
+) -> DataFrame:
+    """Each distinct customer once for every `campaign_id` of `windows`, with its purchase flags.
+
+    The flags travel as the bits of one number for each window, so customers are shuffled only once.
+    """
+
+    def as_bits(first_day: date, last_day: date) -> str:
+        ranges = flag_ranges(literal(first_day), literal(last_day))
+        inside = ("date(order_date) BETWEEN {} AND {}".format(*ranges[f]) for f in PURCHASE_FLAGS)
+        return f"bit_or({' + '.join(f'if({test}, {1 << n}, 0)' for n, test in enumerate(inside))})"
+
+    packed = ", ".join(as_bits(*window) for window in windows.values())
+    bought = orders.groupBy(*named(customer_id="enterprise_id")).agg(
+        *named(_bits=f"CAST(array({packed}) AS array<int>)")
+    )
+    campaigns = f"posexplode(CAST({literal(list(windows))} AS array<bigint>))"
+    flags = {f: f"int(getbit(coalesce(_bits[_place], 0), {n}))" for n, f in enumerate(PURCHASE_FLAGS)}
+    return (
+        customers.join(bought, "customer_id", "left")
+        .selectExpr("*", f"{campaigns} AS (_place, campaign_id)")
+        .withColumns(exprs(**flags))
+        .drop("_bits", "_place")
+    )
+
+
 def feature_history(
     audiences: DataFrame,
     calendar: DataFrame,

@@ -45,6 +45,7 @@ class Objective:
     buyer_weight: float = 1.0
     other_weight: float = 1.0
     penalty: float = 0.0
+    step_tolerance: float = _STEP_TOLERANCE
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ class _Search:
         bend = curvature + np.diag(self.penalty)
         self.step[self.free] = -_solve(bend[np.ix_(self.free, self.free)], slope[self.free])
         self.weights += self.step
-        allowed = _STEP_TOLERANCE * np.maximum(1.0, np.abs(self.weights))
+        allowed = self.objective.step_tolerance * np.maximum(1.0, np.abs(self.weights))
         self.finished = bool(np.all(np.abs(self.step) <= allowed))
         self._recentre(curvature[0, 1:] / curvature[0, 0])
 

@@ -9,14 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.columns import OUTCOME
+from campaign_engine.columns import BASE_SCORE, OUTCOME
 from campaign_engine.frames import run_together
-from campaign_engine.functions.numeric import SCORE_DECIMALS, round_half_even
-from campaign_engine.functions.sql import as_rows, first_match, literal, named
-from campaign_engine.operators.experiments import IS_TEST
+from campaign_engine.functions.numeric import SCORE_DECIMALS, is_finite, round_half_even
+from campaign_engine.functions.signals import SIGNAL_GROUPS, dominant_title
+from campaign_engine.functions.sql import as_rows, exprs, first_match, literal, named
+from campaign_engine.operators.experiments import IN_EXPERIMENT, IS_TEST
 from campaign_engine.operators.logistic import MODEL_KEY
 from campaign_engine.operators.metrics import ranking_quality
 from campaign_engine.operators.sampling import DEFAULT_SEED, stratified_split
+from campaign_engine.operators.timing import days_to_purchase, purchase_curves
 from campaign_engine.operators.training import (
     OUTCOME_SUMS,
     fit_in_waves,
@@ -26,9 +28,11 @@ from campaign_engine.operators.training import (
 )
 from campaign_engine.operators.trees import TreeSettings, fit_trees, with_tree_scores
 from campaign_engine.operators.validation import model_decay, out_of_fold_scores
+from campaign_engine.plans.inputs import feature_history
 from campaign_engine.sources.model_store import save_model_waves
 from campaign_engine.sources.schemas import MODEL_SUFFIXES
 from campaign_engine.sources.tables import replace_table
+from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import materialize
 
 _CAMPAIGN_VERSION = "campaign_"
@@ -117,3 +121,22 @@ def fit_campaign_models(history: DataFrame, calendar: DataFrame, output: str) ->
 def backtest(history: DataFrame, cutoff: date, output: str) -> DataFrame:
     """AUC and top-decile lift, on each later campaign, of a model frozen at `cutoff`."""
     return replace_table(model_decay(history.where(IS_TEST), cutoff), f"{output}/decay")
+
+
+def time_to_purchase(warehouse: Warehouse, model: PropensityModel, as_of: date) -> DataFrame:
+    """The purchase curves of both cells by the signal that drove each member's score.
+
+    Where the holdout's curve catches up with the test's, a send only brought purchases forward.
+    """
+    calendar, orders = warehouse.open("campaign_calendar", "order_headers")
+    sizes = {group.name: f"abs({model.contribution(group.features)})" for group in SIGNAL_GROUPS}
+    members = (
+        feature_history(warehouse)
+        .where(f"({IN_EXPERIMENT}) AND {is_finite(BASE_SCORE)}")
+        .withColumns(exprs(**sizes))
+        .withColumns(exprs(dominant_driver=dominant_title(list(sizes))))
+        .select("enterprise_id", "window_start", "dominant_driver", "segment")
+    )
+    first_send = calendar.selectExpr("min(window_start)").first()[0]
+    since = orders.where(f"order_date >= {literal(first_send)}")
+    return purchase_curves(days_to_purchase(members, since, as_of), ["dominant_driver", "segment"])

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from campaign_engine.columns import BASE_SCORE, FEATURES, PURCHASE_FLAGS
+from campaign_engine.columns import BASE_SCORE, FEATURES, OUTCOME, PURCHASE_FLAGS
 from campaign_engine.frames import local_frame
 from campaign_engine.functions.numeric import is_finite
 from campaign_engine.functions.sql import exprs, literal, named
 from campaign_engine.model import PropensityModel
-from campaign_engine.operators.experiments import IN_EXPERIMENT, IS_HOLDOUT
+from campaign_engine.operators.experiments import IN_EXPERIMENT, IS_HOLDOUT, holdout_lift_by_uplift
 from campaign_engine.operators.features import with_window_flags
 from campaign_engine.operators.logistic import MODEL_KEY, Objective, minimize
 from campaign_engine.operators.quantiles import exact_quantiles, value_counts
@@ -20,10 +20,13 @@ from campaign_engine.operators.winsorize import CAP_PERCENTILES, bounds_from
 from campaign_engine.plans.inputs import feature_history
 from campaign_engine.sources.model_store import save_models
 from campaign_engine.sources.warehouse import Warehouse
-from campaign_engine.workspace import materialize
+from campaign_engine.workspace import materialize, materialize_as_parquet
 
 CELL_VERSIONS = ("contacted", "held_out")
 
+# An uplift is the small difference of two probabilities, so both are fitted more closely than usual.
+_STEP_TOLERANCE = 1e-7
+
 
 def score_uplift(
     warehouse: Warehouse, as_of: date, first_day: date, last_day: date, models_path: str
@@ -48,6 +51,24 @@ def score_uplift(
     )
 
 
+def validate_uplift(history: DataFrame, cutoff: date, as_of: date) -> DataFrame:
+    """Whether models of the campaigns that ended before `cutoff` find the persuadable later on.
+
+    They score the campaigns from `cutoff` on that ended before `as_of`. If they work, sending adds
+    the most in decile 1. If either training cell lacks a class there are no rows.
+    """
+    columns = ("segment", "window_start", "window_end", *FEATURES, OUTCOME)
+    members = materialize_as_parquet(usable_rows(history.where(IN_EXPERIMENT)).select(*columns))
+    is_earlier = f"window_end < {literal(cutoff)}"
+    models = {model.version: model for model in fit_cell_models(members.where(is_earlier))}
+    if not models:
+        return holdout_lift_by_uplift(members.limit(0), "0D")
+    later = members.where(
+        f"NOT {is_earlier} AND window_start >= {literal(cutoff)} AND window_end < {literal(as_of)}"
+    )
+    return holdout_lift_by_uplift(later, " - ".join(models[v].probability() for v in CELL_VERSIONS))
+
+
 def fit_cell_models(history: DataFrame) -> list[PropensityModel]:
     """The two cells' models. They share bounds, and have no class weights, so that their
     probabilities are real ones and can be subtracted."""
@@ -60,7 +81,7 @@ def fit_cell_models(history: DataFrame) -> list[PropensityModel]:
     values = value_counts(patterns, FEATURES, weight="n_converters + n_non_converters")
     quantiles = dict(exact_quantiles(materialize(values), CAP_PERCENTILES).collect())
     bounds = {feature: bounds_from(quantiles[feature]) for feature in FEATURES}
-    objective = Objective(list(bounds.values()), penalty=PENALTY)
+    objective = Objective(list(bounds.values()), penalty=PENALTY, step_tolerance=_STEP_TOLERANCE)
     optima = minimize(patterns, FEATURES, dict.fromkeys(range(len(CELL_VERSIONS)), objective))
     return [
         PropensityModel(

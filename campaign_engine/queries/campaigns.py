@@ -9,8 +9,8 @@ from campaign_engine.functions.sql import named
 from campaign_engine.operators import attribution, experiments, features, holdouts, profiling
 from campaign_engine.operators.calendar import MEMBER, CampaignCalendar
 from campaign_engine.operators.suppression_history import suppression_dates
-from campaign_engine.plans import inputs
-from campaign_engine.queries.season import SPRING_WINDOW, TODAY, model_in_use
+from campaign_engine.plans import inputs, studies, uplift
+from campaign_engine.queries.season import BACKTEST_CUTOFF, SPRING_WINDOW, TODAY, model_in_use
 from campaign_engine.sources.tables import replace_table
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import run_folder
@@ -78,6 +78,18 @@ def incremental_lift_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.holdout_lift_by_tier(history, model_in_use(warehouse))
 
 
+def uplift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the uplift score finds the persuadable: what sending added in each of its deciles."""
+    history = inputs.feature_history(Warehouse(spark, data_dir))
+    return uplift.validate_uplift(history, BACKTEST_CUTOFF, TODAY)
+
+
+def time_to_purchase_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon contacted and held-out customers next buy, by the signal that drove their score."""
+    warehouse = Warehouse(spark, data_dir)
+    return studies.time_to_purchase(warehouse, model_in_use(warehouse), TODAY)
+
+
 def contact_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by how many sends the customer had in the 90 days before."""
     tables = Warehouse(spark, data_dir).open(*inputs.CAMPAIGN_TABLES)

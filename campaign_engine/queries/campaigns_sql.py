@@ -287,3 +287,41 @@ FROM order_headers o LEFT JOIN (FROM members WHERE segment = 'T') sends
     AND order_date::DATE BETWEEN window_start AND window_end
 GROUP BY order_id, o.enterprise_id
 """
+
+TIME_TO_PURCHASE_CURVES = f"""
+WITH {_HISTORY},
+subjects AS (
+    SELECT * FROM history
+    WHERE segment IN ('T', 'H') AND isfinite(base_propensity_score) AND window_start < '2026-06-01'
+),
+{ALL_SCORES},
+watched AS (
+    SELECT segment, window_start,
+        CASE greatest(abs(health), abs(seasonal), abs(activity))
+            WHEN abs(health) THEN 'Customer Health Score'
+            WHEN abs(seasonal) THEN 'Seasonal Return Signal'
+            ELSE 'Recent Activity Signal'
+        END AS dominant_driver,
+        (SELECT min(day) FROM order_days
+            WHERE enterprise_id = s.enterprise_id AND day BETWEEN s.window_start AND '2026-05-31')
+            AS bought_on
+    FROM all_scores s WHERE model_version = 'v1'
+),
+days AS (
+    SELECT dominant_driver, segment,
+        CAST(coalesce(bought_on, DATE '2026-05-31') - window_start AS INTEGER) AS days_after_send,
+        count(bought_on) AS n_bought, count(*) - count(bought_on) AS n_censored
+    FROM watched GROUP BY ALL
+),
+risks AS (
+    SELECT dominant_driver, segment, days_after_send,
+        CAST(sum(n_bought + n_censored)
+            OVER (PARTITION BY dominant_driver, segment ORDER BY days_after_send DESC) AS BIGINT)
+            AS n_at_risk,
+        n_bought, n_censored
+    FROM days
+)
+SELECT *, 1 - product(1 - n_bought / n_at_risk)
+    OVER (PARTITION BY dominant_driver, segment ORDER BY days_after_send) AS cumulative_rate
+FROM risks
+"""

@@ -20,6 +20,10 @@ CHALLENGER = "v2"
 
 SPRING_WINDOW = (date(2026, 4, 14), date(2026, 4, 21))
 NEXT_WINDOW = (date(2026, 6, 8), date(2026, 6, 21))
+HOLIDAY_SEASON = (date(2025, 11, 1), date(2026, 1, 31))
+
+# Backtests learn from the campaigns that ended before this day, and are judged on the later ones.
+BACKTEST_CUTOFF = date(2025, 6, 1)
 
 # Tables kept up incrementally were last built in full from the rows loaded before this moment.
 LAST_FULL_BUILD = datetime(2026, 1, 1)

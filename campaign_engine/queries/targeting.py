@@ -14,9 +14,11 @@ from campaign_engine.operators import budgets, linkage, safelist, segments
 from campaign_engine.plans.email_campaign import run_email_campaign
 from campaign_engine.plans.inputs import SUPPRESSION_TABLES
 from campaign_engine.plans.scoring import write_send_list
+from campaign_engine.plans.season_plan import plan_season, sends_made
 from campaign_engine.plans.suppression import build_suppression
 from campaign_engine.plans.uplift import score_uplift
 from campaign_engine.queries.season import (
+    HOLIDAY_SEASON,
     NEXT_WINDOW,
     TODAY,
     file_and_model,
@@ -97,6 +99,13 @@ def customer_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_uplift(Warehouse(spark, data_dir), TODAY, *NEXT_WINDOW, models_path)
 
 
+def season_contact_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday season's sends, given to the likeliest buyers with at most two for anyone."""
+    warehouse, output = Warehouse(spark, data_dir), run_folder(spark, "season_plan")
+    budgets = sends_made(warehouse["campaign_audiences"])
+    return plan_season(warehouse, model_in_use(warehouse), *HOLIDAY_SEASON, budgets, output)
+
+
 def subdecile_budget_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sub-deciles, from the top, that fit a budget of a quarter of the file."""
     return budgets.cut_at_subdecile(scored_file(spark, data_dir), SEND_BUDGET).select(

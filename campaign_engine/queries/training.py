@@ -14,13 +14,14 @@ from campaign_engine.operators.validation import compare_feature_sets
 from campaign_engine.plans import inputs, studies
 from campaign_engine.plans.base_scores import learn_base_scores
 from campaign_engine.plans.campaign_cycle import run_cycle
+from campaign_engine.plans.model_refresh import run_model_refresh
 from campaign_engine.plans.training import fit_and_save, train
-from campaign_engine.queries.season import TODAY, customer_file
+from campaign_engine.queries.season import BACKTEST_CUTOFF, TODAY, customer_file, model_in_use
 from campaign_engine.sources.csv_files import replace_csv
 from campaign_engine.sources.warehouse import Warehouse
 from campaign_engine.workspace import run_folder
 
-BACKTEST_CUTOFF = date(2025, 6, 1)
+REVIEW_DATES = (date(2024, 12, 1), date(2025, 6, 1), date(2025, 12, 1), TODAY)
 
 _SPLIT = f"customer_id bigint, {OUTCOME} int, split string"
 
@@ -94,6 +95,12 @@ def model_decay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decay.drop("top_decile_lift")
 
 
+def model_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of half-yearly retraining: each challenger's lift, and whether it took over."""
+    warehouse, output = Warehouse(spark, data_dir), run_folder(spark, "model_refresh")
+    return run_model_refresh(warehouse, model_in_use(warehouse), REVIEW_DATES, output)
+
+
 def upstream_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's expected revenue over the next 13 months, and the 0 to 10 base score."""
     return learn_base_scores(Warehouse(spark, data_dir), TODAY, run_folder(spark, "base_scores"))

@@ -1,12 +1,13 @@
 """The commands, as a user would chain them. The customers and broken lines are made up."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from campaign_engine import cli
+from campaign_engine.columns import FEATURES, OUTCOME
 from campaign_engine.queries.catalog import QUERIES
 from tests.support.comparing import csv_lines, stored_table
 from tests.support.warehouses import arrow_table, contact, customer, order, write_warehouse
@@ -72,6 +73,45 @@ def test_stored_tables_are_brought_up_to_any_date(run, tmp_path):
     assert "0.2227" in run(f"score-window {model} {window} --output {tmp_path}/scores")
 
 
+def test_every_customer_of_a_csv_file_lands_in_the_file_of_their_segment(run, tmp_path):
+    write_warehouse(tmp_path)
+    lines = [f"{key},{key / 10},{int(key >= 18) * 1.0},{int(key == 19)},0,0,0,0" for key in range(20)]
+    header = ",".join(("customer_id", *FEATURES, OUTCOME))
+    (tmp_path / "file.csv").write_text("\n".join([header, *lines[1:]]))
+    model = f"--model {tmp_path}/scoring_models.parquet --model-version v1"
+    sizes = run(f"segments --customers {tmp_path}/file.csv {model} --output {tmp_path}/out")
+    assert re.search(r"Priority *\|seasonal *\|2 ", sizes)
+    assert sum(map(int, re.findall(r"\|(\d+) *\|\n", sizes))) == 19
+
+
+def test_campaigns_are_prepared_from_a_warehouse(run, tmp_path):
+    keys = range(1, 21)
+    windows = [
+        {"campaign_id": n, "channel": "email", "window_start": day, "window_end": day}
+        for n, day in enumerate([date(2026, 6, 8), date(2026, 6, 15)], start=1)
+    ]
+    write_warehouse(
+        tmp_path,
+        customer_signals=[customer(key, base=key / 4) for key in keys],
+        contact_records=[contact(20, deceased_flag="Y")],
+        order_headers=[order(key, key) for key in keys],
+        email_safelist=[
+            {"email_address": f"buyer{key}@mail.example", "file_date": date(2026, 5, 1)}
+            for key in keys
+        ],
+        campaign_calendar=windows,
+    )
+    model = f"--warehouse {tmp_path} --model {tmp_path}/scoring_models.parquet --model-version v1"
+    cells = run(f"email-campaign {model} --as-of 2026-06-01 --state {tmp_path}/s --output {tmp_path}/e")
+    assert sum(map(int, re.findall(r"\|1 +\|[TH] +\|(\d+)", cells))) == 11
+
+    season = "--first-day 2026-06-01 --last-day 2026-06-30 --budget 1 5 --budget 2 99"
+    report = run(f"plan-season {model} {season} --per-customer 1 --output {tmp_path}/season")
+    assert re.findall(r"\|(\d) +\|\d+ +\|(\d+) ", report) == [("1", "5"), ("2", "14")]
+    log = run(f"refresh-model {model} --review-date 2026-06-01 --output {tmp_path}/models")
+    assert re.search(r"2026-06-01.*false +\|v1", log)
+
+
 def test_a_stream_catches_up_with_its_landing_folder(run, tmp_path):
     for table, rows in {"order_headers": [order(1, 7)], "order_adjustments": []}.items():
         (tmp_path / table).mkdir()

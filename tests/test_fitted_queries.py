@@ -18,7 +18,7 @@ from campaign_engine.queries.campaigns_sql import CAMPAIGN_FEATURE_HISTORY
 from campaign_engine.queries.season_sql import RANKED
 from tests.support import brute_force
 from tests.support.brute_force import BalancedModel, read_customers, scorable, usable
-from tests.support.comparing import duckdb_frame
+from tests.support.comparing import arrow_rows, assert_same_rows, duckdb_frame
 
 on_all_inputs = pytest.mark.parametrize("scenario", ["sample", "awkward", "strained"])
 without_buyers = pytest.mark.parametrize("scenario", ["no_buyers", "empty"])
@@ -265,3 +265,38 @@ def test_nothing_is_fitted_without_buyers(result, n_columns):
 )
 def test_rows_stay_when_there_is_nothing_to_learn(result, scenario, column, values):
     assert result[column].to_pylist() == (values if scenario == "no_buyers" else [])
+
+
+@pytest.mark.parametrize("scenario", ["sample", "strained"])
+@pytest.mark.query("uplift_by_decile")
+def test_uplift_deciles_come_from_models_of_earlier_campaigns(scenario, data_dir, result):
+    history = duckdb_frame(
+        data_dir, f"FROM ({CAMPAIGN_FEATURE_HISTORY}) JOIN campaign_calendar USING (campaign_id)"
+    )
+    members = usable(history[history.segment.isin(["T", "H"])])
+    cutoff, today = date(2025, 6, 1), date(2026, 6, 1)
+    earlier, others = members[members.window_end < cutoff], members[members.window_end >= cutoff]
+    later = others[(others.window_start >= cutoff) & (others.window_end < today)]
+    bounds = np.percentile(earlier[list(FEATURES)].to_numpy(float), [2, 98], axis=0)
+
+    def chances(cell):
+        x, y = cell[list(FEATURES)].to_numpy(float).clip(*bounds), cell[OUTCOME].to_numpy(int)
+        beta = brute_force.newton(x, y, np.ones(len(y)), 1.0)
+        return BalancedModel(list(FEATURES), *bounds, beta).probability(later)
+
+    uplift = np.subtract(*(chances(earlier[earlier.segment == cell]) for cell in "TH")).round(6)
+    expected = []
+    for decile, rows in later.assign(uplift=uplift).groupby(brute_force.deciles(uplift)):
+        cells = [rows[OUTCOME][rows.segment == cell].astype(float) for cell in "TH"]
+        rates = [cell.mean() for cell in cells]
+        error = np.sqrt(sum(cell.var(ddof=0) / max(len(cell), 1) for cell in cells))
+        figures = [None if np.isnan(n) else n for n in (*rates, rates[0] - rates[1], error)]
+        expected.append((decile, *map(len, cells), rows.uplift.mean(), *figures))
+    assert len(expected) > 5
+    assert_same_rows(arrow_rows(result), expected)
+
+
+@without_buyers
+@pytest.mark.query("uplift_by_decile")
+def test_no_uplift_can_be_learned_without_buyers(scenario, result):
+    assert result.num_rows == 0 and result.column_names[::7] == ["uplift_decile", "std_error"]

@@ -250,3 +250,76 @@ def test_profiles_of_far_off_constant_lone_and_missing_values(spark):
         "lone": (1, 2, 5.0, None),
         "missing": (0, 3, None, None),
     }
+
+
+def audience(campaign_id, segment, *keys, base=None):
+    cell = {"campaign_id": campaign_id, "segment": segment, BASE_SCORE: base}
+    return [cell | {"enterprise_id": key} for key in keys]
+
+
+def march_order(order_id, key, day, **changes):
+    return order(order_id, key, order_date=datetime(2026, 3, day, 12), **changes)
+
+
+def test_a_lift_that_the_scores_explain_is_adjusted_away(answer):
+    """Exactly the high scorers buy, and by chance the test cell has three of the four."""
+    high = [*audience(1, "T", 1, 2, 3, base=8.0), *audience(1, "H", 4, base=8.0)]
+    low = [*audience(1, "T", 5, base=0.0), *audience(1, "H", 6, 7, 8, base=0.0)]
+    (row,) = answer(
+        "adjusted_holdout_lift",
+        campaign_calendar=[campaign(1)],
+        campaign_audiences=high + low,
+        order_headers=[march_order(key, key, 5) for key in (1, 2, 3, 4)],
+    )
+    slope, error = 1 / (0.437823 - 0.2227), sqrt(2 * 0.75 * 0.25 / 4)
+    assert row == pytest.approx((1, 4, 4, 0.5, error, slope, 0, 0, 0, 0), abs=1e-7)
+
+
+def test_payback_charges_each_line_once_and_pieces_only_for_the_contacted(answer):
+    """The test cell spends 220, 110 and 0; the holdout 110 and 0."""
+    lines = [(1, Decimal(100), None), (1, Decimal(100), None), (2, Decimal(-5), Decimal(5))]
+    (row,) = answer(
+        "campaign_payback",
+        campaign_calendar=[campaign(1)],
+        campaign_audiences=[*audience(1, "T", 1, 2, 3), *audience(1, "H", 4, 5)],
+        order_headers=[march_order(n, key, 9 + (key == 3)) for n, key in enumerate([1, 1, 2, 3, 4])],
+        campaign_costs=[
+            {"cost_id": key, "campaign_id": 1, "fixed_cost": fixed, "cost_per_piece": per_piece}
+            for key, fixed, per_piece in lines
+        ],
+    )
+    error = 3 * sqrt(2 * 110**2 / 3 / 3 + 55**2 / 2)
+    assert_same_rows([row], [(1, 3, 2, 165.0, error, Decimal(110), 55.0, 1.5)])
+
+
+def test_an_order_is_credited_to_the_latest_send_and_never_to_a_holdout(answer):
+    later = date(2026, 3, 5), date(2026, 3, 7)
+    credited = answer(
+        "campaign_order_attribution",
+        campaign_calendar=[campaign(1), campaign(2, *later), campaign(3, *later)],
+        campaign_audiences=[
+            *audience(1, "T", 7, 7, 8),
+            *audience(2, "T", 7),
+            *audience(2, "H", 8, 9),
+            *audience(3, "T", 7),
+        ],
+        order_headers=[
+            march_order(n, *placed) for n, placed in enumerate([(7, 4), (7, 6), (8, 6), (9, 6)])
+        ],
+    )
+    assert [row[2:5] for row in sorted(credited)] == [(1, 1, 2), (2, 3, 1), (1, 1, 4), (None, 0, None)]
+
+
+def test_a_recent_send_leaves_the_purchase_curve_once_its_members_are_no_longer_watched(answer):
+    """Of five members one buys on day 0, one is last seen on day 1, and one of three buys later."""
+    curve = answer(
+        "time_to_purchase_curves",
+        campaign_calendar=[campaign(1), campaign(2, date(2026, 5, 30), date(2026, 6, 5))],
+        campaign_audiences=[*audience(1, "T", 1, 2, 3, 4, base=8.0), *audience(2, "T", 5, base=8.0)],
+        order_headers=[
+            *(march_order(n, *placed) for n, placed in enumerate([(1, 2), (1, 3), (2, 22), (3, 1)])),
+            order(9, 5, order_date=datetime(2026, 6, 1)),
+        ],
+    )
+    days = [(0, 5, 1, 0, 0.2), (1, 4, 0, 1, 0.2), (20, 3, 1, 0, 7 / 15), (90, 2, 0, 2, 7 / 15)]
+    assert_same_rows(curve, [("Customer Health Score", "T", *day) for day in days])
