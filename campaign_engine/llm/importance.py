@@ -56,7 +56,7 @@ class Features:
 
     def __post_init__(self) -> None:
         if self.max_words < 1 or not 1 <= self.n_buckets <= MAX_BUCKETS:
-            raise ConfigurationError(f"Features need a word or more and 1 to {MAX_BUCKETS} buckets.")
+            raise ConfigurationError(f"Features need a word, and 1 to {MAX_BUCKETS} buckets.")
 
     def buckets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each run length from 1: the buckets of all runs, and the offset of each text's."""

@@ -198,7 +198,8 @@ def _settle_families(
         )
     )
     size = fixed_width_bytes(n_members, similarity.n_bands + 6)
-    placed = join_lookup(nodes, roles.drop("n_bytes"), "node", "left", table_bytes=size).withColumns(
+    with_roles = join_lookup(nodes, roles.drop("n_bytes"), "node", "left", table_bytes=size)
+    placed = with_roles.withColumns(
         exprs(
             bands="array_prepend(bands, coalesce(family, xxhash64(node, 'alone')))",
             inner_in="coalesce(inner_in, array())",

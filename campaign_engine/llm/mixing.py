@@ -62,9 +62,9 @@ def plan_mix(docs: DataFrame, mix: Mix, carry: Sequence[str] | None = None) -> D
 
     One row per input row: the row itself as the struct `doc`, so that no name can clash; its
     `size` in words; its source's `source_size` and `target`; its `shard` and that one's `quota` of
-    blocks; `spans`, the (`start`, `end`) word ranges taken, once per pass; and their total, `taken`.
-    A target stops at `max_passes` times its source's size, and the excess goes to the other sources
-    by weight. Each source gives its target, to the nearest word.
+    blocks; `spans`, the (`start`, `end`) word ranges taken, once per pass; and `taken`, their
+    total. A target stops at `max_passes` times its source's size, and the excess goes to the other
+    sources by weight. Each source gives its target, to the nearest word.
 
     `carry` narrows `doc` to the named columns. Without `text` among them, each text is read once
     and none is shuffled.
@@ -217,7 +217,8 @@ def _with_last_blocks(quotas: DataFrame, mix: Mix) -> DataFrame:
     capacity = f"shard_size * {mix.max_passes}"
     in_blocks = exprs(in_blocks=f"least(quota * {mix.block_words}, {capacity})")
     quotas = materialize(quotas.withColumns(in_blocks))
-    owed = quotas.groupBy("source_key").agg(*named(owed="bigint(rint(max(target))) - sum(in_blocks)"))
+    left_over = "bigint(rint(max(target))) - sum(in_blocks)"
+    owed = quotas.groupBy("source_key").agg(*named(owed=left_over))
     rooms = join_lookup(quotas, materialize(owed), "source_key").withColumns(
         exprs(tightness=f"-if(owed > 0, {capacity} - in_blocks, in_blocks)")
     )

@@ -28,7 +28,8 @@ from campaign_engine.llm.utf8_stream import Utf8Machine
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, shuffled_columns
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD = ["it's  we'LL\n\n x\x1c\x85\xa0 y  ", "<|endoftext|>", "1234567 ½Ⅷ", "=" * 333, "\r\n" * 9]
+BORDER_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xed\xf0\xf4\xff"
+AWKWARD = ["it's  we'LL\n\n x\x1c\x85\xa0 y  ", "<|endoftext|>", "12345 ½Ⅷ", "=" * 333, "\r\n" * 9]
 
 
 def library_for(ranks, pattern=SPLIT_PATTERN):
@@ -103,7 +104,7 @@ def test_lookahead_and_arcs_do_not_grow_with_the_input(vocabulary):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES))))
 def test_the_state_machine_equals_python_for_any_portions(portions):
     machine = Utf8Machine()
     text = "".join(machine.read(bytes(portion)) for portion in portions) + machine.finish()

@@ -108,7 +108,7 @@ def test_shards_give_whole_seeded_blocks_however_tiny_another_source_is(spark):
         ring = [(row.doc.doc_id, word) for row in members for word in range(row.size)]
         start = members[0].first_block % -(-len(ring) // 64) * 64
         n_words = sum(row.taken for row in members)
-        chosen = [(r.doc.doc_id, word) for r in members for span in r.spans for word in range(*span)]
+        chosen = [(r.doc.doc_id, n) for r in members for span in r.spans for n in range(*span)]
         assert Counter(chosen) == Counter((ring * 3)[start : start + n_words])
         partial[source] += n_words not in (64 * members[0].quota, 2 * len(ring))
     assert len(shards) == 31 and max(partial.values()) == 1

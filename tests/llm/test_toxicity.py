@@ -61,8 +61,8 @@ def running_features(letters, starts, kernel):
         for steps in product((1, 2) if length == kernel.longest else (1,), repeat=length - 1):
             places = list(accumulate([first, *steps]))
             if places[-1] < len(letters):
-                weight = kernel.growth ** (length - kernel.shortest) * kernel.decay ** steps.count(2)
-                weights["".join(letters[place] for place in places)] += weight
+                key, gaps = "".join(letters[place] for place in places), steps.count(2)
+                weights[key] += kernel.growth ** (length - kernel.shortest) * kernel.decay**gaps
     return weights
 
 
