@@ -26,7 +26,7 @@ def plan_contacts(offers: DataFrame, budgets: Mapping[int, int], per_customer: i
     """The chosen ones of the distinct `offers` (`campaign_id`, `customer_id`, `predicted_score`).
 
     Ties go to the smaller customer id, then the smaller campaign id. `send_rank` numbers each
-    campaign's sends in that order. A campaign without a budget gets none, and one may stay unfilled.
+    campaign's sends in that order. A campaign without a budget gets none; one may stay unfilled.
     """
     if per_customer < 1:
         raise ConfigurationError("A plan must allow each customer a send or more.")
@@ -52,7 +52,7 @@ def _choices(customers: DataFrame, last_offers: Mapping[int, Row], per_customer:
         wins_tie = f"offer.predicted_score = {score} AND customer_id <= {customer}"
         return f"(offer.predicted_score > {score} OR ({wins_tie}))"
 
-    bars = ((f"offer.campaign_id = {key}", no_worse_than(last)) for key, last in last_offers.items())
+    bars = ((f"offer.campaign_id = {key}", no_worse_than(row)) for key, row in last_offers.items())
     taken = f"slice(filter(offers, offer -> {first_match(bars, 'TRUE')}), 1, {per_customer:d})"
     return customers.selectExpr("customer_id", f"inline({taken})").select(
         "campaign_id", "customer_id", "predicted_score"
@@ -88,4 +88,5 @@ def _ranked(choices: DataFrame) -> DataFrame:
 
 
 def _per_campaign(values: Mapping[int, int]) -> str:
-    return first_match(((f"campaign_id = {key}", f"{value}L") for key, value in values.items()), "-1")
+    branches = ((f"campaign_id = {key}", f"{value}L") for key, value in values.items())
+    return first_match(branches, "-1")

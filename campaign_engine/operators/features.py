@@ -62,7 +62,8 @@ def flags_for_each_window(
         *named(_bits=f"CAST(array({packed}) AS array<int>)")
     )
     campaigns = f"posexplode(CAST({literal(list(windows))} AS array<bigint>))"
-    flags = {f: f"int(getbit(coalesce(_bits[_place], 0), {n}))" for n, f in enumerate(PURCHASE_FLAGS)}
+    bits = "coalesce(_bits[_place], 0)"
+    flags = {flag: f"int(getbit({bits}, {n}))" for n, flag in enumerate(PURCHASE_FLAGS)}
     return (
         customers.join(bought, "customer_id", "left")
         .selectExpr("*", f"{campaigns} AS (_place, campaign_id)")

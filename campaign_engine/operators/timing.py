@@ -47,9 +47,10 @@ def purchase_curves(durations: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     at_risk = f"sum(n_bought + n_censored) {over(by, 'days_after_send DESC')}"
     log_waiting = f"sum(log1p(-n_bought / n_at_risk)) {over(by, 'days_after_send')}"
+    bought_by_then = f"if(n_bought = n_at_risk, 1, 0 - expm1({log_waiting}))"
     return (
         durations.groupBy(*by, "days_after_send")
         .agg(*named(n_bought="count_if(bought)", n_censored="count_if(NOT bought)"))
         .select(*by, "days_after_send", *named(n_at_risk=at_risk), "n_bought", "n_censored")
-        .withColumns(exprs(cumulative_rate=f"if(n_bought = n_at_risk, 1, 0 - expm1({log_waiting}))"))
+        .withColumns(exprs(cumulative_rate=bought_by_then))
     )

@@ -51,9 +51,10 @@ class UploadStore:
         stored = self._latest_of(parsed).select(
             *uploads.LINE, *named(stored_at="exported_at", stored_digest="text_digest")
         )
+        supersedes = "exported_at > stored_at AND text_digest != stored_digest"
         changes = materialize(
             parsed.join(stored, uploads.LINE, "left")
-            .where("stored_at IS NULL OR (exported_at > stored_at AND text_digest != stored_digest)")
+            .where(f"stored_at IS NULL OR ({supersedes})")
             .repartitionByRange(*uploads.LINE)
             .sortWithinPartitions(*uploads.LINE)
         )

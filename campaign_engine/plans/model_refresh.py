@@ -137,7 +137,8 @@ def _review(
     spark: SparkSession, day: date, incumbent: PropensityModel, output: str
 ) -> tuple[tuple, PropensityModel]:
     """The log's row, and the model that it leaves active. A tie keeps the incumbent."""
-    examples, saved = (read_table(spark, f"{output}/{n}/{day}") for n in ("examples", "challengers"))
+    examples = read_table(spark, f"{output}/examples/{day}")
+    saved = read_table(spark, f"{output}/challengers/{day}")
     challenger = None if saved.isEmpty() else pick_model(saved)
     tested = examples.where(f"{MODEL_KEY} = {_TESTING}")
 
@@ -154,5 +155,5 @@ def _review(
     n_train, n_test = (dict(sizes).get(side, 0) for side in (_TRAINING, _TESTING))
     promoted = (new_lift or 0) > (old_lift or 0)
     active = challenger if promoted else incumbent
-    verdict = (day, n_train, n_test, incumbent.version, old_lift, new_lift, promoted, active.version)
-    return verdict, active
+    row = (day, n_train, n_test, incumbent.version, old_lift, new_lift, promoted, active.version)
+    return row, active

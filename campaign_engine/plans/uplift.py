@@ -24,7 +24,7 @@ from campaign_engine.workspace import materialize, materialize_as_parquet
 
 CELL_VERSIONS = ("contacted", "held_out")
 
-# An uplift is the small difference of two probabilities, so both are fitted more closely than usual.
+# An uplift is the small difference of two probabilities, so both are fitted very closely.
 _STEP_TOLERANCE = 1e-7
 
 

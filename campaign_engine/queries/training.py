@@ -96,7 +96,7 @@ def model_decay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log of half-yearly retraining: each challenger's lift, and whether it took over."""
+    """The stored log of half-yearly retraining: each challenger's lift, and if it took over."""
     warehouse, output = Warehouse(spark, data_dir), run_folder(spark, "model_refresh")
     return run_model_refresh(warehouse, model_in_use(warehouse), REVIEW_DATES, output)
 

@@ -67,5 +67,5 @@ class SuppressionUpkeep(StreamJob):
         return self.suppressed.read()
 
     def read_for(self, customers: DataFrame) -> DataFrame:
-        """The rows of `read` for some `enterprise_id`s: a last check of a list before it is sent."""
+        """The rows of `read` for some `enterprise_id`s: the last check before a list is sent."""
         return earliest_dates(entries_of_customers(self.suppressed, customers))

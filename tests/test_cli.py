@@ -75,9 +75,9 @@ def test_stored_tables_are_brought_up_to_any_date(run, tmp_path):
 
 def test_every_customer_of_a_csv_file_lands_in_the_file_of_their_segment(run, tmp_path):
     write_warehouse(tmp_path)
-    lines = [f"{key},{key / 10},{int(key >= 18) * 1.0},{int(key == 19)},0,0,0,0" for key in range(20)]
+    lines = [f"{n},{n / 10},{float(n >= 18)},{int(n == 19)},0,0,0,0" for n in range(1, 20)]
     header = ",".join(("customer_id", *FEATURES, OUTCOME))
-    (tmp_path / "file.csv").write_text("\n".join([header, *lines[1:]]))
+    (tmp_path / "file.csv").write_text("\n".join([header, *lines]))
     model = f"--model {tmp_path}/scoring_models.parquet --model-version v1"
     sizes = run(f"segments --customers {tmp_path}/file.csv {model} --output {tmp_path}/out")
     assert re.search(r"Priority *\|seasonal *\|2 ", sizes)
@@ -102,7 +102,8 @@ def test_campaigns_are_prepared_from_a_warehouse(run, tmp_path):
         campaign_calendar=windows,
     )
     model = f"--warehouse {tmp_path} --model {tmp_path}/scoring_models.parquet --model-version v1"
-    cells = run(f"email-campaign {model} --as-of 2026-06-01 --state {tmp_path}/s --output {tmp_path}/e")
+    places = f"--state {tmp_path}/state --output {tmp_path}/email"
+    cells = run(f"email-campaign {model} --as-of 2026-06-01 {places}")
     assert sum(map(int, re.findall(r"\|1 +\|[TH] +\|(\d+)", cells))) == 11
 
     season = "--first-day 2026-06-01 --last-day 2026-06-30 --budget 1 5 --budget 2 99"

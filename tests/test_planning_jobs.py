@@ -50,8 +50,8 @@ def scored_history(data_dir, **replaced_tables):
     )
     subjects = f"""FROM ({CAMPAIGN_FEATURE_HISTORY}) JOIN campaign_calendar USING (campaign_id)
         WHERE isfinite(base_propensity_score)"""
-    scores = f"WITH subjects AS ({subjects}), {ALL_SCORES} FROM all_scores WHERE model_version = 'v1'"
-    return duckdb_frame(data_dir, replacing + scores)
+    scores = f"WITH subjects AS ({subjects}), {ALL_SCORES} FROM all_scores"
+    return duckdb_frame(data_dir, f"{replacing} {scores} WHERE model_version = 'v1'")
 
 
 @pytest.mark.parametrize("per_customer", [1, 3])
@@ -70,7 +70,7 @@ def test_the_plan_equals_taking_offers_one_by_one(strained_spark, per_customer):
 
 @on_all_inputs
 @pytest.mark.query("season_contact_plan")
-def test_the_season_is_planned_from_earlier_orders_without_the_suppressed(scenario, data_dir, result):
+def test_a_season_is_planned_from_earlier_orders_for_the_unsuppressed(scenario, data_dir, result):
     offers = scored_history(
         data_dir,
         campaign_audiences=f"""
@@ -122,7 +122,8 @@ def test_each_review_uses_only_what_was_known(scenario, data_dir, result):
 def test_a_refresh_resumes_extends_and_never_puts_an_unlogged_model_in_use(
     spark, sample_dir, tmp_path
 ):
-    backwards = replace(TRUE_MODEL, coefficients={k: -v for k, v in TRUE_MODEL.coefficients.items()})
+    turned = {name: -weight for name, weight in TRUE_MODEL.coefficients.items()}
+    backwards = replace(TRUE_MODEL, coefficients=turned)
     first, second = date(2025, 6, 1), date(2026, 6, 1)
 
     def refresh(*days):

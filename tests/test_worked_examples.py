@@ -257,8 +257,10 @@ def audience(campaign_id, segment, *keys, base=None):
     return [cell | {"enterprise_id": key} for key in keys]
 
 
-def march_order(order_id, key, day, **changes):
-    return order(order_id, key, order_date=datetime(2026, 3, day, 12), **changes)
+def march_orders(*placed):
+    """One order for each (customer, day of the month)."""
+    moments = [(key, datetime(2026, 3, day, 12)) for key, day in placed]
+    return [order(number, key, order_date=moment) for number, (key, moment) in enumerate(moments)]
 
 
 def test_a_lift_that_the_scores_explain_is_adjusted_away(answer):
@@ -269,7 +271,7 @@ def test_a_lift_that_the_scores_explain_is_adjusted_away(answer):
         "adjusted_holdout_lift",
         campaign_calendar=[campaign(1)],
         campaign_audiences=high + low,
-        order_headers=[march_order(key, key, 5) for key in (1, 2, 3, 4)],
+        order_headers=march_orders((1, 5), (2, 5), (3, 5), (4, 5)),
     )
     slope, error = 1 / (0.437823 - 0.2227), sqrt(2 * 0.75 * 0.25 / 4)
     assert row == pytest.approx((1, 4, 4, 0.5, error, slope, 0, 0, 0, 0), abs=1e-7)
@@ -282,7 +284,7 @@ def test_payback_charges_each_line_once_and_pieces_only_for_the_contacted(answer
         "campaign_payback",
         campaign_calendar=[campaign(1)],
         campaign_audiences=[*audience(1, "T", 1, 2, 3), *audience(1, "H", 4, 5)],
-        order_headers=[march_order(n, key, 9 + (key == 3)) for n, key in enumerate([1, 1, 2, 3, 4])],
+        order_headers=march_orders((1, 2), (1, 9), (2, 9), (3, 10), (4, 9)),
         campaign_costs=[
             {"cost_id": key, "campaign_id": 1, "fixed_cost": fixed, "cost_per_piece": per_piece}
             for key, fixed, per_piece in lines
@@ -303,11 +305,10 @@ def test_an_order_is_credited_to_the_latest_send_and_never_to_a_holdout(answer):
             *audience(2, "H", 8, 9),
             *audience(3, "T", 7),
         ],
-        order_headers=[
-            march_order(n, *placed) for n, placed in enumerate([(7, 4), (7, 6), (8, 6), (9, 6)])
-        ],
+        order_headers=march_orders((7, 4), (7, 6), (8, 6), (9, 6)),
     )
-    assert [row[2:5] for row in sorted(credited)] == [(1, 1, 2), (2, 3, 1), (1, 1, 4), (None, 0, None)]
+    campaign_claims_and_days = [row[2:5] for row in sorted(credited)]
+    assert campaign_claims_and_days == [(1, 1, 2), (2, 3, 1), (1, 1, 4), (None, 0, None)]
 
 
 def test_a_recent_send_leaves_the_purchase_curve_once_its_members_are_no_longer_watched(answer):
@@ -315,9 +316,9 @@ def test_a_recent_send_leaves_the_purchase_curve_once_its_members_are_no_longer_
     curve = answer(
         "time_to_purchase_curves",
         campaign_calendar=[campaign(1), campaign(2, date(2026, 5, 30), date(2026, 6, 5))],
-        campaign_audiences=[*audience(1, "T", 1, 2, 3, 4, base=8.0), *audience(2, "T", 5, base=8.0)],
+        campaign_audiences=audience(1, "T", 1, 2, 3, 4, base=8.0) + audience(2, "T", 5, base=8.0),
         order_headers=[
-            *(march_order(n, *placed) for n, placed in enumerate([(1, 2), (1, 3), (2, 22), (3, 1)])),
+            *march_orders((1, 2), (1, 3), (2, 22), (3, 1)),
             order(9, 5, order_date=datetime(2026, 6, 1)),
         ],
     )
