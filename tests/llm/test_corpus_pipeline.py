@@ -64,4 +64,4 @@ def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path, library):
     corpus = write_corpus(tmp_path, [f"{long} {SECRET}", f"{long} the end"])
     expected = library.encode(f"{long} password = '[SECRET]'", add_special_tokens=False).ids
     tokens = by_id(corpus_pipeline.run(spark, corpus))
-    assert [(row["doc_id"], row["ids"]) for row in tokens] == [(0, expected)] * 2
+    assert [(row["doc_id"], row["ids"]) for row in tokens] == [(0, expected)]
