@@ -29,6 +29,9 @@ RUN_GROWTH = 4
 PAGE_ROWS = 128
 KEYS_PER_SCAN = 4096
 
+# Looking one key up takes about as long as scanning this many rows.
+_ROWS_SCANNED_PER_KEY = 4 * PAGE_ROWS
+
 # A dictionary would have to be read whole for a single page, so there is none.
 _LAYOUT = {
     "parquet.page.row.count.limit": PAGE_ROWS,
@@ -104,13 +107,13 @@ class KeyedState:
         """At least those `entries` that have the key of a row of `keys`; join to drop the others.
 
         The key's columns must have their stored types. The distinct hashes pass through the driver.
-        If they are over `LOOKUP_KEYS`, or would open most pages anyway, everything is scanned.
+        If they are over `LOOKUP_KEYS`, or so many that it is quicker, everything is scanned.
         """
         runs = [run for run in self._runs(before) if run.n_rows]
         if not runs:
             return self.entries(before)
-        n_pages = sum(run.n_rows for run in runs) // PAGE_ROWS
-        limit = min(LOOKUP_KEYS.of(self.spark), max(KEYS_PER_SCAN, n_pages))
+        worthwhile = sum(run.n_rows for run in runs) // _ROWS_SCANNED_PER_KEY
+        limit = min(LOOKUP_KEYS.of(self.spark), max(KEYS_PER_SCAN, worthwhile))
         found = keys.selectExpr(self._hash).distinct().limit(limit + 1).collect()
         if len(found) > limit:
             return self.entries(before)
