@@ -30,7 +30,7 @@ PAGE_ROWS = 128
 KEYS_PER_SCAN = 4096
 
 # Looking one key up takes about as long as scanning this many rows.
-_ROWS_SCANNED_PER_KEY = 4 * PAGE_ROWS
+ROWS_SCANNED_PER_KEY = 4 * PAGE_ROWS
 
 # A dictionary would have to be read whole for a single page, so there is none.
 _LAYOUT = {
@@ -112,7 +112,7 @@ class KeyedState:
         runs = [run for run in self._runs(before) if run.n_rows]
         if not runs:
             return self.entries(before)
-        worthwhile = sum(run.n_rows for run in runs) // _ROWS_SCANNED_PER_KEY
+        worthwhile = sum(run.n_rows for run in runs) // ROWS_SCANNED_PER_KEY
         limit = min(LOOKUP_KEYS.of(self.spark), max(KEYS_PER_SCAN, worthwhile))
         found = keys.selectExpr(self._hash).distinct().limit(limit + 1).collect()
         if len(found) > limit:

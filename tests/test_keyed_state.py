@@ -41,6 +41,7 @@ def session(spark):
 
 def test_lookups_in_several_runs_folders_and_scans_equal_plain_sums(session, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_state, "KEYS_PER_SCAN", 7)
+    monkeypatch.setattr(keyed_state, "ROWS_SCANNED_PER_KEY", 1)
     draw, totals = random.Random(0), Counter()
     state = KeyedState(session, str(tmp_path), SCHEMA, "key", add_up)
     for batch, size in enumerate([4000, 0, 300, 20, 20]):
