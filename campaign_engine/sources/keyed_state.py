@@ -120,8 +120,7 @@ class KeyedState:
 
         def scan(hashes: Sequence[int]) -> DataFrame:
             folders = sorted({run.folder_of(key_hash) for run in runs for key_hash in hashes})
-            present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-            return only_values(self._scan(present), _HASH, hashes)
+            return only_values(self._scan(folders), _HASH, hashes)
 
         waves = _chunks(sorted(key_hash for (key_hash,) in found), KEYS_PER_SCAN) or [[]]
         return reduce(DataFrame.union, map(scan, waves)).drop(_HASH)
@@ -160,6 +159,7 @@ class KeyedState:
         range_bits = (max(n_rows - 1, 0) // STATE_ROWS_PER_FILE.of(self.spark)).bit_length()
         if n_rows:
             self._write_sorted(rows, range_bits, folder)
+            self._mark_empty_ranges(range_bits, folder)
         if absorbed and self._merge:
             n_rows = self._scan([folder]).count()
         filesystem.touch(self.spark, f"{folder}/_run/{first_batch}-{n_rows}-{range_bits}")
@@ -177,6 +177,12 @@ class KeyedState:
             .parquet(folder, partitionBy=_RANGE)
         )
 
+    def _mark_empty_ranges(self, range_bits: int, folder: str) -> None:
+        """Every range gets a folder, so that a lookup need not ask for them one after another."""
+        ranges = {f"{_RANGE}={number}" for number in range(2**range_bits)}
+        for name in ranges.difference(filesystem.list_names(self.spark, folder)):
+            filesystem.touch(self.spark, f"{folder}/{name}/_empty")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**self._schema, _HASH: "bigint"})
         if not folders:

@@ -83,6 +83,14 @@ def test_files_follow_the_size_and_divide_a_hot_key(session, tmp_path):
     assert state.lookup(frame(session, [(0, 0)])).count() == 2000
 
 
+def test_keys_in_ranges_without_rows_find_nothing(session, tmp_path):
+    state = KeyedState(session, str(tmp_path), SCHEMA, "key")
+    state.write(frame(session, [(0, 1)] * 3000), 0)
+    strangers = frame(session, [(key, 0) for key in range(1, 50)])
+    assert state.lookup(strangers).isEmpty()
+    assert rows_of(add_up(state.lookup(strangers.union(frame(session, [(0, 0)]))))) == [(0, 3000)]
+
+
 def sightings(ids, day):
     """Customer n lives at an address of their own; from day 2 on, someone else joins them."""
     return ids.selectExpr(
