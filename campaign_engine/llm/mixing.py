@@ -9,7 +9,7 @@ So all words of a shard are used equally often, give or take one pass.
 Whole blocks seldom add up to a target, and a tiny source wins none. The difference is the source's
 last, partial block, which the shard with the most room adds or holds back.
 
-No step brings a source, or the list of sources, into one task.
+No step brings a source, the list of sources, or all copies of a row into one task.
 """
 
 from __future__ import annotations
@@ -157,6 +157,7 @@ def _sharded(docs: DataFrame, mix: Mix, carry: Sequence[str] | None) -> DataFram
             source_key=non_null_key("source"),
             size=f"bigint(coalesce(regexp_count(text, {WORD}), 0))",
             draw=f"xxhash64({mix.seed}L, doc_id, text)",
+            id_hash="xxhash64(doc_id)",
         )
     )
     if carry and "text" not in carry:
@@ -164,10 +165,28 @@ def _sharded(docs: DataFrame, mix: Mix, carry: Sequence[str] | None) -> DataFram
     sources = rows.groupBy("source_key").agg(
         *named(n_shards=f"ceil(count(*) / {mix.shard_documents})")
     )
-    sharded = join_lookup(rows, materialize(sources), "source_key")
+    sharded = join_lookup(_copies_apart(rows, mix), materialize(sources), "source_key")
     return sharded.withColumns(exprs(shard="pmod(draw, n_shards)"))
 
 
+def _copies_apart(rows: DataFrame, mix: Mix) -> DataFrame:
+    """Copies of a row share its `draw`; those beyond one shard's worth get a draw of their own.
+
+    Only a frequent id can have so many, so only the rows of such ids are numbered.
+    """
+    counts = rows.groupBy("id_hash").count()
+    frequent = materialize(counts.where(f"count > {mix.shard_documents}").select("id_hash"))
+    if frequent.isEmpty():
+        return rows.drop("id_hash")
+    rows = materialize_as_parquet(rows.withColumns(exprs(row="monotonically_increasing_id()")))
+    copies, others = (join_lookup(rows, frequent, "id_hash", how) for how in ("semi", "anti"))
+    numbered = _accumulate(copies, ["row"], ["source_key", "draw"], copies="1").withColumns(
+        exprs(draw=f"if(cum_copies > {mix.shard_documents}, xxhash64(draw, cum_copies), draw)")
+    )
+    kept = rows.drop("id_hash", "row").columns
+    return materialize_as_parquet(others.select(kept).union(numbered.select(kept)))
+
+
 def _targets(shards: DataFrame, mix: Mix) -> DataFrame:
     """Each source's `target`: its weight times one common level, but at most its capacity.
 

@@ -115,6 +115,16 @@ def test_shards_give_whole_seeded_blocks_however_tiny_another_source_is(spark):
     assert [(row.quota, row.taken) for row in shards["tiny", 0]] == [(0, 6)]
 
 
+def test_copies_of_one_row_are_spread_over_the_shards(spark):
+    rows = [(n, f"w{n} " * 5, "ab"[n % 2], 7, 7, 7) for n in range(800)]
+    rows += [rows[0]] * 400
+    plan = plan_mix(local_frame(spark, rows, SCHEMA), MIX).toArrow().to_pylist()
+    assert Counter(tuple(row["doc"].values()) for row in plan) == Counter(rows)
+    assert_meets_targets(plan, [row["doc"]["source"] for row in plan])
+    sizes = Counter((row["doc"]["source"], row["shard"]) for row in plan)
+    assert max(sizes.values()) <= 3 * MIX.shard_documents
+
+
 def test_a_plan_that_leaves_the_texts_behind_takes_the_same_words(spark):
     docs = local_frame(spark, odd_rows(), SCHEMA)
     whole, narrow = (plan_mix(docs, MIX, carry) for carry in (None, ["doc_id"]))
