@@ -2,11 +2,11 @@
 
 1. Identical texts collapse into one node that remembers its number of copies.
 2. Nodes that agree on a MinHash band share a bucket. A bucket of any size is cut into bounded
-   blocks, and each pair of its blocks is a tile: the work of one task.
+   blocks, and each pair of its blocks is a tile (see `tiles`).
 3. A tile prunes its pairs by Bayesian inference on their sketches, without any text.
 4. Only the nodes left in a pair fetch their texts, and the tile verifies those pairs exactly.
 
-Pairs never leave their tile. It returns each node's number of links and one edge of a spanning
+Pairs never leave their task. It returns each node's number of links and one edge of a spanning
 forest, so a thousand near copies cost thousands of rows, not half a million. Most texts have no
 partner at all; Bloom filters of bounded size keep them out of the shuffles (see `key_filter`).
 
@@ -32,6 +32,7 @@ from campaign_engine.llm.families import find_cores, find_families, links_within
 from campaign_engine.llm.key_filter import screen
 from campaign_engine.llm.minhash import Similarity, Sketches, exact_jaccard, least_connected
 from campaign_engine.llm.ragged import nest, offsets_of, portions, ranges, unnest
+from campaign_engine.llm.tiles import BLOCK, BUCKET, TILE, Batches, map_tiles
 from campaign_engine.llm.workers import prepare_workers
 from campaign_engine.operators.joins import fixed_width_bytes, join_lookup
 from campaign_engine.operators.linkage import connected_components
@@ -40,9 +41,10 @@ from campaign_engine.workspace import materialize, materialize_as_parquet
 # 128 bits of SHA-256 stand for a text, so that copies are counted without shuffling them.
 _FINGERPRINT = f"if(text RLIKE {WORD}, base64(substr(unhex(sha2(string(text), 256)), 1, 16)), NULL)"
 
-_TILE = ("bucket", "band", "low", "high")
+_SUSPECTS = "bucket long, band int, is_crowded boolean, low long, high long, node long, block long"
 _LINKS = "node long, root long, n_links long"
 _PAIRS_PER_STEP = 2**19
+_LINKS_PER_FOLD = 2**19
 
 
 @dataclass(frozen=True)
@@ -126,14 +128,12 @@ def _classes(
     )
     buckets = materialize(_bucket_sizes(nodes, "bands").where("n_nodes > 1"))
     placed, buckets, settled = _settle_families(docs, nodes, buckets, similarity, blocks)
-    suspects = materialize_as_parquet(
-        _tiles(placed, buckets, blocks).mapInArrow(
-            partial(_prune, similarity=similarity),
-            "bucket long, band int, low long, high long, node long, block long",
-        )
-    )
-    verified = _with_texts(suspects, placed, docs).mapInArrow(
-        partial(_verify, similarity=similarity), _LINKS
+    suspects, open_tiles = _survivors(*_tiles(placed, buckets, blocks), similarity)
+    verified = map_tiles(
+        _with_texts(suspects, placed, docs),
+        open_tiles,
+        lambda tiles: _fold(_verify(tiles, similarity)),
+        _LINKS,
     )
     links = materialize_as_parquet(verified.union(settled))
 
@@ -213,8 +213,8 @@ def _settle_families(
     )
 
 
-def _tiles(nodes: DataFrame, buckets: DataFrame, blocks: Blocks) -> DataFrame:
-    """A row for each tile, with the sketches of the `members` of its `low` and `high` block.
+def _tiles(nodes: DataFrame, buckets: DataFrame, blocks: Blocks) -> tuple[DataFrame, DataFrame]:
+    """Each block with the sketches of its `members`, and the tiles of the crowded buckets.
 
     A bucket's first `n_outer` blocks hold the members that are not inner.
     """
@@ -228,24 +228,45 @@ def _tiles(nodes: DataFrame, buckets: DataFrame, blocks: Blocks) -> DataFrame:
     )
     block = """if(is_inner,
         n_outer + pmod(xxhash64(node), n_blocks - n_outer), pmod(xxhash64(node), n_outer))"""
-    partners = "sequence(0L, if(block < n_outer, n_blocks, n_outer) - 1)"
-    # Blocks are packed before they are copied to their tiles, which keeps the rows few.
-    return (
-        join_lookup(screen(entries, shared, "bucket").possible, shared, "bucket")
-        .withColumns(exprs(block=block))
-        .join(nodes.select("node", "bands", "minhash"), "node")
-        .groupBy("bucket", "band", "block", "n_outer", "n_blocks")
+    dealt = materialize_as_parquet(
+        join_lookup(screen(entries, shared, "bucket").possible, shared, "bucket").withColumns(
+            exprs(block=block, is_crowded="n_blocks > 1")
+        )
+    )
+    sketches = screen(nodes.select("node", "bands", "minhash"), dealt, "node").possible
+    packed = (
+        dealt.join(sketches, "node")
+        .groupBy(*BLOCK)
         .agg(*named(members="collect_list(struct(node, block, bands, minhash))"))
-        .withColumns(exprs(other=f"explode({partners})"))
-        .withColumns(exprs(low="least(block, other)", high="greatest(block, other)"))
-        .groupBy(*_TILE)
-        .agg(*named(members="flatten(collect_list(members))"))
     )
+    crowded_tiles = (
+        dealt.where("is_crowded AND block < n_outer")
+        .select(*BLOCK, "n_blocks")
+        .distinct()
+        .repartition(nodes.sparkSession.sparkContext.defaultParallelism, *BLOCK)
+        .select(*BUCKET, *named(low="block", high="explode(sequence(block, n_blocks - 1))"))
+    )
+    return packed, crowded_tiles
+
+
+def _survivors(
+    packed: DataFrame, crowded_tiles: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Each block's nodes that pruning leaves in some pair, and the crowded tiles that keep one."""
+    found = map_tiles(packed, crowded_tiles, partial(_prune, similarity=similarity), _SUSPECTS)
+    either = """inline(array(
+        named_struct('low', low, 'high', high, 'node', bigint(NULL)),
+        named_struct('low', block, 'high', block, 'node', node)))"""
+    left = materialize_as_parquet(
+        found.selectExpr(*BUCKET, either).where("is_crowded OR node IS NOT NULL").distinct()
+    )
+    suspects = left.where("node IS NOT NULL").select("node", *BUCKET, *named(block="low"))
+    return suspects, left.where("node IS NULL").select(*TILE)
 
 
 def _with_texts(suspects: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The tiles again, cut down to the suspects, who now bring their texts."""
-    places = f"collect_list(struct({', '.join(_TILE)}, block))"
+    """The blocks again, cut down to the suspects, who now bring their texts."""
+    places = f"collect_list(struct({', '.join(BLOCK)}))"
     sketches = nodes.select("node", "fingerprint", "bands", "minhash", "copies")
     wanted = materialize(
         suspects.groupBy("node")
@@ -255,7 +276,7 @@ def _with_texts(suspects: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataF
     return (
         _fetch_texts(wanted, docs)
         .selectExpr("node", "bands", "minhash", "copies", "text", "inline(places)")
-        .groupBy(*_TILE)
+        .groupBy(*BLOCK)
         .agg(*named(members="collect_list(struct(node, block, bands, minhash, copies, text))"))
     )
 
@@ -268,19 +289,19 @@ def _fetch_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return distinct.join(wanted, "fingerprint")
 
 
-def _prune(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _prune(batches: Batches, similarity: Similarity) -> Batches:
     for batch in batches:
         tiles = _Tiles(batch)
         is_suspect = np.zeros(len(tiles.members), bool)
         for a, b in tiles.plausible_pairs(similarity):
             is_suspect[a] = is_suspect[b] = True
-        suspects = batch.select(_TILE).take(tiles.tile_of[is_suspect])
+        suspects = batch.select(TILE).take(tiles.tile_of[is_suspect])
         for name in ("node", "block"):
             suspects = suspects.append_column(name, tiles.members.field(name).filter(is_suspect))
         yield suspects
 
 
-def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Batches, similarity: Similarity) -> Batches:
     for batch in batches:
         tiles = _Tiles(batch)
         nodes, copies = (tiles.members.field(name).to_numpy() for name in ("node", "copies"))
@@ -301,6 +322,28 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             yield found.filter(n_links > 0)
 
 
+def _fold(links: Batches) -> Batches:
+    """A node's rows from many tiles as one, with the same total and the same connections."""
+
+    def folded(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        node, root, n_links = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        nodes, rows = np.unique(node, return_inverse=True)
+        totals = np.zeros(len(nodes), np.int64)
+        np.add.at(totals, rows, n_links)
+        roots = nodes[least_connected(len(nodes), rows, np.searchsorted(nodes, root))]
+        return pa.record_batch({"node": nodes, "root": roots, "n_links": totals})
+
+    held, n_held = [], 0
+    for batch in filter(len, links):
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= _LINKS_PER_FOLD:
+            yield folded(held)
+            held, n_held = [], 0
+    if held:
+        yield folded(held)
+
+
 class _Tiles:
     """A batch of tiles as one flat list of members, those of a tile's low block first."""
 

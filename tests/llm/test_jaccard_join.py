@@ -11,7 +11,7 @@ from campaign_engine.errors import ConfigurationError
 from campaign_engine.frames import local_frame
 from campaign_engine.llm import jaccard_join, queries
 from campaign_engine.llm.jaccard_join import Blocks, drop_near_duplicates, similarity_classes
-from campaign_engine.llm.minhash import Similarity, exact_jaccard
+from campaign_engine.llm.minhash import Similarity, exact_jaccard, least_connected
 from tests.llm.support import ODD_TEXTS, documents, prose, shuffled_columns, words_of
 
 SCHEMA = "doc_id long, text string, fingerprint int, doc int, class_id int"
@@ -122,7 +122,24 @@ def test_copies_of_a_template_are_linked_without_meeting_in_tiles(spark, monkeyp
     monkeypatch.setattr(jaccard_join, "_tiles", watched)
     docs = documents(spark, [filled_in(template, (50, 120, 199), n) for n in range(3_000)])
     assert {row[1:] for row in similarity_classes(docs).collect()} == {(0, 3_000, 2_999)}
-    assert tiles[0].selectExpr("coalesce(sum(size(members)), 0)").first()[0] < 300
+    packed, crowded_tiles = tiles[0]
+    assert packed.selectExpr("coalesce(sum(size(members)), 0)").first()[0] < 300
+    assert crowded_tiles.isEmpty()
+
+
+@pytest.mark.parametrize("limit", [1, 4, 100])
+def test_folding_keeps_totals_and_connections(monkeypatch, limit):
+    monkeypatch.setattr(jaccard_join, "_LINKS_PER_FOLD", limit)
+    groups = [[7, 9], [1, 2, 3], [9, 3], [4, 5], [2, 7]]
+    tiles = [
+        pa.record_batch({"node": group, "root": group[:1] * len(group), "n_links": group})
+        for group in groups
+    ]
+    folded = pa.Table.from_batches(jaccard_join._fold(iter(tiles)))
+    node, root, n_links = (column.to_numpy() for column in folded.columns)
+    assert np.bincount(node, n_links).tolist() == [0, 1, 4, 6, 4, 5, 0, 14, 0, 18]
+    assert least_connected(10, node, root).tolist() == [0, 1, 1, 1, 4, 4, 6, 1, 8, 1]
+    assert len(folded) == {1: 11, 4: 11, 100: 7}[limit]
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
