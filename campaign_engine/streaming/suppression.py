@@ -17,6 +17,7 @@ from campaign_engine.operators.suppression_history import (
 from campaign_engine.sources.keyed_state import KeyedState
 from campaign_engine.sources.schemas import TABLES
 from campaign_engine.streaming.job import StreamJob, entries_of_customers
+from campaign_engine.workspace import materialize
 
 SUPPRESSED = {"enterprise_id": "bigint", "suppressed_since": "timestamp_ntz"}
 FIRST_RESIDENTS = {
@@ -32,7 +33,7 @@ class SuppressionUpkeep(StreamJob):
 
     Anyone's late row can move their dates or overtake them, so they are dated again with every
     row at their address. Everyone else's date moves only with a row of their own. So a batch needs
-    at most four stored rows for each of its addresses, and looks up only those.
+    at most four stored rows for each of its addresses, and looks up only those, once.
     """
 
     tables = {
@@ -57,9 +58,9 @@ class SuppressionUpkeep(StreamJob):
     def apply(self, events: DataFrame, batch: int) -> None:
         sightings = first_sightings(events)
         addresses = sightings.select("address").dropna().distinct()
-        nearby = self.residents.lookup(addresses, before=batch)
-        remembered = nearby.join(addresses, "address", "left_semi")
-        known = sightings.unionByName(remembered.drop("crowded_since"), allowMissingColumns=True)
+        nearby = self.residents.lookup(addresses, before=batch).drop("crowded_since")
+        remembered = materialize(nearby.join(addresses, "address", "left_semi"))
+        known = sightings.unionByName(remembered, allowMissingColumns=True)
         residents = self.residents.write(first_residents(known, self.rules), batch)
         self.suppressed.write(blocked_since(known, residents), batch)
 
