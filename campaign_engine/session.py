@@ -31,6 +31,9 @@ MODELS_PER_WAVE = Limit("spark.campaign_engine.modelsPerWave", 500)
 # Rows in one file of a job's stored state. The state takes more files as it grows.
 STATE_ROWS_PER_FILE = Limit("spark.campaign_engine.stateRowsPerFile", 2**19)
 
+# Batches for which a job keeps state that it has rewritten, so that queries under way can finish.
+STATE_BATCHES_KEPT = Limit("spark.campaign_engine.stateBatchesKept", 100)
+
 # Keys of one batch that are pushed into a scan of the state; a larger batch joins with all of it.
 LOOKUP_KEYS = Limit("spark.campaign_engine.lookupKeys", 100_000)
 

@@ -1,6 +1,6 @@
 """How everything is written: to a new numbered folder, which counts once its marker exists.
 
-Nothing is ever deleted or written over. A job that stops halfway leaves the earlier output in
+A commit deletes and overwrites nothing. A job that stops halfway leaves the earlier output in
 force, readers never see half of a new one, and a mistyped location cannot destroy data.
 """
 

@@ -45,6 +45,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made for itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run made for itself removed when the application ends."""
     system, location = _resolve(spark, path)

@@ -8,8 +8,9 @@ of rows and at most one file's page index, however much is stored.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_engine.errors import InputError
 from campaign_engine.frames import local_frame
 from campaign_engine.functions.sql import any_of, exprs, one_of
-from campaign_engine.session import LOOKUP_KEYS, STATE_ROWS_PER_FILE
+from campaign_engine.session import LOOKUP_KEYS, STATE_BATCHES_KEPT, STATE_ROWS_PER_FILE
 from campaign_engine.sources import filesystem
 from campaign_engine.sources.commits import Commits
 from campaign_engine.sources.schemas import Schema, cast_to, ddl
@@ -64,6 +65,9 @@ class KeyedState:
     A batch is written together with the runs before it that are not much larger, so a row is
     rewritten a logarithmic number of times. Writing a finished batch again does nothing.
 
+    A run that this object wrote is removed `STATE_BATCHES_KEPT` batches after it was rewritten, so
+    disk use follows the rows that are stored. Runs found from before a restart are never removed.
+
     `merge`, if given, folds the rows of a key. It must give the same result whether or not some
     consecutive batches were merged before, as "earliest date" and "sum" do.
     """
@@ -83,6 +87,8 @@ class KeyedState:
         self._merge = merge
         self._commits = Commits(spark, f"{path}/sorted")
         self._known_runs: dict[str, _Run] = {}
+        self._own_folders: set[str] = set()
+        self._superseded: deque[tuple[int, str]] = deque()
 
     def n_batches(self) -> int:
         return len(self._commits.finished())
@@ -92,7 +98,9 @@ class KeyedState:
         rows = materialize(cast_to(rows, self._schema))
         if batch >= self.n_batches():
             runs = self._runs(batch)
-            self._commits.add(lambda folder: self._write_run(rows, batch, runs, folder), batch)
+            made = self._commits.add(partial(self._write_run, rows, batch, runs), batch)
+            self._own_folders.add(made)
+            self._retire(set(runs).difference(self._runs(batch + 1)), batch)
         return rows
 
     def read(self) -> DataFrame:
@@ -141,10 +149,24 @@ class KeyedState:
 
     def _run_in(self, folder: str) -> _Run:
         if folder not in self._known_runs:
-            (marker,) = filesystem.list_names(self.spark, f"{folder}/_run")
-            self._known_runs[folder] = _Run(folder, *map(int, marker.split("-")))
+            if not (markers := filesystem.list_names(self.spark, f"{folder}/_run")):
+                raise InputError(f"{folder} is gone; {STATE_BATCHES_KEPT.key} keeps more batches.")
+            self._known_runs[folder] = _Run(folder, *map(int, markers[0].split("-")))
         return self._known_runs[folder]
 
+    def _retire(self, rewritten: set[_Run], batch: int) -> None:
+        """What the newest batch rewrote always stays, as a retry of that batch reads it."""
+        own = self._own_folders.intersection(run.folder for run in rewritten)
+        self._own_folders -= own
+        self._superseded.extend((batch, folder) for folder in own)
+        expired = batch - max(STATE_BATCHES_KEPT.of(self.spark), 1)
+        while self._superseded and self._superseded[0][0] <= expired:
+            _, folder = self._superseded.popleft()
+            self._known_runs.pop(folder, None)
+            # The marker goes first, so that a half-removed run cannot pass for a whole one.
+            filesystem.delete(self.spark, f"{folder}/_run")
+            filesystem.delete(self.spark, folder)
+
     def _write_run(self, rows: DataFrame, batch: int, runs: list[_Run], folder: str) -> None:
         first_batch, n_rows, absorbed = batch, rows.count(), []
         for run in runs:

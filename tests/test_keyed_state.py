@@ -10,7 +10,7 @@ from campaign_engine.errors import InputError
 from campaign_engine.frames import local_frame, run_together
 from campaign_engine.functions.order_rules import DormancyRules
 from campaign_engine.functions.sql import named
-from campaign_engine.session import LOOKUP_KEYS, STATE_ROWS_PER_FILE
+from campaign_engine.session import LOOKUP_KEYS, STATE_BATCHES_KEPT, STATE_ROWS_PER_FILE
 from campaign_engine.sources import keyed_state
 from campaign_engine.sources.keyed_state import PAGE_ROWS, KeyedState
 from campaign_engine.streaming.customer_value import CustomerValueUpkeep
@@ -91,6 +91,35 @@ def test_keys_in_ranges_without_rows_find_nothing(session, tmp_path):
     assert rows_of(add_up(state.lookup(strangers.union(frame(session, [(0, 0)]))))) == [(0, 3000)]
 
 
+def stored_runs(path):
+    return sorted(int(folder.name.split("-")[0]) for folder in path.glob("sorted/[0-9]*"))
+
+
+@pytest.mark.parametrize(("kept", "left"), [(0, [2, 3]), (2, [1, 2, 3])])
+def test_rewritten_runs_go_once_no_kept_batch_reads_them(session, tmp_path, kept, left):
+    session.conf.set(STATE_BATCHES_KEPT.key, str(kept))
+    state = KeyedState(session, str(tmp_path), SCHEMA, "key", add_up)
+    for batch in range(4):
+        state.write(frame(session, [(1, 1)]), batch)
+    assert stored_runs(tmp_path) == left
+    resumed = KeyedState(session, str(tmp_path), SCHEMA, "key", add_up)
+    assert rows_of(resumed.read()) == [(1, 4)]
+    assert rows_of(resumed.lookup(frame(session, [(1, 0)]), before=3)) == [(1, 3)]
+    for reader in (state, resumed):
+        with pytest.raises(InputError, match="is gone"):
+            reader.entries(before=1)
+
+
+def test_runs_in_use_and_runs_from_before_a_restart_stay(session, tmp_path):
+    session.conf.set(STATE_BATCHES_KEPT.key, "1")
+    KeyedState(session, str(tmp_path), SCHEMA, "key").write(frame(session, [(0, 0)]), 0)
+    resumed = KeyedState(session, str(tmp_path), SCHEMA, "key")
+    for batch, size in enumerate([100, 0, 1, 1], start=1):
+        resumed.write(frame(session, [(key, batch) for key in range(size)]), batch)
+    assert stored_runs(tmp_path) == [0, 1, 3, 4]
+    assert Counter(n for _, n in rows_of(resumed.read())) == {0: 1, 1: 100, 3: 1, 4: 1}
+
+
 def sightings(ids, day):
     """Customer n lives at an address of their own; from day 2 on, someone else joins them."""
     return ids.selectExpr(
