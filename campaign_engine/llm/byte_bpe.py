@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from campaign_engine.errors import ModelError
 from campaign_engine.llm.merge_transducer import MergeTransducer
@@ -34,14 +35,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_RANK = 2**24
 
 _IDS_PER_READ = 2**16
+_CACHED_CHARACTERS = 2**15
+
+# A code point that no version of Unicode will assign.
+_NONCHARACTER = "\ufdd0"
 
 
 @dataclass(frozen=True)
 class ByteVocabulary:
     """The lines of a rank file, each a token in base64 and its id, and the pattern of its pieces.
 
-    Each worker builds its tables on first use. What counts as a letter or digit is decided by the
-    Unicode version of the `regex` package.
+    Each worker builds its tables on first use. A character that is newer than the Unicode tables of
+    the tokenizer libraries is neither a letter nor a digit, as it is not for them.
     """
 
     definition: str
@@ -93,7 +98,17 @@ class ByteVocabulary:
 
     @cached_property
     def _pieces_of(self) -> Callable[[str], list[str]]:
-        return partial(regex.compile(self.pattern).findall, concurrent=False)
+        """`regex` learns new characters years before tokenizers do, so it is not shown those."""
+        pattern = regex.compile(self.pattern)
+        hide_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), _NONCHARACTER)
+        as_shown = lru_cache(_CACHED_CHARACTERS)(hide_unassigned.normalize_str)
+
+        def pieces(text: str) -> list[str]:
+            if text.isascii() or (shown := "".join(map(as_shown, text))) == text:
+                return pattern.findall(text, concurrent=False)
+            return [text[slice(*piece.span())] for piece in pattern.finditer(shown)]
+
+        return pieces
 
     @cached_property
     def _packed_ids(self) -> WordCache:

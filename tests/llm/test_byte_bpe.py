@@ -77,6 +77,15 @@ def test_texts_of_all_scripts_equal_the_library(name):
     assert vocabulary.decode(ids, offsets).to_pylist() == texts
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(vocabulary, library):
+    """Only after a letter or digit does the apostrophe stay with its s."""
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    text = "".join(f" {chr(point)}'s" for point in points)
+    ids, offsets = vocabulary.encode(pa.array([text]))
+    assert np.array_equal(ids, library.encode_ordinary(text))
+    assert vocabulary.decode(ids, offsets).equals(pa.array([text]))
+
+
 @settings(max_examples=300)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
