@@ -79,13 +79,15 @@ ENTROPY = "entropy"
 class SecretRules:
     """What counts as a secret.
 
-    A pattern of the allow-list clears only what it matches, and never one of the `formats`.
+    A pattern of the allow-list clears only what it matches, and never one of the `formats`. With
+    `whole_matches`, a format's span also covers what leads up to the secret, such as `token=`.
     """
 
     formats: Sequence[Format] = FORMATS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     window: int = 20
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -145,13 +147,17 @@ def _spans(text: str, rules: SecretRules) -> str:
     if rules.classes:
         alphabet = "".join(kind.alphabet for kind in rules.classes)
         searches.append((_runs_of(alphabet, rules.window) + "={0,2}", 0, _random("found", rules)))
-    located = ", ".join(_located(text, rank, *search) for rank, search in enumerate(searches))
+    located = ", ".join(
+        _located(text, rank, *search, rules.whole_matches) for rank, search in enumerate(searches)
+    )
     kinds = literal([*(known.kind for known in rules.formats), ENTROPY])
     return f"""transform(sort_array(concat({located})), span ->
         named_struct('kind', {kinds}[span.rank], 'start', span.start, 'end', span.end))"""
 
 
-def _located(text: str, rank: int, pattern: str, group: int, accepted: str) -> str:
+def _located(
+    text: str, rank: int, pattern: str, group: int, accepted: str, whole_matches: bool
+) -> str:
     """The spans of those matches whose `group`, under the name `found`, is `accepted`.
 
     Spark's regular expressions return no positions, so these are added up from the lengths of the
@@ -160,11 +166,12 @@ def _located(text: str, rank: int, pattern: str, group: int, accepted: str) -> s
     regex = literal(pattern)
     steps = f"""transform(regexp_extract_all({text}, {regex}, 0), (whole, i) ->
         length(gaps[i]) + length(whole))"""
+    start = "ends[i] + length(gaps[i])" if whole_matches else "ends[i + 1] - n"
     spans = let(
         f"""filter(
             transform(lengths, (n, i) ->
-                named_struct('start', ends[i + 1] - n, 'rank', {rank}, 'end', ends[i + 1])),
-            span -> span.start < span.end)""",
+                named_struct('start', {start}, 'rank', {rank}, 'end', ends[i + 1])),
+            (span, i) -> lengths[i] > 0)""",
         gaps=f"split({text}, {regex})",
         ends=running(steps, "{} + {}"),
     )

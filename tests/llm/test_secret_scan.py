@@ -26,7 +26,7 @@ TRICKY = [
 ]
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     searches = [
         ("assign", re.compile(assign, re.I | re.A), 2, 12),
@@ -34,7 +34,7 @@ def known_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in searches
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -138,6 +138,20 @@ def test_an_empty_table_stays_empty(spark):
     assert find_secrets(redact_secrets(documents(spark, []))).collect() == []
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    example = "é secret=short token = " + "0a" * 8
+    texts = [example, *ODD_TEXTS, *TRICKY, *scrambled_texts()]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.secret_spans(spark, str(tmp_path)))
+    assert rows[0]["spans"] == "assign:15:39,hex:23:39"
+    for text, row in zip(texts, rows, strict=True):
+        spans = known_spans(text, whole_matches=True)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        for kind in ("assign", "access", "hex"):
+            assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+
+
 def test_the_report_is_native_and_right_on_the_sample(spark, sample_dir, sample_docs):
     report = queries.secret_spans(spark, sample_dir)
     assert not runs_python(report) and "Exchange" not in plan_of(report)
@@ -145,7 +159,7 @@ def test_the_report_is_native_and_right_on_the_sample(spark, sample_dir, sample_
     assert [row["doc_id"] for row in rows] == sorted(sample_docs)
     assert any(row["n_assign"] for row in rows)
     for row in rows:
-        spans = known_spans(sample_docs[row["doc_id"]]["text"])
+        spans = known_spans(sample_docs[row["doc_id"]]["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
