@@ -1,7 +1,9 @@
 """The dormant high-value pool month by month, each month from the rows loaded before it.
 
 The tables are read once, not once per month: an order counts from the month after its own load
-until the month after its first cancellation's.
+until the month after its first cancellation's. Orders that count over the same period are summed,
+and each account's periods are gathered in one row, whose size the number of months bounds. Its
+monthly totals are read off that row, so only the months in which it qualifies are ever shuffled.
 """
 
 from __future__ import annotations
@@ -43,51 +45,60 @@ def pool_history(
         .groupBy(*named(order_id="original_order_id"))
         .agg(*named(cancelled_at="min(loaded_at)"))
     )
-    totals = named(
-        n_orders="sum(n_orders)",
-        lifetime_value=money_sum("lifetime_value"),
-        last_order_date="max(last_order_date)",
-    )
-    accounts = (
+    periods = (
         orders.join(cancellations, "order_id", "left")
-        .withColumns(
-            exprs(n_orders="1", lifetime_value="order_value", last_order_date="order_date")
-        )
         .groupBy(*ACCOUNT, *named(since=known_from("loaded_at"), ended=known_from("cancelled_at")))
-        .agg(*totals)
+        .agg(*named(n="count(*)", value=money_sum("order_value"), newest="max(order_date)"))
         .where("since < ended")
-        .withColumns(exprs(month="explode(sequence(since, ended - 1))"))
-        .groupBy(*ACCOUNT, "month")
-        .agg(*totals)
-    )
-
-    earliest, latest = (
-        f"CAST(add_months({day('month')}, {-months}) AS timestamp_ntz)"
-        for months in (rules.max_months, rules.min_months)
     )
-    hurdles = rules.hurdles() | {"dormant": f"last_order_date BETWEEN {earliest} AND {latest}"}
-    by_month = f"OVER (PARTITION BY {', '.join(ACCOUNT)} ORDER BY month)"
-    just_qualified = f"lag(if(qualifies, month, NULL)) {by_month} = month - 1"
-    customers = (
-        accounts.withColumns(exprs(qualifies=all_of(hurdles.values())))
-        .withColumns(exprs(came_back=f"{just_qualified} AND last_order_date > {latest}"))
-        .where("qualifies OR came_back")
-        .groupBy("enterprise_id", "month")
+    # No month can show more than all of an account's orders, or more than its positive values.
+    valuable = all_of(test for name, test in rules.hurdles().items() if name != "dormant")
+    accounts = (
+        periods.groupBy(*ACCOUNT)
         .agg(
             *named(
-                qualifies="bool_or(qualifies)",
-                came_back="bool_or(came_back)",
-                entry_value=money_sum("if(qualifies, lifetime_value, NULL)"),
+                periods="collect_list(struct(since, ended, n, value, newest))",
+                n_orders="sum(n)",
+                lifetime_value="sum(greatest(value, 0))",
+            )
+        )
+        .where(valuable)
+    )
+
+    def counting(month: str) -> str:
+        return f"filter(periods, period -> period.since <= {month} AND {month} < period.ended)"
+
+    def total(field: str, kind: str) -> str:
+        add = f"(so_far, period) -> CAST(so_far + period.{field} AS {kind})"
+        return f"aggregate({counting('month')}, CAST(0 AS {kind}), {add})"
+
+    def last_order(month: str) -> str:
+        return f"array_max({counting(month)}.newest)"
+
+    def before(month: str, months: int) -> str:
+        return f"CAST(add_months({day(month)}, {-months}) AS timestamp_ntz)"
+
+    earliest, latest = before("month", rules.max_months), before("month", rules.min_months)
+    customers = (
+        accounts.select("enterprise_id", "periods", *named(month=f"explode(sequence(0, {last}))"))
+        .where(f"{last_order('month')} BETWEEN {earliest} AND {latest}")
+        .withColumns(
+            exprs(
+                n_orders=total("n", "bigint"),
+                lifetime_value=total("value", "decimal(28, 2)"),
+                comes_back=f"{last_order('month + 1')} > {before('month + 1', rules.min_months)}",
             )
         )
+        .where(valuable)
+        .groupBy("enterprise_id", "month")
+        .agg(*named(comes_back="bool_or(comes_back)", entry_value=money_sum("lifetime_value")))
         .join(suppression_dates, "enterprise_id", "left")
         .withColumns(exprs(blocked_from=known_from("suppressed_since")))
         .groupBy("enterprise_id", "blocked_from")
         .agg(
             *named(
-                pool="collect_list(struct(month, entry_value))"
-                " FILTER (WHERE qualifies AND month < blocked_from)",
-                comebacks="collect_list(month) FILTER (WHERE came_back)",
+                pool="collect_list(struct(month, entry_value)) FILTER (WHERE month < blocked_from)",
+                comebacks="collect_list(month + 1) FILTER (WHERE comes_back)",
             )
         )
     )

@@ -1,14 +1,21 @@
 """The plan shapes that the jobs rely on at scale."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
+from campaign_engine.frames import local_frame
+from campaign_engine.functions.order_rules import ORDER_VALUE, DormancyRules
+from campaign_engine.functions.sql import exprs
+from campaign_engine.operators.pool_history import pool_history
 from campaign_engine.operators.scoring import rank_customers
 from campaign_engine.operators.segments import select_segment
 from campaign_engine.operators.upserts import latest_contacts
 from campaign_engine.queries.catalog import QUERIES
 from campaign_engine.sources.model_store import pick_model
+from tests.support.shuffles import rows_shuffled
+from tests.support.warehouses import frame_of, order
 
 
 @pytest.fixture
@@ -46,3 +53,18 @@ def test_a_customers_records_are_cut_to_one_per_task_before_the_shuffle(awkward,
 @pytest.mark.parametrize("name", ["holdout_balance_check", "holdout_incremental_lift"])
 def test_orders_meet_campaigns_without_a_nested_loop(spark, awkward, plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(QUERIES[name](spark, awkward.location)))
+
+
+def test_pool_history_shuffles_only_the_months_in_which_an_account_qualifies(spark):
+    # Each of 100 customers is dormant in the first of the 25 months, and lapsed from then on.
+    long_ago = dict.fromkeys(["order_date", "loaded_at"], datetime(2022, 6, 15))
+    placed = [order(key, key % 100, **long_ago) for key in range(300)]
+    history = pool_history(
+        frame_of(spark, "order_headers", placed).withColumns(exprs(order_value=ORDER_VALUE)),
+        frame_of(spark, "order_adjustments", []),
+        local_frame(spark, [], "enterprise_id bigint, suppressed_since timestamp_ntz"),
+        date(2024, 6, 1),
+        DormancyRules(date(2026, 6, 1)),
+    )
+    assert 0 < rows_shuffled(history) <= 3 * len(placed)
+    assert [row.left_on for row in history.collect()] == [date(2024, 7, 1)] * 100

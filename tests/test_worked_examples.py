@@ -177,6 +177,16 @@ def test_a_cancelled_comeback_puts_a_customer_back_in_the_pool(answer):
     ]
 
 
+def test_a_late_credit_ends_a_stay_in_the_pool_without_undoing_it(answer):
+    long_ago = dict.fromkeys(["order_date", "loaded_at"], datetime(2023, 6, 15))
+    late = long_ago | {"loaded_at": datetime(2024, 10, 9), "merchandise_amount": Decimal(-500)}
+    rows = answer(
+        "reactivation_pool_history",
+        order_headers=[*(order(key, 1, **long_ago) for key in range(3)), order(9, 1, **late)],
+    )
+    assert rows == [(1, date(2024, 8, 1), Decimal(330), date(2024, 11, 1), "expired")]
+
+
 @pytest.mark.parametrize("scenario", ["sample"])
 @pytest.mark.query("customer_uplift_scores")
 def test_uplift_of_customers_without_orders_equals_two_direct_fits(result, data_dir):
