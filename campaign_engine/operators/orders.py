@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -20,6 +21,7 @@ from campaign_engine.functions.order_rules import (
 from campaign_engine.functions.sql import exprs, first_match, literal, named, one_of
 from campaign_engine.functions.windows import month_number
 from campaign_engine.operators.joins import join_lookup
+from campaign_engine.session import ORDERS_PER_TASK
 
 EXCLUSIONS = ("is_replenishment", "is_cancelled", "is_subscription")
 
@@ -57,8 +59,15 @@ def classify_orders(
 
     An order is genuine if a consumer chose to place it: its source is known and not internal or
     bulk, and it is not among the `excluded_orders`.
+
+    A task that sums these orders by customer meets a new customer in most rows, and holds totals
+    for each. The orders are therefore counted and dealt out by their unique id, about
+    `ORDERS_PER_TASK` to a task, which also spreads those of a guest account evenly.
     """
     from_consumer = f"order_source IS NOT NULL AND NOT {one_of('order_source', excluded_sources)}"
+    n_tasks = math.ceil(headers.count() / ORDERS_PER_TASK.of(headers.sparkSession))
+    if n_tasks > 1:
+        headers, excluded = (rows.repartition(n_tasks, "order_id") for rows in (headers, excluded))
     return (
         headers.where("enterprise_id IS NOT NULL")
         .join(excluded.select("order_id", *named(_excluded="TRUE")), "order_id", "left")

@@ -25,6 +25,9 @@ BROADCAST_BYTES = Limit("spark.campaign_engine.broadcastBytes", 32 * 1024 * 1024
 # Rows or distinct values of one key that a task takes alone; more are split over several tasks.
 ROWS_PER_KEY = Limit("spark.campaign_engine.rowsPerKey", 200_000)
 
+# Orders that one task classifies and sums up by customer; more orders take more tasks.
+ORDERS_PER_TASK = Limit("spark.campaign_engine.ordersPerTask", 250_000)
+
 # Models that are fitted or compared together, with their parameters broadcast.
 MODELS_PER_WAVE = Limit("spark.campaign_engine.modelsPerWave", 500)
 

@@ -1,5 +1,6 @@
 """The fit itself, and what the training jobs store."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -220,6 +221,30 @@ class TestBaseScores:
         totals = quality.n_customers @ quality[["mean_expected", "mean_actual"]]
         assert totals.mean_expected == pytest.approx(totals.mean_actual, rel=0.05)
 
+    @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+    def test_a_long_history_is_summed_in_small_tasks_with_the_same_scores(
+        self, spark, tmp_path, broadcast_limit
+    ):
+        session = spark.newSession()
+        session.conf.set("spark.campaign_engine.ordersPerTask", "200")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        # Customer 0 is a guest account with a third of the orders.
+        orders = [
+            order(key, key % 701 if key % 3 else 0, order_date=datetime(2022 + key % 5, 1, 1))
+            for key in range(3000)
+        ]
+        replenished = [{"order_id": key, "payment_type": "REP"} for key in range(0, 3000, 10)]
+        folder = write_warehouse(tmp_path, order_headers=orders, order_payments=replenished)
+
+        classified = inputs.classified_orders(Warehouse(session, folder))
+        rows = classified.selectExpr("spark_partition_id() AS task", "is_genuine").collect()
+        assert len(rows) == 3000 and sum(row.is_genuine for row in rows) == 2700
+        assert max(Counter(row.task for row in rows).values()) < 300
+        assert_same_rows(
+            rows_of(learn_base_scores(Warehouse(session, folder), TODAY, f"{folder}/many")),
+            rows_of(learn_base_scores(Warehouse(spark, folder), TODAY, f"{folder}/one")),
+        )
+
     @pytest.mark.parametrize(("n_customers", "n_returning"), [(3, 0), (3, 3), (600, 2)])
     def test_histories_with_little_to_learn_from(self, spark, tmp_path, n_customers, n_returning):
         orders = [order(key, key) for key in range(n_customers)]
