@@ -1,20 +1,26 @@
 """BPE encoding and decoding of documents, equal to the `tokenizers` library's.
 
 Each task puts the words that it has not met yet into a trie and encodes them in one walk (see
-`merge_trie`). Texts stay where they are: nothing is shuffled.
+`merge_trie`). Texts stay where they are: nothing is shuffled. Results are several times the size of
+their texts, so they go back to Spark slice by slice, however large a batch is.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_engine.llm.ragged import nest_as_bytes, unnest
+from campaign_engine.llm.ragged import nest_as_bytes, offsets_of, portions, unnest
 from campaign_engine.llm.vocabulary import Vocabulary, require_plain_bpe
 
+# Bytes of text, or of ids, that are worked on at a time. A longer row is a slice of its own.
+_SLICE_BYTES = 2 * 1024 * 1024
+
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`: the tokens of the whole `text`, with no special tokens added and no padding.
@@ -27,8 +33,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = vocabulary.broadcast(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
-    def trie_encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode_by_trie(texts)
+    def trie_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            yield shared.value.encode_by_trie(texts)
 
     # Catalyst would otherwise encode again for every later use of the column.
     return docs.withColumn("ids", trie_encode.asNondeterministic()(F.col("text").cast("string")))
@@ -43,8 +50,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = vocabulary.broadcast(encoded.sparkSession)
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _slices(batches):
+            yield shared.value.decode(ids)
 
     return encoded.withColumn("decoded", decode(F.col("ids").cast("array<int>")))
 
@@ -59,11 +67,23 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = ["ids", "id_bytes", "decoded"]
 
     @F.arrow_udf("ids array<int>, id_bytes binary, decoded string")
-    def trie_encode(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode_by_trie(texts)
-        flat, offsets = unnest(ids)
-        columns = [ids, nest_as_bytes(flat.to_numpy(), offsets), shared.value.decode(ids)]
-        return pa.StructArray.from_arrays(columns, names)
+    def trie_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            ids = shared.value.encode_by_trie(texts)
+            flat, offsets = unnest(ids)
+            columns = [ids, nest_as_bytes(flat.to_numpy(), offsets), shared.value.decode(ids)]
+            yield pa.StructArray.from_arrays(columns, names)
 
     result = trie_encode(F.col("text").cast("string"))
     return docs.withColumns({name: result[name] for name in names})
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """All rows of batches of texts or of id lists, whole and in order, a few at a time."""
+    for batch in batches:
+        if pa.types.is_list(batch.type):
+            offsets = 4 * unnest(batch)[1]
+        else:
+            offsets = offsets_of(pc.binary_length(batch).fill_null(0).to_numpy())
+        for first, stop in portions(offsets, _SLICE_BYTES):
+            yield batch[first:stop]

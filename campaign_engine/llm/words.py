@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from campaign_engine.llm.ragged import unnest
 
+# Each lookup adds a chunk to the cache. Joining them copies it, so that waits for this many.
+_MAX_CHUNKS = 64
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs between ASCII white space, and the offset of each text's first. Null has none."""
@@ -30,25 +33,39 @@ class WordCache:
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * 1024 * 1024):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._values = compute(self._words)
+        self._words = pa.chunked_array([], pa.string())
+        self._values = pa.chunked_array([compute(pa.array([], pa.string()))])
         self._uses = np.zeros(0, np.int64)
 
     def lookup(self, words: pa.Array) -> pa.Array:
         """The value of each of `words`, which may repeat."""
-        n_known = len(self._words)
-        # A dictionary lists words by first appearance, so the known ones keep their numbers.
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        numbers = encoded.indices[n_known:]
-        values = pa.concat_arrays([self._values, self._compute(encoded.dictionary[n_known:])])
-        uses = np.bincount(numbers.to_numpy(), minlength=len(values))
-        uses[:n_known] += self._uses
-
-        self._words, self._values, self._uses = encoded.dictionary, values, uses
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        # A hash table of the known words would take several times their size, so they only probe.
+        matches = pc.index_in(self._words, value_set=distinct).combine_chunks()
+        is_met, met = matches.is_valid(), matches.drop_null().to_numpy()
+        missing = np.setdiff1d(np.arange(len(distinct)), met, assume_unique=True)
+        new_words = distinct.take(missing)
+        new_values = self._compute(new_words)
+        values = pa.concat_arrays([*self._values.filter(is_met).chunks, new_values])
+        values = values.take(np.argsort(np.append(met, missing)))
+
+        uses = np.bincount(encoded.indices.to_numpy(), minlength=len(distinct))
+        self._uses[is_met.to_numpy(zero_copy_only=False)] += uses[met]
+        self._add(new_words, new_values, uses[missing])
+        # Arrow would hold on to the freed hash tables and the forgotten words.
+        pa.default_memory_pool().release_unused()
+        return values.take(encoded.indices)
+
+    def _add(self, words: pa.Array, values: pa.Array, uses: np.ndarray) -> None:
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._values = pa.chunked_array([*self._values.chunks, values])
+        self._uses = np.append(self._uses, uses)
         while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
-            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
-            self._words, self._values = self._words.take(kept), self._values.take(kept)
+            kept = np.zeros(len(self._uses), bool)
+            kept[np.argsort(-self._uses, kind="stable")[: len(kept) // 2]] = True
+            self._words, self._values = self._words.filter(kept), self._values.filter(kept)
             self._uses = self._uses[kept]
-        # Arrow would hold on to the freed hash table and the former copy of the cache.
-        pa.default_memory_pool().release_unused()
-        return values.take(numbers)
+        if self._words.num_chunks > _MAX_CHUNKS:
+            self._words = pa.chunked_array([self._words.combine_chunks()])
+            self._values = pa.chunked_array([self._values.combine_chunks()])

@@ -1,6 +1,9 @@
 import hashlib
 import json
 import struct
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -15,6 +18,7 @@ from campaign_engine.llm.bpe import decode_documents, encode_documents, round_tr
 from campaign_engine.llm.merge_trie import MergeTable
 from campaign_engine.llm.vocabulary import Vocabulary
 from campaign_engine.llm.words import WordCache
+from campaign_engine.llm.workers import prepare_workers
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose
 
 FRAGMENTS = st.one_of(
@@ -77,6 +81,65 @@ def test_a_full_cache_forgets_rare_words_and_stays_right():
     assert (computed.count("common"), computed.count("w5")) == (1, 2)
 
 
+@pytest.mark.parametrize("max_bytes", [0, 400, 10**6])
+def test_a_cache_stays_right_over_many_small_lookups(max_bytes):
+    def code_points(words):
+        return pa.array([list(map(ord, word)) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    cache = WordCache(code_points, max_bytes)
+    for batch in range(200):
+        words = pa.array(["é" * (n % 3) + str(batch * n % 301) for n in range(batch % 9)], "string")
+        assert cache.lookup(words).equals(code_points(words))
+
+
+def peak_and_size_of_a_growing_cache():
+    cache, size = WordCache(lambda words: pa.array(words.to_pylist(), pa.string())), 0
+    for batch in range(30):
+        words = pa.array([f"{batch:08}{n:08}" for n in range(10_000)])
+        size += words.nbytes + cache.lookup(words).nbytes
+    return pa.default_memory_pool().max_memory(), size
+
+
+def test_a_lookup_needs_little_memory_beside_the_cache():
+    # Arrow keeps one peak for the whole process, so this takes a new one.
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        peak, size = process.submit(peak_and_size_of_a_growing_cache).result()
+    assert peak < 1.5 * size
+
+
+def test_a_large_batch_is_worked_on_in_slices(spark, vocabulary):
+    prepare_workers(spark)
+    # In place of tokens and texts, this gives each row the number of rows that it came with.
+    counting = SimpleNamespace(
+        encode_by_trie=lambda texts: pa.array([[len(texts)]] * len(texts), pa.list_(pa.int32())),
+        decode=lambda ids: pa.array([str(len(ids))] * len(ids)),
+    )
+    stand_in = SimpleNamespace(
+        definition=vocabulary.definition, broadcast=lambda _: SimpleNamespace(value=counting)
+    )
+    rows = spark.range(0, 50, 1, 1).selectExpr(
+        "repeat(string(id % 10), 100000) AS text", "array_repeat(int(id), 25000) AS ids"
+    )
+    for operator, n_rows in [
+        (round_trip, "ids[0]"),
+        (encode_documents, "ids[0]"),
+        (decode_documents, "int(decoded)"),
+    ]:
+        counts = [row[0] for row in operator(rows, stand_in).selectExpr(n_rows).collect()]
+        assert counts == [20] * 40 + [10] * 10
+
+
+def test_rows_stay_whole_and_in_place_across_slices(spark, vocabulary, library):
+    word = "unquestionably "
+    repeats = [1, 100_000, None, 60_000, 150_000, 0, 2]
+    docs = documents(spark, [None if n is None else word * n for n in repeats]).coalesce(1)
+    ids = library.encode(word, add_special_tokens=False).ids
+    for n, row in zip(repeats, by_id(round_trip(docs, vocabulary)), strict=True):
+        assert row["ids"] == ids * (n or 0)
+        assert row["id_bytes"] == struct.pack(f"<{len(ids)}I", *ids) * (n or 0)
+        assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
+
+
 def test_odd_long_and_repeated_documents(spark, vocabulary, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 50_000), "ab" * 50_000, "!" * 10_001]
     docs = documents(spark, texts, ("ids", "decoded", "texts"))
